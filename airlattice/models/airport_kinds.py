@@ -35,17 +35,16 @@ def cluster_airports(profiles: DataFrame, kinds: int = 5, starts: int = 4) -> Da
     axes = {"volume": F.log("markets")} | {name: F.col(name) for name in ("mean_miles", "mean_log_fare", "summer_share")}
     profiles, moments = pin_and_measure(
         profiles.sortWithinPartitions("airport_id"),
-        airports=F.count("*"),
         **{f"{name}_mean": F.avg(axis) for name, axis in axes.items()},
-        **{f"{name}_spread": F.stddev_pop(axis) for name, axis in axes.items()},
+        **{f"{name}_spread": F.zeroifnull(F.stddev_pop(axis)) for name, axis in axes.items()},
     )
-    if moments["airports"] < 2:
+    scores = {
+        f"{name}_score": (axis - moments[f"{name}_mean"]) / moments[f"{name}_spread"]
+        for name, axis in axes.items()
+        if moments[f"{name}_spread"] > _CONSTANT
+    }
+    if not scores:
         return profiles.withColumn("cluster_id", F.lit(0))
-
-    scores = {}
-    for name, axis in axes.items():
-        mean, spread = moments[f"{name}_mean"], moments[f"{name}_spread"]
-        scores[f"{name}_score"] = (axis - mean) / spread if spread > _CONSTANT else F.lit(0.0)
     points = pin(VectorAssembler(inputCols=list(scores), outputCol="features").transform(profiles.withColumns(scores)))
 
     @inheritable_thread_target(profiles.sparkSession)

@@ -45,15 +45,17 @@ class FareModel:
     def fit(cls, markets: DataFrame, year: int) -> Self:
         """Learn from the positive fares before `year`, in one pass over the markets."""
         features = _features(year)
-        cells, size = pin_and_measure(
+        cells, varies = pin_and_measure(
             markets.where((F.col("year") < year) & (F.col("mktfare") > 0))
             .groupBy(*_EFFECTS, *(feature.alias(name) for name, feature in features.items()))
             .agg(F.count("*").alias("markets"), F.avg(F.log("mktfare")).alias("label")),
-            lowest=F.min("label"),
-            highest=F.max("label"),
+            **{name: F.min(name) < F.max(name) for name in ("label", *features)},
         )
-        if size["lowest"] == size["highest"]:
-            return cls(F.lit(size["lowest"]).cast("double"), {})
+        # The solver would give a constant feature an arbitrary weight.
+        features = {name: feature for name, feature in features.items() if varies[name] and varies["label"]}
+        if not features:
+            mean = cells.select(F.sum(F.col("label") * F.col("markets")) / F.sum("markets")).first()[0]
+            return cls(F.lit(mean).cast("double"), {})
 
         regression = GeneralizedLinearRegression(weightCol="markets", regParam=1e-6).fit(
             VectorAssembler(inputCols=list(features), outputCol="features").transform(cells)

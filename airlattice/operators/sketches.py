@@ -66,11 +66,12 @@ def heavy_paths(markets: DataFrame, share: float = 0.001) -> DataFrame:
             F.call_function("approx_top_k_accumulate", F.col("airportgroup"), tracked).alias("sketch"),
             F.count("*").alias("markets"),
         )
+        # A constant key, because Spark cannot combine no sketches into an empty one.
+        .groupBy(F.lit(True))
         .agg(
             F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
             F.sum("markets").alias("total_markets"),
         )
-        .where(F.col("total_markets") > 0)
         .select(
             F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(math.ceil(2 / share)))),
             "total_markets",

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airlattice.defaults import LATEST_YEAR, MAJOR_CARRIERS, QUARTERS
+from airlattice.defaults import LATEST_YEAR, MAJOR_CARRIERS
 from airlattice.functions.measures import FARES, MILES, Measure
 from airlattice.operators import graph_formats, routes, traffic
 from airlattice.operators.graph_formats import COUNTS, FARES_SECTIONS, MILES_SECTIONS, SectionedLayout
@@ -40,7 +40,7 @@ def route_graphs_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
         scratch_folder(spark, "graphs"),
         years=None,
         measures=(MILES, FARES),
-        quarters=QUARTERS,
+        by_quarter=True,
     )
     return published.select(*publishing.QUARTERLY_GRAPH, "measure", *COUNTS, "object_name", "body")
 

@@ -43,12 +43,13 @@ def publish_route_graphs(
     carriers: Iterable[str] | None = MAJOR_CARRIERS,
     measures: Sequence[Measure] = (MILES,),
     quarters: Iterable[int] | None = None,
+    by_quarter: bool = False,
 ) -> DataFrame:
-    """Write an edge list per year, carrier and measure, and with `quarters`, per each of those too.
+    """Write an edge list for each carrier, measure and year or, `by_quarter`, quarter.
 
-    None stands for all years or carriers. A rerun replaces files of the same name.
+    None stands for all years, carriers or quarters. A rerun replaces files of the same name.
     """
-    keys = GRAPH if quarters is None else QUARTERLY_GRAPH
+    keys = QUARTERLY_GRAPH if by_quarter else GRAPH
     graphs = RouteGraphs.build(select_markets(markets, years, carriers, quarters), airports, airlines, measures, keys)
     return publish_edge_lists(graphs, folder, measures)
 

@@ -88,7 +88,11 @@ class _StoredFile(io.RawIOBase):
         return True
 
     def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
-        return self._file.seek(offset, whence)
+        try:
+            return self._file.seek(offset, whence)
+        except ValueError as error:
+            # The zip reader probes before the start of a tiny archive, and expects what a local file raises.
+            raise OSError(str(error)) from error
 
     def readinto(self, buffer: memoryview) -> int:
         try:

@@ -19,7 +19,7 @@ from airlattice.sinks.tables import write_table
 from airlattice.sinks.versioned import VersionedTable
 from airlattice.sources.tables import empty_frame
 from airlattice.streaming.runner import start_stream
-from airlattice.workspace import broadcast_if_small, pin, scratch_folder
+from airlattice.workspace import broadcast_if_small, scratch_folder
 
 
 class LiveTable(ABC):
