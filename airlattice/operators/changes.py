@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from airlattice.functions.aggregates import sums
 from airlattice.schemas import MARKET_COLUMNS
-from airlattice.workspace import pin
+from airlattice.workspace import pin_for_join
 
 VERSION_COLUMNS = (*MARKET_COLUMNS, "row_id", "loaded_at")
 
@@ -42,36 +42,23 @@ def latest_versions(staged: DataFrame) -> DataFrame:
 
 def staged_changes(markets: DataFrame, staged: DataFrame) -> DataFrame:
     """Per staged market id, whether its latest version is new, unchanged or revised, and in which columns."""
-    stored = markets.select("mktid", F.struct(*_DETAILS).alias("stored"))
-    is_stored = F.col("stored").isNotNull()
-    differences = reduce(
-        add,
-        (
-            F.when(F.col(name).eqNullSafe(F.col("stored")[name]), 0).otherwise(1 << bit)
-            for bit, name in enumerate(_DETAILS)
-        ),
-    )
-    changed = (F.when(F.getbit("differences", F.lit(bit)) == 1, name) for bit, name in enumerate(_DETAILS))
-    status = F.when(F.col("stored_rows") == 0, "new").when(F.col("differences") > 0, "revised").otherwise("unchanged")
-    return (
-        latest_versions(staged)
-        .join(stored, "mktid", "left")
+    winners, lookup = pin_for_join(latest_versions(staged))
+    differing = (F.when(winners[name].eqNullSafe(markets[name]), 0).otherwise(1 << bit) for bit, name in enumerate(_DETAILS))
+    compared = (
+        markets.join(lookup, "mktid")
         # Not by mktid: Spark splits a hot join key only if the next step does not rely on its partitioning.
         .groupBy("row_id")
-        .agg(
-            F.max("mktid").alias("mktid"),
-            F.max("deliveries").alias("deliveries"),
-            F.count_if(is_stored).alias("stored_rows"),
-            F.bit_or(F.when(is_stored, differences)).alias("differences"),
-        )
-        .select(
-            "mktid",
-            "row_id",
-            "deliveries",
-            "stored_rows",
-            status.alias("status"),
-            F.concat_ws(",", *changed).alias("changed_columns"),
-        )
+        .agg(F.count("*").alias("stored_rows"), F.bit_or(reduce(add, differing)).alias("differences"))
+    )
+    changed = (F.when(F.getbit("differences", F.lit(bit)) == 1, name) for bit, name in enumerate(_DETAILS))
+    status = F.when(F.isnull("stored_rows"), "new").when(F.col("differences") > 0, "revised").otherwise("unchanged")
+    return winners.join(compared, "row_id", "left").select(
+        "mktid",
+        "row_id",
+        "deliveries",
+        F.zeroifnull("stored_rows").alias("stored_rows"),
+        status.alias("status"),
+        F.concat_ws(",", *changed).alias("changed_columns"),
     )
 
 
@@ -87,7 +74,7 @@ def repeated_loads(staged: DataFrame) -> DataFrame:
     Loads are never compared in pairs. Each content and each market id is credited to the first load that
     holds it, and equal loads meet under a fingerprint.
     """
-    loads = pin(
+    loads, lookup = pin_for_join(
         staged.withColumn("digest", F.sha2(F.to_json(F.struct(*MARKET_COLUMNS)), 256))
         .groupBy("load_id")
         .agg(
@@ -101,7 +88,7 @@ def repeated_loads(staged: DataFrame) -> DataFrame:
         return (
             staged.groupBy("load_id", *identity)
             .agg(F.count("*").alias(name))
-            .join(loads.select("load_id", "started_at"), "load_id")
+            .join(lookup.select("load_id", "started_at"), "load_id")
             .groupBy(*identity)
             .agg(F.min(F.struct("started_at", "load_id", name)).alias("first"))
             .select("first.load_id", f"first.{name}")

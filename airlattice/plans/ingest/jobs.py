@@ -12,7 +12,7 @@ from airlattice.schemas import MARKET_COLUMNS, PERIOD
 from airlattice.sinks.files import write_files
 from airlattice.sinks.tables import write_table
 from airlattice.sources.archives import list_members
-from airlattice.sources.csv_records import read_contents, read_headers, read_zipped_contents
+from airlattice.sources.csv_records import Binding, read_contents, read_headers, read_zipped_contents
 from airlattice.sources.download import Site
 from airlattice.sources.files import csv_files, list_files
 from airlattice.sources.tables import Tables
@@ -95,7 +95,7 @@ def archive_members(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_zipped_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed markets read straight from the archives, each with its archive, member and record number."""
     origin = ["archive_name", "member_name"]
-    untyped = read_zipped_contents(Tables(spark, data_dir).archives, ["archive_name"], MARKET_COLUMNS)
+    untyped = read_zipped_contents(Tables(spark, data_dir).archives, ["archive_name"], Binding(MARKET_COLUMNS))
     return records.accepted(records.type_records(untyped, origin)).select(*origin, "record_no", *MARKET_COLUMNS)
 
 
@@ -107,11 +107,12 @@ def csv_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each column's type in the landed CSV files, and the one type that would hold all of them."""
-    return records.infer_types(read_contents(csv_files(Tables(spark, data_dir).landed_files), ["file_path"]))
+    files = csv_files(Tables(spark, data_dir).landed_files)
+    return records.infer_types(read_contents(files, ["file_path"], Binding(fold_case=False)))
 
 
 def csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine, with their raw text, the landed files and records that a load would refuse."""
-    untyped = read_contents(csv_files(Tables(spark, data_dir).landed_files), ["file_path"], MARKET_COLUMNS)
+    untyped = read_contents(csv_files(Tables(spark, data_dir).landed_files), ["file_path"], Binding(MARKET_COLUMNS))
     refused = records.refused(records.type_records(untyped, ["file_path"]), ["file_path"])
     return write_table(refused, scratch_folder(spark, "quarantine")).drop("raw")

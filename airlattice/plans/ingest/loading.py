@@ -1,6 +1,5 @@
 """Loading CSV files and archives into the market table."""
 
-import uuid
 from collections.abc import Iterable, Iterator
 
 from pyspark.sql import DataFrame
@@ -20,10 +19,7 @@ from airlattice.sources import archives
 from airlattice.sources.download import Site
 from airlattice.sources.files import csv_files, list_files
 from airlattice.tasks import Values, expand_rows
-from airlattice.workspace import pin, scratch_folder
-
-# A zip member can only be read from its start, so a larger one is unpacked to be read in parallel.
-ZIPPED_READ_BYTES = 256 << 20
+from airlattice.workspace import pin
 
 _ARCHIVE_PERIOD = ("archive_year", "archive_quarter")
 _ARCHIVE = ("archive_name", *_ARCHIVE_PERIOD)
@@ -44,19 +40,15 @@ def load_tree(source: str, table: MarketTable, retire_to: str | None = None) ->
 
 
 def ingest_archives(
-    published: DataFrame,
-    site: Site,
-    root: str,
-    table: MarketTable,
-    years: Iterable[int] = YEARS,
-    zipped_read_bytes: int = ZIPPED_READ_BYTES,
+    published: DataFrame, site: Site, root: str, table: MarketTable, years: Iterable[int] = YEARS
 ) -> DataFrame:
     """Fetch the listed archives that `root` lacks, check, unzip and load them, and report on each period.
 
-    The table is partitioned by the archives' own periods, and those that are loaded are replaced. A rerun,
-    or a restart after a stop, therefore ends with the same table.
+    Members are unzipped as they are parsed, so only the zips take up room. The table is partitioned by the
+    archives' own periods, and those that are loaded are replaced. A rerun, or a restart after a stop,
+    therefore ends with the same table.
     """
-    years, unpacked = list(years), scratch_folder(table.spark, "unpacked")
+    years = list(years)
 
     def prepare(archive: Values) -> Iterator[Values]:
         ensure_fetched(archive, site, root)
@@ -64,12 +56,7 @@ def ingest_archives(
         status, members = archives.check_stored(location)
         yield {"reason": None if status == archives.OK else status}
         for member in filter(archives.is_csv, members):
-            source = {"location": location, "member_no": member["member_no"]}
-            if member["member_bytes"] > zipped_read_bytes:
-                name = uuid.uuid4().hex
-                archives.unpack(location, {member["member_no"]: name}, unpacked)
-                source = {"location": storage.inside(unpacked, name)}
-            yield source | {"file_path": member["member_name"], "size": member["member_bytes"]}
+            yield member | {"location": location, "file_path": member["member_name"], "size": member["member_bytes"]}
 
     wanted = fetch_list(published, site, years).withColumnsRenamed(dict(zip(PERIOD, _ARCHIVE_PERIOD)))
     adds = "reason string, file_path string, location string, member_no int, size bigint"

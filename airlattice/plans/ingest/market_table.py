@@ -11,7 +11,7 @@ from airlattice import storage
 from airlattice.operators.records import type_records
 from airlattice.schemas import MARKET
 from airlattice.sinks.tables import append_table, replace_partitions
-from airlattice.sources.csv_records import read_stored_files
+from airlattice.sources.csv_records import Binding, read_stored_files
 from airlattice.sources.tables import empty_frame
 
 _PROVENANCE = (
@@ -48,7 +48,7 @@ class MarketTable:
 
     def parse(self, files: DataFrame, keep: Sequence[str] = ("file_path",)) -> DataFrame:
         """The typed and the refused records of stored CSV files."""
-        records = read_stored_files(files, keep, self.schema.names)
+        records = read_stored_files(files, keep, Binding(self.schema.names))
         return type_records(records, keep, self.schema, null_texts=self.null_texts)
 
     def append(self, records: DataFrame, partition_by: Sequence[str]) -> None:

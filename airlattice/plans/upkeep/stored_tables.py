@@ -43,8 +43,8 @@ class MergedMarkets:
         Returns the whole table, with the `outcome` of this delivery for each row: kept, replaced or inserted.
         """
         if not self.table.has(delivery):
-            winners = pin(latest_versions(staged).select(*MARKET_COLUMNS))
-            known = self.table.read().join(winners, "mktid", "left_semi").select("mktid").distinct()
+            winners = latest_versions(staged).select(*MARKET_COLUMNS)
+            known = self.table.read().select("mktid").distinct()
             outcomes = winners.join(known.withColumn("outcome", F.lit("replaced")), "mktid", "left")
             rows = outcomes.fillna("inserted", ["outcome"]).withColumn("delivery", F.lit(delivery))
             self.table.upsert(pin(rows), ["mktid"], delivery)
@@ -68,7 +68,7 @@ class StoredRouteTotals:
         if self.table.has(delivery):
             return
         amounts = total_names([MILES])
-        replaced = markets.join(staged, "mktid", "left_semi")
+        replaced = markets.join(broadcast_if_small(staged.select("mktid").distinct()), "mktid", "left_semi")
         taken_back = self._totals(replaced).withColumns({name: -F.col(name) for name in amounts})
         difference = pin(self._totals(latest_versions(staged)).unionByName(taken_back))
 

@@ -1,21 +1,54 @@
-"""A Spark session with the settings that suit these jobs. No result depends on them."""
+"""Spark settings that suit these jobs. No result depends on them."""
 
-from collections.abc import Mapping
+import threading
+from collections import Counter
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+# The JVM interprets methods beyond 8000 bytes; with this limit Spark generates smaller ones instead.
+COMPILABLE_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
+SETTINGS = COMPILABLE_METHODS | {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where that costs the next operator another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every column expression triples the time to build a plan.
+    # Recording the Python call site of every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_lock = threading.Lock()
+_users: Counter[tuple[SparkSession, str]] = Counter()
+
 
 def start_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session; without `master`, the one that spark-submit names is used."""
     builder = SparkSession.builder.appName("airlattice").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this session's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+@contextmanager
+def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, apply those of the settings that the session's owner has left open."""
+    with _lock:
+        applied = [name for name in settings if _users[spark, name] or spark.conf.get(name, None) is None]
+        for name in applied:
+            spark.conf.set(name, settings[name])
+            _users[spark, name] += 1
+    try:
+        yield
+    finally:
+        with _lock:
+            for name in applied:
+                _users[spark, name] -= 1
+                if not _users[spark, name]:
+                    del _users[spark, name]
+                    spark.conf.unset(name)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from airlattice import storage
 from airlattice.functions.text import csv_field
+from airlattice.session import COMPILABLE_METHODS, unless_set
 from airlattice.sources.csv_records import read_stored_files
 from airlattice.sources.database import quoted
 from airlattice.sources.files import list_files
@@ -22,7 +23,8 @@ def write_bulk_csv(rows: DataFrame, folder: str) -> DataFrame:
     line = F.concat_ws(",", *(csv_field(rows[field.name], field.dataType) for field in rows.schema))
     seen = Observation()
     lines = rows.select(line.alias("line")).observe(seen, F.count_if(F.col("line").contains("\n")).alias("broken"))
-    lines.write.mode("overwrite").text(records)
+    with unless_set(spark, COMPILABLE_METHODS):
+        lines.write.mode("overwrite").text(records)
     with storage.NewFiles(folder) as new_files, new_files.create(COLUMN_LIST) as column_list:
         column_list.write((", ".join(map(quoted, rows.columns)) + "\n").encode())
 

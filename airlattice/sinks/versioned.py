@@ -47,8 +47,10 @@ class VersionedTable:
         if self.has(change):
             return
         untouched = self._current()
-        names = few_rows(touched.select(self._slice()).distinct(), "table slices") if untouched else []
-        stale = [untouched.pop(name) for (name,) in names if name in untouched]
+        names = list(untouched)
+        if names and self.slice_by:
+            names = [name for (name,) in few_rows(touched.select(self._slice()).distinct(), "table slices")]
+        stale = [untouched.pop(name) for name in names if name in untouched]
         self._commit(revise(self._read(stale)), untouched, change)
 
     def upsert(self, rows: DataFrame, key: Sequence[str], change: str) -> None:

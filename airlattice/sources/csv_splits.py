@@ -7,6 +7,7 @@ under both assumptions, and a window over a file's ranges works out which one ho
 
 import codecs
 import re
+from collections import deque
 from collections.abc import Iterator
 from typing import BinaryIO
 
@@ -14,48 +15,36 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airlattice import storage
+from airlattice.sources.csv_text import RECORD
 from airlattice.tasks import Values, expand_rows
 
-# Any number of complete fields, then a quote that opens a field and is not closed.
-_ENDS_IN_QUOTES = re.compile(rb'(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+')
+_LINE_END = re.compile(rb"[\r\n]")
 _READING = "struct<first_record_at: bigint, records: bigint, ends_in_quotes: boolean>"
 
 
-def byte_lines(stream: BinaryIO) -> Iterator[bytes]:
-    """Lines from the stream's position on, with their LF, CRLF or CR endings."""
-    unfinished = b""
-    while block := stream.read(max(storage.BLOCK_BYTES, len(unfinished))):
-        *lines, unfinished = (unfinished + block).splitlines(keepends=True)
-        yield from lines
-    if unfinished:
-        yield unfinished
-
-
-def lines_between(stream: BinaryIO, start: int = 0, end: float = float("inf")) -> Iterator[tuple[int, bytes]]:
-    """The lines that begin in a byte range, with their offsets and without a byte-order mark."""
-    offset = stream.seek(max(start - 1, 0))
-    for line in byte_lines(stream):
-        if offset >= end:
-            return
-        if offset >= start:
-            yield offset, line if offset else line.removeprefix(codecs.BOM_UTF8)
-        offset += len(line)
+def _next_line(stream: BinaryIO, offset: int) -> int:
+    """The first start of a line at or after `offset`; failing that, an offset with nothing left to read."""
+    stream.seek(max(offset - 1, 0))
+    while offset and (block := stream.read(4096)):
+        if line_end := _LINE_END.search(block):
+            return stream.tell() - len(block) + line_end.end()
+    return stream.tell()
 
 
 def _examine(piece: Values) -> Iterator[Values]:
-    outside = {"first_record_at": None, "records": 0, "ends_in_quotes": False}
-    within = outside | {"ends_in_quotes": True}
     with storage.open_file(piece["location"]) as stream:
-        for offset, line in lines_between(stream, piece["start"], piece["end"]):
-            for reading in (outside, within):
-                continued = reading["ends_in_quotes"]
-                if not continued and line.strip(b"\r\n"):
-                    reading["records"] += 1
-                    if reading["records"] == 1:
-                        reading["first_record_at"] = offset
-                if b'"' in line:
-                    reading["ends_in_quotes"] = bool(_ENDS_IN_QUOTES.fullmatch(b'"' * continued + line))
-    yield {"if_outside": outside, "if_within": within}
+        end = _next_line(stream, piece["end"])
+        start = stream.seek(_next_line(stream, piece["start"]))
+        lines = stream.read(end - start).removeprefix(b"" if start else codecs.BOM_UTF8)
+
+    def reading(skip: int) -> Values:
+        found = deque(enumerate(RECORD.finditer(lines, skip), 1), maxlen=1)
+        count, last_end = (found[0][0], found[0][1].end()) if found else (0, None)
+        return {"first_record_at": start + skip, "records": count, "ends_in_quotes": last_end == len(lines)}
+
+    continued = RECORD.match(b'"' + lines).end() - 1
+    within = reading(continued) if continued < len(lines) else {"records": 0, "ends_in_quotes": True}
+    yield {"if_outside": reading(0), "if_within": within}
 
 
 def whole_files(files: DataFrame) -> DataFrame:
@@ -85,7 +74,7 @@ def split_files(files: DataFrame, split_bytes: int, tasks: int) -> DataFrame:
     )
     return resolved.select(
         *files.columns,
-        F.when(F.col("start") == 0, 0).otherwise(F.col("reading.first_record_at")).alias("start"),
+        F.col("reading.first_record_at").alias("start"),
         F.coalesce(F.lead("reading.first_record_at").over(in_file), "size").alias("end"),
         (F.sum("reading.records").over(in_file) - F.col("reading.records")).alias("first_record_no"),
     )

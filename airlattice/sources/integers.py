@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-VALUES_PER_TASK = 20_000_000
+VALUES_PER_TASK = 2_000_000
 
 
 def random_integers(

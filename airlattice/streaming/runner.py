@@ -1,13 +1,12 @@
 """Starting a stream whose batches are stored by a function, and replaying a table as a stream."""
 
 import math
-import threading
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from airlattice.session import unless_set
 from airlattice.workspace import scratch_folder
 
 # State that grows with the data belongs on the executors' disks, not in their heaps.
@@ -19,7 +18,6 @@ STATE_ON_DISK = {
 }
 
 _ROWS_PER_REPLAYED_FILE = 4_000_000
-_starting = threading.Lock()
 
 
 def start_stream(
@@ -32,24 +30,10 @@ def start_stream(
     """
     writer = rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(store)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _unless_set(rows.sparkSession, STATE_ON_DISK):
+    with unless_set(rows.sparkSession, STATE_ON_DISK):
         return writer.start()
 
 
-@contextmanager
-def _unless_set(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """A stream copies the session's settings as it starts, so they need to hold for no longer than that."""
-    with _starting:
-        added = [name for name in settings if spark.conf.get(name, None) is None]
-        for name in added:
-            spark.conf.set(name, settings[name])
-        try:
-            yield
-        finally:
-            for name in added:
-                spark.conf.unset(name)
-
-
 def replay(table: DataFrame, order: str, batches: int = 3) -> DataFrame:
     """The unchanged rows of a table as a file stream of a few batches, cut by ranges of the column `order`."""
     spark = table.sparkSession

@@ -19,7 +19,7 @@ from airlattice.sinks.tables import write_table
 from airlattice.sinks.versioned import VersionedTable
 from airlattice.sources.tables import empty_frame
 from airlattice.streaming.runner import start_stream
-from airlattice.workspace import broadcast_if_small, scratch_folder
+from airlattice.workspace import broadcast_if_small, pin, scratch_folder
 
 
 class LiveTable(ABC):
@@ -169,18 +169,18 @@ class NewRoutes(LiveTotals):
     """
 
     def __init__(self, staged: DataFrame, history: DataFrame, folder: str):
-        key = ["opcarrier", *PAIR]
-        known = broadcast_if_small(between_airports(history).select(*key).distinct())
-        first = F.min(F.struct("loaded_at", "row_id", "mktid"))
-        routes = between_airports(staged.dropna(subset=["opcarrier"])).join(known, key, "left_anti").groupBy(*key).agg(
+        key, first = ["opcarrier", *PAIR], F.min(F.struct("loaded_at", "row_id", "mktid"))
+        routes = between_airports(staged.dropna(subset=["opcarrier"])).groupBy(*key).agg(
             first["loaded_at"].alias("first_loaded_at"),
             first["mktid"].alias("first_mktid"),
             F.count("*").alias("sightings"),
         )
         super().__init__(routes, folder, key, [])
+        self.known = pin(between_airports(history).select(*key).distinct())
 
     def store(self, updates: DataFrame, batch: int) -> None:
-        routes, change = self._spool(updates), f"batch{batch}"
+        # History is consulted after aggregation, where a busy route is one row like any other.
+        routes, change = pin(self._spool(updates).join(self.known, self.key, "left_anti")), f"batch{batch}"
         if not self.table.has(change):
             write_table(routes.join(self.table.read(), self.key, "left_anti"), f"{self.folder}/announced/batch={batch}")
             self.table.upsert(routes, self.key, change)

@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
+from airlattice.session import is_local
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BROADCAST_BYTES = 64 << 20
 
@@ -22,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
         if current is None or not current.rpartition("/")[0].endswith(urlsplit(configured).path.rstrip("/")):
             context.setCheckpointDir(configured)
     elif current is None:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="airlattice-"))
     return context.getCheckpointDir()
@@ -46,16 +48,21 @@ def pin_and_measure(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, dic
     return pinned, observation.get
 
 
-def broadcast_if_small(frame: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """Pin a flat join side and mark it for broadcast if its measured size allows; otherwise it is shuffled.
+def pin_for_join(frame: DataFrame, max_bytes: int = BROADCAST_BYTES) -> tuple[DataFrame, DataFrame]:
+    """A flat frame pinned, and the same again marked for broadcast if its measured size allows.
 
-    Spark cannot estimate a side that is derived from a large table, and would start to shuffle the
-    large side before it learns better.
+    Spark cannot estimate a join side that is derived from a large table, and would start to shuffle the
+    other side before it learns better. Beyond the limit, the join is left to shuffle.
     """
     texts = [field.name for field in frame.schema if isinstance(field.dataType, (StringType, BinaryType))]
     row_bytes = sum((F.zeroifnull(F.octet_length(name)) for name in texts), F.lit(8 * len(frame.columns) + 8))
-    pinned, size = pin_and_measure(frame, total=F.sum(row_bytes))
-    return F.broadcast(pinned) if (size["total"] or 0) <= max_bytes else pinned
+    pinned, size = pin_and_measure(frame, total=F.zeroifnull(F.sum(row_bytes)))
+    return pinned, F.broadcast(pinned) if size["total"] <= max_bytes else pinned
+
+
+def broadcast_if_small(frame: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """`pin_for_join`, for a frame that is needed only as a join side."""
+    return pin_for_join(frame, max_bytes)[1]
 
 
 def few_rows(frame: DataFrame, what: str, at_most: int = 100_000) -> list[Row]:

@@ -14,49 +14,69 @@ from airlattice.functions.text import plain_number, two_decimals
 from airlattice.operators.records import refused, type_records
 from airlattice.schemas import MARKET_COLUMNS
 from airlattice.sinks.bulk_csv import write_bulk_csv
-from airlattice.sources.csv_records import read_contents, read_stored_files
-from airlattice.sources.csv_splits import lines_between
+from airlattice.sources.csv_records import Binding, read_contents, read_stored_files, read_zipped_contents
+from airlattice.sources.csv_text import read_header, record_blocks, to_columns
 from airlattice.sources.files import list_files
 from tests.brute_force import csv_rows
 from tests.comparing import assert_rows, tuples
-from tests.samples import frame, read_tree, write_tree
+from tests.samples import frame, read_tree, write_tree, zipped
 
 
-@settings(database=None, deadline=None, derandomize=True)
-@given(st.text("a\r\n"), st.integers(1, 9), st.integers(1, 5))
-def test_byte_ranges_share_out_every_line_once(text, width, block_bytes):
-    content = text.encode()
+@settings(database=None, deadline=None, derandomize=True, max_examples=1000)
+@given(st.text('aé,,"""\r\n'), st.integers(1, 9), st.integers(1, 3))
+def test_any_text_is_cut_as_the_standard_library_cuts_it(text, block_bytes, width):
+    expected = csv_rows(text.encode())
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(storage, "BLOCK_BYTES", block_bytes)
-        ranges = [lines_between(io.BytesIO(content), start, start + width) for start in range(0, len(content), width)]
-        assert [line for lines in ranges for _, line in lines] == content.splitlines(keepends=True)
-
-
-@pytest.mark.parametrize("split_bytes", [2, 7, 60])
-def test_split_files_give_the_records_of_whole_files(spark, tmp_path, split_bytes):
-    draw, pieces = random.Random(split_bytes), ['"', '"', '""', ",", ",", "\n", "\n", "\r\n", "\r", "a", "bcd", "é"]
-    files = {
-        f"{number}.csv": ("﻿" * (number % 2) + "".join(draw.choices(pieces, k=number))).encode()
-        for number in range(150)
-    }
-    files["blank.csv"] = b"\n" * 100
-    records = read_stored_files(list_files(spark, write_tree(tmp_path, files)), ["file_path"], split_bytes=split_bytes)
-    parsed = {path: csv_rows(content) or [[]] for path, content in files.items()}
-    assert_rows(
-        records.select("file_path", "record_no", "fields", "header"),
-        [(path, number, row, rows[0]) for path, rows in parsed.items() for number, row in enumerate(rows)],
-    )
+        blocks = [to_columns(records, width) for records in record_blocks(io.BytesIO(text.encode()))]
+    found = [
+        [field.as_py() for field in fields] if fits else None
+        for _, complete, columns in blocks
+        for fits, *fields in zip(complete, *columns, strict=True)
+    ]
+    assert found == [row if len(row) == width else None for row in expected]
+    assert read_header(io.BytesIO(text.encode())) == (expected or [[]])[0]
+
+
+@pytest.mark.parametrize(
+    ("form", "share_above"),
+    [("stored", 5), ("stored", 30), ("stored", 200), ("stored zip", 30), ("content", 30), ("zipped content", 1200)],
+)
+def test_files_shared_among_tasks_give_the_records_of_whole_files(spark, tmp_path, form, share_above):
+    draw, pieces = random.Random(share_above), ['"', '"', '""', ",", ",", "\n", "\n", "\r\n", "\r", "a", "bcd", "é"]
+    texts = ["\ufeff" * (size % 2) + "\n" * (size % 7) + '"x",y\n' + "".join(draw.choices(pieces, k=size)) for size in range(200)]
+    texts += ["", "\n" * 300] + ["x,y\n" + f'{"z" * 5000},"two\nlines"\n' * 500] * (form != "stored")
+    files = {f"{number}.csv": text.encode() for number, text in enumerate(texts)}
+    packed = {name: zipped({name: content}) for name, content in files.items()} if "zip" in form else files
+
+    if form == "stored":
+        source, read = list_files(spark, write_tree(tmp_path, packed)), read_stored_files
+    elif form == "stored zip":
+        members = [(name, f"{tmp_path}/{name}", 0, len(content)) for name, content in files.items()]
+        source, read = frame(spark, "file_path string, location string, member_no int, size long", members), read_stored_files
+        write_tree(tmp_path, packed)
+    else:
+        source = frame(spark, "file_path string, content binary", packed.items())
+        read = read_zipped_contents if "zip" in form else read_contents
+
+    records = read(source, ["file_path"], Binding(["x", "y"]), share_above)
+    expected = [
+        (path, number, *(row if len(row) == 2 else ["", ""]), len(row) == 2)
+        for path, content in files.items()
+        for number, row in enumerate(csv_rows(content) or [[None, None]])
+    ]
+    assert_rows(records.select("file_path", "record_no", "texts.*", "complete"), expected)
 
 
 def test_one_large_file_is_read_by_several_tasks(spark, tmp_path):
     tree = write_tree(tmp_path, {"large.csv": b"ItinID,Remarks\n" + b'1,"two\nlines"\n' * 5000})
-    records = read_stored_files(list_files(spark, tree), [], split_bytes=2000)
+    records = read_stored_files(list_files(spark, tree), [], share_above=8000)
     shares = [count for _, count in tuples(records.groupBy(F.spark_partition_id()).count())]
     assert sum(shares) == 5001 and max(shares) < 2500
 
 
 def typed(spark, content, **options):
-    return type_records(read_contents(frame(spark, "content binary", [(content,)]), [], MARKET_COLUMNS), [], **options)
+    return type_records(read_contents(frame(spark, "content binary", [(content,)]), [], Binding(MARKET_COLUMNS)), [], **options)
 
 
 def test_refused_records_keep_their_raw_text_and_name_the_leftmost_fault(spark):

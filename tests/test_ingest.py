@@ -130,8 +130,8 @@ def test_ingest_replaces_the_periods_it_loads_and_leaves_the_others(spark, tmp_p
 
     # This site has only the late archive, so the other can only come from the folder.
     site = Site(write_tree(tmp_path / "later", {"late.zip": zipped({"m.csv": markets_csv(3, 4)})}))
-    for zipped_read_bytes in (1000, 50):
-        report = ingest_archives(wanted, site, root, table, [2019], zipped_read_bytes)
+    for _ in range(2):
+        report = ingest_archives(wanted, site, root, table, [2019])
         assert tuples(report.where("archives > 0")) == [(2019, 1, 2, 0, 4, 0, 40.0)]
         assert_rows(table.markets().select("itinid", "year"), [(1, 2017), (2, 2019), (2, 2019), (3, 2019), (4, 2019)])
         assert tuples(table.rejects().select("archive_name", "reason")) == [("old.zip", "bad_number")]
