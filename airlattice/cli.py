@@ -15,7 +15,7 @@ from airlattice.operators.graphs import RouteGraphs
 from airlattice.operators.periods import quarterly_archives
 from airlattice.operators.routes import GRAPH, select_markets
 from airlattice.plans.graphs import publishing
-from airlattice.plans.ingest.loading import ingest_archives, load_tree
+from airlattice.plans.ingest.loading import ingest_archives, load_tree, with_inferred_columns
 from airlattice.plans.ingest.market_table import MarketTable
 from airlattice.plans.ingest.mirror import FAILED, mirror_archives
 from airlattice.session import start_session
@@ -48,7 +48,10 @@ def ingest(spark: SparkSession, options: Options) -> bool:
 
 def load(spark: SparkSession, options: Options) -> None:
     """Append every CSV file of a folder tree to the market table."""
-    load_tree(options.folder, MarketTable(spark, options.table), options.retire_to)
+    table = MarketTable(spark, options.table)
+    if options.infer_columns:
+        table = with_inferred_columns(options.folder, table)
+    load_tree(options.folder, table, options.retire_to)
 
 
 def watch(spark: SparkSession, options: Options) -> None:
@@ -120,8 +123,10 @@ def _parser() -> argparse.ArgumentParser:
 
     watching = command(watch, folder=folder, table=table, state="folder for the stream's checkpoint")
     watching.add_argument("--every", help='keep running, and look at this interval, such as "5 minutes"')
-    for loading in (command(load, folder=folder, table=table), watching):
-        loading.add_argument("--retire-to", help="move files here once their rows are stored")
+    loading = command(load, folder=folder, table=table)
+    loading.add_argument("--infer-columns", action="store_true", help="give undeclared columns types of their own")
+    for retiring in (loading, watching):
+        retiring.add_argument("--retire-to", help="move files here once their rows are stored")
 
     graphing = command(graphs, data=data, output="target folder or bucket")
     graphing.add_argument("--table", help="take the markets from this loaded table instead of market_data")

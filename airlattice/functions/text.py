@@ -4,15 +4,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType, StringType
 
-# One link of an edge list: source index, target index, whole weight. The list is included in C++ source.
-EDGE_LINE = "edges.push_back(edge{%d,%d,%d});\n"
-
 _DECIMAL_NUMBER = r"\A\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+\z"
 
 
 def edge_line(source_index: Column, target_index: Column, weight: Column) -> Column:
-    """A link as a line of an edge list; null for a link without weight."""
-    return F.when(weight.isNotNull(), F.format_string(EDGE_LINE, source_index, target_index, weight))
+    """A link as the C++ statement that edge lists are made of; null for a link without weight."""
+    link = F.concat(source_index, F.lit(","), target_index, F.lit(","), weight)
+    return F.concat(F.lit("edges.push_back(edge{"), link, F.lit("});\n"))
 
 
 def plain_number(value: Column) -> Column:

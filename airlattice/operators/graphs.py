@@ -86,7 +86,8 @@ class RouteGraphs:
             rank = F.dense_rank().over(Window.partitionBy(*self.keys).orderBy(F.asc_nulls_last(end)))
             return F.when(F.col(end).isNotNull(), rank - 1)
 
-        return self.arcs.withColumns({"source_index": index("source"), "target_index": index("target")})
+        # Sources last, which leaves the rows nearly in the order in which exports list them.
+        return self.arcs.withColumn("target_index", index("target")).withColumn("source_index", index("source"))
 
     def nodes(self) -> DataFrame:
         """One row per graph and airport, also where the other end of all its markets is unknown."""

@@ -13,7 +13,7 @@ from airlattice.operators.graph_formats import SectionedLayout, edge_lists, node
 from airlattice.operators.graphs import RouteGraphs
 from airlattice.operators.routes import GRAPH, select_markets
 from airlattice.sinks.files import write_files, write_lines
-from airlattice.sinks.tables import write_table
+from airlattice.sinks.tables import read_like, replace_partitions
 from airlattice.sources.files import with_content
 from airlattice.tasks import Values, expand_rows
 from airlattice.workspace import pin
@@ -81,7 +81,7 @@ def publish_sections(graphs: RouteGraphs, folder: str, layout: SectionedLayout)
 
 
 def backfill(graphs: RouteGraphs, folder: str) -> DataFrame:
-    """Write the edge lists that `folder/graphs` lacks, then the table `folder/catalog` from the stored files.
+    """Write the edge lists that `folder/graphs` lacks, then their years of `folder/catalog` from the files.
 
     A file with the right content is left alone, so a run that follows a stop only finishes the work.
     """
@@ -104,5 +104,6 @@ def backfill(graphs: RouteGraphs, folder: str) -> DataFrame:
             "file_bytes": F.octet_length("content").cast("long"),
             "sha256": F.sha2("content", 256),
         }
-    )
-    return write_table(catalog.drop("content"), f"{folder}/catalog")
+    ).drop("content")
+    replace_partitions(catalog, f"{folder}/catalog", ["year"])
+    return read_like(catalog, f"{folder}/catalog")

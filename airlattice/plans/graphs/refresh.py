@@ -1,6 +1,6 @@
 """Keeping published edge lists current as markets are appended, without reading the earlier markets again."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -72,11 +72,12 @@ def _compare(before: DataFrame, added: DataFrame, airports: DataFrame, airlines:
         .groupBy(*GRAPH)
         .agg(F.count_if("only_new").alias("changed_links"))
     )
-    lists = edge_lists(graphs).withColumn("object_name", object_name(GRAPH, F.col("measure"), "text"))
     differs = (F.col("old_name") != F.col("object_name")) | (F.col("changed_links") > 0)
     return (
-        lists.where(is_new)
-        .join(lists.where(~is_new).select(*GRAPH, F.col("object_name").alias("old_name")), list(GRAPH), "left")
+        edge_lists(graphs)
+        .withColumn("object_name", object_name(GRAPH, F.col("measure"), "text"))
+        .withColumn("old_name", F.lag("object_name").over(Window.partitionBy(*GRAPH).orderBy(is_new)))
+        .where(is_new)
         .join(changed_links, list(GRAPH), "left")
         .select(
             *GRAPH,

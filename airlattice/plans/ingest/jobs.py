@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from airlattice.defaults import LATEST_YEAR
 from airlattice.operators import periods, records
-from airlattice.plans.ingest.loading import archives_to_links, ingest_archives, load_tree
+from airlattice.plans.ingest.loading import archives_to_links, ingest_archives, load_tree, with_inferred_columns
 from airlattice.plans.ingest.market_table import MarketTable
 from airlattice.plans.ingest.mirror import mirror_archives
 from airlattice.schemas import MARKET_COLUMNS, PERIOD
@@ -58,6 +58,14 @@ def load_csv_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.markets().select(*MARKET_COLUMNS, F.col("other_columns")["remarks"].alias("remarks"))
 
 
+def load_csv_tree_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the landed tree into a table that has every column of every file, further ones with inferred types."""
+    tree = _restore(Tables(spark, data_dir).landed_files, "file_path")
+    table = with_inferred_columns(tree, MarketTable(spark, scratch_folder(spark, "markets")))
+    load_tree(tree, table)
+    return table.markets().select(*table.schema.names)
+
+
 def ingest_survey(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch, unzip and load ten years of archives from scratch; per period, what was loaded and refused."""
     published = Tables(spark, data_dir).archives

@@ -9,13 +9,15 @@ from airlattice import storage
 from airlattice.defaults import LATEST_YEAR, MAJOR_CARRIERS, YEARS
 from airlattice.operators.graphs import RouteGraphs
 from airlattice.operators.periods import periods
+from airlattice.operators.records import inferred_fields
 from airlattice.operators.routes import select_markets
 from airlattice.plans.ingest.market_table import MarketTable
 from airlattice.plans.ingest.mirror import ensure_fetched, fetch_list
 from airlattice.schemas import PERIOD
 from airlattice.sinks.files import require_apart, retire_files
-from airlattice.sinks.tables import write_table
+from airlattice.sinks.tables import read_like, replace_partitions
 from airlattice.sources import archives
+from airlattice.sources.csv_records import Binding, read_stored_files
 from airlattice.sources.download import Site
 from airlattice.sources.files import csv_files, list_files
 from airlattice.tasks import Values, expand_rows
@@ -39,6 +41,16 @@ def load_tree(source: str, table: MarketTable, retire_to: str | None = None) ->
         retire_files(files, source, retire_to)
 
 
+def with_inferred_columns(source: str, table: MarketTable) -> MarketTable:
+    """The table with a typed column of its own for every further column of the `.csv` files below `source`.
+
+    This reads all files once. Each column gets the narrowest type that holds its values in all of them.
+    """
+    files = csv_files(list_files(table.spark, source))
+    further = inferred_fields(read_stored_files(files, ["file_path"], Binding(table.schema.names)))
+    return table.with_columns(further)
+
+
 def ingest_archives(
     published: DataFrame, site: Site, root: str, table: MarketTable, years: Iterable[int] = YEARS
 ) -> DataFrame:
@@ -100,8 +112,9 @@ def archives_to_links(
     years: Iterable[int] = (LATEST_YEAR,),
     carriers: Iterable[str] | None = MAJOR_CARRIERS,
 ) -> DataFrame:
-    """Ingest the years' archives, then write the link table of their graphs from the stored markets."""
+    """Ingest the years' archives, then replace those years of the link table from the stored markets."""
     years = list(years)
     ingest_archives(published, site, root, table, years)
-    graphs = RouteGraphs.build(select_markets(table.markets(), years, carriers), airports, airlines)
-    return write_table(graphs.links(), link_table)
+    links = RouteGraphs.build(select_markets(table.markets(), years, carriers), airports, airlines).links()
+    replace_partitions(links, link_table, ["year"])
+    return read_like(links, link_table)

@@ -1,7 +1,8 @@
 """The table of loaded markets, together with the audit trail of what was refused."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field, replace
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,15 +10,17 @@ from pyspark.sql.types import StructField, StructType
 
 from airlattice import storage
 from airlattice.operators.records import type_records
-from airlattice.schemas import MARKET
-from airlattice.sinks.tables import append_table, replace_partitions
+from airlattice.schemas import MARKET, MARKET_KEY
+from airlattice.session import COMPILABLE_METHODS, unless_set
+from airlattice.sinks.tables import append_table, evened, replace_partitions
 from airlattice.sources.csv_records import Binding, read_stored_files
-from airlattice.sources.tables import empty_frame
+from airlattice.sources.tables import read_if_present
 
 _PROVENANCE = (
     "file_path string, record_no bigint, archive_name string, archive_year int, archive_quarter int, batch bigint"
 )
 _VERDICT = "reason string, bad_column string, bad_value string, raw string"
+_WORKING_COLUMNS = {"part", "other_columns", "texts", "header", "complete"}
 
 
 @dataclass(frozen=True)
@@ -32,6 +35,7 @@ class MarketTable:
     spark: SparkSession
     folder: str
     schema: StructType = field(default_factory=lambda: MARKET)
+    key: str = MARKET_KEY
     null_texts: Sequence[str] = ("",)
 
     def markets(self) -> DataFrame:
@@ -46,27 +50,41 @@ class MarketTable:
         """The archives, files and records that were set aside, each with its reason."""
         return self.audit().where(F.isnotnull("reason"))
 
+    def with_columns(self, columns: Sequence[StructField]) -> Self:
+        """The table with more declared columns. One whose name is taken or is no identifier stays in the map."""
+        taken = {column.name for column in _fields(f"{_PROVENANCE}, {_VERDICT}")} | _WORKING_COLUMNS
+        usable = [column for column in columns if column.name.isidentifier() and column.name not in taken]
+        return replace(self, schema=StructType([*self.schema, *usable]))
+
     def parse(self, files: DataFrame, keep: Sequence[str] = ("file_path",)) -> DataFrame:
         """The typed and the refused records of stored CSV files."""
         records = read_stored_files(files, keep, Binding(self.schema.names))
-        return type_records(records, keep, self.schema, null_texts=self.null_texts)
+        return type_records(records, keep, self.schema, self.key, self.null_texts)
 
     def append(self, records: DataFrame, partition_by: Sequence[str]) -> None:
-        append_table(self._parted(records), self.folder, ["part", *partition_by])
+        self._write(append_table, records, ["part", *partition_by])
 
     def replace_partitions(self, records: DataFrame, partition_by: Sequence[str]) -> None:
-        replace_partitions(self._parted(records), self.folder, ["part", *partition_by])
+        self._write(replace_partitions, records, ["part", *partition_by])
 
-    def _parted(self, records: DataFrame) -> DataFrame:
+    def _write(self, write: Callable[[DataFrame, str, list[str]], None], records: DataFrame, layout: list[str]) -> None:
+        if (stored := self._stored_layout()) != layout and stored:
+            raise ValueError(f"{self.folder} is partitioned by {stored}, but this loader needs {layout}.")
         is_market = F.isnull("reason") & F.isnotnull("record_no")
         values = {name: F.when(is_market, F.col(name)) for name in (*self.schema.names, "other_columns")}
-        return records.withColumns(values | {"part": F.when(is_market, "markets").otherwise("audit")})
+        parted = records.withColumns(values | {"part": F.when(is_market, "markets").otherwise("audit")})
+        with unless_set(self.spark, COMPILABLE_METHODS):
+            write(evened(parted, layout), self.folder, layout)
+
+    def _stored_layout(self) -> list[str]:
+        """The partition columns, going by the folders above one stored file."""
+        folder, layout = self.folder, []
+        while below := [entry.base_name for entry in storage.entries(folder) if "=" in entry.base_name]:
+            folder, layout = f"{folder}/{below[0]}", [*layout, below[0].partition("=")[0]]
+        return layout if storage.entries(folder) else []
 
     def _read(self, part: str, fields: list[StructField]) -> DataFrame:
-        folder, schema = f"{self.folder}/part={part}", StructType(fields)
-        if not storage.exists(folder):
-            return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(folder).select(*schema.names)
+        return read_if_present(self.spark, f"{self.folder}/part={part}", StructType(fields))
 
 
 def _fields(declaration: str) -> list[StructField]:

@@ -15,6 +15,8 @@ SETTINGS = COMPILABLE_METHODS | {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where that costs the next operator another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Route totals are few bytes for much work, so even small shuffles are worth spreading over the cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

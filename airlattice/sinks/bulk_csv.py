@@ -15,7 +15,7 @@ RECORDS = "records"
 
 
 def write_bulk_csv(rows: DataFrame, folder: str) -> DataFrame:
-    """Write `records/part-*` and, last, the loader's column list `columns.txt`.
+    """Write a new export: `records/part-*` and, last, the loader's column list `columns.txt`.
 
     Returns each record as the column `line`, read from the written files.
     """
@@ -24,7 +24,7 @@ def write_bulk_csv(rows: DataFrame, folder: str) -> DataFrame:
     seen = Observation()
     lines = rows.select(line.alias("line")).observe(seen, F.count_if(F.col("line").contains("\n")).alias("broken"))
     with unless_set(spark, COMPILABLE_METHODS):
-        lines.write.mode("overwrite").text(records)
+        lines.write.text(records)
     with storage.NewFiles(folder) as new_files, new_files.create(COLUMN_LIST) as column_list:
         column_list.write((", ".join(map(quoted, rows.columns)) + "\n").encode())
 

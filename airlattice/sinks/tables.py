@@ -1,27 +1,33 @@
-"""Plain Parquet tables."""
+"""Plain Parquet tables. No writer here clears a folder; at most it replaces the partitions that it writes."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame
 
 
-def partitioned_writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
-    """A writer that makes files of even size: small partitions share a task and hot ones are split."""
-    return rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
+def evened(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """`rows` shuffled so that they make files of even size: small partitions share a task, hot ones are split."""
+    return rows.hint("rebalance", *partition_by)
 
 
 def write_table(rows: DataFrame, table: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Store `rows` as the table, without a shuffle, and return them as stored."""
-    rows.write.partitionBy(*partition_by).mode("overwrite").option("partitionOverwriteMode", "static").parquet(table)
-    return rows.sparkSession.read.schema(rows.schema).parquet(table).select(*rows.columns)
+    """Store `rows` as a table that does not exist yet, and return them as stored."""
+    rows.write.partitionBy(*partition_by).parquet(table)
+    return read_like(rows, table)
 
 
-def append_table(rows: DataFrame, table: str, partition_by: Sequence[str]) -> None:
+def append_table(rows: DataFrame, table: str, partition_by: Sequence[str] = ()) -> None:
     """Add `rows` to the table, which is created if absent. Repeats are not looked for."""
-    partitioned_writer(rows, partition_by).mode("append").parquet(table)
+    rows.write.partitionBy(*partition_by).mode("append").parquet(table)
 
 
 def replace_partitions(rows: DataFrame, table: str, partition_by: Sequence[str]) -> None:
     """Replace the partitions that `rows` fall into and leave the others, so that a rerun adds nothing."""
-    writer = partitioned_writer(rows, partition_by).option("partitionOverwriteMode", "dynamic")
-    writer.mode("overwrite").parquet(table)
+    if not partition_by:
+        raise ValueError("Only a partitioned table can have partitions replaced.")
+    rows.write.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(table)
+
+
+def read_like(rows: DataFrame, table: str) -> DataFrame:
+    """A stored table that has the columns of `rows`."""
+    return rows.sparkSession.read.schema(rows.schema).parquet(table).select(*rows.columns)

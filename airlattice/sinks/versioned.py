@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airlattice import storage
-from airlattice.sinks.tables import partitioned_writer
+from airlattice.sinks.tables import append_table, evened
 from airlattice.sources.tables import empty_frame
 from airlattice.workspace import few_rows
 
@@ -103,7 +103,8 @@ class VersionedTable:
 
     def _commit(self, rows: DataFrame, untouched: dict[str, str], change: str) -> None:
         data = f"data/{uuid.uuid4().hex}"
-        partitioned_writer(rows.select(*self.schema.names, self._slice()), [_SLICE]).parquet(f"{self.folder}/{data}")
+        sliced = rows.select(*self.schema.names, self._slice())
+        append_table(evened(sliced, [_SLICE]), f"{self.folder}/{data}", [_SLICE])
         written = self._slices_in(data)
         if strays := sorted(written.keys() & untouched.keys()):
             raise ValueError(f"Change {change} has rows for slices that it did not declare: {strays}")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from airlattice import schemas
+from airlattice import schemas, storage
 
 
 @dataclass(frozen=True)
@@ -52,3 +52,10 @@ class Tables:
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame that the optimizer knows to be empty, so that joins and unions with it cost nothing."""
     return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
+
+
+def read_if_present(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """A Parquet table that may not have received any rows yet."""
+    if not storage.exists(folder):
+        return empty_frame(spark, schema)
+    return spark.read.schema(schema).parquet(folder).select(*schema.names)

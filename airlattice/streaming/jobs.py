@@ -17,12 +17,12 @@ def _arrivals(tables: Tables) -> DataFrame:
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the landed files as they arrive, the older half and after a restart the rest; totals per file."""
+    """Load the landed files as they arrive in three waves, by age, with a restart for each; totals per file."""
     files, folder = Tables(spark, data_dir).landed_files, scratch_folder(spark, "landing")
     table = MarketTable(spark, f"{folder}/markets")
-    midway = files.select(F.percentile_approx("modified_at", 0.5).cast("string")).first()[0]
-    early = F.col("modified_at") <= F.lit(midway).cast("timestamp_ntz")
-    for wave in (early, ~early):
+    age = F.timestamp_diff("second", F.col("modified_at"), F.lit("2000-01-01").cast("timestamp_ntz"))
+    young, old = files.select(F.percentile_approx(age, [1 / 3, 2 / 3])).first()[0] or (0, 0)
+    for wave in (age > old, (age <= old) & (age > young), age <= young):
         write_files(files.where(wave), f"{folder}/tree", F.col("file_path"), F.col("content"))
         watch_tree(f"{folder}/tree", table, f"{folder}/state").awaitTermination()
     return table.markets().groupBy("file_path").agg(

@@ -7,9 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from airlattice.plans.ingest.market_table import MarketTable
 from airlattice.schemas import PERIOD
 from airlattice.sinks.files import require_apart, retire_files
-from airlattice.sinks.tables import write_table
 from airlattice.sources.files import csv_files, list_files_at
-from airlattice.streaming.runner import start_stream
+from airlattice.sources.tables import read_if_present
+from airlattice.streaming.runner import start_stream, write_batch
 
 
 def watch_tree(
@@ -26,13 +26,14 @@ def watch_tree(
         require_apart(source, retire_to)
 
     def load(new_files: DataFrame, batch: int) -> None:
-        write_table(new_files, f"{state}/files/{batch}")
-        listing = spark.read.schema(new_files.schema)
-        files = listing.parquet(f"{state}/files/{batch}")
-        if not files.isEmpty():
+        def files_of(number: int) -> DataFrame:
+            return read_if_present(spark, f"{state}/files/batch={number}", new_files.schema)
+
+        write_batch(new_files, f"{state}/files", batch)
+        if (files := files_of(batch)).inputFiles():
             table.replace_partitions(table.parse(files).withColumn("batch", F.lit(batch)), [*PERIOD, "batch"])
-        if retire_to and batch:
-            retire_files(listing.parquet(f"{state}/files/{batch - 1}"), source, retire_to)
+        if retire_to:
+            retire_files(files_of(batch - 1), source, retire_to)
 
     ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
     unseen = csv_files(list_files_at(ticks, source)).dropDuplicates(["file_path"])

@@ -4,9 +4,11 @@ import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airlattice.session import unless_set
+from airlattice.sinks.tables import replace_partitions
 from airlattice.workspace import scratch_folder
 
 # State that grows with the data belongs on the executors' disks, not in their heaps.
@@ -34,6 +36,11 @@ def start_stream(
         return writer.start()
 
 
+def write_batch(rows: DataFrame, table: str, batch: int) -> None:
+    """Store `rows` as the partition `batch=<n>` of a table, so that a repeated batch replaces itself."""
+    replace_partitions(rows.withColumn("batch", F.lit(batch)), table, ["batch"])
+
+
 def replay(table: DataFrame, order: str, batches: int = 3) -> DataFrame:
     """The unchanged rows of a table as a file stream of a few batches, cut by ranges of the column `order`."""
     spark = table.sparkSession

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from airlattice import storage
 from airlattice.defaults import MAJOR_CARRIERS
 from airlattice.functions.aggregates import sum_if
 from airlattice.functions.measures import MILES
@@ -15,10 +14,9 @@ from airlattice.operators.changes import latest_versions
 from airlattice.operators.dimensions import look_up, of_listed_carriers
 from airlattice.operators.routes import DESTINATION, GRAPH, ORIGIN, PAIR, between_airports, select_markets, with_codes
 from airlattice.schemas import MARKET, MARKET_COLUMNS, PERIOD
-from airlattice.sinks.tables import write_table
 from airlattice.sinks.versioned import VersionedTable
-from airlattice.sources.tables import empty_frame
-from airlattice.streaming.runner import start_stream
+from airlattice.sources.tables import read_if_present
+from airlattice.streaming.runner import start_stream, write_batch
 from airlattice.workspace import broadcast_if_small, pin, scratch_folder
 
 
@@ -61,12 +59,10 @@ class DistinctMarkets(LiveTable):
         super().__init__(staged.withColumns(doubles).select(*MARKET_COLUMNS).dropDuplicates(), folder)
 
     def store(self, updates: DataFrame, batch: int) -> None:
-        write_table(updates, f"{self.folder}/table/batch={batch}")
+        write_batch(updates, f"{self.folder}/table", batch)
 
     def read(self) -> DataFrame:
-        if not storage.exists(f"{self.folder}/table"):
-            return empty_frame(self.spark, MARKET)
-        return self.spark.read.schema(MARKET).parquet(f"{self.folder}/table").select(*MARKET_COLUMNS)
+        return read_if_present(self.spark, f"{self.folder}/table", MARKET)
 
 
 class LatestMarkets(LiveTable):
@@ -182,5 +178,5 @@ class NewRoutes(LiveTotals):
         # History is consulted after aggregation, where a busy route is one row like any other.
         routes, change = pin(self._spool(updates).join(self.known, self.key, "left_anti")), f"batch{batch}"
         if not self.table.has(change):
-            write_table(routes.join(self.table.read(), self.key, "left_anti"), f"{self.folder}/announced/batch={batch}")
+            write_batch(routes.join(self.table.read(), self.key, "left_anti"), f"{self.folder}/announced", batch)
             self.table.upsert(routes, self.key, change)

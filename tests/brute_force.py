@@ -89,6 +89,13 @@ def load_csv_tree(folder: str) -> list[tuple]:
     return [tuple(map(row.get, (*MARKET_COLUMNS, "remarks"))) for row in rows]
 
 
+def load_csv_tree_inferred(folder: str) -> Iterator[tuple]:
+    kinds = {name.lower(): {"bigint": int, "double": float}.get(kind, str) for name, *_, kind, _ in csv_type_inference(folder)}
+    further = sorted(kinds.keys() - set(MARKET_COLUMNS))
+    for row in (row for text in landed_csv(folder).values() for row in load(text)[0]):
+        yield *map(row.get, MARKET_COLUMNS), *(row.get(name) and kinds[name](row[name]) for name in further)
+
+
 def stream_csv_ingest(folder: str) -> list[tuple]:
     return [
         (path, len(rows), len({row["itinid"] for row in rows} - {None}), total_miles(rows))
@@ -360,6 +367,7 @@ def new_link_prediction(folder: str) -> list[tuple]:
 
 EXPECTED_ROWS = {
     "load_csv_tree": load_csv_tree,
+    "load_csv_tree_inferred": load_csv_tree_inferred,
     "stream_csv_ingest": stream_csv_ingest,
     "csv_rejects": csv_rejects,
     "scan_zipped_csv": scan_zipped_csv,

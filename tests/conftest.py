@@ -17,7 +17,12 @@ def spark() -> Iterator[SparkSession]:
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
         # Many short jobs: the JVM's quick compiler gets through them sooner than its thorough one.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
+            "-XX:+UseParallelGC -Xmn768m -XX:+UseTransparentHugePages -XX:MetaspaceSize=512m"
+        ),
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "4000",
         # No result may depend on the session's zone.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
