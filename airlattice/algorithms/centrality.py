@@ -17,8 +17,8 @@ from airlattice.functions.aggregates import sums
 from airlattice.operators.routes import GRAPH
 from airlattice.workspace import cores, pin, pin_and_measure
 
-# The adjacency matrix of this many nodes takes 128 MiB.
-COPIED_NODES = 4096
+# A graph of this many nodes has at most four million arcs, and its adjacency matrix takes 32 MiB.
+COPIED_NODES = 2048
 SOURCES_PER_TASK = 256
 
 _ADDITIVE = ("reachable", "within_two", "total_hops", "dependency")

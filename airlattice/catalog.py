@@ -25,6 +25,11 @@ def all_jobs() -> dict[str, Job]:
     }
 
 
+def summary(job: Job) -> str:
+    """What a job is for, in one line."""
+    return inspect.getdoc(job).partition("\n")[0]
+
+
 def equivalent_sql(job: Job) -> str | None:
     """The DuckDB statement, kept beside a job, that states its result independently; None if it has none."""
     statement = resources.files(job.__module__.rpartition(".")[0]) / f"{job.__name__}.sql"

@@ -1,13 +1,12 @@
 """Airline origin-and-destination data on Spark: fetch and load archives, publish route graphs, run reports."""
 
 import argparse
-import inspect
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airlattice.catalog import all_jobs
+from airlattice.catalog import all_jobs, summary
 from airlattice.defaults import LATEST_YEAR, MAJOR_CARRIERS, QUARTERS, YEARS
 from airlattice.functions.measures import MEASURES, MILES
 from airlattice.operators.graph_formats import FARES_SECTIONS, MILES_SECTIONS
@@ -144,7 +143,7 @@ def _parser() -> argparse.ArgumentParser:
 
     jobs, running = all_jobs(), command(run, data=data)
     running.formatter_class = argparse.RawDescriptionHelpFormatter
-    running.epilog = "jobs:\n" + "\n".join(f"  {name}: {inspect.getdoc(jobs[name])}" for name in sorted(jobs))
+    running.epilog = "jobs:\n" + "\n".join(f"  {name}: {summary(jobs[name])}" for name in sorted(jobs))
     running.add_argument("job", choices=sorted(jobs), metavar="job")
     running.add_argument("--output", help="a folder that does not exist yet")
     return parser

@@ -3,9 +3,10 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from airlattice.storage import FILE_NAME_BYTES
+
 # Characters that cannot stand in a file name, with their percent-encodings.
 _ENCODED_IN_FILE_NAMES = {"/": "%2F", "\\": "%5C", "\0": "%00"}
-_FILE_NAME_BYTES = 255
 
 
 def year_folder(year: Column) -> Column:
@@ -33,7 +34,7 @@ def file_name(name: Column) -> Column:
     for character, encoded in _ENCODED_IN_FILE_NAMES.items():
         name = F.replace(name, F.lit(character), F.lit(encoded))
     shortened = F.concat_ws("~", F.left(name, F.lit(28)), F.md5(name), F.right(name, F.lit(26)))
-    return F.when(F.octet_length(name) <= _FILE_NAME_BYTES, name).otherwise(shortened)
+    return F.when(F.octet_length(name) <= FILE_NAME_BYTES, name).otherwise(shortened)
 
 
 def key_folder(*keys: str) -> Column:

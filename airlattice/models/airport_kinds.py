@@ -12,6 +12,7 @@ from airlattice.operators.routes import ORIGIN
 from airlattice.workspace import pin, pin_and_measure
 
 _SUMMER = 3
+_MEANS = ("mean_miles", "mean_log_fare", "summer_share")
 # A spread below this is the noise of floating-point sums, which standardizing would blow up.
 _CONSTANT = 1e-9
 
@@ -32,7 +33,7 @@ def airport_profiles(markets: DataFrame) -> DataFrame:
 
 def cluster_airports(profiles: DataFrame, kinds: int = 5, starts: int = 4) -> DataFrame:
     """Add `cluster_id` to `airport_profiles`: the best of several k-means runs on the standardized figures."""
-    axes = {"volume": F.log("markets")} | {name: F.col(name) for name in ("mean_miles", "mean_log_fare", "summer_share")}
+    axes = {"volume": F.log("markets")} | {name: F.col(name) for name in _MEANS}
     profiles, moments = pin_and_measure(
         profiles.sortWithinPartitions("airport_id"),
         **{f"{name}_mean": F.avg(axis) for name, axis in axes.items()},

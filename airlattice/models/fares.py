@@ -22,7 +22,7 @@ _LOG_FARE_LIMIT = math.log(1e12)
 def _features(year: int) -> dict[str, Column]:
     """Each takes few values, so that the markets collapse into cells."""
     miles = F.coalesce(*(F.when(F.col(name) > 0, F.col(name)) for name in ("nonstopmiles", "mktmilesflown")))
-    distance = F.zeroifnull(F.rint(F.log(miles / 1000) * _DISTANCE_STEPS_PER_E_FOLD) / _DISTANCE_STEPS_PER_E_FOLD)
+    distance = F.rint(F.log(miles / 1000) * _DISTANCE_STEPS_PER_E_FOLD) / _DISTANCE_STEPS_PER_E_FOLD
     features = {
         "distance": distance,
         "distance_squared": distance * distance,
@@ -31,7 +31,18 @@ def _features(year: int) -> dict[str, Column]:
         "years_ahead": F.col("year") - year,
         **{f"quarter_{quarter}": F.col("quarter") == quarter for quarter in (2, 3, 4)},
     }
-    return {name: F.zeroifnull(feature.cast("double")) for name, feature in features.items()}
+    return {name: feature.cast("double") for name, feature in features.items()}
+
+
+def _effects(cells: DataFrame) -> dict[str, DataFrame]:
+    """For each key column in turn, the shrunken mean of the `residual` that those before it leave."""
+    shrunken_mean = F.sum(F.col("residual") * F.col("markets")) / (F.sum("markets") + _PRIOR_MARKETS)
+    unexplained = F.col("residual") - F.zeroifnull("effect")
+    effects = {}
+    for key in _EFFECTS:
+        effects[key] = broadcast_if_small(cells.groupBy(key).agg(shrunken_mean.alias("effect")))
+        cells = cells.join(effects[key], key, "left").withColumn("residual", unexplained).drop("effect")
+    return effects
 
 
 @dataclass(frozen=True)
@@ -45,34 +56,33 @@ class FareModel:
     def fit(cls, markets: DataFrame, year: int) -> Self:
         """Learn from the positive fares before `year`, in one pass over the markets."""
         features = _features(year)
-        cells, varies = pin_and_measure(
+        cells, seen = pin_and_measure(
             markets.where((F.col("year") < year) & (F.col("mktfare") > 0))
             .groupBy(*_EFFECTS, *(feature.alias(name) for name, feature in features.items()))
             .agg(F.count("*").alias("markets"), F.avg(F.log("mktfare")).alias("label")),
-            **{name: F.min(name) < F.max(name) for name in ("label", *features)},
+            **{f"{name}_{of.__name__}": of(name) for name in ("label", *features) for of in (F.min, F.mean, F.max)},
         )
-        # The solver would give a constant feature an arbitrary weight.
-        features = {name: feature for name, feature in features.items() if varies[name] and varies["label"]}
-        if not features:
-            mean = cells.select(F.sum(F.col("label") * F.col("markets")) / F.sum("markets")).first()[0]
-            return cls(F.lit(mean).cast("double"), {})
+        varying = [name for name in features if seen[f"{name}_min"] != seen[f"{name}_max"]]
+        if not varying or seen["label_min"] == seen["label_max"]:
+            return cls(F.lit(seen["label_mean"]).cast("double"), {})
+
+        def tamed(name: str, feature: Column) -> Column:
+            """An unknown value counts as the mean, and only the trend is carried beyond the range that was seen."""
+            lowest, mean, highest = (F.lit(seen[f"{name}_{statistic}"]) for statistic in ("min", "mean", "max"))
+            filled = F.coalesce(feature, mean)
+            return filled if name == "years_ahead" else F.greatest(lowest, F.least(filled, highest))
 
+        cells = cells.withColumns({name: tamed(name, F.col(name)) for name in varying})
         regression = GeneralizedLinearRegression(weightCol="markets", regParam=1e-6).fit(
-            VectorAssembler(inputCols=list(features), outputCol="features").transform(cells)
+            VectorAssembler(inputCols=varying, outputCol="features").transform(cells)
         )
 
         def estimate(columns: list[Column]) -> Column:
             terms = (column * float(weight) for column, weight in zip(columns, regression.coefficients))
             return sum(terms, F.lit(regression.intercept))
 
-        cells = cells.withColumn("residual", F.col("label") - estimate([F.col(name) for name in features]))
-        shrunken_mean = F.sum(F.col("residual") * F.col("markets")) / (F.sum("markets") + _PRIOR_MARKETS)
-        effects = {}
-        for key in _EFFECTS:
-            effects[key] = broadcast_if_small(cells.groupBy(key).agg(shrunken_mean.alias("effect")))
-            unexplained = F.col("residual") - F.zeroifnull("effect")
-            cells = cells.join(effects[key], key, "left").withColumn("residual", unexplained).drop("effect")
-        return cls(estimate(list(features.values())), effects)
+        residuals = cells.withColumn("residual", F.col("label") - estimate([F.col(name) for name in varying]))
+        return cls(estimate([tamed(name, features[name]) for name in varying]), _effects(residuals))
 
     def predict(self, markets: DataFrame) -> DataFrame:
         """Add `predicted_fare`: finite and positive, or null if there was nothing to learn from."""

@@ -53,7 +53,8 @@ class MilesModel:
         def mean(name: str) -> Column:
             return F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_count")).alias(name)
 
-        usual = few_rows(totals.rollup("flights").agg(mean("detour"), mean("flown")), "flight counts", _MANY_FLIGHTS + 2)
+        by_flights = totals.rollup("flights").agg(mean("detour"), mean("flown"))
+        usual = few_rows(by_flights, "flight counts", _MANY_FLIGHTS + 2)
         guesses = [F.lit(None).cast("double")]
         for count, detour, miles in sorted(usual, key=lambda row: row["flights"] is None):
             guess = F.greatest(F.coalesce(direct + detour, F.lit(miles)), F.lit(0.0))

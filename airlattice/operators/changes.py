@@ -43,7 +43,8 @@ def latest_versions(staged: DataFrame) -> DataFrame:
 def staged_changes(markets: DataFrame, staged: DataFrame) -> DataFrame:
     """Per staged market id, whether its latest version is new, unchanged or revised, and in which columns."""
     winners, lookup = pin_for_join(latest_versions(staged))
-    differing = (F.when(winners[name].eqNullSafe(markets[name]), 0).otherwise(1 << bit) for bit, name in enumerate(_DETAILS))
+    equal = (winners[name].eqNullSafe(markets[name]) for name in _DETAILS)
+    differing = (F.when(same, 0).otherwise(1 << bit) for bit, same in enumerate(equal))
     compared = (
         markets.join(lookup, "mktid")
         # Not by mktid: Spark splits a hot join key only if the next step does not rely on its partitioning.

@@ -25,7 +25,7 @@ class RouteGraphs:
     are the routes, except that of two opposite routes only the one from the lower code is kept, with its
     own weight.
 
-    `arcs` holds every pair of codes both ways round, with null for an end that has no code. Each node is
+    `arcs` holds every pair of codes in both directions, with null for an end that has no code. Each node is
     then a `source` and a `target`, and each route meets its opposite in one row, so nodes, links and
     indexes need no further join. The airport list, not the number of markets, bounds a graph's arcs.
     """

@@ -14,7 +14,7 @@ from airlattice.workspace import pin
 
 
 def neighbours(graphs: RouteGraphs) -> DataFrame:
-    """Each link both ways round, as `node` and `neighbour`. Rows with a null neighbour keep lone nodes in view."""
+    """Each link in both directions, as `node` and `neighbour`. Rows with a null neighbour keep lone nodes."""
     source, target = F.col("source"), F.col("target")
     return graphs.arcs.where(source.isNotNull()).select(
         *graphs.keys, source.alias("node"), F.when(source != target, target).alias("neighbour")

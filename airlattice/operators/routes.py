@@ -6,7 +6,7 @@ of it is done before the shuffle, and what remains no longer grows with the numb
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airlattice.functions.aggregates import sum_if, sums
@@ -92,15 +92,16 @@ def route_means(markets: DataFrame, airports: DataFrame, airlines: DataFrame) ->
 def direction_asymmetry(markets: DataFrame, airports: DataFrame, airlines: DataFrame) -> DataFrame:
     """For pairs flown both ways, the mean miles of the direction a graph keeps, of the other, and of both."""
     routes = coded_totals(of_listed_carriers(route_totals(markets, [MILES]), airlines), airports, [MILES])
-    directions = {"kept_": F.col("source") < F.col("target"), "dropped_": F.col("source") > F.col("target")}
+    ascending, descending = F.col("source") < F.col("target"), F.col("source") > F.col("target")
+
+    def totals_where(way: Column, prefix: str) -> list[Column]:
+        return [sum_if(way, name).alias(prefix + name) for name in total_names([MILES])]
+
     return (
         routes.groupBy(
             *GRAPH, F.least("source", "target").alias("airport_a"), F.greatest("source", "target").alias("airport_b")
         )
-        .agg(
-            *sums(MILES.parts),
-            *(sum_if(way, name).alias(side + name) for side, way in directions.items() for name in total_names([MILES])),
-        )
+        .agg(*sums(MILES.parts), *totals_where(ascending, "kept_"), *totals_where(descending, "dropped_"))
         .where((F.col("kept_markets") > 0) & (F.col("dropped_markets") > 0))
         .select(
             *GRAPH,

@@ -158,16 +158,16 @@ def service_spells(markets: DataFrame) -> DataFrame:
 
     A quarter that is absent from the whole table breaks no run.
     """
-    covered = sorted(few_rows(markets.select(*PERIOD).distinct(), "periods"))
-    calendar = markets.sparkSession.createDataFrame(
-        [(*period, number) for number, period in enumerate(covered)], "year int, quarter int, period_no int"
-    )
+    markets = markets.dropna(subset=list(PERIOD))
+    periods = few_rows(markets.select(*PERIOD).distinct(), "periods", at_most=4000)
+    covered = [f"{year}/{quarter}" for year, quarter in sorted(periods)]
+    place = F.array_position(F.lit(covered).cast("array<string>"), F.concat_ws("/", *PERIOD))
     service, number = ["opcarrier", *PAIR], F.col("period_no")
     return (
         between_airports(markets.dropna(subset=["opcarrier"]))
         .groupBy(*service, *PERIOD)
         .agg(F.count("*").alias("markets"))
-        .join(F.broadcast(calendar), list(PERIOD))
+        .withColumn("period_no", place)
         .withColumn("spell", number - F.row_number().over(Window.partitionBy(*service).orderBy(number)))
         .groupBy(*service, "spell")
         .agg(
@@ -175,7 +175,7 @@ def service_spells(markets: DataFrame) -> DataFrame:
             *(F.max_by(part, number).alias(f"last_{part}") for part in PERIOD),
             F.count("*").cast("int").alias("quarters"),
             F.sum("markets").alias("markets"),
-            (F.max(number) == len(covered) - 1).alias("ongoing"),
+            (F.max(number) == len(covered)).alias("ongoing"),
         )
         .drop("spell")
     )
@@ -230,11 +230,12 @@ def labelled_airports(markets: DataFrame, airports: DataFrame, airlines: DataFra
     labels = airports.groupBy("airport_id").agg(F.collect_set(label).alias("labels"))
     totals = of_listed_carriers(route_totals(markets), airlines)
     at_origin = F.col("at_origin")
+    carried = F.when(at_origin, F.col("origin_labels")).otherwise(F.col("destination_labels"))
     counted_already = ~at_origin & F.array_contains("origin_labels", F.col("label"))
     return (
         look_up(totals, labels, "left", origin=ORIGIN, destination=DESTINATION)
         .withColumn("at_origin", F.explode(F.lit([True, False])))
-        .withColumn("label", F.explode(F.when(at_origin, F.col("origin_labels")).otherwise(F.col("destination_labels"))))
+        .withColumn("label", F.explode(carried))
         .groupBy(*GRAPH, "label")
         .agg(
             F.count_distinct(F.when(at_origin, F.col(ORIGIN)).otherwise(F.col(DESTINATION))).alias("airport_ids"),

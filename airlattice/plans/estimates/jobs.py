@@ -17,30 +17,46 @@ from airlattice.workspace import scratch_folder
 
 
 def approx_distinct_itineraries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct tickets and routes by year and carrier, with totals, estimated from small stored summaries."""
+    """Distinct tickets and routes at any level, from a stored sketch per quarter and carrier.
+
+    One row per year and carrier, per year, per carrier and in all; estimates are typically within 2%.
+    """
     summaries = sketches.distinct_summaries(Tables(spark, data_dir).markets)
     return sketches.distinct_estimates(write_table(summaries, scratch_folder(spark, "summaries")))
 
 
 def approx_fare_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated spread of fares for every carrier and year, which the mean alone hides."""
+    """What the cheapest, the typical and the dearest trips cost.
+
+    One row per year and carrier with the 10th, 50th, 90th and 99th percentile, each a fare that occurs.
+    """
     return sketches.fare_quantiles(Tables(spark, data_dir).markets)
 
 
 def approx_heavy_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The airport sequences that hold a thousandth or more of all markets, among a long tail of rare ones."""
+    """The routings that matter, found without counting the multitude of rare ones.
+
+    One row per airport sequence with about a thousandth or more of all markets, with its estimated count.
+    """
     return sketches.heavy_paths(Tables(spark, data_dir).markets)
 
 
 def fare_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each market of the latest year should cost, given its distance, carrier, airports and quarter."""
+    """A benchmark price for each market of the latest year, learned from the years before.
+
+    One row per market, with the fare paid and the fare to expect for its distance, carrier, airports and
+    quarter.
+    """
     markets = Tables(spark, data_dir).markets
     priced = FareModel.fit(markets, LATEST_YEAR).predict(select_markets(markets, [LATEST_YEAR]))
     return priced.select("mktid", "mktfare", "predicted_fare")
 
 
 def fill_missing_miles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated miles for the markets that lack them and, to judge the estimates by, for the latest year."""
+    """Miles for the markets that have none, which would otherwise leave links without a weight.
+
+    One row per such market and, to judge the estimates by, per market of the latest year.
+    """
     markets = Tables(spark, data_dir).markets
     wanted = markets.where(F.isnull("mktmilesflown") | (F.col("year") == LATEST_YEAR))
     estimated = MilesModel.fit(markets, LATEST_YEAR).predict(wanted)
@@ -48,15 +64,25 @@ def fill_missing_miles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def new_link_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 100 unserved airport pairs that each major carrier was likeliest to serve in the latest year."""
+    """The hundred airport pairs that each major carrier was likeliest to add in the latest year.
+
+    One row per carrier and rank, scored from the years before, with whether it came true.
+    """
     return predict_new_links(select_markets(Tables(spark, data_dir).markets, carriers=MAJOR_CARRIERS), LATEST_YEAR)
 
 
 def airport_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The airports in five kinds, by volume, trip length, fare level and summer peak."""
+    """Peer groups for comparing airports, such as large hubs or summer resorts.
+
+    One row per origin, with the four figures it was judged by and one of five cluster numbers.
+    """
     return cluster_airports(airport_profiles(Tables(spark, data_dir).markets))
 
 
 def traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each airport's departing markets in the quarters of the latest year, forecast from the years before."""
+    """A backtest of quarterly departures per airport for the latest year.
+
+    One row per airport and quarter: the forecast from earlier years, the outcome, and the figure of a year
+    before.
+    """
     return forecast_traffic(Tables(spark, data_dir).markets, LATEST_YEAR)

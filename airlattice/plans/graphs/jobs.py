@@ -28,13 +28,22 @@ def _sectioned(tables: Tables, layout: SectionedLayout) -> DataFrame:
 
 
 def route_graphs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish each major carrier's undirected graph of the latest year, weighted by mean miles, as an edge list."""
+    """The five major carriers' networks of the latest year, written as edge lists for a C++ graph program.
+
+    One row per graph: its counts of nodes, directed routes and links, and the name and text of its file. A
+    link weighs the mean miles of the direction that was kept; a link without any miles is counted in
+    `null_weight_count` and gets no line.
+    """
     published = publishing.publish_route_graphs(*Tables(spark, data_dir).star, scratch_folder(spark, "graphs"))
     return published.select(*GRAPH, "airline", *COUNTS, "null_weight_count", "object_name", "body")
 
 
 def route_graphs_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish an edge list for every year, quarter and major carrier, once by miles and once by fares."""
+    """Seasonal edge lists of the major carriers: a file per quarter of every year, by miles and by fares.
+
+    One row per file. Fares are summed in whole cents, so a mean that is a whole number is never truncated to
+    the one below.
+    """
     published = publishing.publish_route_graphs(
         *Tables(spark, data_dir).star,
         scratch_folder(spark, "graphs"),
@@ -46,7 +55,10 @@ def route_graphs_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_graphs_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the major carriers' latest miles and fares graphs as JSON; the nodes and links as read back."""
+    """The major carriers' latest networks as node-link JSON for drawing tools, by miles and by fares.
+
+    The files are read back, one row per node and per link. A node's name is in `source`.
+    """
     measures = (MILES, FARES)
     graphs = _major_graphs(Tables(spark, data_dir), measures)
     documents = publishing.publish_documents(graphs, scratch_folder(spark, "graphs"), measures)
@@ -54,23 +66,36 @@ def route_graphs_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_graphs_sectioned_miles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the major carriers' latest miles graphs as pipe-delimited text; one row per line."""
+    """The major carriers' latest networks as self-describing text: node codes, exact mean miles and the operator.
+
+    One row per line of each file, with a link's weight beside the line instead of in it.
+    """
     return _sectioned(Tables(spark, data_dir), MILES_SECTIONS)
 
 
 def route_graphs_sectioned_fares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the major carriers' latest fares graphs as text with airport names and cities; one row per line."""
+    """The major carriers' latest mean fares as text for people to read, with airport ids, names and cities.
+
+    One row per line of each file, with a link's weight beside the line instead of in it.
+    """
     return _sectioned(Tables(spark, data_dir), FARES_SECTIONS)
 
 
 def route_graphs_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the edge lists of all years and listed carriers; the catalog of the stored files."""
+    """The whole history of edge lists, for every listed carrier, in a run that can be resumed.
+
+    One catalog row per graph, with the lines, size and SHA-256 of its file as stored.
+    """
     graphs = RouteGraphs.build(*Tables(spark, data_dir).star)
     return publishing.backfill(graphs, scratch_folder(spark, "backfill")).drop("file_path")
 
 
 def refresh_changed_graphs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the major carriers' graphs, append the staged rows, and publish again only what that changes."""
+    """Which of the major carriers' edge lists the staged rows make out of date; only those are written again.
+
+    One row per graph: its file name before and after, how many links are new or have another weight, and
+    whether that makes it new, changed or unchanged.
+    """
     tables, folder = Tables(spark, data_dir), scratch_folder(spark, "graphs")
 
     def append(markets: DataFrame, delivery: str) -> DataFrame:
@@ -82,12 +107,19 @@ def refresh_changed_graphs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def graph_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The indexed nodes of every year's and carrier's graph, with numeric airport ids."""
+    """The key to the edge lists: which airport each node index stands for, in all years and for all carriers.
+
+    One row per graph and airport code, with the code's smallest id and the ends at which it occurs.
+    """
     return RouteGraphs.build(*Tables(spark, data_dir).star).nodes()
 
 
 def graph_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The undirected, index-encoded links of every year's and carrier's graph, weighted by mean miles."""
+    """The edge lists as a table, for all years and carriers.
+
+    One row per link: codes and node indexes, mean miles exact and truncated, and whether an opposite route
+    gave way to it.
+    """
     return RouteGraphs.build(*Tables(spark, data_dir).star).links()
 
 
@@ -102,16 +134,26 @@ def enrich_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean miles and mean fare for every directed route of every year and carrier."""
+    """The figures behind the link weights, before opposite directions are dropped.
+
+    One row per year, listed carrier, origin and destination code. A market counts once for each pair of
+    airport versions that it matches, which `joined_rows` shows.
+    """
     return routes.route_means(*Tables(spark, data_dir).star)
 
 
 def airport_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each year's and carrier's airports under readable name-and-city labels instead of codes."""
+    """Where each carrier flew each year, by airport name and city, for readers who do not know the codes.
+
+    One row per label. A market counts once under a label, however many versions or ends carry it.
+    """
     return traffic.labelled_airports(*Tables(spark, data_dir).star)
 
 
 def city_market_graph(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The yearly undirected city-to-city graph over all carriers, with each city's airports merged."""
+    """Demand between cities, whichever of their airports and whichever carrier was used.
+
+    One row per year and pair of different cities, with both directions pooled.
+    """
     tables = Tables(spark, data_dir)
     return traffic.city_pairs(tables.markets, tables.airports)

@@ -95,7 +95,7 @@ def backfill(graphs: RouteGraphs, folder: str) -> DataFrame:
                     return
         yield graph
 
-    unfinished = expand_rows(lists.select("file_path", "body"), if_unfinished, "file_path string, body string", batch_rows=8)
+    unfinished = expand_rows(lists, if_unfinished, "file_path string, body string", batch_rows=8)
     write_files(unfinished, root, F.col("file_path"), F.col("body"))
 
     catalog = with_content(lists.select(*graphs.keys, "object_name", "file_path"), root).withColumns(

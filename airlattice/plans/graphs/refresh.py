@@ -37,7 +37,8 @@ def refresh_graphs(
     if not totals.has(delivery):
         added = pin(added)
         changes = pin(_compare(totals.read().join(added, list(GRAPH), "left_semi"), added, airports, airlines))
-        write_files(changes.where(F.col("status") != "unchanged"), f"{folder}/graphs", F.col("file_path"), F.col("body"))
+        outdated = changes.where(F.col("status") != "unchanged")
+        write_files(outdated, f"{folder}/graphs", F.col("file_path"), F.col("body"))
         catalog.upsert(changes.drop("body").withColumn("delivery", F.lit(delivery)), GRAPH, delivery)
         totals.rewrite(
             added,

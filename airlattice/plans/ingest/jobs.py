@@ -29,7 +29,10 @@ def _restore(files: DataFrame, path: str) -> str:
 
 
 def fetch_and_extract_archives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Finish an interrupted download: fetch and unzip what the tree lacks, and report on every archive."""
+    """Finish an interrupted download: fetch and unzip only what the folder tree lacks.
+
+    One row per archive: whether its zip and its CSV file were kept, made or failed, and their sizes now.
+    """
     tables = Tables(spark, data_dir)
     site = Site(_restore(tables.archives, "archive_name"))
     return mirror_archives(tables.archives, site, _restore(tables.landed_files, "file_path"))
@@ -52,7 +55,11 @@ def discover_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_csv_tree(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every CSV file of the landed tree into a new market table, by column name, and return its rows."""
+    """Load all CSV files of the landed tree into a new market table, whatever the order of their columns.
+
+    One row per accepted record, as stored. Files without a ticket id and records with a wrong number of
+    fields or a bad number go to the table's audit trail.
+    """
     table = MarketTable(spark, scratch_folder(spark, "markets"))
     load_tree(_restore(Tables(spark, data_dir).landed_files, "file_path"), table)
     return table.markets().select(*MARKET_COLUMNS, F.col("other_columns")["remarks"].alias("remarks"))
@@ -67,14 +74,20 @@ def load_csv_tree_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_survey(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fetch, unzip and load ten years of archives from scratch; per period, what was loaded and refused."""
+    """Build the market table from nothing but the publisher's site.
+
+    One row for each of the forty periods: its archives, how many were bad, and the rows loaded and refused.
+    """
     published = Tables(spark, data_dir).archives
     table = MarketTable(spark, scratch_folder(spark, "markets"))
     return ingest_archives(published, Site(_restore(published, "archive_name")), scratch_folder(spark, "tree"), table)
 
 
 def archives_to_graph_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Go from the latest year's archives, through a market table, to the major carriers' weighted links."""
+    """The short way from a new release to its graphs: ingest the latest year and write the major carriers' links.
+
+    One row per link of the stored link table, with its truncated mean miles.
+    """
     tables, folder = Tables(spark, data_dir), scratch_folder(spark, "archives-to-links")
     published = tables.archives.where(F.col("year") == LATEST_YEAR)
     links = archives_to_links(
@@ -90,37 +103,58 @@ def archives_to_graph_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def period_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All periods with their folder and file names, and what is published, still to do and loaded."""
+    """A progress board for the ingest.
+
+    One row for each of the forty periods: where its files belong, how many archives are out, how many are
+    still to fetch and to unzip, and how many markets are in the table.
+    """
     tables = Tables(spark, data_dir)
     return periods.period_manifest(tables.archives, tables.landed_files, tables.markets, ARCHIVE_PREFIX)
 
 
 def archive_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every archive and list its files, to show broken downloads and files published twice."""
+    """An inventory of the site, to run before loading from it.
+
+    One row per file in a sound archive, with its size, SHA-256 and number of copies anywhere; one row without
+    a file for an archive that is missing, unreadable, corrupt or empty.
+    """
     return list_members(Tables(spark, data_dir).archives)
 
 
 def scan_zipped_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed markets read straight from the archives, each with its archive, member and record number."""
+    """Query the archives where they lie, with no unpacked copy.
+
+    One row per accepted record, typed, with the archive, member and record number it came from.
+    """
     origin = ["archive_name", "member_name"]
     untyped = read_zipped_contents(Tables(spark, data_dir).archives, ["archive_name"], Binding(MARKET_COLUMNS))
     return records.accepted(records.type_records(untyped, origin)).select(*origin, "record_no", *MARKET_COLUMNS)
 
 
 def csv_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The layouts of the landed CSV files, and which columns each lacks, adds or reorders."""
+    """How the layouts of the landed CSV files stray from that of the market table.
+
+    One row per distinct header: its files and bytes, an example, the columns it lacks or adds, and whether
+    the rest are out of order.
+    """
     files = csv_files(Tables(spark, data_dir).landed_files).withColumn("size", F.octet_length("content"))
     return records.header_drift(read_headers(files, ["file_path", "size"]))
 
 
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each column's type in the landed CSV files, and the one type that would hold all of them."""
+    """Which type each CSV column needs, and how many files disagree.
+
+    One row per column name. A single `NA` makes a file's column text, which is why loads declare their types.
+    """
     files = csv_files(Tables(spark, data_dir).landed_files)
     return records.infer_types(read_contents(files, ["file_path"], Binding(fold_case=False)))
 
 
 def csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine, with their raw text, the landed files and records that a load would refuse."""
+    """A dry run of the load that writes only what it would refuse, with the raw text, to a quarantine.
+
+    One row per bad record, or with record number 0 per bad file; a bad number is named with its column.
+    """
     untyped = read_contents(csv_files(Tables(spark, data_dir).landed_files), ["file_path"], Binding(MARKET_COLUMNS))
     refused = records.refused(records.type_records(untyped, ["file_path"]), ["file_path"])
     return write_table(refused, scratch_folder(spark, "quarantine")).drop("raw")

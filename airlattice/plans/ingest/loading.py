@@ -12,7 +12,7 @@ from airlattice.operators.periods import periods
 from airlattice.operators.records import inferred_fields
 from airlattice.operators.routes import select_markets
 from airlattice.plans.ingest.market_table import MarketTable
-from airlattice.plans.ingest.mirror import ensure_fetched, fetch_list
+from airlattice.plans.ingest.mirror import fetch_missing, wanted_archives
 from airlattice.schemas import PERIOD
 from airlattice.sinks.files import require_apart, retire_files
 from airlattice.sinks.tables import read_like, replace_partitions
@@ -62,17 +62,17 @@ def ingest_archives(
     """
     years = list(years)
 
-    def prepare(archive: Values) -> Iterator[Values]:
-        ensure_fetched(archive, site, root)
+    def check(archive: Values) -> Iterator[Values]:
+        """A row with the verdict on the archive, then one for each member to load."""
         location = storage.inside(root, archive["zip_path"])
         status, members = archives.check_stored(location)
         yield {"reason": None if status == archives.OK else status}
         for member in filter(archives.is_csv, members):
             yield member | {"location": location, "file_path": member["member_name"], "size": member["member_bytes"]}
 
-    wanted = fetch_list(published, site, years).withColumnsRenamed(dict(zip(PERIOD, _ARCHIVE_PERIOD)))
+    fetched = fetch_missing(wanted_archives(published, years), site, root)
     adds = "reason string, file_path string, location string, member_no int, size bigint"
-    prepared = pin(expand_rows(wanted, prepare, adds, keep=_ARCHIVE))
+    prepared = pin(expand_rows(fetched.withColumnsRenamed(dict(zip(PERIOD, _ARCHIVE_PERIOD))), check, adds, _ARCHIVE))
     checks = prepared.where(F.isnull("location")).select(*_ARCHIVE, "reason")
     records = table.parse(prepared.where(F.isnotnull("location")), keep=[*_ARCHIVE, "file_path"])
     table.replace_partitions(records.unionByName(checks, allowMissingColumns=True), _ARCHIVE_PERIOD)

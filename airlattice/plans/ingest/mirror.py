@@ -3,6 +3,7 @@
 from collections.abc import Iterable, Iterator
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from airlattice import storage
 from airlattice.defaults import YEARS
@@ -15,17 +16,27 @@ from airlattice.workspace import cores, pin
 KEPT, FETCHED, EXTRACTED, FAILED = "kept", "fetched", "extracted", "failed"
 
 
-def fetch_list(published: DataFrame, site: Site, years: Iterable[int]) -> DataFrame:
-    """The archives of the given years with their paths, spread over as many tasks as may use the site."""
+def wanted_archives(published: DataFrame, years: Iterable[int]) -> DataFrame:
+    """The listed archives of the given years with their paths, spread over all cores."""
     wanted = archive_paths(published.select("archive_name", "year", "quarter"), years)
-    return wanted.repartition(min(site.connections, cores(published.sparkSession)), "archive_name")
+    return wanted.repartition(cores(published.sparkSession), "archive_name")
 
 
-def ensure_fetched(archive: Values, site: Site, root: str) -> bool:
-    """Download a row of `fetch_list` unless it is there already. Returns whether it is there now."""
-    if storage.file_size(storage.inside(root, archive["zip_path"])) is not None:
-        return True
-    return site.download(archive["archive_name"], storage.inside(root, archive["folder"]))
+def fetch_missing(wanted: DataFrame, site: Site, root: str) -> DataFrame:
+    """Download those of `wanted_archives` that `root` lacks, and add whether each is now `present`.
+
+    Only as many tasks as the site allows take part; what follows has all cores again.
+    """
+
+    def fetch(archive: Values) -> Iterator[Values]:
+        present = storage.file_size(storage.inside(root, archive["zip_path"])) is not None
+        yield {"present": present or site.download(archive["archive_name"], storage.inside(root, archive["folder"]))}
+
+    slots = cores(wanted.sparkSession)
+    if slots <= site.connections:
+        return expand_rows(wanted, fetch, "present boolean", keep=wanted.columns)
+    throttled = wanted.repartition(site.connections, "archive_name")
+    return expand_rows(throttled, fetch, "present boolean", keep=wanted.columns).repartition(slots, "archive_name")
 
 
 def mirror_archives(published: DataFrame, site: Site, root: str, years: Iterable[int] = YEARS) -> DataFrame:
@@ -35,31 +46,31 @@ def mirror_archives(published: DataFrame, site: Site, root: str, years: Iterable
     if all its members are sound, and a failure writes nothing and stops no other archive.
     """
 
-    def sizes(archive: Values) -> Iterator[Values]:
-        yield {f"{kind}_bytes": storage.file_size(storage.inside(root, archive[f"{kind}_path"])) for kind in ("zip", "csv")}
+    def measure(archive: Values) -> Iterator[Values]:
+        locations = {kind: storage.inside(root, archive[f"{kind}_path"]) for kind in ("zip", "csv")}
+        yield {f"{kind}_bytes": storage.file_size(location) for kind, location in locations.items()}
 
-    def catch_up(archive: Values) -> Iterator[Values]:
-        fetch_status = extract_status = KEPT
-        if archive["zip_bytes"] is None:
-            fetch_status = FETCHED if ensure_fetched(archive, site, root) else FAILED
-        if archive["csv_bytes"] is None:
-            extract_status = EXTRACTED if _extract(archive, root) else FAILED
-        yield {"fetch_status": fetch_status, "extract_status": extract_status}
+    def extract(archive: Values) -> Iterator[Values]:
+        yield {"extracted": archive["csv_bytes"] is None and _extract(archive, root)}
 
     # The tree is measured in steps of its own, so the report is the same whichever task runs first or twice.
-    wanted, measured = fetch_list(published, site, years), "zip_bytes bigint, csv_bytes bigint"
-    before = pin(expand_rows(wanted, sizes, measured, keep=wanted.columns))
-    statuses = "fetch_status string, extract_status string"
-    done = pin(expand_rows(before, catch_up, statuses, keep=["archive_name", "zip_path", "csv_path"]))
-    return pin(expand_rows(done, sizes, measured, keep=done.columns))
+    wanted, sizes = wanted_archives(published, years), "zip_bytes bigint, csv_bytes bigint"
+    fetched = fetch_missing(pin(expand_rows(wanted, measure, sizes, keep=wanted.columns)), site, root)
+    report = expand_rows(fetched, extract, "extracted boolean", keep=fetched.columns).select(
+        *("archive_name", "zip_path", "csv_path"),
+        F.when(F.isnotnull("zip_bytes"), KEPT).when(F.col("present"), FETCHED).alias("fetch_status"),
+        F.when(F.isnotnull("csv_bytes"), KEPT).when(F.col("extracted"), EXTRACTED).alias("extract_status"),
+    )
+    return pin(expand_rows(pin(report.fillna(FAILED)), measure, sizes, keep=report.columns))
 
 
 def _extract(archive: Values, root: str) -> bool:
     location, folder, expected = (storage.inside(root, archive[name]) for name in ("zip_path", "folder", "csv_path"))
     status, members = archives.check_stored(location)
-    if status != archives.OK:
-        return False
     # The expected CSV file marks the archive as done, so it appears last.
     members.sort(key=lambda member: storage.inside(folder, member["member_name"]) == expected)
-    archives.unpack(location, {member["member_no"]: member["member_name"] for member in members}, folder)
+    names = {member["member_no"]: member["member_name"] for member in members}
+    if status != archives.OK or not storage.can_hold(folder, names.values()):
+        return False
+    archives.unpack(location, names, folder)
     return True

@@ -17,70 +17,118 @@ def _arcs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def network_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The carriers that were active in each year, with the size and density of their graphs."""
+    """Carriers side by side: traffic, airports, links, largest hub and density.
+
+    One row per year and listed carrier with markets.
+    """
     return networks.network_summary(*Tables(spark, data_dir).star)
 
 
 def hub_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten best-connected airports of every graph."""
+    """Each network's ten main hubs by number of links, and whether they grew.
+
+    One row per year, carrier and rank, with the hub's share of all links and its degree a year before.
+    """
     return networks.hub_ranking(_arcs(spark, data_dir))
 
 
 def network_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The links that each carrier opened, resumed or closed from one year to the next."""
+    """Where carriers expanded and retreated.
+
+    One row per link that a carrier has in only one of two successive years: opened, resumed after a gap, or
+    closed.
+    """
     return networks.network_changes(*Tables(spark, data_dir).star)
 
 
 def carrier_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much every two carriers' graphs overlap in each year, as one asks before a merger."""
+    """How directly two carriers compete.
+
+    One row per year and two carriers with links: the links and airports they share, and the shared links that
+    nobody else flies.
+    """
     return networks.carrier_overlap(_arcs(spark, data_dir))
 
 
 def airport_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Triangles and local clustering at each airport, which tell hub-and-spoke from point-to-point networks."""
+    """Whether an airport's destinations are linked among themselves, as they are in a point-to-point network.
+
+    One row per graph and airport, with its degree, triangles and local clustering.
+    """
     return networks.triangles(_arcs(spark, data_dir))
 
 
 def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The connected pieces of every graph, showing cut-off regions and isolated airports."""
+    """Parts of a network that cannot be reached from the rest without changing carrier.
+
+    One row per graph and airport; a component is named by its lowest code.
+    """
     return connectivity.connected_components(_arcs(spark, data_dir))
 
 
 def core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each airport's core number, which separates a graph's densely linked core from its spokes."""
+    """How deep in its network an airport lies.
+
+    One row per graph and airport, with the greatest k for which it is among airports that all have k links to
+    one another.
+    """
     return connectivity.core_numbers(_arcs(spark, data_dir))
 
 
 def hub_outage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each graph falls apart without one of its three largest hubs."""
+    """A stress test: close each of a network's three largest hubs in turn.
+
+    One row per graph and hub: the links lost, the pieces left, and the pairs of airports that are cut off
+    from each other.
+    """
     return connectivity.hub_outage(_arcs(spark, data_dir))
 
 
 def shortest_miles_from_hub(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shortest mileage from each graph's main hub to every one of its airports."""
+    """How far the main hub is from everywhere else along the carrier's own links.
+
+    One row per graph and linked airport: the least miles and the fewest hops to fly them, or null without a
+    path.
+    """
     return weighted_paths.shortest_from_hub(_graphs(spark, data_dir).links())
 
 
 def minimum_spanning_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The backbone of each graph: the links of least total mileage that keep its airports connected."""
+    """The least mileage of links with which a carrier could keep its airports connected.
+
+    One row per link of each graph's minimum spanning forest.
+    """
     return weighted_paths.minimum_spanning_forest(_graphs(spark, data_dir).links())
 
 
 def airport_closeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many links separate each airport from the rest of its carrier's network."""
+    """How few flights it takes to get anywhere from an airport.
+
+    One row per graph and airport. The greatest eccentricity in a graph is its diameter.
+    """
     return centrality.closeness(centrality.search_from_all(_arcs(spark, data_dir)))
 
 
 def airport_betweenness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each graph's shortest connections runs through each airport."""
+    """Where passengers have to change planes if they take the fewest flights.
+
+    One row per graph and airport, with its exact betweenness, also as a share of all pairs of other airports.
+    """
     return centrality.betweenness(centrality.search_from_all(_arcs(spark, data_dir)))
 
 
 def airport_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each airport's importance in every year's passenger flows over all carriers."""
+    """Where a traveller who kept following the crowd would spend the most time.
+
+    One row per year and airport id, over all carriers, with its passengers and a score; a year's scores add
+    up to 1.
+    """
     return pagerank.pagerank(pagerank.passenger_flows(Tables(spark, data_dir).markets))
 
 
 def airport_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each year's groups of airports that exchange more traffic among themselves than their size predicts."""
+    """Regional markets: groups of airports whose traffic stays unusually much among themselves.
+
+    One row per year and airport id, with its community and the modularity of that year's division.
+    """
     return communities.communities(communities.traffic_links(Tables(spark, data_dir).markets))

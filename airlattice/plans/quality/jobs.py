@@ -11,33 +11,55 @@ from airlattice.workspace import scratch_folder
 
 
 def validate_market_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the markets into a clean table and a quarantine; each quarantined row with the rules it breaks."""
+    """Keep impossible markets out of the weights: write a clean table and a quarantine.
+
+    One row per quarantined market, naming every rule of `quality.market_rules` that it breaks.
+    """
     _, quarantined = split_markets(Tables(spark, data_dir).markets, scratch_folder(spark, "validated"))
     return quarantined.select("mktid", *PERIOD, "reasons")
 
 
 def unmatched_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The airport ids and carrier codes that the graph joins silently drop, and the traffic lost with them."""
+    """Traffic that never reaches a graph because a lookup fails.
+
+    One row per year and null, unlisted or codeless origin, destination or carrier, with its share of the
+    year.
+    """
     return quality.unmatched_keys(*Tables(spark, data_dir).star)
 
 
 def fanout_bias(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The routes whose mean miles are skewed because airport versions multiply some markets more than others."""
+    """How much airport versions bend the link weights.
+
+    One row per route whose markets are not all counted equally often, with the mean miles that the graphs use
+    and the plain mean.
+    """
     return routes.fanout_bias(*Tables(spark, data_dir).star)
 
 
 def direction_asymmetry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the undirected graphs lose by keeping one direction: both mean mileages beside the pooled one."""
+    """How fair it is to let one direction stand for both.
+
+    One row per pair of airports that a carrier flew both ways in a year: the kept, the dropped and the pooled
+    mean miles.
+    """
     return routes.direction_asymmetry(*Tables(spark, data_dir).star)
 
 
 def market_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A profile of every column in every loaded quarter, to catch bad or shifted loads."""
+    """Vital signs of each quarter's load; a shifted or emptied column stands out against its neighbours.
+
+    One row per period and column: nulls, exact distinct values, and the extremes of value or text length.
+    """
     return quality.column_profile(Tables(spark, data_dir).markets)
 
 
 def markets_with_airport_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write a readable market table, with the airport codes and names that were valid in each quarter."""
+    """Write the markets with their carrier's name and their airports as they were called at the time.
+
+    Exactly one row per market. The version valid on the quarter's first day applies; the newest, if several
+    are.
+    """
     readable = quality.with_airport_versions(*Tables(spark, data_dir).star).select(
         *("mktid", *PERIOD, "opcarrier", "airline"),
         *("origin_seq_id", "origin", "origin_name"),

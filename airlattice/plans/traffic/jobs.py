@@ -7,64 +7,107 @@ from airlattice.sources.tables import Tables
 
 
 def traffic_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Markets, tickets, passengers, revenue and passenger miles by quarter and carrier, with subtotals."""
+    """The headline figures, per carrier and quarter, per carrier and year, per year and in all.
+
+    `grain` names a row's level. Tickets are counted exactly at each level, since one can span carriers.
+    """
     return traffic.traffic_rollup(Tables(spark, data_dir).markets)
 
 
 def top_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each year's 100 busiest airport pairs by passengers, with their current codes."""
+    """The hundred airport pairs with the most passengers in each year, both directions together.
+
+    One row per year and rank, with today's codes and the pair's share of the year.
+    """
     tables = Tables(spark, data_dir)
     return traffic.top_routes(tables.markets, tables.airports)
 
 
 def route_competition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Carrier concentration on every airport pair, and the leading carrier's fare beside its rivals'."""
+    """Whether a dominant carrier charges more.
+
+    One row per year and airport pair: its Herfindahl index, its leading carrier, and the passenger-weighted
+    fares of the leader and of the rest.
+    """
     tables = Tables(spark, data_dir)
     return traffic.route_competition(tables.markets, tables.airlines)
 
 
 def carrier_partnerships(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Who flies the tickets that each carrier sells, and how far partners extend its own network."""
+    """Codeshares and regional partners, as the tickets show them.
+
+    One row per year, selling and operating carrier: its share of the seller's markets, and the airport pairs
+    that the seller does not fly itself.
+    """
     return traffic.carrier_partnerships(Tables(spark, data_dir).markets)
 
 
 def flown_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The yearly network of flights actually taken, with local and connecting passengers apart."""
+    """The load on each nonstop segment, including passengers who are on their way elsewhere.
+
+    One row per year and directed pair of neighbouring codes in the markets' paths.
+    """
     return traffic.flown_segments(Tables(spark, data_dir).markets)
 
 
 def route_service_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unbroken runs of quarters in which each carrier served each airport pair."""
+    """When service on an airport pair began and ended, which shows seasonal and abandoned routes.
+
+    One row per carrier, pair and run of consecutive quarters, marked if it is still going.
+    """
     return traffic.service_spells(Tables(spark, data_dir).markets)
 
 
 def route_circuity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How indirect each carrier's service is: mean miles flown against the great-circle distance."""
+    """The detour that connections cost: miles flown over the great-circle distance.
+
+    One row per year, carrier and directed route, with the share of its markets that were nonstop.
+    """
     tables = Tables(spark, data_dir)
     return traffic.route_circuity(tables.markets, tables.airports)
 
 
 def itinerary_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ticket, classified as one-way, round trip, circle, open jaw or chain."""
+    """What kind of journey each ticket was: one way, there and back, a circle, an open jaw or a chain.
+
+    One row per ticket, with its stops and total fare. The shape is unknown if the legs cannot be put in
+    order.
+    """
     return itineraries.itinerary_shapes(Tables(spark, data_dir).markets)
 
 
 def fare_per_mile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each carrier earns per passenger mile, by year and trip length."""
+    """Yield, compared only among trips of similar length, since short ones always cost more per mile.
+
+    One row per year, listed carrier and band of 500 miles, with the exact median fare and the yield relative
+    to the band's.
+    """
     tables = Tables(spark, data_dir)
     return fares.fare_per_mile(tables.markets, tables.airlines)
 
 
 def route_fare_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each route's quarterly mean fare against the same quarter a year before and over the trailing year."""
+    """Whether a route is getting dearer, with the season taken out.
+
+    One row per directed route and quarter: its mean fare, that of a year before, and that of the last four
+    quarters.
+    """
     return fares.route_fare_trend(Tables(spark, data_dir).markets)
 
 
 def fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fares that lie far outside their route's usual range and would distort its mean."""
+    """Fares that are probably errors.
+
+    One row per market more than three interquartile ranges outside the exact quartiles of a route with at
+    least eight fares.
+    """
     return fares.fare_outliers(Tables(spark, data_dir).markets)
 
 
 def cheapest_connections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cheapest fare for each year's and carrier's routes when up to three tickets may be chained."""
+    """Where separate tickets would have beaten the through fare.
+
+    One row per year, carrier and directed route: its mean fare and the cheapest chain of up to two and three
+    routes.
+    """
     return fares.cheapest_connections(Tables(spark, data_dir).markets)

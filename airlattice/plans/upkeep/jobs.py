@@ -9,30 +9,48 @@ from airlattice.workspace import scratch_folder
 
 
 def dedupe_market_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the markets without the exact repeats that reloads left, and flag the ids that still conflict."""
+    """Undo double loads: write a copy of the market table that has each distinct row once.
+
+    `copies` tells how often the row occurred. More than one of `versions` means that other rows claim the
+    same market id; they all stay.
+    """
     return deduplicate(Tables(spark, data_dir).markets, scratch_folder(spark, "distinct"))
 
 
 def merge_staged_markets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the staged rows into a stored copy of the markets, so that new, late and revised ones land once."""
+    """Apply the staged rows to a stored copy of the market table; the last version of a market wins.
+
+    Every row of the table afterwards, marked as kept, replaced or inserted.
+    """
     tables, stored = Tables(spark, data_dir), MergedMarkets(spark, scratch_folder(spark, "merged"))
     stored.initialize(tables.markets)
     return stored.merge(tables.staged, "staged")
 
 
 def staged_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Preview a merge: whether each staged market is new, unchanged or revised, and in which columns."""
+    """What a merge would do, without doing it.
+
+    One row per staged market id: its winning row, how many stored rows that would replace, and the columns in
+    which it differs from any of them.
+    """
     tables = Tables(spark, data_dir)
     return changes.staged_changes(tables.markets, tables.staged)
 
 
 def repeated_loads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The loads, with how far each repeated earlier ones, as happens when the loader is run again."""
+    """Evidence that the loader ran twice.
+
+    One row per load: how many of its rows earlier loads had brought, how many revise their markets, and the
+    first load with exactly the same rows.
+    """
     return changes.repeated_loads(Tables(spark, data_dir).staged)
 
 
 def refresh_route_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the markets' route totals, then update them from just the staged rows and those they replace."""
+    """Incremental upkeep of stored route totals: add the staged winners, subtract the rows they replace.
+
+    One row per year, carrier and directed route that still has markets, equal to a rebuild from scratch.
+    """
     tables, totals = Tables(spark, data_dir), StoredRouteTotals(spark, scratch_folder(spark, "totals"))
     totals.initialize(tables.markets)
     totals.refresh(tables.markets, tables.staged, "staged")

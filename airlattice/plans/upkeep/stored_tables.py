@@ -78,7 +78,8 @@ class StoredRouteTotals:
         self.table.rewrite(difference, corrected, delivery)
 
     def read(self) -> DataFrame:
-        return self.table.read().select(*self.KEY, "markets", "miles_count", "miles_sum", MILES.mean().alias("mean_miles"))
+        totals = self.table.read().select(*self.KEY, "markets", "miles_count", "miles_sum")
+        return totals.withColumn("mean_miles", MILES.mean())
 
     def _totals(self, markets: DataFrame) -> DataFrame:
         complete = markets.dropna(subset=list(self.KEY))

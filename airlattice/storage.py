@@ -8,11 +8,13 @@ import os
 import posixpath
 import re
 import uuid
+from collections.abc import Iterable
 from typing import BinaryIO, Self
 
 from pyarrow import fs
 
 BLOCK_BYTES = 1 << 20
+FILE_NAME_BYTES = 255
 
 _URI = re.compile(r"([A-Za-z][A-Za-z0-9+.-]*):(?://([^/]*))?(/.*|)", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -38,10 +40,13 @@ def resolve(location: str) -> tuple[fs.FileSystem, str]:
     return system, (prefix.rstrip("/") + path).rstrip("/")
 
 
+def _steps(relative_path: str) -> tuple[str, ...]:
+    return tuple(step for step in relative_path.split("/") if step not in ("", ".", ".."))
+
+
 def inside(folder: str, relative_path: str) -> str:
     """A location below `folder`, whatever the path says: steps that would leave the folder are dropped."""
-    steps = [step for step in relative_path.split("/") if step not in ("", ".", "..")]
-    return "/".join([folder.rstrip("/"), *steps])
+    return "/".join([folder.rstrip("/"), *_steps(relative_path)])
 
 
 def _describe(location: str) -> fs.FileInfo:
@@ -65,6 +70,19 @@ def entries(folder: str) -> list[fs.FileInfo]:
     return system.get_file_info(fs.FileSelector(path, allow_not_found=True))
 
 
+def can_hold(folder: str, relative_paths: Iterable[str]) -> bool:
+    """Whether all the paths can become files: no name is too long, and none is both a file and a folder."""
+    files = set(map(_steps, relative_paths))
+    folders = {steps[:depth] for steps in files for depth in range(len(steps))}
+
+    def any_is(kind: fs.FileType, paths: set[tuple[str, ...]]) -> bool:
+        return any(_describe(inside(folder, "/".join(steps))).type == kind for steps in paths)
+
+    if files & folders or any(len(step.encode()) > FILE_NAME_BYTES for steps in files for step in steps):
+        return False
+    return not any_is(fs.FileType.File, folders) and not any_is(fs.FileType.Directory, files)
+
+
 def make_folder(folder: str) -> None:
     system, path = resolve(folder)
     system.create_dir(path)

@@ -17,7 +17,10 @@ def _arrivals(tables: Tables) -> DataFrame:
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the landed files as they arrive in three waves, by age, with a restart for each; totals per file."""
+    """Continuous loading of a folder tree. The landed files arrive in three waves, with a restart for each.
+
+    One row per file with stored markets: their number, tickets and miles, taken from the table.
+    """
     files, folder = Tables(spark, data_dir).landed_files, scratch_folder(spark, "landing")
     table = MarketTable(spark, f"{folder}/markets")
     age = F.timestamp_diff("second", F.col("modified_at"), F.lit("2000-01-01").cast("timestamp_ntz"))
@@ -33,28 +36,43 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_dedupe_loads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pass staged rows on as they arrive, dropping those that a rerun of the loader delivers again."""
+    """A filter between the loader and its consumers that lets each distinct market row through once.
+
+    Every row of the stored table. Rows that share a market id but differ otherwise all stay.
+    """
     return DistinctMarkets(_arrivals(Tables(spark, data_dir)), scratch_folder(spark, "distinct")).catch_up()
 
 
 def stream_upsert_markets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the latest version of each market current as loads stream in, even out of order."""
+    """A live table of markets in which the latest stamp wins, whatever the order of arrival.
+
+    One row per market id, with the winning row's id and stamp and the number of deliveries.
+    """
     return LatestMarkets(_arrivals(Tables(spark, data_dir)), scratch_folder(spark, "latest")).catch_up()
 
 
 def stream_graph_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the major carriers' undirected links and their mean miles current while rows are loaded."""
+    """The major carriers' links and mean miles, live, without waiting for the load to end.
+
+    One row per year, carrier and link of the stored table.
+    """
     tables = Tables(spark, data_dir)
     return GraphLinks(_arrivals(tables), tables.airports, tables.airlines, scratch_folder(spark, "links")).catch_up()
 
 
 def stream_load_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watch the running load day by day: volume, missing miles and unknown airports for each period."""
+    """A daily health report on the loader.
+
+    One row per day of loading and period, with its rows, missing miles and unknown airports.
+    """
     tables = Tables(spark, data_dir)
     return LoadMonitor(_arrivals(tables), tables.airports, scratch_folder(spark, "monitor")).catch_up()
 
 
 def stream_new_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Announce, as rows are loaded, the airport pairs that a carrier has never served before."""
+    """An alert for service that a carrier has never offered before.
+
+    One row per carrier and airport pair absent from the history, with its first sighting and their number.
+    """
     tables = Tables(spark, data_dir)
     return NewRoutes(_arrivals(tables), tables.markets, scratch_folder(spark, "new-routes")).catch_up()

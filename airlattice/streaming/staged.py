@@ -3,7 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,9 +15,9 @@ from airlattice.operators.dimensions import look_up, of_listed_carriers
 from airlattice.operators.routes import DESTINATION, GRAPH, ORIGIN, PAIR, between_airports, select_markets, with_codes
 from airlattice.schemas import MARKET, MARKET_COLUMNS, PERIOD
 from airlattice.sinks.versioned import VersionedTable
-from airlattice.sources.tables import read_if_present
+from airlattice.sources.tables import empty_frame, read_if_present
 from airlattice.streaming.runner import start_stream, write_batch
-from airlattice.workspace import broadcast_if_small, pin, scratch_folder
+from airlattice.workspace import broadcast_if_small, pin
 
 
 class LiveTable(ABC):
@@ -43,20 +43,22 @@ class LiveTable(ABC):
     def read(self) -> DataFrame:
         """The table as stored."""
 
-    def _spool(self, updates: DataFrame) -> DataFrame:
-        """A batch, computed once and read by the main session: a stream's own session does not adapt to skew."""
-        folder = scratch_folder(self.spark, "batch")
-        updates.write.parquet(folder)
-        return self.spark.read.schema(updates.schema).parquet(folder)
+    def _adopt(self, updates: DataFrame) -> DataFrame:
+        """A batch, computed once and handed to the main session: a stream's own does not adapt plans to skew."""
+        return empty_frame(self.spark, updates.schema).union(pin(updates))
 
 
 class DistinctMarkets(LiveTable):
     """Each distinct market row, appended by the batch that first brings it, however late a repeat comes."""
 
     def __init__(self, staged: DataFrame, folder: str):
-        # The state compares bytes, and adding zero gives -0.0 those of 0.0.
-        doubles = {name: F.col(name) + 0.0 for name, kind in staged.dtypes if kind == "double"}
-        super().__init__(staged.withColumns(doubles).select(*MARKET_COLUMNS).dropDuplicates(), folder)
+        # Unlike dropDuplicates, an aggregation merges a row's copies before the shuffle.
+        seen = (
+            staged.withColumn("batch_time", F.current_timestamp())
+            .groupBy(*MARKET_COLUMNS)
+            .agg((F.min("batch_time") == F.max("batch_time")).alias("in_one_batch"))
+        )
+        super().__init__(seen.where("in_one_batch").select(*MARKET_COLUMNS), folder)
 
     def store(self, updates: DataFrame, batch: int) -> None:
         write_batch(updates, f"{self.folder}/table", batch)
@@ -73,7 +75,7 @@ class LatestMarkets(LiveTable):
         self.table = VersionedTable(self.spark, f"{folder}/table", latest_versions(staged).schema, PERIOD)
 
     def store(self, updates: DataFrame, batch: int) -> None:
-        arrived = self._spool(latest_versions(updates))
+        arrived = self._adopt(latest_versions(updates))
         self.table.rewrite(
             self.table.slices_holding(arrived, ["mktid"]),
             lambda stored: stored.join(arrived, "mktid", "left_anti").unionByName(
@@ -94,7 +96,7 @@ class LiveTotals(LiveTable):
         self.key, self.table = list(key), VersionedTable(self.spark, f"{folder}/table", updates.schema, slice_by)
 
     def store(self, updates: DataFrame, batch: int) -> None:
-        self.table.upsert(self._spool(updates), self.key, f"batch{batch}")
+        self.table.upsert(self._adopt(updates), self.key, f"batch{batch}")
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -116,23 +118,19 @@ class GraphLinks(LiveTotals):
         carriers: Iterable[str] | None = MAJOR_CARRIERS,
     ):
         chosen = select_markets(staged, carriers=carriers).withColumnRenamed("opcarrier", "carrier")
-        ascending = F.col("source") <= F.col("target")
-        directions = [
-            F.struct(
-                F.col(source).alias("source"),
-                F.col(target).alias("target"),
-                sum_if(way, "factor").alias("joined_rows"),
-                F.try_divide(
-                    sum_if(way, F.col("factor") * F.col(MILES.column)), sum_if(way & F.isnotnull(MILES.column), "factor")
-                ).alias("value"),
-            )
-            for way, (source, target) in ((ascending, PAIR), (~ascending, PAIR[::-1]))
-        ]
+        ascending, miles = F.col("source") <= F.col("target"), F.col(MILES.column)
+
+        def link(way: Column, source: str, target: str) -> Column:
+            mean = F.try_divide(sum_if(way, F.col("factor") * miles), sum_if(way & miles.isNotNull(), "factor"))
+            ends = F.col(source).alias("source"), F.col(target).alias("target")
+            return F.struct(*ends, sum_if(way, "factor").alias("joined_rows"), mean.alias("value"))
+
+        kept = F.when(F.bool_or(ascending), link(ascending, *PAIR)).otherwise(link(~ascending, *reversed(PAIR)))
         links = (
             with_codes(of_listed_carriers(chosen, airlines), airports)
             .withColumns({"airport_a": F.least("source", "target"), "airport_b": F.greatest("source", "target")})
             .groupBy(*GRAPH, *PAIR)
-            .agg(F.when(F.bool_or(ascending), directions[0]).otherwise(directions[1]).alias("link"))
+            .agg(kept.alias("link"))
         )
         super().__init__(links.select(*GRAPH, *PAIR, "link.*"), folder, [*GRAPH, *PAIR], ["year"])
 
@@ -176,7 +174,7 @@ class NewRoutes(LiveTotals):
 
     def store(self, updates: DataFrame, batch: int) -> None:
         # History is consulted after aggregation, where a busy route is one row like any other.
-        routes, change = pin(self._spool(updates).join(self.known, self.key, "left_anti")), f"batch{batch}"
+        routes, change = pin(self._adopt(updates).join(self.known, self.key, "left_anti")), f"batch{batch}"
         if not self.table.has(change):
             write_batch(routes.join(self.table.read(), self.key, "left_anti"), f"{self.folder}/announced", batch)
             self.table.upsert(routes, self.key, change)

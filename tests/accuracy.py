@@ -96,8 +96,9 @@ def fare_model(result: pd.DataFrame, markets: pd.DataFrame) -> None:
     assert sorted(result.mktid) == sorted(markets.mktid[markets.year == 2019])
     assert result.predicted_fare.between(0, math.inf, inclusive="neither").all()
     if len(markets) >= ENOUGH_TO_LEARN:
-        paid, median = result[result.mktfare > 0], markets.mktfare[(markets.year < 2019) & (markets.mktfare > 0)].median()
-        assert np.log(paid.predicted_fare / paid.mktfare).abs().mean() <= 0.8 * np.log(median / paid.mktfare).abs().mean()
+        paid, history = result[result.mktfare > 0], markets.query("year < 2019 and mktfare > 0")
+        median_error = np.log(history.mktfare.median() / paid.mktfare).abs().mean()
+        assert np.log(paid.predicted_fare / paid.mktfare).abs().mean() <= 0.8 * median_error
 
 
 def fill_missing_miles(result: pd.DataFrame, markets: pd.DataFrame) -> None:
@@ -105,8 +106,8 @@ def fill_missing_miles(result: pd.DataFrame, markets: pd.DataFrame) -> None:
     assert result.estimated_miles.between(0, math.inf, inclusive="left").all()
     if len(markets) >= ENOUGH_TO_LEARN:
         held_out = result[result.mktmilesflown > 0].dropna()
-        error, direct_error = (math.dist(held_out[name], held_out.mktmilesflown) for name in ("estimated_miles", "nonstopmiles"))
-        assert error <= 0.85 * direct_error
+        direct_error = math.dist(held_out.nonstopmiles, held_out.mktmilesflown)
+        assert math.dist(held_out.estimated_miles, held_out.mktmilesflown) <= 0.85 * direct_error
 
 
 def traffic_forecast(result: pd.DataFrame, markets: pd.DataFrame) -> None:

@@ -90,7 +90,8 @@ def load_csv_tree(folder: str) -> list[tuple]:
 
 
 def load_csv_tree_inferred(folder: str) -> Iterator[tuple]:
-    kinds = {name.lower(): {"bigint": int, "double": float}.get(kind, str) for name, *_, kind, _ in csv_type_inference(folder)}
+    numbers = {"bigint": int, "double": float}
+    kinds = {name.lower(): numbers.get(kind, str) for name, *_, kind, _ in csv_type_inference(folder)}
     further = sorted(kinds.keys() - set(MARKET_COLUMNS))
     for row in (row for text in landed_csv(folder).values() for row in load(text)[0]):
         yield *map(row.get, MARKET_COLUMNS), *(row.get(name) and kinds[name](row[name]) for name in further)

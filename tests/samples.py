@@ -132,9 +132,11 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         }
         for version in draw.sample(range(100), 24)
     ]
-    airports += [airports[0] | {"airport_seq_id": 100 + n, "airport_id": 1 + n // 3, "airport": "BBB"} for n in range(4)]
+    for version, airport_id in enumerate([1, 1, 1, 2], 100):
+        airports.append(airports[0] | {"airport_seq_id": version, "airport_id": airport_id, "airport": "BBB"})
     airlines = [("UA", "One / Two"), ("UA", "One / Two"), ("UA", "Early"), ("UA", None), ("WN", None), (None, "Nobody")]
-    airlines += [("DL", 'Três, "Quatro"\nfive: 100% '), ("AS", "Long é" * 90), ("NA", "One / Two"), ("a/b", ""), ("", ".")]
+    airlines += [("DL", 'Três, "Quatro"\nfive: 100% '), ("AS", "Long é" * 90)]
+    airlines += [("NA", "One / Two"), ("a/b", ""), ("", ".")]
 
     texts = _awkward_csv_files(draw, markets)
     archives = [zipped({f"a{number}.csv": text, "readme.html": b"same"}) for number, text in enumerate(texts)]

@@ -13,12 +13,12 @@ def airlattice(spark, monkeypatch):
 
 
 def test_from_archives_to_edge_lists(airlattice, tmp_path):
-    header = "ItinID,Year,Quarter,OriginAirportID,DestAirportID,OpCarrier,MktMilesFlown,\n"
+    text = "ItinID,Year,Quarter,OriginAirportID,DestAirportID,OpCarrier,MktMilesFlown,\n1,2019,{0},2,1,UA,{0}0,\n"
     published = {
-        f"{cli.PUBLIC_ARCHIVE_PREFIX}_2019_{quarter}.zip": zipped({"m.csv": f"{header}1,2019,{quarter},2,1,UA,{quarter}0,\n"})
+        f"{cli.PUBLIC_ARCHIVE_PREFIX}_2019_{quarter}.zip": zipped({"m.csv": text.format(quarter).encode()})
         for quarter in (1, 2, 3, 4)
     }
-    airports = [{"airport_seq_id": number, "airport_id": number, "airport": code} for number, code in ((1, "A"), (2, "B"))]
+    airports = [{"airport_id": 1, "airport": "A"}, {"airport_id": 2, "airport": "B"}]
     data = write_tables(tmp_path, {"airport_codes": airports, "airlines": [{"code": "UA", "description": "Union"}]})
     places = ("--site", tmp_path / "site", "--folder", tmp_path / "tree", "--years", 2019)
 

@@ -44,7 +44,8 @@ def test_any_text_is_cut_as_the_standard_library_cuts_it(text, block_bytes, widt
 )
 def test_files_shared_among_tasks_give_the_records_of_whole_files(spark, tmp_path, form, share_above):
     draw, pieces = random.Random(share_above), ['"', '"', '""', ",", ",", "\n", "\n", "\r\n", "\r", "a", "bcd", "é"]
-    texts = ["\ufeff" * (size % 2) + "\n" * (size % 7) + '"x",y\n' + "".join(draw.choices(pieces, k=size)) for size in range(200)]
+    headers = ["\ufeff" * (number % 2) + "\n" * (number % 7) + '"x",y\n' for number in range(200)]
+    texts = [header + "".join(draw.choices(pieces, k=size)) for size, header in enumerate(headers)]
     texts += ["", "\n" * 300] + ["x,y\n" + f'{"z" * 5000},"two\nlines"\n' * 500] * (form != "stored")
     files = {f"{number}.csv": text.encode() for number, text in enumerate(texts)}
     packed = {name: zipped({name: content}) for name, content in files.items()} if "zip" in form else files
@@ -53,7 +54,8 @@ def test_files_shared_among_tasks_give_the_records_of_whole_files(spark, tmp_pat
         source, read = list_files(spark, write_tree(tmp_path, packed)), read_stored_files
     elif form == "stored zip":
         members = [(name, f"{tmp_path}/{name}", 0, len(content)) for name, content in files.items()]
-        source, read = frame(spark, "file_path string, location string, member_no int, size long", members), read_stored_files
+        source = frame(spark, "file_path string, location string, member_no int, size long", members)
+        read = read_stored_files
         write_tree(tmp_path, packed)
     else:
         source = frame(spark, "file_path string, content binary", packed.items())
@@ -76,7 +78,8 @@ def test_one_large_file_is_read_by_several_tasks(spark, tmp_path):
 
 
 def typed(spark, content, **options):
-    return type_records(read_contents(frame(spark, "content binary", [(content,)]), [], Binding(MARKET_COLUMNS)), [], **options)
+    records = read_contents(frame(spark, "content binary", [(content,)]), [], Binding(MARKET_COLUMNS))
+    return type_records(records, [], **options)
 
 
 def test_refused_records_keep_their_raw_text_and_name_the_leftmost_fault(spark):

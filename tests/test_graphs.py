@@ -42,7 +42,7 @@ AIRPORTS = [
     (6, 6, "DEN", "Plains Field", "Denver"),
     (7, 6, "DEN", "New Field", "Denver"),
 ]
-AIRLINES = [("UA", "Union Air"), ("UA", "Union Air"), ("DL", "Dart d/b/a Dash"), ("AS", None), ("B6", "Blue"), ("WN", "Idle")]
+AIRLINES = [("UA", "Union Air")] * 2 + [("DL", "Dart d/b/a Dash"), ("AS", None), ("B6", "Blue"), ("WN", "Idle")]
 UNION_EDGES = b"\nedges.push_back(edge{0,0,10});\nedges.push_back(edge{1,3,1847});\nedges.push_back(edge{3,0,971});\n"
 
 
@@ -59,7 +59,8 @@ def dimensions(spark):
 @pytest.fixture
 def graphs_of(spark, dimensions):
     def build(*carriers):
-        return RouteGraphs.build(select_markets(markets_of(spark, TRIPS), [2019], carriers), *dimensions, [MILES, FARES])
+        markets = select_markets(markets_of(spark, TRIPS), [2019], carriers)
+        return RouteGraphs.build(markets, *dimensions, [MILES, FARES])
 
     return build
 
@@ -156,15 +157,17 @@ def test_refresh_publishes_only_changes_and_survives_a_stop(spark, dimensions, t
         report = refresh_graphs(markets_of(spark, trips), *dimensions, str(tmp_path), delivery)
         return report.where("year = 2019").select("carrier", "status", "changed_links")
 
-    def stop(*_):
-        raise InterruptedError
+    def stop_before_totals(table, *change):
+        if table.folder.endswith("totals"):
+            raise InterruptedError
+        commit(table, *change)
 
     refresh(TRIPS, "first")
     before = identities(tmp_path / "graphs")
     appended = [(2019, 2, 2, "UA", 40.0, 1.0), (2019, 1, 4, "DL", 2140.0, 1.0), (2019, 1, 2, "WN", 5.0, 1.0)]
     commit = VersionedTable._commit
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(VersionedTable, "_commit", lambda table, *rest: (stop if table.slice_by else commit)(table, *rest))
+        patch.setattr(VersionedTable, "_commit", stop_before_totals)
         refresh(appended, "second")
 
     unchanged = [(carrier, "unchanged", 0) for carrier in ("DL", "AS", "B6")]

@@ -89,6 +89,15 @@ def test_mirror_writes_whole_archives_inside_their_folder_and_repeats_nothing(sp
     assert written == {path: path.stat().st_mtime_ns for path in root.rglob("*.*")}
 
 
+def test_members_that_cannot_become_files_fail_only_their_archive(spark, tmp_path):
+    clashes = {"long": ["x" * 300], "both": ["a", "a/b"], "nameless": [".."], "blocked": ["long.zip/a"], "fine": []}
+    published = {f"{stem}.zip": zipped(dict.fromkeys([f"{stem}.txt", *names], b"")) for stem, names in clashes.items()}
+    site = Site(write_tree(tmp_path / "site", published), connections=1)
+    report = mirror_archives(listing(spark, **dict.fromkeys(clashes, 2019)), site, f"{tmp_path}/tree")
+    assert tuples(report.where("extract_status != 'failed'").select("archive_name")) == [("fine.zip",)]
+    assert read_tree(tmp_path / "tree/data/2019") == published | {"fine.txt": b""}
+
+
 def test_a_wide_and_deep_tree_is_listed_whole(spark, tmp_path):
     files = {f"{'_in/' * (number % 4)}{number}/{'.d/' * (number % 3)}f": b"x" * number for number in range(60)}
     found = list_files(spark, write_tree(tmp_path, files)).select("file_path", "size")
@@ -135,3 +144,6 @@ def test_ingest_replaces_the_periods_it_loads_and_leaves_the_others(spark, tmp_p
         assert tuples(report.where("archives > 0")) == [(2019, 1, 2, 0, 4, 0, 40.0)]
         assert_rows(table.markets().select("itinid", "year"), [(1, 2017), (2, 2019), (2, 2019), (3, 2019), (4, 2019)])
         assert tuples(table.rejects().select("archive_name", "reason")) == [("old.zip", "bad_number")]
+
+    with pytest.raises(ValueError, match="partitioned"):
+        load_tree(root, table)

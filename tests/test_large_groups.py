@@ -1,5 +1,6 @@
 """The paths that large graphs and hot keys take, forced on small inputs by lowering their size limits."""
 
+import math
 import random
 from collections import defaultdict
 from fractions import Fraction
@@ -74,10 +75,14 @@ def test_searches_shared_among_tasks_or_done_by_joins(arcs, limits):
     assert_rows(centrality.betweenness(searches), each_graph(GRAPHS, brute_force.betweenness_of))
 
 
+def one_year(weights):
+    return [(2019, *pair, weight) for pair, weight in weights.items()]
+
+
 def test_pagerank_across_blocks(spark):
     draw = random.Random(2)
     flows = {(origin, end): draw.randint(1, 9) for origin in range(12) for end in draw.sample(range(1, 30), 6)}
-    rows = frame(spark, "year int, neighbour long, node long, passengers long", [(1, *k, v) for k, v in flows.items()])
+    rows = frame(spark, "year int, neighbour long, node long, passengers long", one_year(flows))
     scores = dict(tuples(pagerank.pagerank(rows, tolerance=5e-4, block_arcs=25).select("airport_id", "score")))
     assert scores == pytest.approx(brute_force.exact_pagerank(flows), rel=1e-3)
 
@@ -87,7 +92,7 @@ def test_communities_of_a_year_that_is_too_large_for_a_task(spark, task_links):
     draw = random.Random(3)
     pairs = [(a, b) for a, b in combinations(range(48), 2) if draw.random() < (0.6 if a % 4 == b % 4 else 0.04)]
     weights = {pair: draw.randint(1, 3) for pair in pairs}
-    rows = frame(spark, "year int, airport_a long, airport_b long, weight long", [(1, *k, v) for k, v in weights.items()])
+    rows = frame(spark, "year int, airport_a long, airport_b long, weight long", one_year(weights))
     accuracy.check_division(communities.communities(rows, task_links).toPandas(), weights)
 
 
@@ -98,16 +103,21 @@ def test_oversized_tickets_come_out_like_ordinary_ones(spark, awkward_dir):
 
 def test_quantiles_are_exact_within_and_between_bins(spark):
     draw = random.Random(4)
-    histogram = [(size, draw.randint(-50, 300) * scale, draw.randint(1, 4)) for size in (1, 2, 7, 400)
-                 for scale in draw.choices([0.01, 1.0, 1e6], k=size)]
+    histogram = [
+        (size, draw.randint(-50, 300) * scale, draw.randint(1, 4))
+        for size in (1, 2, 7, 400)
+        for scale in draw.choices([0.01, 1.0, 1e6], k=size)
+    ]
     shares = {"low": Fraction(1, 100), "median": Fraction(1, 2), "top": Fraction(1)}
-    values = defaultdict(list)
+    runs = defaultdict(list)
     for key, value, weight in sorted(histogram):
-        values[key] += [value] * weight
-    assert_rows(
-        weighted_quantiles(frame(spark, "key int, value double, weight long", histogram), ["key"], "value", "weight", shares),
-        [(key, len(run), *(run[-(-len(run) * share // 1) - 1] for share in shares.values())) for key, run in values.items()],
-    )
+        runs[key] += [value] * weight
+    expected = [
+        (key, len(run), *(run[math.ceil(len(run) * share) - 1] for share in shares.values()))
+        for key, run in runs.items()
+    ]
+    rows = frame(spark, "key int, value double, weight long", histogram)
+    assert_rows(weighted_quantiles(rows, ["key"], "value", "weight", shares), expected)
 
 
 def test_heavy_paths_among_more_rare_ones_than_a_sketch_holds(spark):

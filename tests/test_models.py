@@ -35,13 +35,16 @@ def test_little_or_nothing_to_learn_from(spark, model, known, expected):
 
 def test_a_connection_is_as_long_as_its_known_segments(spark):
     known = {"A:B": 100.0, "C:B": 250.0}
-    history = [market(0, year=2018, airportgroup=path, mktmilesflown=miles, nonstopmiles=miles) for path, miles in known.items()]
+    history = [
+        market(0, year=2018, airportgroup=path, mktmilesflown=miles, nonstopmiles=miles)
+        for path, miles in known.items()
+    ]
     markets = frame(spark, schemas.MARKET, [*history, market(1, airportgroup="A:B:C", nonstopmiles=300.0)])
     assert tuples(MilesModel.fit(markets, 2019).predict(markets.where("mktid = 1")))[0][-1] == 350.0
 
 
 def test_the_forecast_skips_an_absent_quarter_and_ignores_later_rows(spark):
-    periods = [(year, quarter) for year in (2016, 2017, 2018) for quarter in (1, 2, 3, 4) if (year, quarter) != (2018, 3)]
+    periods = {(year, quarter) for year in (2016, 2017, 2018) for quarter in (1, 2, 3, 4)} - {(2018, 3)}
     rows = [market(0, year=year, quarter=quarter) for year, quarter in periods for _ in range(quarter << (year - 2016))]
     rows += [market(0, year=year) for year in (2019, 2020)] * 50
     assert_rows(
@@ -53,5 +56,6 @@ def test_the_forecast_skips_an_absent_quarter_and_ignores_later_rows(spark):
 @pytest.mark.parametrize("fares", [[5.0], [5.0, 5.0, 5.0], [5.0, 5.0, 6.0, 9.0, 9.0, 9.0]])
 def test_there_are_no_more_kinds_than_distinct_airports(spark, fares):
     rows = [market(0, originairportid=airport, mktfare=fare, mktmilesflown=1.0) for airport, fare in enumerate(fares)]
-    kinds = tuples(cluster_airports(airport_profiles(frame(spark, schemas.MARKET, rows))).select("mean_log_fare", "cluster_id"))
+    profiles = airport_profiles(frame(spark, schemas.MARKET, rows))
+    kinds = tuples(cluster_airports(profiles).select("mean_log_fare", "cluster_id"))
     assert len(set(kinds)) == len({kind for _, kind in kinds}) == len(set(fares))

@@ -53,12 +53,14 @@ def test_a_versioned_table_rewrites_only_touched_slices_once(spark, tmp_path):
     table.upsert(revised, ["id"], "a/2")
     table.upsert(frame(spark, ROW, [(9, 2017, "same name, so ignored")]), ["id"], "a/2")
     assert_rows(table.read(), [(1, 2017, "stays"), (2, 2019, "moved"), (3, None, "undated")])
-    assert table.superseded() and not any(old in used for old in table.superseded() for used in table.read().inputFiles())
+    assert table.superseded()
+    assert not any(old in used for old in table.superseded() for used in table.read().inputFiles())
 
 
 def test_merging_and_refreshing_again_change_nothing(spark, tmp_path):
     markets = frame(spark, schemas.MARKET, [market(1, year=2017, mktmilesflown=5.0)] * 2 + [market(2), market(2)])
-    delivery = frame(spark, schemas.STAGED_MARKET, [staged(1, 1, hour=5, mktmilesflown=9.0), staged(2, 1), staged(3, 3)])
+    arrivals = [staged(1, 1, hour=5, mktmilesflown=9.0), staged(2, 1), staged(3, 3)]
+    delivery = frame(spark, schemas.STAGED_MARKET, arrivals)
     merged, totals = MergedMarkets(spark, f"{tmp_path}/markets"), StoredRouteTotals(spark, f"{tmp_path}/totals")
     for _ in range(2):
         merged.initialize(markets)
@@ -75,7 +77,9 @@ def test_merging_and_refreshing_again_change_nothing(spark, tmp_path):
 
 def test_clean_and_quarantined_rows_together_are_the_input(spark, awkward_dir, tmp_path):
     markets = Tables(spark, awkward_dir).markets
-    clean, quarantined = split_markets(markets, str(tmp_path))
+    clean, quarantined = split_markets(markets, f"{tmp_path}/validated")
+    with pytest.raises(Exception, match="already exists"):
+        split_markets(markets, str(tmp_path))
     assert_rows(clean.unionByName(quarantined.drop("reasons")), tuples(markets))
 
 
