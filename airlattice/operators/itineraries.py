@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from airlattice.functions.measures import CENTS_PER_DOLLAR, cents
 from airlattice.operators.routes import DESTINATION, ORIGIN, ROUTE
-from airlattice.workspace import broadcast_if_small
+from airlattice.workspace import pin_for_join
 
 _LEG = ("mktid", *ROUTE, "mktfare")
 
@@ -18,16 +18,14 @@ def itinerary_shapes(markets: DataFrame, ordinary_rows: int = 1000) -> DataFrame
     """
     rows = markets.select("itinid", *_LEG)
     sizes = rows.groupBy("itinid").count()
-    oversized = broadcast_if_small(sizes.where(F.col("count") > ordinary_rows).select("itinid"))
-    if oversized.isEmpty():
+    found, oversized = pin_for_join(sizes.where(F.col("count") > ordinary_rows).select("itinid"))
+    if found.isEmpty():
         return _classify(rows)
 
     legs = rows.join(oversized, "itinid", "left_semi").distinct()
-    unordered = broadcast_if_small(_without_order(legs))
-    ordinary = rows.join(oversized, "itinid", "left_anti")
-    return _classify(ordinary.unionByName(legs.join(unordered, "itinid", "left_anti"))).unionByName(
-        unordered, allowMissingColumns=True
-    )
+    summed_up, unordered = pin_for_join(_without_order(legs))
+    gathered = rows.join(oversized, "itinid", "left_anti").unionByName(legs.join(unordered, "itinid", "left_anti"))
+    return _classify(gathered).unionByName(summed_up, allowMissingColumns=True)
 
 
 def _without_order(legs: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Loading CSV files and archives into the market table."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,8 +27,10 @@ _ARCHIVE_PERIOD = ("archive_year", "archive_quarter")
 _ARCHIVE = ("archive_name", *_ARCHIVE_PERIOD)
 
 
-def load_tree(source: str, table: MarketTable, retire_to: str | None = None) -> None:
-    """Append the records of every `.csv` file below `source`, repeats included, partitioned by period.
+def load_tree(
+    source: str, table: MarketTable, retire_to: str | None = None, partition_by: Sequence[str] = PERIOD
+) -> None:
+    """Append the records of every `.csv` file below `source`, repeats included.
 
     With `retire_to`, the files move there once their rows are stored, so that the next load skips them.
     """
@@ -36,7 +38,7 @@ def load_tree(source: str, table: MarketTable, retire_to: str | None = None) ->
     if retire_to:
         require_apart(source, retire_to)
         files = pin(files)
-    table.append(table.parse(files), PERIOD)
+    table.append(table.parse(files), partition_by)
     if retire_to:
         retire_files(files, source, retire_to)
 

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from airlattice.session import unless_set
+from airlattice.session import is_local, unless_set
 from airlattice.sinks.tables import replace_partitions
-from airlattice.workspace import scratch_folder
+from airlattice.workspace import cores, scratch_folder
 
 # State that grows with the data belongs on the executors' disks, not in their heaps.
 STATE_ON_DISK = {
@@ -32,7 +32,10 @@ def start_stream(
     """
     writer = rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(store)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with unless_set(rows.sparkSession, STATE_ON_DISK):
+    # State partitions are never coalesced, and Spark's default of 200 swamps a single machine.
+    spark = rows.sparkSession
+    partitions = {"spark.sql.shuffle.partitions": str(cores(spark))} if is_local(spark) else {}
+    with unless_set(spark, STATE_ON_DISK | partitions):
         return writer.start()
 
 

@@ -6,7 +6,7 @@ import urllib.request
 
 import pytest
 
-from airlattice import storage
+from airlattice import schemas, storage
 from airlattice.plans.ingest.loading import ingest_archives, load_tree
 from airlattice.plans.ingest.market_table import MarketTable
 from airlattice.plans.ingest.mirror import mirror_archives
@@ -128,6 +128,13 @@ def test_loading_appends_keeps_unknown_columns_and_retires_only_stored_files(spa
     assert (read_tree(source), read_tree(retired)) == ({"c.CSV": b"other"}, files)
 
 
+def test_a_lookup_file_loads_with_its_own_schema_and_key(spark, tmp_path):
+    source = write_tree(tmp_path / "source", {"carriers.csv": b'Code,Description\nNA,"North, Inc."\n07,\n'})
+    table = MarketTable(spark, f"{tmp_path}/airlines", schemas.AIRLINE, key="code")
+    load_tree(source, table, partition_by=[])
+    assert_rows(table.markets().select("code", "description"), [("NA", "North, Inc."), ("07", None)])
+
+
 def test_ingest_replaces_the_periods_it_loads_and_leaves_the_others(spark, tmp_path):
     old, new = zipped({"m.csv": markets_csv(1, "NA", year=2017)}), zipped([("m.csv", markets_csv(2))] * 2)
     site = Site(write_tree(tmp_path / "site", {"old.zip": old, "new.zip": new}))
