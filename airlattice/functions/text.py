@@ -23,17 +23,10 @@ def plain_number(value: Column) -> Column:
 
 def two_decimals(value: Column) -> Column:
     """A double to two decimals without exponent, less a zero in the second place: 12.0, 5.5, 484.02."""
-    hundredths = F.rint(F.abs(value) * 100).cast("long")
-    fraction = hundredths % 100
-    ordinary = F.concat(
-        F.when((value < 0) & (hundredths > 0), "-").otherwise(""),
-        F.call_function("div", hundredths, F.lit(100)).cast("string"),
-        F.lit("."),
-        F.substring((fraction + 100).cast("string"), F.lit(2), F.when(fraction % 10 == 0, 1).otherwise(2)),
-    )
-    # The formatter is several times slower, so it only gets what integer arithmetic cannot hold.
-    huge = F.regexp_replace(F.format_string("%.2f", value), r"0\z", "")
-    return F.when(F.abs(value) < 1e13, ordinary).when(value.isNotNull(), huge)
+    # A cast writes just that below ten million, far faster than the formatter. Adding zero drops the sign of -0.0.
+    ordinary = (F.rint(value * 100) / 100 + 0.0).cast("string")
+    large = F.regexp_replace(F.format_string("%.2f", value), r"0\z", "")
+    return F.when(F.abs(value) < 9_999_999, ordinary).when(value.isNotNull(), large)
 
 
 def csv_field(value: Column, kind: DataType) -> Column:
