@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from airlattice.tasks import extended_schema
-from airlattice.workspace import cores, pin, pin_and_measure
+from airlattice.workspace import cores, pin_and_measure, pin_as_table
 
-BLOCK_ARCS = 250_000
+# About 100 MB in a task.
+BLOCK_ARCS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -77,23 +78,20 @@ def settle(
     adds = f"node {types['node']}, degree bigint, value {types['value']}, changed boolean"
     is_split = F.col("blocks") > 1
 
-    def superstep(inputs: DataFrame) -> tuple[DataFrame, int]:
-        solved = per_group(
-            inputs, [*keys, "blocks", "block"], tasks, lambda block: _settle_block(block, rule, tolerance), adds
-        )
-        state, counted = pin_and_measure(solved, unsettled=F.count_if(is_split & F.col("changed")))
-        return state, counted["unsettled"]
-
-    state, unsettled = superstep(inputs)
-    if unsettled:
-        finished, blocked = state.where(~is_split), pin(blocked.where(is_split))
-        while unsettled:
+    def solve_blocks(inputs: DataFrame) -> DataFrame:
+        group = [*keys, "blocks", "block"]
+        return per_group(inputs, group, tasks, lambda block: _settle_block(block, rule, tolerance), adds)
+
+    state, counted = pin_and_measure(solve_blocks(inputs), split=F.count_if(is_split))
+    if counted["split"]:
+        finished, state = state.where(~is_split), pin_as_table(state.where(is_split))
+        blocked = pin_as_table(blocked.where(is_split))
+        while not state.where("changed").isEmpty():
             values = state.select(*keys, "node", "value")
-            state, unsettled = superstep(
-                blocked.join(values, [*keys, "node"]).join(
-                    values.toDF(*keys, "neighbour", "neighbour_value"), [*keys, "neighbour"], "left"
-                )
+            inputs = blocked.join(values, [*keys, "node"]).join(
+                values.toDF(*keys, "neighbour", "neighbour_value"), [*keys, "neighbour"], "left"
             )
+            state = pin_as_table(solve_blocks(inputs))
         state = finished.unionByName(state)
     return state.select(*keys, "node", "degree", "value")
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from airlattice.algorithms.blocks import per_group
 from airlattice.functions.aggregates import sum_if
 from airlattice.operators.routes import PAIR, between_airports
-from airlattice.workspace import cores, pin, pin_and_measure
+from airlattice.workspace import cores, pin, pin_and_measure, pin_as_table
 
 TASK_LINKS = 1_000_000
 
@@ -66,8 +66,8 @@ def _coarsen(members: DataFrame, links: DataFrame, task_links: int) -> tuple[Dat
         moves, made = pin_and_measure(_gainful_moves(links.join(too_large, "year", "left_semi")), count=F.count("*"))
         if not made["count"]:
             return members, links.join(too_large, "year", "left_anti")
-        members = pin(_follow(members, moves, "leader"))
-        links = pin(
+        members = pin_as_table(_follow(members, moves, "leader"))
+        links = pin_as_table(
             _follow(links, moves, *PAIR)
             .groupBy("year", F.least(*PAIR).alias("airport_a"), F.greatest(*PAIR).alias("airport_b"))
             .agg(F.sum("weight").alias("weight"))

@@ -45,7 +45,8 @@ def pagerank(
     def receive(values: np.ndarray, arcs: Arcs) -> np.ndarray:
         return 1 + damping * np.bincount(arcs.node, arcs.weight * values[arcs.neighbour], len(values))
 
-    values = settle(arcs, ["year"], lambda _: F.lit(1.0), receive, tolerance, block_arcs)
+    # Starting from the mean of the solution spares the slow part of the convergence, the growth of its sum.
+    values = settle(arcs, ["year"], lambda _: F.lit(1 / (1 - damping)), receive, tolerance, block_arcs)
     totals = values.groupBy("year").agg(F.sum("value").alias("total"))
     return airports.join(values, ["year", "node"]).join(totals, "year").select(
         "year",

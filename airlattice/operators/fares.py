@@ -1,4 +1,4 @@
-"""What markets cost: yields, trends, outliers and cheaper connections."""
+"""What markets cost: yields, trends and outliers."""
 
 from fractions import Fraction
 
@@ -8,12 +8,9 @@ from pyspark.sql import functions as F
 from airlattice.functions.measures import CENTS_PER_DOLLAR, FARES, cents
 from airlattice.operators.dimensions import of_listed_carriers, period_number
 from airlattice.operators.quantiles import weighted_quantiles
-from airlattice.operators.routes import DESTINATION, GRAPH, ORIGIN, ROUTE, between_airports, route_totals
+from airlattice.operators.routes import GRAPH, ROUTE, route_totals
 from airlattice.schemas import PERIOD
-from airlattice.workspace import broadcast_if_small, cores, pin, pin_and_measure
-
-# A route meets up to one route per airport in a chain, so tasks get far fewer routes than they could hold.
-_ROUTES_PER_TASK = 100_000
+from airlattice.workspace import broadcast_if_small, pin
 
 
 def fare_per_mile(markets: DataFrame, airlines: DataFrame, band_miles: int = 500) -> DataFrame:
@@ -80,46 +77,3 @@ def fare_outliers(markets: DataFrame, spreads: int = 3, least_markets: int = 8)
         .where(F.isnotnull("side"))
         .select("mktid", "year", *ROUTE, "mktfare", "q1_fare", "q3_fare", F.col("total").alias("route_markets"), "side")
     )
-
-
-def cheapest_connections(markets: DataFrame) -> DataFrame:
-    """Per year, carrier and route: its mean fare, and the least for a chain of up to two and three routes.
-
-    Chains grow by one route per step. Only the cheapest chain from an origin to each airport goes on, and
-    only if it beats the direct fare there and could still undercut some route of its origin.
-    """
-    graph = ["year", "opcarrier"]
-    totals = route_totals(between_airports(markets.where(F.col("mktfare") > 0).dropna(subset=graph)), [FARES], graph)
-    routes, size = pin_and_measure(totals.select(*graph, *ROUTE, FARES.mean().alias("cost")), count=F.count("*"))
-    onward = routes.toDF(*graph, "stop", DESTINATION, "onward_cost")
-    cost, direct = F.col("cost"), F.col("direct_fare")
-
-    def extended(chains: DataFrame) -> DataFrame:
-        return (
-            chains.withColumnRenamed(DESTINATION, "stop")
-            .join(onward, [*graph, "stop"])
-            .select(*graph, *ROUTE, "dearest", (cost + F.col("onward_cost")).alias("cost"))
-            .where((cost < F.col("dearest")) & (F.col(ORIGIN) != F.col(DESTINATION)))
-        )
-
-    tasks = max(cores(markets.sparkSession), size["count"] // _ROUTES_PER_TASK)
-    ones = routes.repartition(tasks, *graph, ORIGIN).withColumns(
-        {"direct_fare": cost, "dearest": F.max(cost).over(Window.partitionBy(*graph, ORIGIN))}
-    )
-    twos = pin(
-        ones.unionByName(extended(ones), allowMissingColumns=True)
-        .groupBy(*graph, *ROUTE)
-        .agg(F.min(cost).alias("cost"), F.min(direct).alias("direct_fare"), F.min("dearest").alias("dearest"))
-    )
-    threes = extended(twos.where(direct.isNull() | (cost < direct))).join(routes, [*graph, *ROUTE], "left_semi")
-    return (
-        twos.where(direct.isNotNull())
-        .withColumn("best_of_two", cost)
-        .unionByName(threes, allowMissingColumns=True)
-        .groupBy(*graph, *ROUTE)
-        .agg(
-            F.min(direct).alias("direct_fare"),
-            F.min("best_of_two").alias("best_of_two"),
-            F.min(cost).alias("best_of_three"),
-        )
-    )

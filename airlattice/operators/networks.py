@@ -139,28 +139,31 @@ def carrier_overlap(arcs: DataFrame) -> DataFrame:
 def triangles(arcs: DataFrame) -> DataFrame:
     """Per node: its degree, the triangles it is part of, and its local clustering.
 
-    Each link points to its end of higher degree. No node then has more than the square root of twice the
-    links ahead of it, hubs least of all, and each triangle is found once, where two such lists meet.
+    A node's neighbours are packed into bitmaps of 64, and the triangles on a link are the bits that its two
+    ends have in common. Neither the pairs of a hub's neighbours nor the triangles themselves become rows.
     """
-    arcs = pin(arcs)
-    node_degrees = degrees(arcs)
-    ahead = pin(
-        arcs.join(node_degrees, [*GRAPH, "node"])
-        .join(node_degrees.toDF(*GRAPH, "neighbour", "neighbour_degree"), [*GRAPH, "neighbour"])
-        .where(F.struct("degree", "node") < F.struct("neighbour_degree", "neighbour"))
-        .groupBy(*GRAPH, "node")
-        .agg(F.collect_list("neighbour").alias("ahead"))
+    arcs = pin(arcs.withColumn("place", F.dense_rank().over(Window.partitionBy(*GRAPH).orderBy("neighbour"))))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("place") % 64)
+    bitmaps = (
+        arcs.where(F.isnotnull("neighbour"))
+        .groupBy(*GRAPH, "node", F.shiftright("place", 6).alias("word"))
+        .agg(F.bit_or(bit).alias("bits"))
     )
-    corners = (
-        ahead.withColumn("second", F.explode("ahead"))
-        .join(ahead.toDF(*GRAPH, "second", "further"), [*GRAPH, "second"])
-        .select(*GRAPH, "node", "second", F.explode(F.array_intersect("ahead", "further")).alias("third"))
-        .select(*GRAPH, F.explode(F.array("node", "second", "third")).alias("node"), F.lit(True).alias("corner"))
+    in_common = F.bit_count(F.col("bits").bitwiseAND(F.col("other_bits"))).alias("in_common")
+    on_links = (
+        arcs.where(F.col("node") < F.col("neighbour"))
+        .join(bitmaps, [*GRAPH, "node"])
+        .join(bitmaps.toDF(*GRAPH, "neighbour", "word", "other_bits"), [*GRAPH, "neighbour", "word"])
+        .select(*GRAPH, F.explode(F.array("node", "neighbour")).alias("node"), in_common)
     )
-    degree = F.col("degree")
+    # Each of a node's triangles lies on two of its links.
+    degree, twice = F.count("neighbour"), F.zeroifnull(F.sum("in_common"))
     return (
-        arcs.unionByName(corners, allowMissingColumns=True)
+        arcs.unionByName(on_links, allowMissingColumns=True)
         .groupBy(*GRAPH, F.col("node").alias("airport"))
-        .agg(F.count("neighbour").alias("degree"), F.count("corner").alias("triangles"))
-        .withColumn("clustering", F.zeroifnull(F.try_divide(2 * F.col("triangles"), degree * (degree - 1))))
+        .agg(
+            degree.alias("degree"),
+            F.shiftright(twice, 1).alias("triangles"),
+            F.zeroifnull(F.try_divide(twice, degree * (degree - 1))).alias("clustering"),
+        )
     )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airlattice.operators import fares, itineraries, traffic
+from airlattice.operators import connections, fares, itineraries, traffic
 from airlattice.sources.tables import Tables
 
 
@@ -110,4 +110,4 @@ def cheapest_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per year, carrier and directed route: its mean fare and the cheapest chain of up to two and three
     routes.
     """
-    return fares.cheapest_connections(Tables(spark, data_dir).markets)
+    return connections.cheapest_connections(Tables(spark, data_dir).markets)

@@ -48,6 +48,17 @@ def pin_and_measure(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, dic
     return pinned, observation.get
 
 
+def pin_as_table(frame: DataFrame) -> DataFrame:
+    """Like `pin`, but through a written table, whose true size Spark knows. For the state of a loop.
+
+    A checkpoint inherits its plan's size estimate, a product over the joins in it. Fed back into those
+    joins, that number doubles its digits with every step, until planning takes longer than the work.
+    """
+    folder = scratch_folder(frame.sparkSession, "state")
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
 def pin_for_join(frame: DataFrame, max_bytes: int = BROADCAST_BYTES) -> tuple[DataFrame, DataFrame]:
     """A flat frame pinned, and the same again marked for broadcast if its measured size allows.
 

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from airlattice.algorithms import centrality, communities, connectivity, pagerank, weighted_paths
+from airlattice.operators.connections import cheapest_connections
 from airlattice.operators.itineraries import itinerary_shapes
 from airlattice.operators.quantiles import weighted_quantiles
 from airlattice.operators.sketches import heavy_paths
@@ -56,6 +57,12 @@ def test_components_across_blocks(arcs):
     assert_rows(connectivity.component_labels(arcs, block_arcs=50), expected)
 
 
+def test_a_long_chain_across_blocks_takes_many_steps_but_no_longer_ones(spark):
+    ends = [(2019, "chain", *pair) for link in pairwise(range(36)) for pair in (link, link[::-1])]
+    arcs = frame(spark, "year int, carrier string, node int, neighbour int", ends)
+    assert tuples(connectivity.component_labels(arcs, block_arcs=2).groupBy("component").count()) == [(0, 36)]
+
+
 def test_cores_across_blocks(arcs):
     assert_rows(connectivity.core_numbers(arcs, block_arcs=50), each_graph(GRAPHS, brute_force.cores_of))
 
@@ -96,6 +103,22 @@ def test_communities_of_a_year_that_is_too_large_for_a_task(spark, task_links):
     accuracy.check_division(communities.communities(rows, task_links).toPandas(), weights)
 
 
+def test_the_spokes_of_a_hub_are_not_paired_up(spark):
+    """Pairing them would make billions of rows. Spoke 2 is the only cheap way between the hubs 0 and 1."""
+    spoke, hub, outward = F.floor(F.col("id") / 4) + 2, F.col("id") % 2, F.col("id") % 4 < 2
+    markets = spark.range(4 * 50_000).select(
+        F.lit(2019).alias("year"),
+        F.lit("UA").alias("opcarrier"),
+        F.when(outward, hub).otherwise(spoke).alias("originairportid"),
+        F.when(outward, spoke).otherwise(hub).alias("destairportid"),
+        F.when((hub == 0) | (spoke == 2), 10.0).otherwise(100.0).alias("mktfare"),
+    )
+    assert_rows(
+        cheapest_connections(markets).groupBy("direct_fare", "best_of_two", "best_of_three").count(),
+        [(10.0, 10.0, 10.0, 100_002), (100.0, 100.0, 30.0, 99_998)],
+    )
+
+
 def test_oversized_tickets_come_out_like_ordinary_ones(spark, awkward_dir):
     markets = Tables(spark, awkward_dir).markets
     assert_rows(itinerary_shapes(markets, ordinary_rows=2), tuples(itinerary_shapes(markets)))
