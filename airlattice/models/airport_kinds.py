@@ -50,8 +50,11 @@ def cluster_airports(profiles: DataFrame, kinds: int = 5, starts: int = 4) -> Da
 
     @inheritable_thread_target(profiles.sparkSession)
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=kinds, seed=seed, maxIter=300, tol=0.01, predictionCol="cluster_id").fit(points)
+        return KMeans(k=kinds, seed=seed, initSteps=kinds, maxIter=300, tol=0.01).fit(points)
+
+    def merit(model: KMeansModel) -> tuple[int, float]:
+        return sum(size > 0 for size in model.summary.clusterSizes), -model.summary.trainingCost
 
     with ThreadPoolExecutor(starts) as pool:
-        best = min(pool.map(fit, range(starts)), key=lambda model: model.summary.trainingCost)
-    return best.transform(points).select(*profiles.columns, "cluster_id")
+        best = max(pool.map(fit, range(starts)), key=merit)
+    return best.transform(points).select(*profiles.columns, F.col("prediction").alias("cluster_id"))

@@ -1,4 +1,11 @@
-"""Forecasting departures per airport: the whole market's trend and season, times each airport's drifting share."""
+"""Forecasting departures per airport.
+
+The whole market has a trend and a season. An airport has a share of it, which drifts over the years and
+has a season of its own; both are believed only as far as its traffic supports them.
+"""
+
+from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row
@@ -11,67 +18,79 @@ from airlattice.schemas import PERIOD
 from airlattice.workspace import few_rows, pin
 
 _YEARLY_DISCOUNT = 0.8
-# The precision of the belief that a share stays put: about 3% of drift a year is taken to be usual.
+# The precisions of the beliefs that a share drifts by about 3% a year and swings by about 10% within one.
 _DRIFT_PRIOR = 1000
+_SEASON_PRIOR = 100
 _MID_YEAR = 2.5
 
 
+@dataclass(frozen=True)
+class _WholeMarket:
+    """Its forecast per quarter, and of its discounted history the volume, quarters' shares, mean time and variance."""
+
+    forecast: list[float]
+    volume: float
+    quarter_shares: list[float]
+    centre: float
+    spread: float
+
+    @classmethod
+    def fit(cls, history: list[Row], year: int) -> Self:
+        """From one total per past period. Time is counted in years from the middle of `year`."""
+        if not history:
+            return cls([0.0] * len(QUARTERS), 1.0, [0.0] * len(QUARTERS), 0.0, 0.0)
+        years, quarters, markets = np.array(sorted(history), float).T
+        time = years - year + (quarters - _MID_YEAR) / 4
+        weight = markets * _YEARLY_DISCOUNT**-time
+
+        # With centred terms, a trend or a season of which nothing is known comes out as zero.
+        level, middle, seasons = np.log(markets).mean(), years.mean(), np.equal.outer(quarters, QUARTERS)
+        terms, scale = np.column_stack([years - middle, seasons]), np.sqrt(weight)
+        growth, *season = np.linalg.lstsq(terms * scale[:, None], (np.log(markets) - level) * scale)[0]
+        centre = float(np.average(time, weights=weight))
+        return cls(
+            forecast=np.exp(level + growth * (year - middle) + np.array(season)).tolist(),
+            volume=float(weight.sum()),
+            quarter_shares=np.average(seasons, axis=0, weights=weight).tolist(),
+            centre=centre,
+            spread=float(np.average((time - centre) ** 2, weights=weight)),
+        )
+
+
 def forecast_traffic(markets: DataFrame, year: int) -> DataFrame:
     """Per airport with earlier departures and quarter of `year`: the forecast, the outcome and the year before.
 
     Quarters that are absent from the whole table count as unknown, not as zero.
     """
     counts = pin(markets.where(F.col("year") <= year).groupBy(F.col(ORIGIN).alias("airport_id"), *PERIOD).count())
-    is_past, is_regular = F.col("year") < year, F.col("quarter").isin(*QUARTERS)
-    history = few_rows(counts.where(is_past & is_regular).dropna().groupBy(*PERIOD).sum("count"), "periods")
-    totals, volume, centre, spread = _whole_market(history, year)
+    quarter, volume = F.col("quarter"), F.col("volume")
+    is_history = (F.col("year") < year) & quarter.isin(*QUARTERS)
+    whole = _WholeMarket.fit(few_rows(counts.where(is_history).dropna().groupBy(*PERIOD).sum("count"), "periods"), year)
 
-    time = F.col("year") - year + (F.col("quarter") - _MID_YEAR) / 4
-    discounted = F.col("count") * F.pow(_YEARLY_DISCOUNT, -time)
+    def per_quarter(condition: Column, value: Column | str) -> Column:
+        return F.array(*(sum_if(condition & (quarter == number), value) for number in QUARTERS))
 
-    def quarters_of(which: int) -> Column:
-        in_year = F.col("year") == which
-        return F.array(*(sum_if(in_year & (F.col("quarter") == quarter), "count") for quarter in QUARTERS))
+    time = F.col("year") - year + (quarter - _MID_YEAR) / 4
+    discounted = F.col("count") * F.pow(_YEARLY_DISCOUNT, -time)
+    airports = counts.dropna().groupBy("airport_id").agg(
+        F.bool_or(F.col("year") < year).alias("known"),
+        sum_if(is_history, discounted).alias("volume"),
+        sum_if(is_history, discounted * (time - whole.centre)).alias("moment"),
+        per_quarter(is_history, discounted).alias("volumes"),
+        per_quarter(F.col("year") == year, "count").alias("actual"),
+        per_quarter(F.col("year") == year - 1, "count").alias("year_ago"),
+    )
 
     # One Newton step of a Poisson regression of the airport's share on time.
-    drift = F.col("moment") / (F.col("volume") * spread + _DRIFT_PRIOR)
-    ahead = (F.col("quarter") - _MID_YEAR) / 4 - centre
-    share = F.col("volume") / volume * F.exp(drift * ahead - drift * drift * spread / 2)
-    return (
-        counts.dropna()
-        .groupBy("airport_id")
-        .agg(
-            F.bool_or(is_past).alias("known"),
-            sum_if(is_past & is_regular, discounted).alias("volume"),
-            sum_if(is_past & is_regular, discounted * (time - centre)).alias("moment"),
-            quarters_of(year).alias("actual"),
-            quarters_of(year - 1).alias("year_ago"),
-        )
-        .where("known")
-        .withColumn("quarter", F.explode(F.lit(list(QUARTERS))))
-        .select(
-            "airport_id",
-            "quarter",
-            F.element_at("actual", F.col("quarter")).alias("actual_markets"),
-            F.element_at("year_ago", F.col("quarter")).alias("year_ago_markets"),
-            (F.least(share, F.lit(1.0)) * F.element_at(F.lit(totals), F.col("quarter"))).alias("forecast_markets"),
-        )
+    drift = F.col("moment") / (volume * whole.spread + _DRIFT_PRIOR)
+    drifted = F.exp(drift * ((quarter - _MID_YEAR) / 4 - whole.centre) - drift * drift * whole.spread / 2)
+    usual_volume = volume * F.element_at(F.lit(whole.quarter_shares), quarter)
+    own_season = (F.element_at("volumes", quarter) + _SEASON_PRIOR) / (usual_volume + _SEASON_PRIOR)
+    share = F.least(volume / whole.volume * drifted * own_season, F.lit(1.0))
+    return airports.where("known").withColumn("quarter", F.explode(F.lit(list(QUARTERS)))).select(
+        "airport_id",
+        quarter,
+        F.element_at("actual", quarter).alias("actual_markets"),
+        F.element_at("year_ago", quarter).alias("year_ago_markets"),
+        (share * F.element_at(F.lit(whole.forecast), quarter)).alias("forecast_markets"),
     )
-
-
-def _whole_market(history: list[Row], year: int) -> tuple[list[float], float, float, float]:
-    """From one total per past period: the totals for `year`, and the discounted volume, mean time and its variance."""
-    if not history:
-        return [0.0] * len(QUARTERS), 1.0, 0.0, 0.0
-    years, quarters, markets = np.array(sorted(history), float).T
-    time = years - year + (quarters - _MID_YEAR) / 4
-    weight = markets * _YEARLY_DISCOUNT**-time
-
-    # With centred terms, a trend or a season of which nothing is known comes out as zero.
-    level, middle, seasons = np.log(markets).mean(), years.mean(), np.equal.outer(quarters, QUARTERS)
-    terms, scale = np.column_stack([years - middle, seasons]), np.sqrt(weight)
-    growth, *season = np.linalg.lstsq(terms * scale[:, None], (np.log(markets) - level) * scale)[0]
-    totals = np.exp(level + growth * (year - middle) + np.array(season))
-
-    centre = np.average(time, weights=weight)
-    return totals.tolist(), float(weight.sum()), float(centre), float(np.average((time - centre) ** 2, weights=weight))

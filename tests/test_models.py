@@ -53,8 +53,8 @@ def test_the_forecast_skips_an_absent_quarter_and_ignores_later_rows(spark):
     )
 
 
-@pytest.mark.parametrize("fares", [[5.0], [5.0, 5.0, 5.0], [5.0, 5.0, 6.0, 9.0, 9.0, 9.0]])
-def test_there_are_no_more_kinds_than_distinct_airports(spark, fares):
+@pytest.mark.parametrize("fares", [[5.0], [5.0] * 3, [5.0, 5.0, 6.0, 9.0, 9.0], [1000.0, 1000.01, 1000.2, 1010.0, 9.0]])
+def test_few_distinct_airports_each_make_a_kind(spark, fares):
     rows = [market(0, originairportid=airport, mktfare=fare, mktmilesflown=1.0) for airport, fare in enumerate(fares)]
     profiles = airport_profiles(frame(spark, schemas.MARKET, rows))
     kinds = tuples(cluster_airports(profiles).select("mean_log_fare", "cluster_id"))
