@@ -12,7 +12,8 @@ from airlattice.schemas import MARKET_COLUMNS, PERIOD
 from airlattice.sinks.files import write_files
 from airlattice.sinks.tables import write_table
 from airlattice.sources.archives import list_members
-from airlattice.sources.csv_records import Binding, read_contents, read_headers, read_zipped_contents
+from airlattice.sources.csv_batches import Binding
+from airlattice.sources.csv_records import read_contents, read_headers, read_zipped_contents
 from airlattice.sources.download import Site
 from airlattice.sources.files import csv_files, list_files
 from airlattice.sources.tables import Tables

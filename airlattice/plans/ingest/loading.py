@@ -17,7 +17,8 @@ from airlattice.schemas import PERIOD
 from airlattice.sinks.files import require_apart, retire_files
 from airlattice.sinks.tables import read_like, replace_partitions
 from airlattice.sources import archives
-from airlattice.sources.csv_records import Binding, read_stored_files
+from airlattice.sources.csv_batches import Binding
+from airlattice.sources.csv_records import read_stored_files
 from airlattice.sources.download import Site
 from airlattice.sources.files import csv_files, list_files
 from airlattice.tasks import Values, expand_rows

@@ -13,7 +13,8 @@ from airlattice.operators.records import type_records
 from airlattice.schemas import MARKET, MARKET_KEY
 from airlattice.session import COMPILABLE_METHODS, unless_set
 from airlattice.sinks.tables import append_table, evened, replace_partitions
-from airlattice.sources.csv_records import Binding, read_stored_files
+from airlattice.sources.csv_batches import Binding
+from airlattice.sources.csv_records import read_stored_files
 from airlattice.sources.tables import read_if_present
 
 _PROVENANCE = (

@@ -14,7 +14,8 @@ from airlattice.functions.text import plain_number, two_decimals
 from airlattice.operators.records import refused, type_records
 from airlattice.schemas import MARKET_COLUMNS
 from airlattice.sinks.bulk_csv import write_bulk_csv
-from airlattice.sources.csv_records import Binding, read_contents, read_stored_files, read_zipped_contents
+from airlattice.sources.csv_batches import Binding
+from airlattice.sources.csv_records import read_contents, read_stored_files, read_zipped_contents
 from airlattice.sources.csv_text import read_header, record_blocks, to_columns
 from airlattice.sources.files import list_files
 from tests.brute_force import csv_rows
