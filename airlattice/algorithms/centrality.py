@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from airlattice.algorithms.blocks import per_group
 from airlattice.functions.aggregates import sums
-from airlattice.operators.routes import GRAPH
+from airlattice.schemas import GRAPH
 from airlattice.workspace import cores, pin, pin_and_measure
 
 # A graph of this many nodes has at most four million arcs, and its adjacency matrix takes 32 MiB.

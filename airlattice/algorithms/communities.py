@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from airlattice.algorithms.blocks import per_group
 from airlattice.functions.aggregates import sum_if
-from airlattice.operators.routes import PAIR, between_airports
+from airlattice.functions.pairs import both_directions
+from airlattice.operators.routes import between_airports
+from airlattice.schemas import PAIR
 from airlattice.workspace import cores, pin, pin_and_measure, pin_as_table
 
 TASK_LINKS = 1_000_000
@@ -77,10 +79,9 @@ def _coarsen(members: DataFrame, links: DataFrame, task_links: int) -> tuple[Dat
 def _gainful_moves(links: DataFrame) -> DataFrame:
     """Each community joins its best partner, if that is stronger, stays put and still offers a gain."""
     strengths = _strengths(links)
-    both_ways = F.array(*(F.struct(F.col(a).alias("leader"), F.col(b).alias("joins")) for a, b in (PAIR, PAIR[::-1])))
     offers = (
         links.where(F.col("airport_a") != F.col("airport_b"))
-        .select("year", "weight", F.inline(both_ways))
+        .select("year", "weight", both_directions(*PAIR, ("leader", "joins")))
         .join(strengths.toDF("year", "leader", "own"), ["year", "leader"])
         .join(strengths.toDF("year", "joins", "other"), ["year", "joins"])
         .join(strengths.groupBy("year").agg(F.sum("strength").alias("total")), "year")

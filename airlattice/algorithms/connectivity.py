@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from airlattice.algorithms.blocks import BLOCK_ARCS, Arcs, settle
 from airlattice.functions.aggregates import sum_if
 from airlattice.operators.networks import degrees, ranked_hubs
-from airlattice.operators.routes import GRAPH
+from airlattice.schemas import GRAPH
 from airlattice.workspace import pin
 
 

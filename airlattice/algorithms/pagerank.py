@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from airlattice.algorithms.blocks import BLOCK_ARCS, Arcs, settle
 from airlattice.functions.aggregates import sum_if
-from airlattice.operators.routes import DESTINATION, ORIGIN, between_airports
+from airlattice.operators.routes import between_airports
+from airlattice.schemas import DESTINATION, ORIGIN
 from airlattice.workspace import pin
 
 

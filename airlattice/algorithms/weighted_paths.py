@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airlattice.algorithms.blocks import BLOCK_ARCS, Arcs, in_blocks, per_group, settle
+from airlattice.functions.pairs import both_directions
 from airlattice.operators.networks import degrees, ranked_hubs
-from airlattice.operators.routes import GRAPH, PAIR
+from airlattice.schemas import GRAPH, PAIR
 from airlattice.workspace import pin, pin_and_measure
 
 # A path's length is one number: its miles in the high bits and, to break ties, its hops in the low ones.
@@ -34,11 +35,10 @@ def shortest_from_hub(links: DataFrame, block_arcs: int = BLOCK_ARCS) -> DataFra
 
     Links without a weight or with a negative one are left out.
     """
-    both_ways = F.array(*(F.struct(F.col(a).alias("node"), F.col(b).alias("neighbour")) for a, b in (PAIR, PAIR[::-1])))
     arcs = pin(
         _weighted_pairs(links)
         .where(F.col("weight") >= 0)
-        .select(*GRAPH, (F.col("weight") * (1 << _HOP_BITS) + 1).alias("weight"), F.inline(both_ways))
+        .select(*GRAPH, (F.col("weight") * (1 << _HOP_BITS) + 1).alias("weight"), both_directions(*PAIR))
     )
     hubs = pin(ranked_hubs(degrees(arcs), 1).select(*GRAPH, F.col("node").alias("hub")))
     lengths = settle(

@@ -12,11 +12,12 @@ from airlattice.functions.measures import MEASURES, MILES
 from airlattice.operators.graph_formats import FARES_SECTIONS, MILES_SECTIONS
 from airlattice.operators.graphs import RouteGraphs
 from airlattice.operators.periods import quarterly_archives
-from airlattice.operators.routes import GRAPH, select_markets
+from airlattice.operators.routes import select_markets
 from airlattice.plans.graphs import publishing
 from airlattice.plans.ingest.loading import ingest_archives, load_tree, with_inferred_columns
 from airlattice.plans.ingest.market_table import MarketTable
 from airlattice.plans.ingest.mirror import FAILED, mirror_archives
+from airlattice.schemas import GRAPH
 from airlattice.session import start_session
 from airlattice.sinks.files import write_integer_list
 from airlattice.sources.download import Site

@@ -8,7 +8,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airlattice.operators.routes import ORIGIN
+from airlattice.schemas import ORIGIN
 from airlattice.workspace import pin, pin_and_measure
 
 _SUMMER = 3

@@ -9,7 +9,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airlattice.operators.routes import ROUTE
+from airlattice.schemas import ROUTE
 from airlattice.workspace import broadcast_if_small, pin_and_measure
 
 _EFFECTS = ("opcarrier", *ROUTE)

@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from airlattice.defaults import QUARTERS
 from airlattice.functions.aggregates import sum_if
-from airlattice.operators.routes import ORIGIN
-from airlattice.schemas import PERIOD
+from airlattice.schemas import ORIGIN, PERIOD
 from airlattice.workspace import few_rows, pin
 
 _YEARLY_DISCOUNT = 0.8

@@ -6,18 +6,14 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airlattice.operators.traffic import flights
+from airlattice.functions.pairs import airports_touched, flights
 from airlattice.workspace import broadcast_if_small, few_rows, pin
 
 _MANY_FLIGHTS = 4
 
 
-def _path() -> Column:
-    return F.split("airportgroup", ":")
-
-
 def _flight_count() -> Column:
-    count = F.coalesce("mktcoupons", F.size(_path()) - 1, F.lit(0))
+    count = F.coalesce("mktcoupons", F.size(airports_touched()) - 1, F.lit(0))
     return F.greatest(F.least(count, F.lit(_MANY_FLIGHTS)), F.lit(0))
 
 
@@ -40,7 +36,7 @@ class MilesModel:
         """Learn from the positive miles before `year`, in one pass over the markets."""
         flown, direct = F.col("mktmilesflown"), F.col("nonstopmiles")
         quantities = {"flown": flown, "direct": direct, "detour": flown - direct}
-        ends = _segment(_path()[0], F.element_at(_path(), -1))
+        ends = _segment(airports_touched()[0], F.element_at(airports_touched(), -1))
         totals = pin(
             markets.where((F.col("year") < year) & (flown > 0))
             .groupBy(ends, _flight_count().alias("flights"))
@@ -63,12 +59,12 @@ class MilesModel:
 
     def predict(self, markets: DataFrame) -> DataFrame:
         """Add `estimated_miles`: finite and not negative, or null if there was nothing to learn from."""
-        needs_path = (F.size(_path()) > 2) | F.isnull("nonstopmiles")
+        needs_path = (F.size(airports_touched()) > 2) | F.isnull("nonstopmiles")
         lengths = broadcast_if_small(
-            markets.where(needs_path & ~F.array_contains(_path(), ""))
+            markets.where(needs_path & ~F.array_contains(airports_touched(), ""))
             .select("airportgroup")
             .distinct()
-            .select("airportgroup", F.inline(flights(_path())))
+            .select("airportgroup", F.inline(flights(airports_touched())))
             .select("airportgroup", _segment(F.col("from_airport"), F.col("to_airport")))
             .join(self.segments, "segment", "left")
             .groupBy("airportgroup")

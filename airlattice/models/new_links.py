@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airlattice.operators.routes import PAIR, between_airports
+from airlattice.operators.routes import between_airports
+from airlattice.schemas import PAIR
 from airlattice.workspace import pin
 
 

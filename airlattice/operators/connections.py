@@ -10,7 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airlattice.functions.measures import FARES
-from airlattice.operators.routes import DESTINATION, ORIGIN, ROUTE, between_airports, route_totals
+from airlattice.functions.pairs import both_directions
+from airlattice.operators.routes import between_airports, route_totals
+from airlattice.schemas import DESTINATION, ORIGIN, ROUTE
 from airlattice.workspace import cores, pin_and_measure
 
 _NETWORK = ("year", "opcarrier")
@@ -38,14 +40,10 @@ def cheapest_connections(markets: DataFrame) -> DataFrame:
 
 def _ranked_arcs(totals: DataFrame) -> DataFrame:
     """Each linked pair from both ends, with the mean fare `outward` and `inward` and both airports' degrees."""
-    turned, origin, destination = F.col("turned"), F.col(ORIGIN), F.col(DESTINATION)
+    turned = F.col("turned")
     return (
-        totals.withColumn("turned", F.explode(F.lit([False, True])))
-        .groupBy(
-            *_NETWORK,
-            F.when(turned, destination).otherwise(origin).alias("node"),
-            F.when(turned, origin).otherwise(destination).alias("neighbour"),
-        )
+        totals.select("*", both_directions(*ROUTE))
+        .groupBy(*_NETWORK, "node", "neighbour")
         .agg(F.min(F.when(~turned, FARES.mean())).alias("outward"), F.min(F.when(turned, FARES.mean())).alias("inward"))
         .withColumn("node_degree", F.count("*").over(Window.partitionBy(*_NETWORK, "node")))
         .withColumn("neighbour_degree", F.count("*").over(Window.partitionBy(*_NETWORK, "neighbour")))

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from airlattice.functions.measures import CENTS_PER_DOLLAR, FARES, cents
 from airlattice.operators.dimensions import of_listed_carriers, period_number
 from airlattice.operators.quantiles import weighted_quantiles
-from airlattice.operators.routes import GRAPH, ROUTE, route_totals
-from airlattice.schemas import PERIOD
+from airlattice.operators.routes import route_totals
+from airlattice.schemas import GRAPH, PERIOD, ROUTE
 from airlattice.workspace import broadcast_if_small, pin
 
 

@@ -17,7 +17,7 @@ from airlattice.functions.names import graph_name
 from airlattice.functions.text import edge_line, plain_number
 from airlattice.operators.dimensions import code_details, look_up
 from airlattice.operators.graphs import NODE_GROUP, RouteGraphs
-from airlattice.operators.routes import GRAPH
+from airlattice.schemas import GRAPH
 
 COUNTS = ("node_count", "directed_edge_count", "link_count")
 

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from airlattice.functions.aggregates import sum_if
 from airlattice.functions.measures import MILES, Measure, truncated
+from airlattice.functions.pairs import both_directions
 from airlattice.operators.dimensions import code_details, of_listed_carriers, with_airline
-from airlattice.operators.routes import GRAPH, coded_totals, route_totals
+from airlattice.operators.routes import coded_totals, route_totals
+from airlattice.schemas import GRAPH
 from airlattice.workspace import pin
 
 # Drawing tools colour nodes by group; all airports are in the same one.
@@ -56,19 +58,16 @@ class RouteGraphs:
         keys: Sequence[str] = GRAPH,
     ) -> Self:
         """Graphs from `route_totals`; several rows for one route are added up."""
+        ends, parts = ("source", "target"), [part for measure in measures for part in measure.parts]
         turned, source, target = F.col("turned"), F.col("source"), F.col("target")
         arcs = (
             coded_totals(of_listed_carriers(totals, airlines), airports, measures, how="left")
-            .withColumn("turned", F.explode(F.lit([False, True])))
-            .groupBy(
-                *keys,
-                F.when(turned, target).otherwise(source).alias("source"),
-                F.when(turned, source).otherwise(target).alias("target"),
-            )
+            .select(*keys, *parts, both_directions(*ends, names=ends))
+            .groupBy(*keys, *ends)
             .agg(
                 F.bool_or(~turned).alias("flown"),
                 F.bool_or(turned).alias("flown_back"),
-                *(sum_if(~turned, part).alias(part) for measure in measures for part in measure.parts),
+                *(sum_if(~turned, part).alias(part) for part in parts),
             )
             .withColumn("is_route", F.col("flown") & source.isNotNull() & target.isNotNull())
             .withColumn("is_link", F.col("is_route") & ((source <= target) | ~F.col("flown_back")))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airlattice.functions.measures import CENTS_PER_DOLLAR, cents
-from airlattice.operators.routes import DESTINATION, ORIGIN, ROUTE
+from airlattice.schemas import DESTINATION, ORIGIN, ROUTE
 from airlattice.workspace import pin_for_join
 
 _LEG = ("mktid", *ROUTE, "mktfare")

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from airlattice.functions.aggregates import sum_if
 from airlattice.operators.dimensions import with_airline
 from airlattice.operators.graphs import RouteGraphs
-from airlattice.operators.routes import GRAPH, PAIR, route_totals
+from airlattice.operators.routes import route_totals
+from airlattice.schemas import GRAPH, PAIR
 from airlattice.workspace import pin
 
 

@@ -6,8 +6,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField
 
 from airlattice.defaults import QUARTERS
 from airlattice.operators.dimensions import airport_validity, period_number, with_carrier_description
-from airlattice.operators.routes import DESTINATION, ORIGIN
-from airlattice.schemas import PERIOD
+from airlattice.schemas import DESTINATION, ORIGIN, PERIOD
 from airlattice.workspace import broadcast_if_small, pin
 
 

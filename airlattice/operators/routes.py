@@ -12,10 +12,7 @@ from pyspark.sql import functions as F
 from airlattice.functions.aggregates import sum_if, sums
 from airlattice.functions.measures import FARES, MILES, Measure
 from airlattice.operators.dimensions import airport_codes, look_up, of_listed_carriers, with_airline
-
-GRAPH = ("year", "carrier")
-ORIGIN, DESTINATION = ROUTE = ("originairportid", "destairportid")
-PAIR = ("airport_a", "airport_b")
+from airlattice.schemas import DESTINATION, GRAPH, ORIGIN, PAIR, ROUTE
 
 
 def select_markets(

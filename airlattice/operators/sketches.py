@@ -6,9 +6,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airlattice.operators.routes import DESTINATION, ORIGIN, ROUTE
-from airlattice.operators.traffic import at_grains
-from airlattice.schemas import PERIOD
+from airlattice.operators.rollups import at_grains
+from airlattice.schemas import DESTINATION, ORIGIN, PERIOD, ROUTE
 
 FARE_QUANTILES = {"p10": 0.10, "p50": 0.50, "p90": 0.90, "p99": 0.99}
 

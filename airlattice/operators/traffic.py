@@ -1,55 +1,17 @@
-"""Who flies what: totals, rankings, competition and service over time."""
-
-from collections.abc import Mapping, Sequence
+"""Who flies what: rankings, competition, partners, segments and service over time."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airlattice.functions.aggregates import sum_if, sums
-from airlattice.functions.geo import great_circle_miles
-from airlattice.functions.measures import CENTS_PER_DOLLAR, FARES, MILES, cents
-from airlattice.functions.names import airport_label
+from airlattice.functions.measures import CENTS_PER_DOLLAR, cents
+from airlattice.functions.pairs import airports_touched, flights
 from airlattice.operators.dimensions import current_airports, look_up, of_listed_carriers
-from airlattice.operators.routes import (
-    DESTINATION,
-    GRAPH,
-    ORIGIN,
-    PAIR,
-    ROUTE,
-    between_airports,
-    route_totals,
-    total_names,
-)
-from airlattice.schemas import PERIOD
+from airlattice.operators.routes import between_airports
+from airlattice.schemas import PAIR, PERIOD
 from airlattice.workspace import few_rows, pin
 
 
-def at_grains(rows: DataFrame, grains: Mapping[str, Sequence[str]], *aggregates: Column) -> DataFrame:
-    """Aggregate at several named levels at once. `grain` tells a subtotal from the group of a null key."""
-    keys = list(dict.fromkeys(key for grain in grains.values() for key in grain))
-
-    def grouping_id(grain: Sequence[str]) -> int:
-        return sum(1 << bit for bit, key in enumerate(reversed(keys)) if key not in grain)
-
-    name = F.coalesce(*(F.when(F.grouping_id() == grouping_id(grain), name) for name, grain in grains.items()))
-    totals = rows.groupingSets([list(grain) for grain in grains.values()], *keys).agg(*aggregates, name.alias("grain"))
-    return totals.select("grain", *totals.columns[:-1])
-
-
-def traffic_rollup(markets: DataFrame) -> DataFrame:
-    """Markets, tickets, passengers, revenue and passenger miles by quarter and carrier, with subtotals."""
-    passengers = F.col("passengers")
-    return at_grains(
-        markets,
-        {"quarter_carrier": [*PERIOD, "opcarrier"], "year_carrier": ["year", "opcarrier"], "year": ["year"], "all": []},
-        F.count("*").alias("markets"),
-        F.count_distinct("itinid").alias("itineraries"),
-        F.sum(passengers).alias("passengers"),
-        (F.sum(passengers * cents(F.col("mktfare"))) / CENTS_PER_DOLLAR).alias("revenue"),
-        F.sum(passengers * F.col("mktmilesflown")).alias("passenger_miles"),
-    )
-
-
 def top_routes(markets: DataFrame, airports: DataFrame, top: int = 100) -> DataFrame:
     """Each year's busiest airport pairs by passengers, with their current codes."""
     pairs = pin(
@@ -128,20 +90,13 @@ def carrier_partnerships(markets: DataFrame) -> DataFrame:
     )
 
 
-def flights(path: Column) -> Column:
-    """The neighbouring pairs of an array of airport codes, as `from_airport` and `to_airport`."""
-    count = F.size(path) - 1
-    pairs = F.arrays_zip(F.slice(path, 1, count), F.slice(path, 2, count))
-    return pairs.cast("array<struct<from_airport: string, to_airport: string>>")
-
-
 def flown_segments(markets: DataFrame) -> DataFrame:
     """Per year and directed flight segment: its coupons, and its local and connecting passengers."""
     path = F.col("path")
     return (
         markets.groupBy("year", "airportgroup")
         .agg(F.count("*").alias("coupons"), F.zeroifnull(F.sum("passengers")).alias("passengers"))
-        .withColumn("path", F.split("airportgroup", ":"))
+        .withColumn("path", airports_touched())
         .where(~F.array_contains(path, ""))
         .select("*", (F.size(path) - 2).alias("last_flight"), F.posexplode(flights(path)).alias("flight_no", "flight"))
         .groupBy("year", "flight.from_airport", "flight.to_airport")
@@ -179,66 +134,3 @@ def service_spells(markets: DataFrame) -> DataFrame:
         )
         .drop("spell")
     )
-
-
-def route_circuity(markets: DataFrame, airports: DataFrame) -> DataFrame:
-    """Per year, carrier and route: the mean miles flown against the great-circle distance."""
-    routes = (
-        markets.where((F.col("mktmilesflown") > 0) & F.isnotnull("opcarrier"))
-        .groupBy("year", "opcarrier", *ROUTE)
-        .agg(
-            F.count("*").alias("markets"),
-            F.avg("mktmilesflown").alias("mean_miles"),
-            (F.count_if(F.col("mktcoupons") == 1) / F.count("*")).alias("nonstop_share"),
-        )
-    )
-    positions = [F.col(f"{end}_{part}") for end in ("origin", "destination") for part in ("latitude", "longitude")]
-    circuity = (F.col("mean_miles") / F.col("direct_miles")).alias("circuity")
-    return (
-        look_up(routes, current_airports(airports, "latitude", "longitude"), origin=ORIGIN, destination=DESTINATION)
-        .withColumn("direct_miles", great_circle_miles(*positions))
-        .where(F.col("direct_miles") >= 1)
-        .select("year", "opcarrier", *ROUTE, "markets", "direct_miles", "mean_miles", circuity, "nonstop_share")
-    )
-
-
-def city_pairs(markets: DataFrame, airports: DataFrame) -> DataFrame:
-    """The yearly undirected graph of cities over all carriers, each airport under its current city."""
-    measures, cities = (MILES, FARES), ("a_city_market_id", "b_city_market_id")
-    services = between_airports(markets).groupBy("year", "opcarrier", *PAIR).agg(
-        F.count("*").alias("markets"),
-        F.zeroifnull(F.sum("passengers")).alias("passengers"),
-        *(total for measure in measures for total in measure.totals()),
-    )
-    return (
-        look_up(services, current_airports(airports, "city_market_id"), a="airport_a", b="airport_b")
-        .where(F.col(cities[0]) != F.col(cities[1]))
-        .groupBy("year", F.least(*cities).alias("city_a"), F.greatest(*cities).alias("city_b"))
-        .agg(
-            *sums([*total_names(measures), "passengers"]),
-            F.count_distinct(*PAIR).alias("airport_pairs"),
-            F.count_distinct("opcarrier").alias("carriers"),
-        )
-        .withColumns({"mean_miles": MILES.mean(), "mean_fare": FARES.mean()})
-        .drop(*MILES.parts, *FARES.parts)
-    )
-
-
-def labelled_airports(markets: DataFrame, airports: DataFrame, airlines: DataFrame) -> DataFrame:
-    """Per year, listed carrier and name-and-city label: the airport ids and markets that carry it."""
-    label = airport_label(F.col("display_airport_name"), F.col("display_city_market_name_full"))
-    labels = airports.groupBy("airport_id").agg(F.collect_set(label).alias("labels"))
-    totals = of_listed_carriers(route_totals(markets), airlines)
-    at_origin = F.col("at_origin")
-    carried = F.when(at_origin, F.col("origin_labels")).otherwise(F.col("destination_labels"))
-    counted_already = ~at_origin & F.array_contains("origin_labels", F.col("label"))
-    return (
-        look_up(totals, labels, "left", origin=ORIGIN, destination=DESTINATION)
-        .withColumn("at_origin", F.explode(F.lit([True, False])))
-        .withColumn("label", F.explode(carried))
-        .groupBy(*GRAPH, "label")
-        .agg(
-            F.count_distinct(F.when(at_origin, F.col(ORIGIN)).otherwise(F.col(DESTINATION))).alias("airport_ids"),
-            F.sum(F.when(counted_already, 0).otherwise(F.col("markets"))).alias("markets"),
-        )
-    )

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airlattice.defaults import LATEST_YEAR, MAJOR_CARRIERS
 from airlattice.functions.measures import FARES, MILES, Measure
-from airlattice.operators import graph_formats, routes, traffic
+from airlattice.operators import graph_formats, places, routes
 from airlattice.operators.graph_formats import COUNTS, FARES_SECTIONS, MILES_SECTIONS, SectionedLayout
 from airlattice.operators.graphs import RouteGraphs
-from airlattice.operators.routes import GRAPH, select_markets
+from airlattice.operators.routes import select_markets
 from airlattice.plans.graphs import publishing
 from airlattice.plans.graphs.refresh import refresh_graphs
+from airlattice.schemas import GRAPH
 from airlattice.sources.tables import Tables
 from airlattice.workspace import scratch_folder
 
@@ -147,7 +148,7 @@ def airport_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per label. A market counts once under a label, however many versions or ends carry it.
     """
-    return traffic.labelled_airports(*Tables(spark, data_dir).star)
+    return places.labelled_airports(*Tables(spark, data_dir).star)
 
 
 def city_market_graph(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,4 +157,4 @@ def city_market_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per year and pair of different cities, with both directions pooled.
     """
     tables = Tables(spark, data_dir)
-    return traffic.city_pairs(tables.markets, tables.airports)
+    return places.city_pairs(tables.markets, tables.airports)

@@ -11,7 +11,8 @@ from airlattice.functions.measures import MILES, Measure
 from airlattice.functions.names import file_name, key_folder
 from airlattice.operators.graph_formats import SectionedLayout, edge_lists, node_link_documents, sectioned_lines
 from airlattice.operators.graphs import RouteGraphs
-from airlattice.operators.routes import GRAPH, select_markets
+from airlattice.operators.routes import select_markets
+from airlattice.schemas import GRAPH
 from airlattice.sinks.files import write_files, write_lines
 from airlattice.sinks.tables import read_like, replace_partitions
 from airlattice.sources.files import with_content

@@ -8,8 +8,9 @@ from airlattice.functions.aggregates import sums
 from airlattice.functions.measures import MILES
 from airlattice.operators.graph_formats import edge_lists, object_name
 from airlattice.operators.graphs import RouteGraphs
-from airlattice.operators.routes import GRAPH, ROUTE, route_totals, total_names
+from airlattice.operators.routes import route_totals, total_names
 from airlattice.plans.graphs.publishing import own_path
+from airlattice.schemas import GRAPH, ROUTE
 from airlattice.sinks.files import write_files
 from airlattice.sinks.versioned import VersionedTable
 from airlattice.workspace import pin

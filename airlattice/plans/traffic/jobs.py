@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airlattice.operators import connections, fares, itineraries, traffic
+from airlattice.operators import connections, fares, itineraries, places, rollups, traffic
 from airlattice.sources.tables import Tables
 
 
@@ -11,7 +11,7 @@ def traffic_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
     `grain` names a row's level. Tickets are counted exactly at each level, since one can span carriers.
     """
-    return traffic.traffic_rollup(Tables(spark, data_dir).markets)
+    return rollups.traffic_rollup(Tables(spark, data_dir).markets)
 
 
 def top_routes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +64,7 @@ def route_circuity(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per year, carrier and directed route, with the share of its markets that were nonstop.
     """
     tables = Tables(spark, data_dir)
-    return traffic.route_circuity(tables.markets, tables.airports)
+    return places.route_circuity(tables.markets, tables.airports)
 
 
 def itinerary_shapes(spark: SparkSession, data_dir: str) -> DataFrame:

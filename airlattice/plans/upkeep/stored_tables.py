@@ -7,8 +7,8 @@ from pyspark.sql.types import StructType
 from airlattice.functions.aggregates import sums
 from airlattice.functions.measures import MILES
 from airlattice.operators.changes import conflicts, distinct_markets, latest_versions
-from airlattice.operators.routes import ROUTE, route_totals, total_names
-from airlattice.schemas import MARKET, MARKET_COLUMNS, PERIOD
+from airlattice.operators.routes import route_totals, total_names
+from airlattice.schemas import MARKET, MARKET_COLUMNS, PERIOD, ROUTE
 from airlattice.sinks.tables import write_table
 from airlattice.sinks.versioned import VersionedTable
 from airlattice.sources.tables import empty_frame

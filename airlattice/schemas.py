@@ -1,4 +1,4 @@
-"""Declared schemas of the input tables."""
+"""Declared schemas of the input tables, and the columns that key the derived ones."""
 
 from pyspark.sql.types import (
     BinaryType,
@@ -37,7 +37,12 @@ MARKET = _table(
 )
 MARKET_COLUMNS = tuple(MARKET.names)
 MARKET_KEY = "itinid"
+
 PERIOD = ("year", "quarter")
+GRAPH = ("year", "carrier")
+ORIGIN, DESTINATION = ROUTE = ("originairportid", "destairportid")
+# Two airports without a direction, the lower one first.
+PAIR = ("airport_a", "airport_b")
 
 STAGED_MARKET = StructType(
     _table(row_id=LongType(), load_id=LongType(), loaded_at=TimestampNTZType()).fields + MARKET.fields

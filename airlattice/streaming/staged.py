@@ -12,8 +12,8 @@ from airlattice.functions.aggregates import sum_if
 from airlattice.functions.measures import MILES
 from airlattice.operators.changes import latest_versions
 from airlattice.operators.dimensions import look_up, of_listed_carriers
-from airlattice.operators.routes import DESTINATION, GRAPH, ORIGIN, PAIR, between_airports, select_markets, with_codes
-from airlattice.schemas import MARKET, MARKET_COLUMNS, PERIOD
+from airlattice.operators.routes import between_airports, select_markets, with_codes
+from airlattice.schemas import DESTINATION, GRAPH, MARKET, MARKET_COLUMNS, ORIGIN, PAIR, PERIOD
 from airlattice.sinks.versioned import VersionedTable
 from airlattice.sources.tables import empty_frame, read_if_present
 from airlattice.streaming.runner import start_stream, write_batch
