@@ -14,7 +14,7 @@ from airlattice.operators.graphs import RouteGraphs
 from airlattice.operators.periods import quarterly_archives
 from airlattice.operators.routes import select_markets
 from airlattice.plans.graphs import publishing
-from airlattice.plans.ingest.loading import ingest_archives, load_tree, with_inferred_columns
+from airlattice.plans.ingest.loading import add_inferred_columns, ingest_archives, load_tree
 from airlattice.plans.ingest.market_table import MarketTable
 from airlattice.plans.ingest.mirror import FAILED, mirror_archives
 from airlattice.schemas import GRAPH
@@ -50,7 +50,7 @@ def load(spark: SparkSession, options: Options) -> None:
     """Append every CSV file of a folder tree to the market table."""
     table = MarketTable(spark, options.table)
     if options.infer_columns:
-        table = with_inferred_columns(options.folder, table)
+        add_inferred_columns(options.folder, table)
     load_tree(options.folder, table, options.retire_to)
 
 
@@ -124,7 +124,7 @@ def _parser() -> argparse.ArgumentParser:
     watching = command(watch, folder=folder, table=table, state="folder for the stream's checkpoint")
     watching.add_argument("--every", help='keep running, and look at this interval, such as "5 minutes"')
     loading = command(load, folder=folder, table=table)
-    loading.add_argument("--infer-columns", action="store_true", help="give undeclared columns types of their own")
+    loading.add_argument("--infer-columns", action="store_true", help="type new columns instead of keeping text")
     for retiring in (loading, watching):
         retiring.add_argument("--retire-to", help="move files here once their rows are stored")
 

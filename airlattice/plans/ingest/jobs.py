@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from airlattice.defaults import LATEST_YEAR
 from airlattice.operators import periods, records
-from airlattice.plans.ingest.loading import archives_to_links, ingest_archives, load_tree, with_inferred_columns
+from airlattice.plans.ingest.loading import add_inferred_columns, archives_to_links, ingest_archives, load_tree
 from airlattice.plans.ingest.market_table import MarketTable
 from airlattice.plans.ingest.mirror import mirror_archives
-from airlattice.schemas import MARKET_COLUMNS, PERIOD
+from airlattice.schemas import MARKET, MARKET_COLUMNS, PERIOD
 from airlattice.sinks.files import write_files
 from airlattice.sinks.tables import write_table
 from airlattice.sources.archives import list_members
@@ -61,17 +62,18 @@ def load_csv_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per accepted record, as stored. Files without a ticket id and records with a wrong number of
     fields or a bad number go to the table's audit trail.
     """
-    table = MarketTable(spark, scratch_folder(spark, "markets"))
+    table = MarketTable(spark, scratch_folder(spark, "markets"), StructType(list(MARKET)).add("remarks", "string"))
     load_tree(_restore(Tables(spark, data_dir).landed_files, "file_path"), table)
-    return table.markets().select(*MARKET_COLUMNS, F.col("other_columns")["remarks"].alias("remarks"))
+    return table.markets().select(*table.declared.names)
 
 
 def load_csv_tree_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed tree into a table that has every column of every file, further ones with inferred types."""
     tree = _restore(Tables(spark, data_dir).landed_files, "file_path")
-    table = with_inferred_columns(tree, MarketTable(spark, scratch_folder(spark, "markets")))
+    table = MarketTable(spark, scratch_folder(spark, "markets"))
+    add_inferred_columns(tree, table)
     load_tree(tree, table)
-    return table.markets().select(*table.schema.names)
+    return table.markets().select(*table.columns().names)
 
 
 def ingest_survey(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,7 +141,7 @@ def csv_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     the rest are out of order.
     """
     files = csv_files(Tables(spark, data_dir).landed_files).withColumn("size", F.octet_length("content"))
-    return records.header_drift(read_headers(files, ["file_path", "size"]))
+    return records.header_drift(read_headers(files.drop("modified_at"), ["file_path", "size"]))
 
 
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:

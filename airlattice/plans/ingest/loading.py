@@ -35,23 +35,22 @@ def load_tree(
 
     With `retire_to`, the files move there once their rows are stored, so that the next load skips them.
     """
-    files = csv_files(list_files(table.spark, source))
     if retire_to:
         require_apart(source, retire_to)
-        files = pin(files)
+    files = pin(csv_files(list_files(table.spark, source)))
     table.append(table.parse(files), partition_by)
     if retire_to:
         retire_files(files, source, retire_to)
 
 
-def with_inferred_columns(source: str, table: MarketTable) -> MarketTable:
-    """The table with a typed column of its own for every further column of the `.csv` files below `source`.
+def add_inferred_columns(source: str, table: MarketTable) -> None:
+    """Before a load, give the table typed instead of text columns for the further names in the tree's files.
 
-    This reads all files once. Each column gets the narrowest type that holds its values in all of them.
+    This reads all files once. Each column gets the narrowest type that holds its values in all of them;
+    later loads refuse records that do not fit it.
     """
     files = csv_files(list_files(table.spark, source))
-    further = inferred_fields(read_stored_files(files, ["file_path"], Binding(table.schema.names)))
-    return table.with_columns(further)
+    table.add_columns(inferred_fields(read_stored_files(files, ["file_path"], Binding(table.columns().names))))
 
 
 def ingest_archives(

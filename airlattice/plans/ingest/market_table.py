@@ -1,12 +1,12 @@
 """The table of loaded markets, together with the audit trail of what was refused."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field, replace
-from typing import Self
+import json
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from airlattice import storage
 from airlattice.operators.records import type_records
@@ -14,34 +14,56 @@ from airlattice.schemas import MARKET, MARKET_KEY
 from airlattice.session import COMPILABLE_METHODS, unless_set
 from airlattice.sinks.tables import append_table, evened, replace_partitions
 from airlattice.sources.csv_batches import Binding
-from airlattice.sources.csv_records import read_stored_files
+from airlattice.sources.csv_records import column_names, read_stored_files
 from airlattice.sources.tables import read_if_present
+from airlattice.workspace import few_rows
 
 _PROVENANCE = (
     "file_path string, record_no bigint, archive_name string, archive_year int, archive_quarter int, batch bigint"
 )
 _VERDICT = "reason string, bad_column string, bad_value string, raw string"
 _WORKING_COLUMNS = {"part", "other_columns", "texts", "header", "complete"}
+_COLUMN_LIST = "_columns.json"
+_MOST_COLUMNS = 500
 
 
 @dataclass(frozen=True)
 class MarketTable:
     """A Parquet folder with the partitions `part=markets` and `part=audit`.
 
-    One write fills both, so the input is parsed once and no refused record can go unrecorded. Columns that
-    `schema` does not declare are kept as text in the map `other_columns`; `null_texts` are read as null.
-    Each loader partitions the table further in its own way, so a table takes one kind of loader.
+    One write fills both, so the input is parsed once and no refused record can go unrecorded. Each loader
+    partitions the table further in its own way, so a table takes one kind of loader.
+
+    The table grows a text column for each further name that its files bring, and lists these in
+    `_columns.json`. What cannot be a column is kept in the map `other_columns`. `null_texts` are read as null.
     """
 
     spark: SparkSession
     folder: str
-    schema: StructType = field(default_factory=lambda: MARKET)
+    declared: StructType = field(default_factory=lambda: MARKET)
     key: str = MARKET_KEY
     null_texts: Sequence[str] = ("",)
 
+    def columns(self) -> StructType:
+        """The declared columns, then those that loads have added."""
+        stored = []
+        if storage.exists(f"{self.folder}/{_COLUMN_LIST}"):
+            with storage.open_file(f"{self.folder}/{_COLUMN_LIST}") as column_list:
+                stored = StructType.fromJson(json.load(column_list))
+        return StructType([*self.declared, *(column for column in stored if column.name not in self.declared.names)])
+
+    def add_columns(self, columns: Iterable[StructField]) -> None:
+        """Add those that are new, as long as there is room and the name is a free identifier."""
+        current = self.columns()
+        taken = {column.name for column in (*current, *_fields(f"{_PROVENANCE}, {_VERDICT}"))} | _WORKING_COLUMNS
+        new = [column for column in columns if column.name.isidentifier() and column.name not in taken]
+        extended = StructType([*current, *new[: max(0, _MOST_COLUMNS - len(current))]])
+        with storage.NewFiles(self.folder) as new_files, new_files.create(_COLUMN_LIST) as column_list:
+            column_list.write(extended.json().encode())
+
     def markets(self) -> DataFrame:
         """The accepted records, with where they came from."""
-        return self._read("markets", [*self.schema, *_fields(f"other_columns map<string, string>, {_PROVENANCE}")])
+        return self._read("markets", [*self.columns(), *_fields(f"other_columns map<string, string>, {_PROVENANCE}")])
 
     def audit(self) -> DataFrame:
         """Every refusal, and one row without a record_no for each archive that was checked."""
@@ -51,16 +73,13 @@ class MarketTable:
         """The archives, files and records that were set aside, each with its reason."""
         return self.audit().where(F.isnotnull("reason"))
 
-    def with_columns(self, columns: Sequence[StructField]) -> Self:
-        """The table with more declared columns. One whose name is taken or is no identifier stays in the map."""
-        taken = {column.name for column in _fields(f"{_PROVENANCE}, {_VERDICT}")} | _WORKING_COLUMNS
-        usable = [column for column in columns if column.name.isidentifier() and column.name not in taken]
-        return replace(self, schema=StructType([*self.schema, *usable]))
-
     def parse(self, files: DataFrame, keep: Sequence[str] = ("file_path",)) -> DataFrame:
-        """The typed and the refused records of stored CSV files."""
-        records = read_stored_files(files, keep, Binding(self.schema.names))
-        return type_records(records, keep, self.schema, self.key, self.null_texts)
+        """Make room for the columns of a fixed list of stored CSV files, and type and check their records."""
+        names = column_names(files, having=self.key).orderBy("name").limit(_MOST_COLUMNS)
+        self.add_columns(StructField(name, StringType()) for (name,) in few_rows(names, "columns"))
+        columns = self.columns()
+        records = read_stored_files(files, keep, Binding(columns.names))
+        return type_records(records, keep, columns, self.key, self.null_texts)
 
     def append(self, records: DataFrame, partition_by: Sequence[str]) -> None:
         self._write(append_table, records, ["part", *partition_by])
@@ -72,7 +91,7 @@ class MarketTable:
         if (stored := self._stored_layout()) != layout and stored:
             raise ValueError(f"{self.folder} is partitioned by {stored}, but this loader needs {layout}.")
         is_market = F.isnull("reason") & F.isnotnull("record_no")
-        values = {name: F.when(is_market, F.col(name)) for name in (*self.schema.names, "other_columns")}
+        values = {name: F.when(is_market, F.col(name)) for name in (*self.columns().names, "other_columns")}
         parted = records.withColumns(values | {"part": F.when(is_market, "markets").otherwise("audit")})
         with unless_set(self.spark, COMPILABLE_METHODS):
             write(evened(parted, layout), self.folder, layout)

@@ -7,7 +7,7 @@ import urllib.request
 import pytest
 
 from airlattice import schemas, storage
-from airlattice.plans.ingest.loading import ingest_archives, load_tree
+from airlattice.plans.ingest.loading import add_inferred_columns, ingest_archives, load_tree
 from airlattice.plans.ingest.market_table import MarketTable
 from airlattice.plans.ingest.mirror import mirror_archives
 from airlattice.sources import archives
@@ -107,7 +107,7 @@ def test_a_wide_and_deep_tree_is_listed_whole(spark, tmp_path):
 
 
 def test_loading_appends_keeps_unknown_columns_and_retires_only_stored_files(spark, tmp_path):
-    files = {"a.csv": b"Year,BulkFare,ItinID,\n2019,01,7,\nNA,0,8,\n", "in/_b.csv": b"Year\n2019\n"}
+    files = {"a.csv": b"Year,BulkFare,ItinID,Part,\n2019,01,7,x,\nNA,0,8,,\n", "in/_b.csv": b"Year\n2019\n"}
     source, retired = write_tree(tmp_path / "source", files | {"c.CSV": b"other"}), str(tmp_path / "retired")
     table = MarketTable(spark, str(tmp_path / "table"))
 
@@ -119,15 +119,26 @@ def test_loading_appends_keeps_unknown_columns_and_retires_only_stored_files(spa
 
     load_tree(source, table)
     load_tree(source, table, retired)
-    assert_rows(table.markets().select("itinid", "year", "other_columns"), [(7, 2019, [("bulkfare", "01")])] * 2)
+    stored = table.markets().select("itinid", "year", "bulkfare", "other_columns")
+    assert_rows(stored, [(7, 2019, "01", [("part", "x")])] * 2)
     assert_rows(
         table.rejects().select("file_path", "record_no", "reason", "raw"),
-        [("a.csv", 2, "bad_number", "NA,0,8,"), ("in/_b.csv", 0, "no_key_column", "Year")] * 2,
+        [("a.csv", 2, "bad_number", "NA,0,8,,"), ("in/_b.csv", 0, "no_key_column", "Year")] * 2,
     )
     assert spark.read.parquet(table.folder).columns[0] == "itinid"
     assert (read_tree(source), read_tree(retired)) == ({"c.CSV": b"other"}, files)
 
 
+def test_columns_and_their_inferred_types_last_from_load_to_load(spark, tmp_path):
+    first = write_tree(tmp_path / "first", {"a.csv": b"ItinID,Stops\n1,02\n"})
+    add_inferred_columns(first, MarketTable(spark, f"{tmp_path}/table"))
+    for source in (first, write_tree(tmp_path / "second", {"b.csv": b"Gate,Stops,ItinID\n07,3,2\n8,many,3\n"})):
+        load_tree(source, MarketTable(spark, f"{tmp_path}/table"))
+    table = MarketTable(spark, f"{tmp_path}/table")
+    assert_rows(table.markets().select("itinid", "stops", "gate"), [(1, 2, None), (2, 3, "07")])
+    assert tuples(table.rejects().select("bad_column", "bad_value")) == [("Stops", "many")]
+
+
 def test_a_lookup_file_loads_with_its_own_schema_and_key(spark, tmp_path):
     source = write_tree(tmp_path / "source", {"carriers.csv": b'Code,Description\nNA,"North, Inc."\n07,\n'})
     table = MarketTable(spark, f"{tmp_path}/airlines", schemas.AIRLINE, key="code")
