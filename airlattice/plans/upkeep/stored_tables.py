@@ -43,11 +43,13 @@ class MergedMarkets:
         Returns the whole table, with the `outcome` of this delivery for each row: kept, replaced or inserted.
         """
         if not self.table.has(delivery):
-            winners = latest_versions(staged).select(*MARKET_COLUMNS)
-            known = self.table.read().select("mktid").distinct()
-            outcomes = winners.join(known.withColumn("outcome", F.lit("replaced")), "mktid", "left")
-            rows = outcomes.fillna("inserted", ["outcome"]).withColumn("delivery", F.lit(delivery))
-            self.table.upsert(pin(rows), ["mktid"], delivery)
+            winners = pin(latest_versions(staged).select(*MARKET_COLUMNS, F.lit(delivery).alias("delivery")))
+
+            def with_outcomes(matched: DataFrame) -> DataFrame:
+                replaced = matched.select("mktid", F.lit("replaced").alias("outcome")).distinct()
+                return winners.join(replaced, "mktid", "left").fillna("inserted", ["outcome"])
+
+            self.table.merge(winners, ["mktid"], with_outcomes, delivery)
         outcome = F.when(F.col("delivery") == delivery, F.col("outcome")).otherwise("kept")
         return self.table.read().select(*MARKET_COLUMNS, outcome.alias("outcome"))
 

@@ -10,11 +10,14 @@ from pyspark.sql import SparkSession
 # The JVM interprets methods beyond 8000 bytes; with this limit Spark generates smaller ones instead.
 COMPILABLE_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
-SETTINGS = COMPILABLE_METHODS | {
+# Split a hot join key even where that costs the next operator another shuffle.
+SPLIT_HOT_KEYS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+
+SETTINGS = {
+    **COMPILABLE_METHODS,
+    **SPLIT_HOT_KEYS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Split a hot join key even where that costs the next operator another shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Route totals are few bytes for much work, so even small shuffles are worth spreading over the cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airlattice import storage
+from airlattice.session import SPLIT_HOT_KEYS, unless_set
 from airlattice.sinks.tables import append_table, evened
 from airlattice.sources.tables import empty_frame
-from airlattice.workspace import few_rows
+from airlattice.workspace import broadcast_if_small, few_rows
 
 _SLICE = "slice"
 
@@ -55,16 +56,24 @@ class VersionedTable:
 
     def upsert(self, rows: DataFrame, key: Sequence[str], change: str) -> None:
         """Replace all stored rows that share their non-null `key` with one of `rows`, and add the rest."""
-        key = list(key)
-        touched = self.slices_holding(rows, key)
-        self.rewrite(touched, lambda stored: stored.join(rows, key, "left_anti").unionByName(rows), change)
+        self.merge(rows, key, lambda _matched: rows, change)
 
-    def slices_holding(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """The `slice_by` values of `rows` and of the stored rows with the same key, which may lie elsewhere."""
-        touched = rows.select(*self.slice_by)
-        if set(self.slice_by) <= set(key):
-            return touched
-        return self.read().join(rows, list(key), "left_semi").select(*self.slice_by).unionByName(touched)
+    def merge(
+        self, rows: DataFrame, key: Sequence[str], resolve: Callable[[DataFrame], DataFrame], change: str
+    ) -> None:
+        """Like `upsert`, but what takes the place of the matched stored rows is what `resolve` makes of them."""
+        if self.has(change):
+            return
+        key, keys, touched = list(key), rows.select(*key), rows.select(*self.slice_by)
+        if not set(self.slice_by) <= set(key):
+            # A stored row with one of the keys may lie in any slice.
+            keys = broadcast_if_small(keys)
+            touched = self.read().join(keys, key, "left_semi").select(*self.slice_by).unionByName(touched)
+
+        def merged(stored: DataFrame) -> DataFrame:
+            return stored.join(keys, key, "left_anti").unionByName(resolve(stored.join(keys, key, "left_semi")))
+
+        self.rewrite(touched, merged, change)
 
     def superseded(self) -> list[str]:
         """Folders that the current version does not use. They can go once nothing reads or writes the table."""
@@ -104,7 +113,8 @@ class VersionedTable:
     def _commit(self, rows: DataFrame, untouched: dict[str, str], change: str) -> None:
         data = f"data/{uuid.uuid4().hex}"
         sliced = rows.select(*self.schema.names, self._slice())
-        append_table(evened(sliced, [_SLICE]), f"{self.folder}/{data}", [_SLICE])
+        with unless_set(self.spark, SPLIT_HOT_KEYS):
+            append_table(evened(sliced, [_SLICE]), f"{self.folder}/{data}", [_SLICE])
         written = self._slices_in(data)
         if strays := sorted(written.keys() & untouched.keys()):
             raise ValueError(f"Change {change} has rows for slices that it did not declare: {strays}")

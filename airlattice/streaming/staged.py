@@ -76,13 +76,7 @@ class LatestMarkets(LiveTable):
 
     def store(self, updates: DataFrame, batch: int) -> None:
         arrived = self._adopt(latest_versions(updates))
-        self.table.rewrite(
-            self.table.slices_holding(arrived, ["mktid"]),
-            lambda stored: stored.join(arrived, "mktid", "left_anti").unionByName(
-                latest_versions(stored.join(arrived, "mktid", "left_semi").unionByName(arrived))
-            ),
-            f"batch{batch}",
-        )
+        self.table.merge(arrived, ["mktid"], lambda known: latest_versions(known.unionByName(arrived)), f"batch{batch}")
 
     def read(self) -> DataFrame:
         return self.table.read()

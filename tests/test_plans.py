@@ -5,13 +5,15 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from airlattice import workspace
+from airlattice import schemas, workspace
 from airlattice.catalog import all_jobs
 from airlattice.defaults import MAJOR_CARRIERS
+from airlattice.operators import changes
 from airlattice.operators.graph_formats import edge_lists
 from airlattice.operators.graphs import RouteGraphs
 from airlattice.operators.quality import with_airport_versions
 from airlattice.operators.routes import select_markets
+from airlattice.session import unless_set
 from airlattice.sinks.tables import write_table
 from airlattice.sources.tables import Tables
 
@@ -92,3 +94,23 @@ def test_a_cluster_never_falls_back_on_a_local_folder(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=workspace.CHECKPOINT_SETTING):
         workspace.shared_folder(session)
+
+
+def test_a_hot_market_id_is_split_where_the_staged_rows_are_too_many_to_broadcast(spark, plan_of, monkeypatch):
+    def markets(count, mktid):
+        values = {field.name: F.col("id").cast(field.dataType) for field in schemas.MARKET}
+        return spark.range(count, numPartitions=4).withColumns(values | {"mktid": mktid})
+
+    stored = markets(30_000, F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")))
+    staged = markets(10, F.col("id")).withColumnRenamed("id", "row_id").withColumn("loaded_at", F.lit(0))
+    monkeypatch.setattr(changes, "pin_for_join", lambda frame: workspace.pin_for_join(frame, max_bytes=0))
+    at_this_scale = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    with unless_set(spark, at_this_scale):
+        preview = changes.staged_changes(stored, staged)
+        assert {row.mktid: row.stored_rows for row in preview.collect()}[0] == 10_000
+    assert "skew=true" in plan_of(preview)
