@@ -55,6 +55,8 @@ def write_integer_list(integers: DataFrame, folder: str) -> None:
 
     Each partition becomes a file; concatenated in the order of their names, the files are the list.
     """
+    if any(entry.base_name.startswith("part-") for entry in storage.entries(folder)):
+        raise FileExistsError(f"{folder} holds the parts of another list.")
     separator = F.when(F.col("pos") > 0, LIST_SEPARATOR).otherwise("")
     path = F.concat(F.lit("part-"), F.lpad(F.spark_partition_id(), 8, "0"), F.lit(".txt"))
     write_files(integers, folder, path, F.concat(separator, F.col("value").cast("string")))

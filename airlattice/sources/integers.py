@@ -5,18 +5,19 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-VALUES_PER_TASK = 2_000_000
+from airlattice.workspace import cores
 
+_FEWEST_PER_TASK, _MOST_PER_TASK = 100_000, 20_000_000
 
-def random_integers(
-    spark: SparkSession, count: int, maximum: int, seed: int, values_per_task: int = VALUES_PER_TASK
-) -> DataFrame:
+
+def random_integers(spark: SparkSession, count: int, maximum: int, seed: int, tasks: int | None = None) -> DataFrame:
     """`count` rows of `pos` and a uniform `value` from 0 to `maximum`, partitioned and sorted by `pos`.
 
     A value is a hash of the seed and its position, so unlike `rand` it does not depend on the partitioning.
     """
     if count < 0 or maximum < 0:
         raise ValueError("The count and the maximum must not be negative.")
-    positions = spark.range(0, count, numPartitions=max(1, math.ceil(count / values_per_task)))
+    tasks = tasks or max(1, min(cores(spark), count // _FEWEST_PER_TASK), math.ceil(count / _MOST_PER_TASK))
+    positions = spark.range(0, count, numPartitions=tasks)
     draw = F.xxhash64(F.lit(seed).cast("long"), "id")
     return positions.select(F.col("id").alias("pos"), F.pmod(draw, F.lit(maximum + 1)).alias("value"))

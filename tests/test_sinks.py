@@ -33,11 +33,17 @@ def test_files_that_were_not_all_written_leave_no_trace(tmp_path):
 @pytest.mark.parametrize(("count", "maximum"), [(0, 5), (1, 0), (25_000, 100)])
 def test_the_integer_list_is_the_same_however_it_is_split(spark, tmp_path, count, maximum):
     values = [value for _, value in sorted(tuples(random_integers(spark, count, maximum, seed=3)))]
-    write_integer_list(random_integers(spark, count, maximum, seed=3, values_per_task=13_000), str(tmp_path))
+    write_integer_list(random_integers(spark, count, maximum, seed=3, tasks=2), str(tmp_path))
     assert b"".join(part for _, part in sorted(read_tree(tmp_path).items())).decode() == ", ".join(map(str, values))
     assert len(values) == count and (count == 0 or (min(values), max(values)) == (0, maximum))
 
 
+def test_two_integer_lists_are_never_mixed(spark, tmp_path):
+    write_integer_list(random_integers(spark, 4, 9, seed=1, tasks=2), str(tmp_path))
+    with pytest.raises(FileExistsError):
+        write_integer_list(random_integers(spark, 1, 9, seed=1), str(tmp_path))
+
+
 def test_a_versioned_table_rewrites_only_touched_slices_once(spark, tmp_path):
     first = frame(spark, ROW, [(1, 2017, "stays"), (2, 2018, "moves"), (2, 2018, "moves"), (3, None, "undated")])
     table = VersionedTable(spark, str(tmp_path), first.schema, ["year"])
