@@ -27,7 +27,7 @@ def object_name(keys: Sequence[str], measure: Column, extension: str, label: str
 
     The name of any graph but a yearly one begins with all of its keys.
     """
-    lead = ["year"] if tuple(keys) == GRAPH else keys
+    lead = ["year"] if tuple(keys) == GRAPH else [key for key in keys if key != label]
     return graph_name(*lead, label, "node_count", "directed_edge_count", measure, extension=extension)
 
 

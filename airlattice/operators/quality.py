@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField
 
 from airlattice.defaults import QUARTERS
+from airlattice.functions.pairs import both_directions
 from airlattice.operators.dimensions import airport_validity, period_number, with_carrier_description
+from airlattice.operators.routes import select_markets
 from airlattice.schemas import DESTINATION, ORIGIN, PERIOD
 from airlattice.workspace import broadcast_if_small, pin
 
@@ -95,6 +97,25 @@ def column_profile(markets: DataFrame) -> DataFrame:
     )
 
 
+def _in_span(airport: str) -> Column:
+    """Whether a row's airport and period fall in a span of `airport_validity`."""
+    period = F.when(F.col("quarter").isin(*QUARTERS), period_number(*map(F.col, PERIOD)))
+    return (F.col(airport) == F.col("airport_id")) & (period >= F.col("valid_from")) & (period < F.col("valid_until"))
+
+
+def airport_version_gaps(markets: DataFrame, airports: DataFrame) -> DataFrame:
+    """The quarters in which a listed airport has traffic but no valid version, with that traffic."""
+    return (
+        select_markets(markets, quarters=QUARTERS)
+        .select(*PERIOD, both_directions(ORIGIN, DESTINATION))
+        .groupBy("node", *PERIOD)
+        .agg(F.count_if(~F.col("turned")).alias("departures"), F.count_if("turned").alias("arrivals"))
+        .join(airports, F.col("node") == airports["airport_id"], "left_semi")
+        .join(airport_validity(airports), _in_span("node"), "left_anti")
+        .withColumnRenamed("node", "airport_id")
+    )
+
+
 def with_airport_versions(markets: DataFrame, airports: DataFrame, airlines: DataFrame) -> DataFrame:
     """Every market exactly once, with its carrier's name and the airport versions valid in its quarter.
 
@@ -102,13 +123,11 @@ def with_airport_versions(markets: DataFrame, airports: DataFrame, airlines: Dat
     no shuffle to choose among matches.
     """
     spans = broadcast_if_small(airport_validity(airports))
-    period = F.when(F.col("quarter").isin(*QUARTERS), period_number(*map(F.col, PERIOD)))
+    bounds = ("airport_id", "valid_from", "valid_until")
     readable = with_carrier_description(markets, airlines).withColumnRenamed("description", "airline")
     for end, added in (
         (ORIGIN, ("origin_seq_id", "origin", "origin_name")),
         (DESTINATION, ("dest_seq_id", "destination", "dest_name")),
     ):
-        bounds = ("airport_id", "valid_from", "valid_until")
-        fits = (F.col(end) == F.col("airport_id")) & (period >= F.col("valid_from")) & (period < F.col("valid_until"))
-        readable = readable.join(spans.toDF(*bounds, *added), fits, "left").drop(*bounds)
+        readable = readable.join(spans.toDF(*bounds, *added), _in_span(end), "left").drop(*bounds)
     return readable

@@ -108,6 +108,25 @@ def flown_segments(markets: DataFrame) -> DataFrame:
     )
 
 
+def connecting_hubs(markets: DataFrame) -> DataFrame:
+    """Per year, carrier and airport at which someone changed planes: its local and its connecting passengers."""
+    path, connects = F.col("path"), F.col("stop").between(1, F.size("path") - 2)
+    connecting, local = F.col("connecting_passengers"), F.col("local_passengers")
+    return (
+        markets.where((F.col("passengers") > 0) & F.isnotnull("opcarrier"))
+        .withColumn("path", airports_touched())
+        .where((F.size(path) > 1) & ~F.array_contains(path, ""))
+        .select("*", F.posexplode(path).alias("stop", "airport"))
+        .groupBy("year", "opcarrier", "airport")
+        .agg(
+            sum_if(~connects, "passengers").alias("local_passengers"),
+            sum_if(connects, "passengers").alias("connecting_passengers"),
+        )
+        .where(connecting > 0)
+        .withColumn("connecting_share", connecting / (connecting + local))
+    )
+
+
 def service_spells(markets: DataFrame) -> DataFrame:
     """The unbroken runs of quarters in which a carrier served an airport pair.
 

@@ -54,6 +54,16 @@ def market_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.column_profile(Tables(spark, data_dir).markets)
 
 
+def airport_version_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A to-do list for whoever keeps the airport table: dates that leave real traffic uncovered.
+
+    One row per listed airport and quarter with markets but without a version valid on its first day, with
+    the departures and arrivals that go without a name.
+    """
+    tables = Tables(spark, data_dir)
+    return quality.airport_version_gaps(tables.markets, tables.airports)
+
+
 def markets_with_airport_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the markets with their carrier's name and their airports as they were called at the time.
 

@@ -50,6 +50,15 @@ def flown_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.flown_segments(Tables(spark, data_dir).markets)
 
 
+def connecting_hubs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which airports a carrier really uses as hubs, going by where its passengers change planes.
+
+    One row per year, carrier and such airport, with the passengers who connect there, those who begin or
+    end there, and the share of the former.
+    """
+    return traffic.connecting_hubs(Tables(spark, data_dir).markets)
+
+
 def route_service_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """When service on an airport pair began and ended, which shows seasonal and abandoned routes.
 

@@ -3,6 +3,8 @@
 import pytest
 
 from airlattice import cli
+from airlattice.plans.ingest.market_table import MarketTable
+from tests.comparing import tuples
 from tests.samples import read_tree, write_tables, write_tree, zipped
 
 
@@ -29,6 +31,22 @@ def test_from_archives_to_edge_lists(airlattice, tmp_path):
     assert read_tree(tmp_path / "out") == {"2019_Union_2_1_miles.text": b"\nedges.push_back(edge{1,0,25});\n"}
 
 
+@pytest.mark.parametrize("command", ["load", "watch"])
+def test_a_tree_can_be_loaded_once_or_watched(spark, airlattice, tmp_path, command):
+    tree = write_tree(tmp_path / "tree", {"a.csv": b"ItinID,Stops\n1,2\n"})
+    own = ["--infer-columns"] if command == "load" else ["--state", tmp_path / "state"]
+    assert airlattice(command, "--folder", tree, "--table", tmp_path / "table", *own) == 0
+    stored = MarketTable(spark, f"{tmp_path}/table").markets()
+    assert tuples(stored.select("itinid", "stops")) == [(1, 2 if command == "load" else "2")]
+
+
+@pytest.mark.parametrize(("form", "ending"), [("json", "_fares.json"), ("sections", "_fares.csv")])
+def test_quarterly_graphs_in_other_formats(airlattice, awkward_dir, tmp_path, form, ending):
+    choice = ("--carriers", "WN", "--quarters", 1, 2, "--by-quarter", "--weights", "fares", "--format", form)
+    assert airlattice("graphs", "--data", awkward_dir, "--output", tmp_path, *choice) == 0
+    assert sorted(path.name[:9] for path in tmp_path.rglob(f"*{ending}")) == ["2019_1_WN", "2019_2_WN"]
+
+
 def test_a_job_can_be_run_by_name(spark, airlattice, awkward_dir, tmp_path):
     assert airlattice("run", "period_manifest", "--data", awkward_dir, "--output", tmp_path / "result") == 0
     assert spark.read.parquet(f"{tmp_path}/result").count() == 40

@@ -1,5 +1,6 @@
 """Streams across restarts, repeated batches and late rows."""
 
+import time
 from datetime import timedelta
 from pathlib import Path
 
@@ -111,3 +112,22 @@ def test_each_landed_file_loads_once_and_is_retired_only_when_that_is_final(spar
     assert tuples(table.rejects().select("file_path", "record_no")) == [("_a.csv", 2)]
     assert (tmp_path / "table/part=markets/year=2019/quarter=4").is_dir()
     assert not read_tree(source) and len(read_tree(retired)) == 3
+
+
+def test_a_running_watch_picks_up_a_file_that_lands_later(spark, tmp_path):
+    source, table = write_tree(tmp_path / "source", {}), MarketTable(spark, f"{tmp_path}/table")
+    watch = watch_tree(source, table, f"{tmp_path}/state", every="200 milliseconds")
+
+    def wait_for_two_more_triggers():
+        wanted, deadline = len(watch.recentProgress) + 2, time.monotonic() + 180
+        while len(watch.recentProgress) < wanted:
+            assert not watch.awaitTermination(1) and time.monotonic() < deadline
+
+    try:
+        wait_for_two_more_triggers()
+        (tmp_path / "late.csv").write_bytes(b"ItinID\n1\n")
+        (tmp_path / "late.csv").rename(f"{source}/late.csv")
+        wait_for_two_more_triggers()
+    finally:
+        watch.stop()
+    assert tuples(table.markets().select("file_path", "itinid")) == [("late.csv", 1)]
