@@ -20,6 +20,9 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Route totals are few bytes for much work, so even small shuffles are worth spreading over the cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Many jobs begin with the same stages; this lets them share the compiled code.
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -22,7 +22,6 @@ def spark() -> Iterator[SparkSession]:
             "-XX:+UseParallelGC -Xmn768m -XX:+UseTransparentHugePages -XX:MetaspaceSize=512m"
         ),
         "spark.sql.artifact.isolation.enabled": "false",
-        "spark.sql.codegen.cache.maxEntries": "4000",
         # No result may depend on the session's zone.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
