@@ -102,7 +102,7 @@ def _settle_block(block: pa.Table, rule: Rule, tolerance: float) -> dict:
     def both_ends(own: str, other: str) -> pa.Array:
         return pa.concat_arrays(block[own].chunks + linked[other].chunks)
 
-    # Encoding numbers values in the order of first sight, so the block's own nodes come first.
+    # A dictionary lists values in the order of first sight, so the block's own nodes come first.
     ends = both_ends("node", "neighbour").dictionary_encode()
     places = ends.indices.to_numpy()
     own = places[: len(block)].max() + 1

@@ -60,7 +60,7 @@ def ingest_archives(
 
     Members are unzipped as they are parsed, so only the zips take up room. The table is partitioned by the
     archives' own periods, and those that are loaded are replaced. A rerun, or a restart after a stop,
-    therefore ends with the same table.
+    therefore ends with the same table. A period whose archives now yield no rows keeps those it had.
     """
     years = list(years)
 
