@@ -8,17 +8,17 @@ from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
-import airlattice
+from airlattice import plans, streaming
 
 Job = Callable[[SparkSession, str], DataFrame]
 
 
 def all_jobs() -> dict[str, Job]:
-    """Every public function of the package's `jobs` modules, by name."""
-    modules = pkgutil.walk_packages(airlattice.__path__, "airlattice.")
+    """Every public function of the `jobs` modules of the plans and streams, by name."""
     return {
         name: function
-        for module in modules
+        for package in (plans, streaming)
+        for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
         if module.name.endswith(".jobs")
         for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction)
         if function.__module__ == module.name and not name.startswith("_")

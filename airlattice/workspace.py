@@ -1,5 +1,6 @@
 """Intermediate results, kept in the shared folder that the cluster names in `spark.checkpoint.dir`."""
 
+import posixpath
 import tempfile
 import uuid
 from typing import Any
@@ -35,6 +36,22 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def locate(spark: SparkSession, path: str) -> str:
+    """The full address of a caller's path, so that Spark and the tasks' own file access mean the same place.
+
+    A bare path belongs to the session's default file system, and a mount table is followed to its target.
+    """
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    place, below = system.makeQualified(place), []
+    if place.toUri().getScheme() == "viewfs":
+        while not system.exists(place):
+            below.insert(0, place.getName())
+            place = place.getParent()
+        place = system.resolvePath(place)
+    return posixpath.join(place.toString(), *below)
+
+
 def pin(frame: DataFrame) -> DataFrame:
     """Compute `frame` now into a reliable checkpoint, so that it can be reused and outlives executors."""
     shared_folder(frame.sparkSession)
