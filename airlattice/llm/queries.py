@@ -4,9 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlattice.llm.byte_bpe import BytePairCodec
+from airlattice.llm.language import LanguageProfiles
+from airlattice.llm.near_duplicates import near_duplicate_groups
+from airlattice.llm.neighbours import PartitionIndex
 from airlattice.llm.packing import pack, token_pieces
+from airlattice.llm.quality import QualityModel
 from airlattice.llm.token_counts import count_tokens
 from airlattice.llm.token_files import read_token_files, write_token_files
+from airlattice.llm.toxicity import ToxicityChain
 from airlattice.llm.vocabulary import TOKEN_ID_BYTES, vocabulary_file
 from airlattice.workspace import scratch_folder
 
@@ -14,6 +19,38 @@ TRAINING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 SEQUENCE_TOKENS = 4096
 CONTEXT_TOKENS = 1024
+LEAST_QUALITY = 0.3
+NEIGHBOURS = 20
+
+# DuckDB's statement of `near_duplicate_documents`, which compares all texts that share a shingle.
+NEAR_DUPLICATE_DOCUMENTS_SQL = r"""
+WITH RECURSIVE
+worded AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
+    ) AS words
+    FROM documents),
+placed AS (SELECT doc_id, len(words) AS n, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM worded),
+shingles AS (
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER following AS shingle
+    FROM placed
+    WINDOW following AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+    QUALIFY place <= greatest(n - 4, 1)),
+sizes AS (SELECT doc_id, count(shingle) AS n_shingles FROM worded LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
+shared AS (
+    SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS n FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL),
+links AS (
+    SELECT one, other
+    FROM shared JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
+    WHERE 100 * n >= 75 * (a.n_shingles + b.n_shingles - n)),
+reached(doc_id, target) AS (
+    SELECT doc_id, doc_id FROM sizes
+    UNION
+    SELECT doc_id, other FROM reached JOIN links ON one = target)
+SELECT doc_id, n_shingles, min(target) AS component_id, doc_id = min(target) AS kept
+FROM reached JOIN sizes USING (doc_id)
+GROUP BY doc_id, n_shingles
+"""
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -24,6 +61,54 @@ def _n_tokens() -> Column:
     return (F.octet_length("ids") / TOKEN_ID_BYTES).cast("long").alias("n_tokens")
 
 
+def _in_fold(folds: int, fold: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
+def toxicity_chain(spark: SparkSession, sf_dir: str) -> ToxicityChain:
+    """The chain that the folder's `toxic` labels teach."""
+    return ToxicityChain.fit_from_flag(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
+
+
+def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which documents are toxic, with the probability of that and of each kind of abuse."""
+    return toxicity_chain(spark, sf_dir).classify(read_table(spark, sf_dir, "documents"))
+
+
+def quality_model(spark: SparkSession, sf_dir: str) -> QualityModel:
+    """The model that the folder's `quality` labels teach, with a fifth of the documents held out."""
+    labels = read_table(spark, sf_dir, "labels").where(~_in_fold(5, 0))
+    return QualityModel.fit(read_table(spark, sf_dir, "documents"), labels)
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's quality score and verdict, and whether it was held out of training so that it can test them."""
+    score = quality_model(spark, sf_dir).score()
+    docs = read_table(spark, sf_dir, "documents")
+    scored = docs.select("doc_id", _in_fold(5, 0).alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= LEAST_QUALITY).cast("int"))
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's language by its text alone, learned with a quarter of the documents held out."""
+    docs, held_out = read_table(spark, sf_dir, "documents"), _in_fold(4, 2)
+    guess = LanguageProfiles.fit(docs.where(~held_out)).identify()
+    guessed = docs.select("doc_id", held_out.alias("held_out"), guess.alias("guess"))
+    return guessed.select("doc_id", "held_out", F.col("guess.language").alias("lang_pred"), "guess.score")
+
+
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The twenty nearest vectors of every twentieth one, with as many probes as a recall of 0.95 is measured to need."""
+    embeddings = read_table(spark, sf_dir, "embeddings")
+    index, queries = PartitionIndex.build(embeddings), embeddings.where(F.col("vec_id") % 20 == 0)
+    return index.search(queries, NEIGHBOURS, index.probes_for_recall(queries, NEIGHBOURS))
+
+
+def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, and whether it is the one of them to keep."""
+    return near_duplicate_groups(read_table(spark, sf_dir, "documents"))
+
+
 def byte_bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Proof that tokenising loses nothing: per document, digests of its ids and of the bytes decoded from them."""
     codec = BytePairCodec(spark, vocabulary_file("byte_bpe_multi_50k.tiktoken"))

@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterable
 from typing import Any, Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +33,11 @@ def blocks(texts: pa.Array, max_bytes: int = BLOCK_BYTES, max_rows: int = BLOCK_
     return (rows.span(start, stop) for start, stop in bounded_spans(rows.offsets, max_bytes, max_rows))
 
 
+def lower_case(texts: Ragged) -> pa.Array:
+    """The texts as strings, with the letters of all scripts in lower case."""
+    return pc.utf8_lower(texts.to_binary().view(pa.large_string()))
+
+
 def small_batches(
     batches: Iterable[pa.RecordBatch], max_bytes: int = BLOCK_BYTES, max_rows: int = BLOCK_ROWS
 ) -> Iterator[tuple[pa.RecordBatch, Ragged]]:
