@@ -32,7 +32,7 @@ def summary(job: Job) -> str:
 
 def equivalent_sql(job: Job) -> str | None:
     """The DuckDB statement, kept beside a job, that states its result independently; None if it has none."""
-    statement = resources.files(job.__module__.rpartition(".")[0]) / f"{job.__name__}.sql"
+    statement = resources.files(job.__module__) / f"{job.__name__}.sql"
     if not statement.is_file():
         return None
     shared = resources.files("airlattice.plans") / "graph_tables.sql"
