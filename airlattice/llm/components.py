@@ -17,7 +17,8 @@ def components(links: DataFrame) -> DataFrame:
     edges = pin_as_table(downward.distinct())
     while True:
         both_ways = edges.unionByName(edges.toDF("other", "node"))
-        around = pin_as_table(both_ways.groupBy("node").agg(F.min("other").alias("least"), F.count("*").alias("degree")))
+        around = both_ways.groupBy("node").agg(F.min("other").alias("least"), F.count("*").alias("degree"))
+        around = pin_as_table(around)
         if around.where("least < node AND degree > 1").isEmpty():
             return edges.toDF("node", "component")
         larger = edges.toDF("larger", "node").join(around, "node")

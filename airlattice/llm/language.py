@@ -109,7 +109,8 @@ class LanguageProfiles:
             totals: dict[str, np.ndarray] = {}
             for batch, texts in small_batches(batches, max_bytes=2 << 20, max_rows=4096):
                 names = batch["language"].dictionary_encode()
-                for name, vector in zip(names.dictionary.to_pylist(), bundle(texts, names.indices.to_numpy(), dimensions)):
+                vectors = bundle(texts, names.indices.to_numpy(), dimensions)
+                for name, vector in zip(names.dictionary.to_pylist(), vectors):
                     totals[name] = totals.get(name, 0) + vector.astype(np.int64)
             if totals:
                 yield pa.record_batch({"language": list(totals), "vector": as_lists(np.array(list(totals.values())))})

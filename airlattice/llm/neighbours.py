@@ -85,7 +85,8 @@ class PartitionIndex:
         truth = _nearest(_in_one_part(self.rows), [self.sizes.sum()], tried, [trials], k, self.router.width, self.block)
         routes = tried.select(F.col("vec_id").alias("query_id"), _route(self.router).alias("route"))
         found = self.rows.join(F.broadcast(truth.join(routes, "query_id")), "vec_id")
-        needed = _count_by(found.withColumn("probes", F.array_position("route", F.col("part"))), "probes", self.router.parts + 1)
+        probes = F.array_position("route", F.col("part")).alias("probes")
+        needed = _count_by(found.select(probes), "probes", self.router.parts + 1)
         return np.cumsum(needed) / needed.sum() if needed.any() else np.ones(len(needed))
 
     def probes_for_recall(self, queries: DataFrame, k: int, recall: float = 0.95) -> int:
@@ -137,7 +138,9 @@ def _nearest(
 ) -> DataFrame:
     """Each query's exact `k` nearest within its parts. Both sides of a part are split into blocks by its counts."""
     row_blocks, query_blocks = (np.maximum(-(-np.array(counts) // block), 1) for counts in (row_counts, query_counts))
-    cell, tasks = ["part", "row_block", "query_block"], max(2 * cores(rows.sparkSession), int(row_blocks @ query_blocks) // 8)
+    cell = ["part", "row_block", "query_block"]
+    # Left to itself Spark would merge these partitions, which are small in bytes but not in work.
+    tasks = max(cores(rows.sparkSession), int(row_blocks @ query_blocks) // 8)
 
     def in_cells(side: DataFrame, own: str, own_blocks: np.ndarray, other: str, other_blocks: np.ndarray) -> DataFrame:
         mine, theirs = (F.lit(blocks.tolist())[F.col("part")] for blocks in (own_blocks, other_blocks))

@@ -71,7 +71,8 @@ def pack(pieces: DataFrame, capacity: int, evolution: Evolution = Evolution()) -
     """
     columns = pieces.drop("sequence_id", "offset")
     size = F.when(F.col("length").between(1, capacity), F.col("length").cast("long"))
-    numbered = columns.select(F.monotonically_increasing_id().alias("item"), size.alias("size"), F.struct("*").alias("row"))
+    number = F.monotonically_increasing_id()
+    numbered = columns.select(number.alias("item"), size.alias("size"), F.struct("*").alias("row"))
     items = pin_as_table(numbered)
     sizes = items.where(F.isnotnull("size")).select("item", "size")
     pools = max(1, math.ceil(sizes.count() / evolution.pool_size))
@@ -104,7 +105,8 @@ def _best_packings(pooled: DataFrame, pools: int, capacity: int, evolution: Evol
         def live(arrivals: pa.Table) -> pa.Table:
             return _live_epoch(arrivals, capacity, evolution, epoch)
 
-        return populations.repartition(tasks, "pool", "island").groupBy("pool", "island").applyInArrow(live, _POPULATION)
+        by_island = populations.repartition(tasks, "pool", "island").groupBy("pool", "island")
+        return by_island.applyInArrow(live, _POPULATION)
 
     ring = F.sequence(F.lit(0).cast("long"), F.lit(evolution.islands - 1))
     empty_islands = pooled.select("pool", F.explode(ring).alias("island"), "sizes")
@@ -143,7 +145,8 @@ def _placements(pooled: DataFrame, best: DataFrame, pools: int) -> DataFrame:
     def bin_numbers(packings: pa.Array) -> pa.Array:
         return Ragged.from_arrow(packings, _BIN).to_lists()
 
-    before = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "item").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "item")
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
     return (
         pooled.join(best, "pool")
         .select("pool", F.inline(F.arrays_zip("items", "sizes", bin_numbers("packing"))).alias("item", "size", "bin"))

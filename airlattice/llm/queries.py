@@ -38,7 +38,8 @@ shingles AS (
     QUALIFY place <= greatest(n - 4, 1)),
 sizes AS (SELECT doc_id, count(shingle) AS n_shingles FROM worded LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
 shared AS (
-    SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS n FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL),
+    SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS n
+    FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL),
 links AS (
     SELECT one, other
     FROM shared JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
@@ -98,7 +99,7 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The twenty nearest vectors of every twentieth one, with as many probes as a recall of 0.95 is measured to need."""
+    """The twenty nearest vectors of every twentieth one, with the probes that a recall of 0.95 is measured to need."""
     embeddings = read_table(spark, sf_dir, "embeddings")
     index, queries = PartitionIndex.build(embeddings), embeddings.where(F.col("vec_id") % 20 == 0)
     return index.search(queries, NEIGHBOURS, index.probes_for_recall(queries, NEIGHBOURS))

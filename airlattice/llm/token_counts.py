@@ -32,7 +32,9 @@ from airlattice.workspace import pin_as_table
 _WIDENING = 16
 
 
-def count_tokens(docs: DataFrame, tokenizer_file: str | Path, chunk_size: int = 16_384, overlap: int = 128) -> DataFrame:
+def count_tokens(
+    docs: DataFrame, tokenizer_file: str | Path, chunk_size: int = 16_384, overlap: int = 128
+) -> DataFrame:
     """One row of `doc_id`, `n_bytes` and `n_tokens` for each row of `docs`, also for repeated rows and null ids.
 
     The count is that of the `tokenizers` library without added special tokens; null and empty texts count 0.

@@ -65,7 +65,8 @@ def chain(abuse_corpus):
 def test_the_chain_finds_each_category_in_unseen_texts(abuse_corpus, chain):
     for row in chain.classify(abuse_corpus[0].where("doc_id >= 240")).collect():
         kinds = kinds_of(row.doc_id)
-        assert (row.p_insult > 0.5, row.p_threat > 0.5, row.is_toxic) == (*(kind in kinds for kind in ABUSE), bool(kinds))
+        assert [row.p_insult > 0.5, row.p_threat > 0.5] == [kind in kinds for kind in ABUSE]
+        assert row.is_toxic == bool(kinds)
     assert [len(link.earlier_weights) for link in chain.links] == [0, 1, 2]
     assert (chain.links[-1].earlier_weights > 0).all()
 
@@ -104,7 +105,7 @@ def test_toxicity_of_odd_rows(spark, chain):
 
 
 def test_quality_of_unseen_and_odd_texts(spark):
-    rows = [(number, prose(number, 5 + number % 200) if number % 5 else junk(number // 5)) for number in range(100, 500)]
+    rows = [(seed, prose(seed, 5 + seed % 200) if seed % 5 else junk(seed // 5)) for seed in range(100, 500)]
     labels = frame(spark, "doc_id long, quality int", [(number, int(number % 5 > 0)) for number in range(100, 400)])
     docs = documents(spark, [*rows, *ODD_ROWS])
     scored = tuples(docs.select("doc_id", "text", QualityModel.fit(docs, labels, max_examples=250).score()))

@@ -30,7 +30,8 @@ def test_a_sketch_is_every_hash_below_the_threshold_or_else_the_least(spark):
 @pytest.mark.parametrize(("scale", "error"), [(1, 1e-9), (32, 0.12)])
 def test_containment_between_very_unequal_texts(spark, scale, error):
     passage, foreign = VERY_LONG_TEXT[-4000:], prose(1, 600, "south")
-    pairs = [(passage, VERY_LONG_TEXT), (VERY_LONG_TEXT, passage), (passage + foreign, VERY_LONG_TEXT), (foreign, passage)]
+    book = VERY_LONG_TEXT
+    pairs = [(passage, book), (book, passage), (passage + foreign, book), (foreign, passage)]
     sketcher, rows = Sketcher(scale), frame(spark, "part string, whole string", pairs)
     found = [share for (share,) in tuples(rows.select(containment(sketcher.sketch("part"), sketcher.sketch("whole"))))]
     exact = [len(shingles(part) & shingles(whole)) / len(shingles(part)) for part, whole in pairs]

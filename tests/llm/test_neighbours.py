@@ -19,7 +19,8 @@ def embeddings(spark, rows):
 def exact_neighbours(vectors: dict[int, list[float]], query_ids, k: int) -> list[tuple]:
     found = []
     for query in query_ids:
-        products = {other: sum(a * b for a, b in zip(vectors[query], vectors[other])) for other in vectors.keys() - {query}}
+        others = vectors.keys() - {query}
+        products = {other: sum(a * b for a, b in zip(vectors[query], vectors[other])) for other in others}
         nearest = sorted(products, key=lambda other: (-products[other], other))[:k]
         found += [(query, rank, other, float(products[other])) for rank, other in enumerate(nearest, 1)]
     return found
@@ -54,7 +55,7 @@ def test_few_probes_reach_the_recall_and_all_probes_are_exact(spark):
 
 
 def test_unusable_rows_take_no_part_and_a_query_gets_all_candidates_if_they_are_few(spark):
-    usable = {number: [float(number % 5 - 2), float(number % 7) + 1] for number in range(70)} | {70: [3.0], 71: [1.0] * 3}
+    usable = {number: [number % 5 - 2.0, number % 7 + 1.0] for number in range(70)} | {70: [3.0], 71: [1.0] * 3}
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [-math.inf, 1.0]]
     rows = embeddings(spark, [*usable.items(), *enumerate(unusable, 80), (None, [9.0, 9.0]), (70, [3.0]), (70, [2.0])])
     found = PartitionIndex.build(rows).search(rows.where("vec_id >= 69"), 100, probes=1)

@@ -70,13 +70,15 @@ def test_byte_bpe_round_trip(spark, data_dir, corpus):
 
 def test_document_token_counts(spark, data_dir, corpus):
     counts = [len(library_ids(BYTE_LEVEL, text)) for text in corpus.text]
-    expected = [(doc_id, len(text.encode()), n, n > 1024) for doc_id, text, n in zip(corpus.doc_id, corpus.text, counts)]
+    sizes = (len(text.encode()) for text in corpus.text)
+    expected = zip(corpus.doc_id, sizes, counts, (count > 1024 for count in counts))
     assert_rows(queries.document_token_counts(spark, data_dir), expected)
 
 
 def test_token_file_index(spark, data_dir, corpus):
     ids = [[*library_ids(WORD_ENDS, text), 1] for text in corpus.text]
-    expected = zip(corpus.doc_id, accumulate(map(len, ids), initial=0), map(len, ids), map(zlib.crc32, map(packed, ids)))
+    checksums = map(zlib.crc32, map(packed, ids))
+    expected = zip(corpus.doc_id, accumulate(map(len, ids), initial=0), map(len, ids), checksums)
     assert_rows(queries.token_file_index(spark, data_dir), expected)
 
 
