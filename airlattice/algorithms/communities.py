@@ -1,22 +1,22 @@
-"""Communities of airports by greedy modularity merging (Clauset, Newman and Moore, 2004).
+"""Communities of airports by modularity, with joins and aggregations alone, in the same way at every size.
 
-Merging the single best pair again and again is sequential, so a task does it for a year only once that
-year's links are few enough. Until then, joins merge many pairs per step, each at a true gain.
+First, communities merge in steps as in Clauset, Newman and Moore (2004), but many at once, each at a true gain,
+until no two would gain. Then single airports move to the communities that suit them best, which mends early
+choices. A year keeps those moves only if its modularity rose.
 """
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airlattice.algorithms.blocks import per_group
+from airlattice.algorithms.connectivity import component_labels
 from airlattice.functions.aggregates import sum_if
 from airlattice.functions.pairs import both_directions
 from airlattice.operators.routes import between_airports
 from airlattice.schemas import PAIR
-from airlattice.workspace import cores, pin, pin_and_measure, pin_as_table
+from airlattice.workspace import pin_as_table
 
-TASK_LINKS = 1_000_000
+_REFINEMENTS = 2
+_ARC = ("node", "neighbour")
 
 
 def traffic_links(markets: DataFrame) -> DataFrame:
@@ -24,103 +24,103 @@ def traffic_links(markets: DataFrame) -> DataFrame:
     return between_airports(markets).groupBy("year", *PAIR).agg(F.count("*").alias("weight"))
 
 
-def communities(links: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
+def communities(links: DataFrame) -> DataFrame:
     """Each airport's `strength` and connected `community`, named by its smallest id, and the year's `modularity`."""
-    links, size = pin_and_measure(links, count=F.count("*"))
-    members, merged = _strengths(links).withColumn("leader", F.col("node")), links
-    if size["count"] > task_links:
-        members, merged = _coarsen(members, links, task_links)
-    moves = per_group(merged, ["year"], cores(links.sparkSession), _merge_greedily, "leader bigint, joins bigint")
-    members = pin(_follow(members, moves, "leader"))
-
-    leaders = members.select("year", F.col("node").alias("leader"), F.col("leader").alias("joins"))
-    inner = _follow(links, leaders, *PAIR).groupBy("year").agg(
-        (sum_if(F.col("airport_a") == F.col("airport_b"), "weight") / F.sum("weight")).alias("inner_share")
+    arcs = pin_as_table(links.select("year", both_directions(*PAIR), "weight").drop("turned"))
+    totals = pin_as_table(arcs.groupBy("year").agg(F.sum("weight").alias("total")))
+    merged = refined = _merge(arcs, totals)
+    for _ in range(_REFINEMENTS):
+        refined = pin_as_table(_follow(refined, _airport_moves(arcs, totals, refined), node="community"))
+
+    divisions = merged.withColumn("refined", F.lit(False)).unionByName(refined.withColumn("refined", F.lit(True)))
+    division, ends = ["year", "refined"], divisions.select("year", "refined", "node", "community")
+    far_ends, together = ends.toDF(*division, "neighbour", "theirs"), F.col("community") == F.col("theirs")
+    sides = arcs.join(ends, ["year", "node"]).join(far_ends, [*division, "neighbour"])
+    inner = pin_as_table(sides.withColumn("neighbour", F.when(together, F.col("neighbour"))))
+    # A move may cut a community in two, and its pieces are better off apart.
+    members = pin_as_table(
+        inner.groupBy(*division, "node")
+        .agg(F.sum("weight").alias("strength"), sum_if(F.isnotnull("neighbour"), "weight").alias("inner"))
+        .join(component_labels(inner.select(*division, *_ARC), division), [*division, "node"])
     )
-    groups = members.groupBy("year", "leader").agg(F.min("node").alias("community"), F.sum("strength").alias("volume"))
-    expected = groups.groupBy("year").agg((F.sum(F.pow("volume", 2)) / F.pow(F.sum("volume"), 2)).alias("expected"))
-    return members.join(groups, ["year", "leader"]).join(inner, "year").join(expected, "year").select(
-        "year",
-        F.col("node").alias("airport_id"),
-        "strength",
-        "community",
-        (F.col("inner_share") - F.col("expected")).alias("modularity"),
+    volume = F.col("volume").cast("decimal(18, 0)")
+    modularity = F.sum("inner") / F.sum("volume") - F.sum(volume * volume) / F.pow(F.sum("volume"), 2)
+    best = (
+        members.groupBy(*division, "component")
+        .agg(F.sum("strength").alias("volume"), F.sum("inner").alias("inner"))
+        .groupBy(*division)
+        .agg(modularity.alias("modularity"))
+        .groupBy("year")
+        .agg(F.max(F.struct("modularity", "refined")).alias("best"))
+    )
+    return members.join(best.select("year", "best.*"), division).select(
+        "year", F.col("node").alias("airport_id"), "strength", F.col("component").alias("community"), "modularity"
     )
 
 
-def _strengths(links: DataFrame) -> DataFrame:
-    ends = links.select("year", F.explode(F.array(*PAIR)).alias("node"), "weight")
-    return ends.groupBy("year", "node").agg(F.sum("weight").alias("strength"))
+def _strengths(arcs: DataFrame) -> DataFrame:
+    return arcs.groupBy("year", "node").agg(F.sum("weight").alias("strength"))
 
 
-def _follow(rows: DataFrame, moves: DataFrame, *columns: str) -> DataFrame:
-    """In each of the columns, replace a `leader` that has moved by the one it `joins`."""
-    for column in columns:
-        moved = rows.join(moves.select("year", F.col("leader").alias(column), "joins"), ["year", column], "left")
+def _follow(rows: DataFrame, moves: DataFrame, **columns: str) -> DataFrame:
+    """`key=column`: where the key is a `node` that has moved, set the column to what it `joins`."""
+    for key, column in columns.items():
+        moved = rows.join(moves.toDF("year", key, "joins"), ["year", key], "left")
         rows = moved.withColumn(column, F.coalesce("joins", column)).select(*rows.columns)
     return rows
 
 
-def _coarsen(members: DataFrame, links: DataFrame, task_links: int) -> tuple[DataFrame, DataFrame]:
-    """Merge until each year's links fit a task. A year that is still larger has no gain left, and is done."""
-    while True:
-        too_large = links.groupBy("year").count().where(F.col("count") > task_links)
-        moves, made = pin_and_measure(_gainful_moves(links.join(too_large, "year", "left_semi")), count=F.count("*"))
-        if not made["count"]:
-            return members, links.join(too_large, "year", "left_anti")
-        members = pin_as_table(_follow(members, moves, "leader"))
-        links = pin_as_table(
-            _follow(links, moves, *PAIR)
-            .groupBy("year", F.least(*PAIR).alias("airport_a"), F.greatest(*PAIR).alias("airport_b"))
-            .agg(F.sum("weight").alias("weight"))
-        )
+def _merge(arcs: DataFrame, totals: DataFrame) -> DataFrame:
+    """Each `node` with its `strength` and `community` once no merger gains. A community is a node of the next step."""
+    members = _strengths(arcs).withColumn("community", F.col("node"))
+    while not (moves := pin_as_table(_mergers(arcs, totals))).isEmpty():
+        members = pin_as_table(_follow(members, moves, community="community"))
+        pooled = _follow(arcs, moves, node="node", neighbour="neighbour").groupBy("year", *_ARC)
+        arcs = pin_as_table(pooled.agg(F.sum("weight").alias("weight")))
+    return members
 
 
-def _gainful_moves(links: DataFrame) -> DataFrame:
+def _mergers(arcs: DataFrame, totals: DataFrame) -> DataFrame:
     """Each community joins its best partner, if that is stronger, stays put and still offers a gain."""
-    strengths = _strengths(links)
-    offers = (
-        links.where(F.col("airport_a") != F.col("airport_b"))
-        .select("year", "weight", both_directions(*PAIR, ("leader", "joins")))
-        .join(strengths.toDF("year", "leader", "own"), ["year", "leader"])
-        .join(strengths.toDF("year", "joins", "other"), ["year", "joins"])
-        .join(strengths.groupBy("year").agg(F.sum("strength").alias("total")), "year")
-        .withColumn("gain", F.col("weight") - F.col("own") / F.col("total") * F.col("other"))
-    )
-    wishes = pin(
-        offers.groupBy("year", "leader", "own", "total")
-        .agg(F.max(F.struct("gain", "other", "joins")).alias("best"))
+    strengths = _strengths(arcs)
+    gain = F.col("weight") - F.col("strength") / F.col("total") * F.col("volume")
+    wishes = (
+        arcs.where(F.col("node") != F.col("neighbour"))
+        .join(strengths, ["year", "node"])
+        .join(strengths.toDF("year", "neighbour", "volume"), ["year", "neighbour"])
+        .join(totals, "year")
+        .groupBy("year", "node", "strength", "total")
+        .agg(F.max(F.struct(gain.alias("gain"), "volume", F.col("neighbour").alias("joins"))).alias("best"))
         .select("*", "best.*")
-        .where((F.col("gain") > 0) & (F.struct("own", "leader") < F.struct("other", "joins")))
+        .where((F.col("gain") > 0) & (F.struct("strength", "node") < F.struct("volume", "joins")))
     )
-    queue = Window.partitionBy("year", "joins").orderBy(F.desc("gain"), "leader")
-    joined_before = F.sum("own").over(queue) - F.col("own")
-    return (
-        wishes.join(wishes.select("year", F.col("leader").alias("joins")), ["year", "joins"], "left_anti")
-        .withColumn("gain_left", F.col("gain") - F.col("own") / F.col("total") * joined_before)
-        .where(F.col("gain_left") > 0)
-        .select("year", "leader", "joins")
+    return _admitted(wishes.join(wishes.select("year", F.col("node").alias("joins")), ["year", "joins"], "left_anti"))
+
+
+def _airport_moves(arcs: DataFrame, totals: DataFrame, members: DataFrame) -> DataFrame:
+    """Each airport goes to the neighbouring community that offers it most, if that beats staying."""
+    volumes = members.groupBy("year", "community").agg(F.sum("strength"))
+    strength, at_home = F.col("strength"), F.col("joins") == F.col("community")
+    offer = F.col("weight") - strength / F.col("total") * (F.col("volume") - F.col("home_volume") + strength)
+    wishes = (
+        arcs.join(members.select("year", "node", "community").toDF("year", "neighbour", "joins"), ["year", "neighbour"])
+        .groupBy("year", "node", "joins")
+        .agg(F.sum("weight").alias("weight"))
+        .join(members.join(volumes.toDF("year", "community", "home_volume"), ["year", "community"]), ["year", "node"])
+        .join(volumes.toDF("year", "joins", "volume"), ["year", "joins"])
+        .join(totals, "year")
+        .groupBy("year", "node", "strength", "total")
+        .agg(
+            F.max(F.when(~at_home, F.struct(offer.alias("offer"), "joins"))).alias("best"),
+            sum_if(at_home, "weight").alias("left_behind"),
+        )
     )
+    return _admitted(wishes.select("*", "best.joins", (F.col("best.offer") - F.col("left_behind")).alias("gain")))
 
 
-def _merge_greedily(links: pa.Table) -> dict:
-    links = links.sort_by([(end, "ascending") for end in PAIR])
-    ids, ends = np.unique([links[end].to_numpy() for end in PAIR], return_inverse=True)
-    weight = links["weight"].to_numpy().astype(float)
-    strength = np.bincount(ends.ravel(), np.tile(weight, 2))
-    total, leader = strength.sum(), np.arange(len(ids))
-    weight[ends[0] == ends[1]] = 0
-    gain = weight * total - strength[ends].prod(axis=0)
-    while gain[best := gain.argmax()] > 0:
-        kept, absorbed = ends[:, best]
-        leader[leader == absorbed] = kept
-        strength[kept] += strength[absorbed]
-        ends[ends == absorbed] = kept
-        # Of the links that have become parallel, the first takes all their weight; inner links lose theirs.
-        touched = np.flatnonzero((ends == kept).any(axis=0) & (weight > 0))
-        partners, first, same = np.unique(ends[:, touched].sum(axis=0) - kept, return_index=True, return_inverse=True)
-        pooled = np.bincount(same, weight[touched]) * (partners != kept)
-        weight[touched] = 0
-        weight[touched[first]] = pooled
-        gain[touched] = weight[touched] * total - strength[ends[:, touched]].prod(axis=0)
-    return {"leader": ids, "joins": ids[leader]}
+def _admitted(wishes: DataFrame) -> DataFrame:
+    """The wishes that still gain after the keener ones for the same community have made that larger."""
+    strength = F.col("strength")
+    queue = Window.partitionBy("year", "joins").orderBy((F.col("gain") / strength).desc(), "node")
+    gain_left = F.col("gain") - strength / F.col("total") * (F.sum(strength).over(queue) - strength)
+    return wishes.where("gain > 0").withColumn("gain", gain_left).where("gain > 0").select("year", "node", "joins")

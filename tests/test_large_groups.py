@@ -14,6 +14,7 @@ from airlattice.operators.connections import cheapest_connections
 from airlattice.operators.itineraries import itinerary_shapes
 from airlattice.operators.quantiles import weighted_quantiles
 from airlattice.operators.sketches import heavy_paths
+from airlattice.session import unless_set
 from airlattice.sources.tables import Tables
 from tests import accuracy, brute_force
 from tests.brute_force import each_graph
@@ -94,13 +95,17 @@ def test_pagerank_across_blocks(spark):
     assert scores == pytest.approx(brute_force.exact_pagerank(flows), rel=1e-3)
 
 
-@pytest.mark.parametrize("task_links", [100, 1])
-def test_communities_of_a_year_that_is_too_large_for_a_task(spark, task_links):
+def test_a_division_depends_neither_on_partitions_nor_on_other_years(spark):
     draw = random.Random(3)
     pairs = [(a, b) for a, b in combinations(range(48), 2) if draw.random() < (0.6 if a % 4 == b % 4 else 0.04)]
     weights = {pair: draw.randint(1, 3) for pair in pairs}
-    rows = frame(spark, "year int, airport_a long, airport_b long, weight long", one_year(weights))
-    accuracy.check_division(communities.communities(rows, task_links).toPandas(), weights)
+    schema = "year int, airport_a long, airport_b long, weight long"
+    alone = communities.communities(frame(spark, schema, one_year(weights))).toArrow()
+    accuracy.check_division(alone.to_pandas(), weights)
+
+    rows = frame(spark, schema, [*((2018, 0, spoke, 1) for spoke in range(1, 5000)), *one_year(weights)[::-1]])
+    with unless_set(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert_rows(communities.communities(rows.repartition(7)).where("year = 2019"), tuples(alone))
 
 
 def test_the_spokes_of_a_hub_are_not_paired_up(spark):
