@@ -47,9 +47,12 @@ def betweenness(searches: DataFrame) -> DataFrame:
 
 
 def search_from_all(
-    arcs: DataFrame, copied_nodes: int = COPIED_NODES, sources_per_task: int = SOURCES_PER_TASK
+    arcs: DataFrame, copied_nodes: int = COPIED_NODES, sources_per_task: int = SOURCES_PER_TASK, back: bool = True
 ) -> DataFrame:
-    """Per node, its distances from all sources and their `dependency` on it, with its graph's `nodes`."""
+    """Per node, its distances from all sources and their `dependency` on it, with its graph's `nodes`.
+
+    Without the way `back`, which only betweenness needs, the dependencies stay 0.
+    """
     arcs, graph = pin(arcs), [*GRAPH, "nodes"]
     fits = F.col("nodes") <= copied_nodes
     sizes, found = pin_and_measure(
@@ -63,15 +66,16 @@ def search_from_all(
         arcs.join(copies, list(GRAPH)),
         [*graph, "shares", "share"],
         cores(arcs.sparkSession),
-        _search_share,
+        lambda share: _search_share(share, back),
         f"node {dict(arcs.dtypes)['node']}, {_FINDINGS}",
     ).drop("shares", "share")
     if found["too_large"]:
-        findings = findings.unionByName(_search_with_joins(pin(arcs.join(sizes.where(~fits), list(GRAPH))), graph))
+        large = pin(arcs.join(sizes.where(~fits), list(GRAPH)))
+        findings = findings.unionByName(_search_with_joins(large, graph, back))
     return findings.groupBy(*graph, "node").agg(*sums(_ADDITIVE), F.max("eccentricity").alias("eccentricity"))
 
 
-def _search_share(arcs: pa.Table) -> dict:
+def _search_share(arcs: pa.Table, back: bool) -> dict:
     """Search from one share of a graph's nodes at once. Matrices have a row per node and a column per source."""
     names = pc.unique(arcs["node"]).sort()
     linked = arcs.filter(pc.is_valid(arcs["neighbour"]))
@@ -91,7 +95,7 @@ def _search_share(arcs: pa.Table) -> dict:
         paths = paths + frontier
 
     dependency = np.zeros(paths.shape)
-    for level in range(depth, 1, -1):
+    for level in range(depth, 1, -1) if back else ():
         per_path = (hops == level) * (1 + dependency) / np.maximum(paths, 1)
         dependency += (hops == level - 1) * paths * to_neighbours(per_path)
     return {
@@ -104,7 +108,7 @@ def _search_share(arcs: pa.Table) -> dict:
     }
 
 
-def _search_with_joins(arcs: DataFrame, graph: list[str]) -> DataFrame:
+def _search_with_joins(arcs: DataFrame, graph: list[str], back: bool) -> DataFrame:
     """The same searches, one level of all of them per job: outward to count paths, then back to share them."""
     visit = [*graph, "source", "node"]
 
@@ -123,7 +127,7 @@ def _search_with_joins(arcs: DataFrame, graph: list[str]) -> DataFrame:
 
     findings, beyond = [], None
     for hops, level in reversed(list(enumerate(levels))):
-        if beyond is None or hops == 0:
+        if beyond is None or hops == 0 or not back:
             beyond = level.withColumn("dependency", F.lit(0.0))
         else:
             owed = to_neighbours(beyond.withColumn("per_path", (1 + F.col("dependency")) / F.col("paths")), "per_path")

@@ -9,7 +9,7 @@ from airlattice.functions.pairs import airports_touched, flights
 from airlattice.operators.dimensions import current_airports, look_up, of_listed_carriers
 from airlattice.operators.routes import between_airports
 from airlattice.schemas import PAIR, PERIOD
-from airlattice.workspace import few_rows, pin
+from airlattice.workspace import broadcast_if_small, pin
 
 
 def top_routes(markets: DataFrame, airports: DataFrame, top: int = 100) -> DataFrame:
@@ -133,15 +133,16 @@ def service_spells(markets: DataFrame) -> DataFrame:
     A quarter that is absent from the whole table breaks no run.
     """
     markets = markets.dropna(subset=list(PERIOD))
-    periods = few_rows(markets.select(*PERIOD).distinct(), "periods", at_most=4000)
-    covered = [f"{year}/{quarter}" for year, quarter in sorted(periods)]
-    place = F.array_position(F.lit(covered).cast("array<string>"), F.concat_ws("/", *PERIOD))
+    in_order = Window.orderBy(*PERIOD)
+    periods = markets.select(*PERIOD).distinct().withColumns(
+        {"period_no": F.row_number().over(in_order), "is_last": F.isnull(F.lead("year").over(in_order))}
+    )
     service, number = ["opcarrier", *PAIR], F.col("period_no")
     return (
         between_airports(markets.dropna(subset=["opcarrier"]))
         .groupBy(*service, *PERIOD)
         .agg(F.count("*").alias("markets"))
-        .withColumn("period_no", place)
+        .join(broadcast_if_small(periods), list(PERIOD))
         .withColumn("spell", number - F.row_number().over(Window.partitionBy(*service).orderBy(number)))
         .groupBy(*service, "spell")
         .agg(
@@ -149,7 +150,7 @@ def service_spells(markets: DataFrame) -> DataFrame:
             *(F.max_by(part, number).alias(f"last_{part}") for part in PERIOD),
             F.count("*").cast("int").alias("quarters"),
             F.sum("markets").alias("markets"),
-            (F.max(number) == len(covered)).alias("ongoing"),
+            F.max("is_last").alias("ongoing"),
         )
         .drop("spell")
     )

@@ -106,7 +106,7 @@ def airport_closeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per graph and airport. The greatest eccentricity in a graph is its diameter.
     """
-    return centrality.closeness(centrality.search_from_all(_arcs(spark, data_dir)))
+    return centrality.closeness(centrality.search_from_all(_arcs(spark, data_dir), back=False))
 
 
 def airport_betweenness(spark: SparkSession, data_dir: str) -> DataFrame:
