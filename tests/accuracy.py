@@ -12,6 +12,7 @@ from tests import brute_force
 ROUTE = ["originairportid", "destairportid"]
 # Below this many markets a table is a collection of oddities, with no pattern for a model to find.
 ENOUGH_TO_LEARN = 4000
+LEAST_LIFT = 8
 
 
 def _between_airports(markets: pd.DataFrame) -> pd.DataFrame:
@@ -96,18 +97,34 @@ def fare_model(result: pd.DataFrame, markets: pd.DataFrame) -> None:
     assert sorted(result.mktid) == sorted(markets.mktid[markets.year == 2019])
     assert result.predicted_fare.between(0, math.inf, inclusive="neither").all()
     if len(markets) >= ENOUGH_TO_LEARN:
-        paid, history = result[result.mktfare > 0], markets.query("year < 2019 and mktfare > 0")
-        median_error = np.log(history.mktfare.median() / paid.mktfare).abs().mean()
-        assert np.log(paid.predicted_fare / paid.mktfare).abs().mean() <= 0.8 * median_error
+        check_fare_error(result, markets)
+
+
+def check_fare_error(result: pd.DataFrame, markets: pd.DataFrame) -> None:
+    paid, history = result[result.mktfare > 0], markets.query("year < 2019 and mktfare > 0")
+    median_error = np.log(history.mktfare.median() / paid.mktfare).abs().mean()
+    assert np.log(paid.predicted_fare / paid.mktfare).abs().mean() <= 0.8 * median_error
 
 
 def fill_missing_miles(result: pd.DataFrame, markets: pd.DataFrame) -> None:
     assert sorted(result.mktid) == sorted(markets.mktid[(markets.year == 2019) | markets.mktmilesflown.isna()])
     assert result.estimated_miles.between(0, math.inf, inclusive="left").all()
     if len(markets) >= ENOUGH_TO_LEARN:
-        held_out = result[result.mktmilesflown > 0].dropna()
-        direct_error = math.dist(held_out.nonstopmiles, held_out.mktmilesflown)
-        assert math.dist(held_out.estimated_miles, held_out.mktmilesflown) <= 0.85 * direct_error
+        check_miles_error(result)
+
+
+def check_miles_error(result: pd.DataFrame) -> None:
+    held_out = result[result.mktmilesflown > 0].dropna(subset="nonstopmiles")
+    direct_error = math.dist(held_out.nonstopmiles, held_out.mktmilesflown)
+    assert math.dist(held_out.estimated_miles, held_out.mktmilesflown) <= 0.85 * direct_error
+
+
+def check_lift(result: pd.DataFrame, candidates: dict[str, list[tuple]]) -> None:
+    """The proposed links were flown far more often than as many random picks of each carrier's candidates."""
+    flown = {(carrier, a, b) for carrier, pairs in candidates.items() for a, b, _, was in pairs if was}
+    chances = {carrier: np.mean([was for *_, was in pairs]) for carrier, pairs in candidates.items()}
+    hits = flown & set(zip(result.opcarrier, result.airport_a, result.airport_b))
+    assert len(hits) >= LEAST_LIFT * result.opcarrier.map(chances).sum() > 0
 
 
 def traffic_forecast(result: pd.DataFrame, markets: pd.DataFrame) -> None:

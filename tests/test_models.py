@@ -1,5 +1,8 @@
 """Models must not see the year they are judged on, and must cope with next to nothing to learn from."""
 
+import random
+
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,9 +11,11 @@ from airlattice.models.airport_kinds import airport_profiles, cluster_airports
 from airlattice.models.fares import FareModel
 from airlattice.models.forecast import forecast_traffic
 from airlattice.models.miles import MilesModel
+from airlattice.plans.estimates import jobs
 from airlattice.sources.tables import Tables
+from tests import accuracy, brute_force
 from tests.comparing import assert_rows, tuples
-from tests.samples import frame, market
+from tests.samples import frame, market, read_table, write_tables
 
 
 @pytest.mark.parametrize(("model", "target"), [(FareModel, "mktfare"), (MilesModel, "mktmilesflown")])
@@ -33,6 +38,20 @@ def test_little_or_nothing_to_learn_from(spark, model, known, expected):
     assert estimate == (None if expected is None else pytest.approx(expected, rel=0.01))
 
 
+def test_a_thousand_rows_are_enough_to_beat_the_plain_estimates(spark, data_dir, tmp_path):
+    markets = read_table(data_dir, "market_data")
+    history = random.Random(0).sample([row for row in markets if row["year"] < 2019], 1000)
+    rows = history + [row for row in markets if row["year"] == 2019]
+    folder = write_tables(tmp_path, {"market_data": rows})
+    accuracy.check_fare_error(jobs.fare_model(spark, folder).toArrow().to_pandas(), pd.DataFrame(rows))
+    accuracy.check_miles_error(jobs.fill_missing_miles(spark, folder).toArrow().to_pandas())
+
+
+def test_predicted_links_are_flown_far_more_often_than_random_ones(spark, data_dir):
+    proposed = jobs.new_link_prediction(spark, data_dir).toArrow().to_pandas()
+    accuracy.check_lift(proposed, brute_force.link_candidates(data_dir))
+
+
 def test_a_connection_is_as_long_as_its_known_segments(spark):
     known = {"A:B": 100.0, "C:B": 250.0}
     history = [
