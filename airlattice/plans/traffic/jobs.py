@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airlattice.operators import connections, fares, itineraries, places, rollups, traffic
+from airlattice.operators import connections, fares, itineraries, places, price_changes, rollups, traffic
 from airlattice.sources.tables import Tables
 
 
@@ -104,6 +104,23 @@ def route_fare_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return fares.route_fare_trend(Tables(spark, data_dir).markets)
 
 
+def fare_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether flying got dearer, or people just flew other routes: a chained index that starts at 100.
+
+    One row per carrier and quarter, and with a null carrier for all together.
+    """
+    return price_changes.fare_price_index(Tables(spark, data_dir).markets)
+
+
+def carrier_entry_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a new competitor does to the fares of the carriers that were there before.
+
+    One row per year, airport pair and entrant, set against neighbouring pairs whose carriers did not change.
+    """
+    tables = Tables(spark, data_dir)
+    return price_changes.carrier_entry_effects(tables.markets, tables.airlines)
+
+
 def fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fares that are probably errors.
 
