@@ -2,12 +2,20 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airlattice.functions.aggregates import sums
 from airlattice.functions.measures import CENTS_PER_DOLLAR, cents
 from airlattice.schemas import PERIOD
 
+_TRAFFIC_GRAINS = {
+    "quarter_carrier": [*PERIOD, "opcarrier"],
+    "year_carrier": ["year", "opcarrier"],
+    "year": ["year"],
+    "all": [],
+}
+
 
 def at_grains(rows: DataFrame, grains: Mapping[str, Sequence[str]], *aggregates: Column) -> DataFrame:
     """Aggregate at several named levels at once. `grain` tells a subtotal from the group of a null key."""
@@ -22,14 +30,36 @@ def at_grains(rows: DataFrame, grains: Mapping[str, Sequence[str]], *aggregates:
 
 
 def traffic_rollup(markets: DataFrame) -> DataFrame:
-    """Markets, tickets, passengers, revenue and passenger miles by quarter and carrier, with subtotals."""
-    passengers = F.col("passengers")
-    return at_grains(
-        markets,
-        {"quarter_carrier": [*PERIOD, "opcarrier"], "year_carrier": ["year", "opcarrier"], "year": ["year"], "all": []},
-        F.count("*").alias("markets"),
-        F.count_distinct("itinid").alias("itineraries"),
-        F.sum(passengers).alias("passengers"),
-        (F.sum(passengers * cents(F.col("mktfare"))) / CENTS_PER_DOLLAR).alias("revenue"),
-        F.sum(passengers * F.col("mktmilesflown")).alias("passenger_miles"),
+    """Markets, tickets, passengers, revenue and passenger miles by quarter and carrier, with subtotals.
+
+    The markets are first reduced to a row per ticket, quarter and carrier. At each level, a ticket is counted on
+    its first such row, which turns the distinct counts into plain sums that can be rolled up.
+    """
+    finest, passengers = ["year", "opcarrier", "quarter"], F.col("passengers")
+    amounts = {
+        "markets": F.count("*"),
+        "passengers": F.sum(passengers),
+        "cents": F.sum(passengers * cents(F.col("mktfare"))),
+        "passenger_miles": F.sum(passengers * F.col("mktmilesflown")),
+    }
+
+    def is_first(keys: Sequence[str]) -> Column:
+        group = F.struct("itinid", *keys)
+        previous = F.lag(group).over(Window.partitionBy("itinid").orderBy(*finest))
+        return F.isnotnull("itinid") & ~previous.eqNullSafe(group)
+
+    totals = (
+        markets.groupBy("itinid", *finest)
+        .agg(*(amount.alias(name) for name, amount in amounts.items()))
+        .withColumns({f"in_{grain}": is_first(keys).cast("long") for grain, keys in _TRAFFIC_GRAINS.items()})
+        .groupBy(*finest)
+        .agg(*sums([*amounts, *(f"in_{grain}" for grain in _TRAFFIC_GRAINS)]))
+    )
+    itineraries = F.coalesce(*(F.when(F.col("grain") == grain, F.col(f"in_{grain}")) for grain in _TRAFFIC_GRAINS))
+    return at_grains(totals, _TRAFFIC_GRAINS, *sums(totals.columns[len(finest) :])).select(
+        *("grain", *PERIOD, "opcarrier", "markets"),
+        itineraries.alias("itineraries"),
+        passengers,
+        (F.col("cents") / CENTS_PER_DOLLAR).alias("revenue"),
+        "passenger_miles",
     )
