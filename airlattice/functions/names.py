@@ -46,3 +46,8 @@ def key_folder(*keys: str) -> Column:
 def airport_label(name: Column, city: Column) -> Column:
     """`<name>-<city>`; a missing part is left empty."""
     return F.concat_ws("", name, F.lit("-"), city)
+
+
+def column(name: str) -> Column:
+    """The column of exactly that name, which may hold points, backticks or anything else."""
+    return F.col("`" + name.replace("`", "``") + "`")

@@ -2,9 +2,10 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, FloatType, StringType
+from pyspark.sql.types import DataType, DateType, DoubleType, FloatType, StringType
 
 _DECIMAL_NUMBER = r"\A\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+\z"
+_DAY = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
 
 
 def edge_line(source_index: Column, target_index: Column, weight: Column) -> Column:
@@ -43,8 +44,10 @@ def csv_field(value: Column, kind: DataType) -> Column:
 
 
 def parse_as(text: Column, kind: DataType) -> Column:
-    """Text as a value of `kind`, or null. Unlike a cast, this takes neither `NaN`, `1e999` nor `12d`."""
+    """Text as a value of `kind`, or null. Unlike a cast, this takes no `NaN`, `1e999`, `12d` or `2019-7`."""
     value = text.try_cast(kind)
+    if isinstance(kind, DateType):
+        return F.when(text.rlike(_DAY), value)
     if isinstance(kind, (DoubleType, FloatType)):
         return F.when(text.rlike(_DECIMAL_NUMBER) & (F.abs(value) < float("inf")), value)
     return value

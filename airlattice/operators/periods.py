@@ -24,13 +24,16 @@ def quarterly_archives(spark: SparkSession, prefix: str, years: Iterable[int] =
     return periods(spark, years).withColumn("archive_name", F.concat(stem, F.lit(".zip")))
 
 
-def archive_paths(published: DataFrame, years: Iterable[int] = YEARS) -> DataFrame:
-    """The published archives of the given years, with the `folder`, `zip_path` and `csv_path` they belong at."""
+def with_paths(published: DataFrame) -> DataFrame:
+    """The published archives with the `folder`, `zip_path` and `csv_path` they belong at."""
     folder = year_folder(F.col("year"))
     zip_path = F.concat_ws("/", folder, "archive_name")
-    return published.where(F.col("year").isin(list(years)) & F.col("quarter").isin(*QUARTERS)).withColumns(
-        {"folder": folder, "zip_path": zip_path, "csv_path": unpacked_name(zip_path)}
-    )
+    return published.withColumns({"folder": folder, "zip_path": zip_path, "csv_path": unpacked_name(zip_path)})
+
+
+def archive_paths(published: DataFrame, years: Iterable[int] = YEARS) -> DataFrame:
+    """The archives of the four quarters of the given years, `with_paths`."""
+    return with_paths(published.where(F.col("year").isin(list(years)) & F.col("quarter").isin(*QUARTERS)))
 
 
 def pending_work(archives: DataFrame, files: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from airlattice.sinks.files import write_files, write_lines
 from airlattice.sinks.tables import read_like, replace_partitions
 from airlattice.sources.files import with_content
 from airlattice.tasks import Values, expand_rows
-from airlattice.workspace import pin
+from airlattice.workspace import locate, pin
 
 QUARTERLY_GRAPH = ("year", "quarter", "carrier")
 
@@ -86,7 +86,8 @@ def backfill(graphs: RouteGraphs, folder: str) -> DataFrame:
 
     A file with the right content is left alone, so a run that follows a stop only finishes the work.
     """
-    root, lists = f"{folder}/graphs", pin(edge_lists(graphs).withColumn("file_path", own_path(graphs.keys)))
+    lists = pin(edge_lists(graphs).withColumn("file_path", own_path(graphs.keys)))
+    root = locate(lists.sparkSession, f"{folder}/graphs")
 
     def if_unfinished(graph: Values) -> Iterator[Values]:
         location, body = storage.inside(root, graph["file_path"]), graph["body"].encode()

@@ -6,9 +6,12 @@ from pyspark.sql.types import StructType
 
 from airlattice.defaults import LATEST_YEAR
 from airlattice.operators import periods, records
+from airlattice.plans.ingest.dimension_tables import DimensionTables
+from airlattice.plans.ingest.evolving_table import EvolvingMarketTable, further_values
 from airlattice.plans.ingest.loading import add_inferred_columns, archives_to_links, ingest_archives, load_tree
 from airlattice.plans.ingest.market_table import MarketTable
 from airlattice.plans.ingest.mirror import mirror_archives
+from airlattice.plans.ingest.repair import repair_tree
 from airlattice.schemas import MARKET, MARKET_COLUMNS, PERIOD
 from airlattice.sinks.files import write_files
 from airlattice.sinks.tables import write_table
@@ -18,7 +21,7 @@ from airlattice.sources.csv_records import read_contents, read_headers, read_zip
 from airlattice.sources.download import Site
 from airlattice.sources.files import csv_files, list_files
 from airlattice.sources.tables import Tables
-from airlattice.workspace import scratch_folder
+from airlattice.workspace import few_rows, scratch_folder
 
 ARCHIVE_PREFIX = "Survey_Market"
 
@@ -76,6 +79,39 @@ def load_csv_tree_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.markets().select(*table.columns().names)
 
 
+def evolve_market_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the delivered files load by load to one table, whose further columns appear and widen as they go.
+
+    One row per value in a further column of the final table, with that column's type and the load that set it.
+    """
+    files, table = Tables(spark, data_dir).deliveries, EvolvingMarketTable(spark, scratch_folder(spark, "markets"))
+    for (load_no,) in sorted(few_rows(files.select("load_no").distinct(), "loads")):
+        table.append(files.where(F.col("load_no") == load_no), load_no)
+    return further_values(table)
+
+
+def load_dimension_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill the airport and carrier tables from the lookup files, later editions replacing earlier ones.
+
+    Every stored row of both; `dimension` names its table, and the other table's columns are null.
+    """
+    stored = DimensionTables.below(spark, scratch_folder(spark, "dimensions"))
+    stored.load(Tables(spark, data_dir).lookup_files)
+    airports = stored.airports.read().select(F.lit("airport_codes").alias("dimension"), "*")
+    airlines = stored.airlines.read().select(F.lit("airlines").alias("dimension"), "*")
+    return airports.unionByName(airlines, allowMissingColumns=True)
+
+
+def repair_landing_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the landed tree against the site, and replace the files that are cut off or altered.
+
+    One row per landed file: its status, the archive that vouches for it, and its size and SHA-256 afterwards.
+    """
+    tables = Tables(spark, data_dir)
+    site, tree = Site(_restore(tables.archives, "archive_name")), _restore(tables.landed_files, "file_path")
+    return repair_tree(tables.archives, site, tree, scratch_folder(spark, "quarantine"))
+
+
 def ingest_survey(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the market table from nothing but the publisher's site.
 
@@ -131,7 +167,7 @@ def scan_zipped_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     origin = ["archive_name", "member_name"]
     untyped = read_zipped_contents(Tables(spark, data_dir).archives, ["archive_name"], Binding(MARKET_COLUMNS))
-    return records.accepted(records.type_records(untyped, origin)).select(*origin, "record_no", *MARKET_COLUMNS)
+    return records.accepted(records.type_records(untyped, origin), [*origin, "record_no"])
 
 
 def csv_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:

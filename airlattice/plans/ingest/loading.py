@@ -1,5 +1,6 @@
 """Loading CSV files and archives into the market table."""
 
+import uuid
 from collections.abc import Iterable, Iterator, Sequence
 
 from pyspark.sql import DataFrame
@@ -11,21 +12,22 @@ from airlattice.operators.graphs import RouteGraphs
 from airlattice.operators.periods import periods
 from airlattice.operators.records import inferred_fields
 from airlattice.operators.routes import select_markets
-from airlattice.plans.ingest.market_table import MarketTable
+from airlattice.plans.ingest.market_table import PART, MarketTable
 from airlattice.plans.ingest.mirror import fetch_missing, wanted_archives
-from airlattice.schemas import PERIOD
+from airlattice.schemas import META_PREFIX, PERIOD
 from airlattice.sinks.files import require_apart, retire_files
-from airlattice.sinks.tables import read_like, replace_partitions
+from airlattice.sinks.versioned import VersionedTable
 from airlattice.sources import archives
 from airlattice.sources.csv_batches import Binding
 from airlattice.sources.csv_records import read_stored_files
 from airlattice.sources.download import Site
 from airlattice.sources.files import csv_files, list_files
 from airlattice.tasks import Values, expand_rows
-from airlattice.workspace import pin
+from airlattice.workspace import locate, pin
 
 _ARCHIVE_PERIOD = ("archive_year", "archive_quarter")
 _ARCHIVE = ("archive_name", *_ARCHIVE_PERIOD)
+_STORED_PERIOD = {META_PREFIX + name: name for name in _ARCHIVE_PERIOD}
 
 
 def load_tree(
@@ -36,9 +38,9 @@ def load_tree(
     With `retire_to`, the files move there once their rows are stored, so that the next load skips them.
     """
     if retire_to:
-        require_apart(source, retire_to)
+        require_apart(table.spark, source, retire_to)
     files = pin(csv_files(list_files(table.spark, source)))
-    table.append(table.parse(files), partition_by)
+    table.append(table.parse(files), [PART, *partition_by])
     if retire_to:
         retire_files(files, source, retire_to)
 
@@ -59,10 +61,11 @@ def ingest_archives(
     """Fetch the listed archives that `root` lacks, check, unzip and load them, and report on each period.
 
     Members are unzipped as they are parsed, so only the zips take up room. The table is partitioned by the
-    archives' own periods, and those that are loaded are replaced. A rerun, or a restart after a stop,
-    therefore ends with the same table. A period whose archives now yield no rows keeps those it had.
+    archives' own periods, and each period that has a listed archive is replaced. A rerun, or a restart after a
+    stop, therefore ends with the same table. Markets and audit trail share their partition, so a period whose
+    archives have all gone bad loses its markets too.
     """
-    years = list(years)
+    years, root = list(years), locate(table.spark, root)
 
     def check(archive: Values) -> Iterator[Values]:
         """A row with the verdict on the archive, then one for each member to load."""
@@ -77,7 +80,7 @@ def ingest_archives(
     prepared = pin(expand_rows(fetched.withColumnsRenamed(dict(zip(PERIOD, _ARCHIVE_PERIOD))), check, adds, _ARCHIVE))
     checks = prepared.where(F.isnull("location")).select(*_ARCHIVE, "reason")
     records = table.parse(prepared.where(F.isnotnull("location")), keep=[*_ARCHIVE, "file_path"])
-    table.replace_partitions(records.unionByName(checks, allowMissingColumns=True), _ARCHIVE_PERIOD)
+    table.replace_partitions(records.unionByName(checks, allowMissingColumns=True), list(_STORED_PERIOD))
     return period_report(table, years)
 
 
@@ -89,7 +92,7 @@ def period_report(table: MarketTable, years: Iterable[int] = YEARS) -> DataFrame
         F.count_if(checked & F.isnotnull("reason")).alias("bad_archives"),
         F.count_if(F.col("record_no") > 0).alias("rejected_rows"),
     )
-    loaded = table.markets().groupBy(*_ARCHIVE_PERIOD).agg(
+    loaded = table.markets().withColumnsRenamed(_STORED_PERIOD).groupBy(*_ARCHIVE_PERIOD).agg(
         F.count("*").alias("loaded_rows"), F.sum("mktmilesflown").alias("total_miles")
     )
     counts = ["archives", "bad_archives", "loaded_rows", "rejected_rows"]
@@ -114,9 +117,13 @@ def archives_to_links(
     years: Iterable[int] = (LATEST_YEAR,),
     carriers: Iterable[str] | None = MAJOR_CARRIERS,
 ) -> DataFrame:
-    """Ingest the years' archives, then replace those years of the link table from the stored markets."""
+    """Ingest the years' archives, then replace those years of the link table from the stored markets.
+
+    The links are a `VersionedTable` by year, in which a year can also be replaced by nothing.
+    """
     years = list(years)
     ingest_archives(published, site, root, table, years)
     links = RouteGraphs.build(select_markets(table.markets(), years, carriers), airports, airlines).links()
-    replace_partitions(links, link_table, ["year"])
-    return read_like(links, link_table)
+    stored = VersionedTable(table.spark, link_table, links.schema, ["year"])
+    stored.rewrite(periods(table.spark, years), lambda _stale: links, f"run-{uuid.uuid4().hex}")
+    return stored.read()

@@ -10,32 +10,33 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from airlattice import storage
 from airlattice.operators.records import type_records
-from airlattice.schemas import MARKET, MARKET_KEY
+from airlattice.schemas import MARKET, MARKET_KEY, META_PREFIX
 from airlattice.session import COMPILABLE_METHODS, unless_set
 from airlattice.sinks.tables import append_table, evened, replace_partitions
 from airlattice.sources.csv_batches import Binding
 from airlattice.sources.csv_records import column_names, read_stored_files
 from airlattice.sources.tables import read_if_present
-from airlattice.workspace import few_rows
+from airlattice.workspace import few_rows, locate
+
+PART = f"{META_PREFIX}part"
 
 _PROVENANCE = (
     "file_path string, record_no bigint, archive_name string, archive_year int, archive_quarter int, batch bigint"
 )
-_VERDICT = "reason string, bad_column string, bad_value string, raw string"
-_WORKING_COLUMNS = {"part", "other_columns", "texts", "header", "complete"}
+_AUDIT = f"{_PROVENANCE}, reason string, bad_column string, bad_value string, raw string"
 _COLUMN_LIST = "_columns.json"
-_MOST_COLUMNS = 500
 
 
-@dataclass(frozen=True)
+@dataclass
 class MarketTable:
-    """A Parquet folder with the partitions `part=markets` and `part=audit`.
+    """A Parquet table whose column `meta_part` tells the `markets` from the rows of the `audit` trail.
 
-    One write fills both, so the input is parsed once and no refused record can go unrecorded. Each loader
-    partitions the table further in its own way, so a table takes one kind of loader.
+    One write stores both, so the input is parsed once and no refused record can go unrecorded. Each loader
+    partitions the table in its own way, so a table takes one kind of loader.
 
-    The table grows a text column for each further name that its files bring, and lists these in
-    `_columns.json`. What cannot be a column is kept in the map `other_columns`. `null_texts` are read as null.
+    The table grows a text column for each further name that its files bring, whatever the name and however
+    many there are, and lists these in `_columns.json`. Its own columns all begin with `meta_`. `null_texts` are
+    read as null.
     """
 
     spark: SparkSession
@@ -44,30 +45,30 @@ class MarketTable:
     key: str = MARKET_KEY
     null_texts: Sequence[str] = ("",)
 
+    def __post_init__(self) -> None:
+        self.folder = locate(self.spark, self.folder)
+
     def columns(self) -> StructType:
         """The declared columns, then those that loads have added."""
         stored = []
         if storage.exists(f"{self.folder}/{_COLUMN_LIST}"):
             with storage.open_file(f"{self.folder}/{_COLUMN_LIST}") as column_list:
                 stored = StructType.fromJson(json.load(column_list))
-        return StructType([*self.declared, *(column for column in stored if column.name not in self.declared.names)])
+        return _extended(self.declared, stored)
 
     def add_columns(self, columns: Iterable[StructField]) -> None:
-        """Add those that are new, as long as there is room and the name is a free identifier."""
-        current = self.columns()
-        taken = {column.name for column in (*current, *_fields(f"{_PROVENANCE}, {_VERDICT}"))} | _WORKING_COLUMNS
-        new = [column for column in columns if column.name.isidentifier() and column.name not in taken]
-        extended = StructType([*current, *new[: max(0, _MOST_COLUMNS - len(current))]])
+        """Add those that are new."""
+        extended = _extended(self.columns(), columns)
         with storage.NewFiles(self.folder) as new_files, new_files.create(_COLUMN_LIST) as column_list:
             column_list.write(extended.json().encode())
 
     def markets(self) -> DataFrame:
-        """The accepted records, with where they came from."""
-        return self._read("markets", [*self.columns(), *_fields(f"other_columns map<string, string>, {_PROVENANCE}")])
+        """The accepted records. Where they came from is in `meta_file_path`, `meta_record_no` and the like."""
+        return self._read("markets", [*self.columns(), *_own_fields(_PROVENANCE)])
 
     def audit(self) -> DataFrame:
         """Every refusal, and one row without a record_no for each archive that was checked."""
-        return self._read("audit", _fields(f"{_PROVENANCE}, {_VERDICT}"))
+        return self._read("audit", _own_fields(_AUDIT)).toDF(*StructType.fromDDL(_AUDIT).names)
 
     def rejects(self) -> DataFrame:
         """The archives, files and records that were set aside, each with its reason."""
@@ -75,26 +76,25 @@ class MarketTable:
 
     def parse(self, files: DataFrame, keep: Sequence[str] = ("file_path",)) -> DataFrame:
         """Make room for the columns of a fixed list of stored CSV files, and type and check their records."""
-        names = column_names(files, having=self.key).orderBy("name").limit(_MOST_COLUMNS)
-        self.add_columns(StructField(name, StringType()) for (name,) in few_rows(names, "columns"))
+        names = sorted(few_rows(column_names(files, having=self.key), "columns"))
+        self.add_columns(StructField(name, StringType()) for (name,) in names)
         columns = self.columns()
         records = read_stored_files(files, keep, Binding(columns.names))
-        return type_records(records, keep, columns, self.key, self.null_texts)
+        return type_records(records, keep, columns, self.key, self.null_texts).drop("other_columns")
 
     def append(self, records: DataFrame, partition_by: Sequence[str]) -> None:
-        self._write(append_table, records, ["part", *partition_by])
+        self._write(append_table, records, list(partition_by))
 
     def replace_partitions(self, records: DataFrame, partition_by: Sequence[str]) -> None:
-        self._write(replace_partitions, records, ["part", *partition_by])
+        self._write(replace_partitions, records, list(partition_by))
 
     def _write(self, write: Callable[[DataFrame, str, list[str]], None], records: DataFrame, layout: list[str]) -> None:
         if (stored := self._stored_layout()) != layout and stored:
             raise ValueError(f"{self.folder} is partitioned by {stored}, but this loader needs {layout}.")
-        is_market = F.isnull("reason") & F.isnotnull("record_no")
-        values = {name: F.when(is_market, F.col(name)) for name in (*self.columns().names, "other_columns")}
-        parted = records.withColumns(values | {"part": F.when(is_market, "markets").otherwise("audit")})
+        parted = records.withColumn("part", F.nvl2("fields", F.lit("markets"), F.lit("audit")))
+        own = (F.col(name).alias(META_PREFIX + name) for name in parted.columns if name != "fields")
         with unless_set(self.spark, COMPILABLE_METHODS):
-            write(evened(parted, layout), self.folder, layout)
+            write(evened(parted.select("fields.*", *own), layout), self.folder, layout)
 
     def _stored_layout(self) -> list[str]:
         """The partition columns, going by the folders above one stored file."""
@@ -104,8 +104,14 @@ class MarketTable:
         return layout if storage.entries(folder) else []
 
     def _read(self, part: str, fields: list[StructField]) -> DataFrame:
-        return read_if_present(self.spark, f"{self.folder}/part={part}", StructType(fields))
+        stored = read_if_present(self.spark, self.folder, StructType(fields).add(PART, "string"))
+        return stored.where(F.col(PART) == part).drop(PART)
+
+
+def _extended(schema: StructType, columns: Iterable[StructField]) -> StructType:
+    known = set(schema.names)
+    return StructType([*schema, *(column for column in columns if column.name not in known)])
 
 
-def _fields(declaration: str) -> list[StructField]:
-    return StructType.fromDDL(declaration).fields
+def _own_fields(declaration: str) -> list[StructField]:
+    return [StructField(META_PREFIX + column.name, column.dataType) for column in StructType.fromDDL(declaration)]

@@ -11,7 +11,7 @@ from airlattice.operators.periods import archive_paths
 from airlattice.sources import archives
 from airlattice.sources.download import Site
 from airlattice.tasks import Values, expand_rows
-from airlattice.workspace import cores, pin
+from airlattice.workspace import cores, locate, pin
 
 KEPT, FETCHED, EXTRACTED, FAILED = "kept", "fetched", "extracted", "failed"
 
@@ -27,6 +27,7 @@ def fetch_missing(wanted: DataFrame, site: Site, root: str) -> DataFrame:
 
     Only as many tasks as the site allows take part; what follows has all cores again.
     """
+    site, root = site.located(wanted.sparkSession), locate(wanted.sparkSession, root)
 
     def fetch(archive: Values) -> Iterator[Values]:
         present = storage.file_size(storage.inside(root, archive["zip_path"])) is not None
@@ -45,6 +46,7 @@ def mirror_archives(published: DataFrame, site: Site, root: str, years: Iterable
     A zip or CSV file that exists is kept, so a rerun only does what is left. An archive is unzipped only
     if all its members are sound, and a failure writes nothing and stops no other archive.
     """
+    root = locate(published.sparkSession, root)
 
     def measure(archive: Values) -> Iterator[Values]:
         locations = {kind: storage.inside(root, archive[f"{kind}_path"]) for kind in ("zip", "csv")}

@@ -37,6 +37,8 @@ MARKET = _table(
 )
 MARKET_COLUMNS = tuple(MARKET.names)
 MARKET_KEY = "itinid"
+# Begins the names of the columns that a loader adds to those of its files.
+META_PREFIX = "meta_"
 
 PERIOD = ("year", "quarter")
 GRAPH = ("year", "carrier")
@@ -73,3 +75,7 @@ ARCHIVE = _table(
 )
 
 LANDED_FILE = _table(file_path=StringType(), modified_at=TimestampNTZType(), content=BinaryType())
+
+LOOKUP_FILE = _table(file_id=LongType(), lookup=StringType(), published_at=TimestampNTZType(), content=BinaryType())
+
+DELIVERED_FILE = _table(file_id=LongType(), load_no=IntegerType(), content=BinaryType())

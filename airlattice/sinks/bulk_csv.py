@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from airlattice import storage
+from airlattice.functions.names import column
 from airlattice.functions.text import csv_field
 from airlattice.session import COMPILABLE_METHODS, unless_set
 from airlattice.sources.csv_records import read_stored_files
 from airlattice.sources.database import quoted
 from airlattice.sources.files import list_files
+from airlattice.workspace import locate
 
 COLUMN_LIST = "columns.txt"
 RECORDS = "records"
@@ -20,12 +22,12 @@ def write_bulk_csv(rows: DataFrame, folder: str) -> DataFrame:
     Returns each record as the column `line`, read from the written files.
     """
     spark, records = rows.sparkSession, f"{folder}/{RECORDS}"
-    line = F.concat_ws(",", *(csv_field(rows[field.name], field.dataType) for field in rows.schema))
+    line = F.concat_ws(",", *(csv_field(column(field.name), field.dataType) for field in rows.schema))
     seen = Observation()
     lines = rows.select(line.alias("line")).observe(seen, F.count_if(F.col("line").contains("\n")).alias("broken"))
     with unless_set(spark, COMPILABLE_METHODS):
         lines.write.text(records)
-    with storage.NewFiles(folder) as new_files, new_files.create(COLUMN_LIST) as column_list:
+    with storage.NewFiles(locate(spark, folder)) as new_files, new_files.create(COLUMN_LIST) as column_list:
         column_list.write((", ".join(map(quoted, rows.columns)) + "\n").encode())
 
     if seen.get.get("broken"):

@@ -7,11 +7,12 @@ from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlattice import storage
 from airlattice.tasks import Values, expand_rows, run_for_effect
+from airlattice.workspace import locate
 
 LIST_SEPARATOR = ", "
 
@@ -22,6 +23,7 @@ def write_files(pieces: DataFrame, folder: str, path: Column, content: Column) -
     Neighbouring rows of a partition that share a path are joined, so a file need not fit in one row.
     A file appears under its name only when it is complete.
     """
+    folder = locate(pieces.sparkSession, folder)
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for file_path, runs in groupby(_joined_runs(batches), key=itemgetter(0)):
@@ -55,7 +57,7 @@ def write_integer_list(integers: DataFrame, folder: str) -> None:
 
     Each partition becomes a file; concatenated in the order of their names, the files are the list.
     """
-    if any(entry.base_name.startswith("part-") for entry in storage.entries(folder)):
+    if any(entry.base_name.startswith("part-") for entry in storage.entries(locate(integers.sparkSession, folder))):
         raise FileExistsError(f"{folder} holds the parts of another list.")
     separator = F.when(F.col("pos") > 0, LIST_SEPARATOR).otherwise("")
     path = F.concat(F.lit("part-"), F.lpad(F.spark_partition_id(), 8, "0"), F.lit(".txt"))
@@ -64,6 +66,7 @@ def write_integer_list(integers: DataFrame, folder: str) -> None:
 
 def retire_files(files: DataFrame, source: str, retired: str) -> None:
     """Move each `file_path` from the tree `source` to the tree `retired`. Nothing is deleted or replaced."""
+    source, retired = (locate(files.sparkSession, tree) for tree in (source, retired))
 
     def retire(file: Values) -> Iterator[Values]:
         old, new = storage.inside(source, file["file_path"]), storage.inside(retired, file["file_path"])
@@ -74,7 +77,7 @@ def retire_files(files: DataFrame, source: str, retired: str) -> None:
     run_for_effect(expand_rows(files.select("file_path"), retire, "file_path string"))
 
 
-def require_apart(source: str, retired: str) -> None:
-    """Refuse a folder for retired files in which the next load would find them again."""
-    if f"{storage.resolve(retired)[1]}/".startswith(f"{storage.resolve(source)[1]}/"):
-        raise ValueError("The folder for retired files must lie outside the source tree.")
+def require_apart(spark: SparkSession, source: str, aside: str) -> None:
+    """Refuse to set files aside in a folder where the next load would find them again."""
+    if f"{locate(spark, aside)}/".startswith(f"{locate(spark, source).rstrip('/')}/"):
+        raise ValueError(f"{aside} must lie outside the source tree.")

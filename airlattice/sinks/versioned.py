@@ -13,12 +13,12 @@ from airlattice import storage
 from airlattice.session import SPLIT_HOT_KEYS, unless_set
 from airlattice.sinks.tables import append_table, evened
 from airlattice.sources.tables import empty_frame
-from airlattice.workspace import broadcast_if_small, few_rows
+from airlattice.workspace import broadcast_if_small, few_rows, locate
 
 _SLICE = "slice"
 
 
-@dataclass(frozen=True)
+@dataclass
 class VersionedTable:
     """A table in slices, one for each combination of the whole-number or date columns in `slice_by`.
 
@@ -32,6 +32,9 @@ class VersionedTable:
     schema: StructType
     slice_by: Sequence[str]
 
+    def __post_init__(self) -> None:
+        self.folder = locate(self.spark, self.folder)
+
     def read(self) -> DataFrame:
         return self._read(self._current().values())
 
@@ -50,8 +53,9 @@ class VersionedTable:
         untouched = self._current()
         names = list(untouched)
         if names and self.slice_by:
-            names = [name for (name,) in few_rows(touched.select(self._slice()).distinct(), "table slices")]
-        stale = [untouched.pop(name) for name in names if name in untouched]
+            stored = touched.select(self._slice()).where(F.col(_SLICE).isin(names)).distinct()
+            names = [name for (name,) in few_rows(stored, "table slices", len(names))]
+        stale = [untouched.pop(name) for name in names]
         self._commit(revise(self._read(stale)), untouched, change)
 
     def upsert(self, rows: DataFrame, key: Sequence[str], change: str) -> None:
@@ -115,6 +119,8 @@ class VersionedTable:
         sliced = rows.select(*self.schema.names, self._slice())
         with unless_set(self.spark, SPLIT_HOT_KEYS):
             append_table(evened(sliced, [_SLICE]), f"{self.folder}/{data}", [_SLICE])
+        if not storage.exists(f"{self.folder}/{data}"):
+            raise storage.StorageError(f"Spark has written {self.folder}/{data}, but it cannot be seen from here.")
         written = self._slices_in(data)
         if strays := sorted(written.keys() & untouched.keys()):
             raise ValueError(f"Change {change} has rows for slices that it did not declare: {strays}")

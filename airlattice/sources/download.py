@@ -7,9 +7,13 @@ import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
+
+from pyspark.sql import SparkSession
 
 from airlattice import storage
+from airlattice.workspace import locate
 
 _WORTH_RETRYING = (408, 425, 429, 500, 502, 503, 504)
 
@@ -32,6 +36,14 @@ class Site:
     attempts: int = 3
     pause_seconds: float = 2
 
+    @property
+    def is_web(self) -> bool:
+        return self.address.startswith(("http://", "https://"))
+
+    def located(self, spark: SparkSession) -> Self:
+        """The same site under an address that means the same in every task."""
+        return self if self.is_web else replace(self, address=locate(spark, self.address))
+
     def download(self, name: str, folder: str) -> bool:
         """Copy the file `name` into `folder`. Returns False, having written nothing, if the site fails."""
         for attempt in range(self.attempts):
@@ -49,7 +61,7 @@ class Site:
 
     def _blocks(self, name: str) -> Iterator[bytes]:
         try:
-            if self.address.startswith(("http://", "https://")):
+            if self.is_web:
                 yield from self._web_blocks(name)
             else:
                 with storage.open_file(storage.inside(self.address, name)) as source:

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airlattice import schemas, storage
+from airlattice.functions.names import column
+from airlattice.workspace import locate
 
 
 @dataclass(frozen=True)
@@ -48,6 +50,14 @@ class Tables:
     def landed_files(self) -> DataFrame:
         return self._read("landing_files", schemas.LANDED_FILE)
 
+    @property
+    def lookup_files(self) -> DataFrame:
+        return self._read("lookup_files", schemas.LOOKUP_FILE)
+
+    @property
+    def deliveries(self) -> DataFrame:
+        return self._read("csv_deliveries", schemas.DELIVERED_FILE)
+
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame that the optimizer knows to be empty, so that joins and unions with it cost nothing."""
@@ -56,6 +66,6 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
 
 def read_if_present(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """A Parquet table that may not have received any rows yet."""
-    if not storage.exists(folder):
+    if not storage.exists(locate(spark, folder)):
         return empty_frame(spark, schema)
-    return spark.read.schema(schema).parquet(folder).select(*schema.names)
+    return spark.read.schema(schema).parquet(folder).select(*map(column, schema.names))

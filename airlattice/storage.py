@@ -1,6 +1,7 @@
 """File access from inside tasks, for what Spark's readers and writers cannot do: zips and exact names.
 
 A location is a path on a shared mount or a URI (`file:`, `hdfs:`, `s3a:`, `gs:`), never percent-encoded.
+A caller's path first goes through `workspace.locate`, since Spark may take a bare one to be on another system.
 """
 
 import io

@@ -28,7 +28,7 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     for wave in (age > old, (age <= old) & (age > young), age <= young):
         write_files(files.where(wave), f"{folder}/tree", F.col("file_path"), F.col("content"))
         watch_tree(f"{folder}/tree", table, f"{folder}/state").awaitTermination()
-    return table.markets().groupBy("file_path").agg(
+    return table.markets().groupBy(F.col("meta_file_path").alias("file_path")).agg(
         F.count("*").alias("loaded_rows"),
         F.count_distinct("itinid").alias("itineraries"),
         F.sum("mktmilesflown").alias("total_miles"),

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from airlattice.plans.ingest.market_table import MarketTable
-from airlattice.schemas import PERIOD
+from airlattice.plans.ingest.market_table import PART, MarketTable
+from airlattice.schemas import META_PREFIX, PERIOD
 from airlattice.sinks.files import require_apart, retire_files
 from airlattice.sources.files import csv_files, list_files_at
 from airlattice.sources.tables import read_if_present
@@ -19,22 +19,29 @@ def watch_tree(
 
     Every trigger lists the tree on the executors, and the stream's state passes each path once, whatever
     the file's name or age. Rows are partitioned by period and batch, so a repeated batch replaces itself.
-    With `retire_to`, a batch's files move there at the next trigger, when it can no longer be repeated.
+
+    With `retire_to`, a batch's files move there once it can no longer be repeated: at the next trigger or, in
+    a single run, at its end, which this call then waits for.
     """
     spark = table.spark
     if retire_to:
-        require_apart(source, retire_to)
+        require_apart(spark, source, retire_to)
+    ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    unseen = csv_files(list_files_at(ticks, source)).dropDuplicates(["file_path"])
 
-    def load(new_files: DataFrame, batch: int) -> None:
-        def files_of(number: int) -> DataFrame:
-            return read_if_present(spark, f"{state}/files/batch={number}", new_files.schema)
+    def files_of(batch: int) -> DataFrame:
+        return read_if_present(spark, f"{state}/files/batch={batch}", unseen.schema)
 
+    def load(new_files: DataFrame, batch: int) -> None:
         write_batch(new_files, f"{state}/files", batch)
         if (files := files_of(batch)).inputFiles():
-            table.replace_partitions(table.parse(files).withColumn("batch", F.lit(batch)), [*PERIOD, "batch"])
+            records = table.parse(files).withColumn("batch", F.lit(batch))
+            table.replace_partitions(records, [PART, *PERIOD, f"{META_PREFIX}batch"])
         if retire_to:
             retire_files(files_of(batch - 1), source, retire_to)
 
-    ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
-    unseen = csv_files(list_files_at(ticks, source)).dropDuplicates(["file_path"])
-    return start_stream(unseen, f"{state}/checkpoint", load, every)
+    stream = start_stream(unseen, f"{state}/checkpoint", load, every)
+    if retire_to and not every:
+        stream.awaitTermination()
+        retire_files(files_of(stream.lastProgress.batchId), source, retire_to)
+    return stream

@@ -68,18 +68,29 @@ class DistinctMarkets(LiveTable):
 
 
 class LatestMarkets(LiveTable):
-    """The latest version of each market and its number of deliveries. The table itself is the only state."""
+    """The latest version of each market and its number of deliveries. The table itself is the only state.
 
-    def __init__(self, staged: DataFrame, folder: str):
+    A batch stores its winners as a run of their own, and whenever `fan_in` runs span equally many batches they
+    are merged into one. So a row is rewritten, and a reader combines runs, only logarithmically often.
+    """
+
+    def __init__(self, staged: DataFrame, folder: str, fan_in: int = 4):
         super().__init__(staged, folder)
-        self.table = VersionedTable(self.spark, f"{folder}/table", latest_versions(staged).schema, PERIOD)
+        runs = latest_versions(staged).withColumn("run", F.lit(0).cast("long"))
+        self.table, self.fan_in = VersionedTable(self.spark, f"{folder}/table", runs.schema, ["run"]), fan_in
 
     def store(self, updates: DataFrame, batch: int) -> None:
-        arrived = self._adopt(latest_versions(updates))
-        self.table.merge(arrived, ["mktid"], lambda known: latest_versions(known.unionByName(arrived)), f"batch{batch}")
+        def merged(stored: DataFrame) -> DataFrame:
+            versions = stored.drop("run").unionByName(self._adopt(latest_versions(updates)))
+            return (latest_versions(versions) if span > 1 else versions).withColumn("run", F.lit(batch).cast("long"))
+
+        span = 1
+        while (batch + 1) % (span * self.fan_in) == 0:
+            span *= self.fan_in
+        self.table.rewrite(self.spark.range(batch + 1 - span, batch + 1, 1, 1).toDF("run"), merged, f"batch{batch}")
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return latest_versions(self.table.read())
 
 
 class LiveTotals(LiveTable):

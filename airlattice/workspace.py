@@ -27,13 +27,13 @@ def shared_folder(spark: SparkSession) -> str:
     elif current is None:
         if not is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="airlattice-"))
+        context.setCheckpointDir("file:" + tempfile.mkdtemp(prefix="airlattice-"))
     return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """The address of a new, unused folder in shared storage."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    return f"{locate(spark, shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
 
 
 def locate(spark: SparkSession, path: str) -> str:

@@ -9,12 +9,15 @@ import re
 import zipfile
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from contextlib import suppress
+from datetime import date
 from itertools import combinations
+from operator import itemgetter
 
 import numpy as np
 
 from airlattice.catalog import all_jobs, equivalent_sql
-from airlattice.schemas import MARKET, MARKET_COLUMNS
+from airlattice.schemas import AIRLINE, AIRPORT, MARKET, MARKET_COLUMNS
 from tests.comparing import database_over
 from tests.samples import read_table
 
@@ -27,10 +30,12 @@ def csv_rows(content: bytes) -> list[list[str]]:
     return [row for row in csv.reader(io.StringIO(content.decode("utf-8-sig"), newline="")) if row]
 
 
-def typed_value(name: str, text: str) -> object:
-    kind = KINDS.get(name, "string")
+def typed_value(name: str, text: str, kinds: dict[str, str] = KINDS) -> object:
+    kind = kinds.get(name, "string")
     if not text or kind == "string":
         return text or None
+    if kind == "date":
+        return date.fromisoformat(text if re.fullmatch(r"\d{4}-\d\d-\d\d", text) else "")
     value = float(text) if kind == "double" else int(text)
     limit = {"int": 2**31, "bigint": 2**63, "double": math.inf}[kind]
     if not -limit <= value < limit:
@@ -51,7 +56,8 @@ def load(content: bytes) -> tuple[list[dict], list[tuple]]:
         row = {"record_no": number}
         try:
             for name, text in zip(header, fields):
-                row[name.lower()] = typed_value(name.lower(), text)
+                key = name.lower() + ".1" * (name.lower() in row)
+                row |= {key: typed_value(key, text)} if name else {}
             good.append(row)
         except ValueError:
             bad.append((number, "bad_number", name, text))
@@ -97,6 +103,56 @@ def load_csv_tree_inferred(folder: str) -> Iterator[tuple]:
         yield *map(row.get, MARKET_COLUMNS), *(row.get(name) and kinds[name](row[name]) for name in further)
 
 
+def evolve_market_table(folder: str) -> Iterator[tuple]:
+    forms = {"bigint": (r"-?[0-9]{1,18}", int), "double": (r"-?[0-9]+(\.[0-9]+)?", float), "string": ("(?s).*", str)}
+    found = defaultdict(list)
+    for file in read_table(folder, "csv_deliveries"):
+        for row in load(file["content"])[0]:
+            for name in filter(row.get, row.keys() - {"record_no", *MARKET_COLUMNS}):
+                needed = next(kind for kind, (form, _) in forms.items() if re.fullmatch(form, row[name]))
+                found[name].append((needed, file["load_no"], file["file_id"], row.get("mktid"), row[name]))
+    for name, fields in found.items():
+        kind = max((needed for needed, *_ in fields), key=list(forms).index)
+        typed_in = min(load_no for needed, load_no, *_ in fields if needed == kind)
+        for *_, file_id, mktid, text in fields:
+            values = (forms[kind][1](text) if slot == kind else None for slot in forms)
+            yield file_id, mktid, name, kind, typed_in, *values
+
+
+def load_dimension_tables(folder: str) -> Iterator[tuple]:
+    lists = {"airports": (AIRPORT, 2), "carriers": (AIRLINE, 1)}
+    latest = {lookup: {} for lookup in lists}
+    for file in sorted(read_table(folder, "lookup_files"), key=lambda file: (file["published_at"], file["file_id"])):
+        if file["lookup"] not in lists:
+            continue
+        (schema, keys), edition = lists[file["lookup"]], defaultdict(list)
+        kinds = {field.name: field.dataType.simpleString() for field in schema}
+        header, *records = csv_rows(file["content"]) or [[]]
+        for fields in records:
+            with suppress(ValueError):
+                texts = dict(zip(map(str.lower, header), fields, strict=True))
+                row = tuple(typed_value(name, texts.get(name), kinds) for name in kinds)
+                if None not in row[:keys]:
+                    edition[row[0]].append(row)
+        latest[file["lookup"]] |= edition
+    yield from (("airport_codes", *rows[-1], None, None) for rows in latest["airports"].values())
+    yield from (("airlines", *[None] * len(AIRPORT), *row) for rows in latest["carriers"].values() for row in set(rows))
+
+
+def repair_landing_tree(folder: str) -> Iterator[tuple]:
+    vouched = {}
+    for archive in sorted(read_table(folder, "survey_archives"), key=itemgetter("published_at", "archive_name")):
+        status, members = unzip(archive["content"])
+        files = {archive["archive_name"]: archive["content"]} | members if status == "ok" else {}
+        vouched |= {f"data/{archive['year']}/{name}": (archive["archive_name"], data) for name, data in files.items()}
+    for file in read_table(folder, "landing_files"):
+        old = file["content"]
+        name, new = vouched.get(file["file_path"], (None, old))
+        status = "intact" if old == new else "cut_off" if new.startswith(old) else "altered"
+        digest = hashlib.sha256(new).hexdigest()
+        yield file["file_path"], name, status if name else "unverified", len(old), len(new), digest
+
+
 def stream_csv_ingest(folder: str) -> list[tuple]:
     return [
         (path, len(rows), len({row["itinid"] for row in rows} - {None}), total_miles(rows))
@@ -369,6 +425,9 @@ def new_link_prediction(folder: str) -> list[tuple]:
 EXPECTED_ROWS = {
     "load_csv_tree": load_csv_tree,
     "load_csv_tree_inferred": load_csv_tree_inferred,
+    "evolve_market_table": evolve_market_table,
+    "load_dimension_tables": load_dimension_tables,
+    "repair_landing_tree": repair_landing_tree,
     "stream_csv_ingest": stream_csv_ingest,
     "csv_rejects": csv_rejects,
     "scan_zipped_csv": scan_zipped_csv,

@@ -7,6 +7,7 @@ import warnings
 import zipfile
 from collections.abc import Iterable, Sequence
 from datetime import date, datetime, timedelta
+from itertools import cycle
 from pathlib import Path
 
 import pyarrow as pa
@@ -24,6 +25,8 @@ TABLES = {
     "airlines": schemas.AIRLINE,
     "survey_archives": schemas.ARCHIVE,
     "landing_files": schemas.LANDED_FILE,
+    "lookup_files": schemas.LOOKUP_FILE,
+    "csv_deliveries": schemas.DELIVERED_FILE,
 }
 HEADER = (
     "ItinID,MktID,MktCoupons,Year,Quarter,OriginAirportID,DestAirportID,AirportGroup,TkCarrier,OpCarrier,"
@@ -31,6 +34,13 @@ HEADER = (
 ).split(",")
 NOON = datetime(2020, 7, 1, 12)
 
+_EVOLVING_FILES = [
+    (2, b"ItinID,Gate,Tax.Paid,Late,Note,NOTE,Never\n1,007,-0,,1.50,1,\n2,8,123456789012345678,,2,,\nNA,x,,,,,\n"),
+    (5, b"Tax.Paid,ItinID,gate,File_Id,Column_Name,[a`b]\n0.10,4,1.0,5,6,1234567890123456789\n"),
+    (9, 'ItinID,Gate,Late,Note,"é, x"\n5,B7,3, 4,"""\\\n"\n'.encode()),
+    (11, b"Year,Gate,Other\n1,2,3\n"),
+]
+
 
 def frame(spark: SparkSession, schema: StructType | str, rows: Iterable[dict | Sequence]) -> DataFrame:
     """Rows given as dictionaries or tuples; what they leave out is null."""
@@ -152,6 +162,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     landed = {names[number % 5].format(number): text for number, text in enumerate(texts)}
     landed |= {"data/x.CSV": texts[0], "data/x.csv.tmp": texts[0], "data/2019/a1.csv": texts[0]}
     landed |= {"data/2019/a0.zip": archives[0][:50], "data/2012/a2.zip": archives[2], "data/2019/A3.zip": b"other"}
+    landed |= {"data/2019/a3.csv": texts[3][:9], "data/2020/a4.csv": b"", "data/2019/readme.html": b"same, and more"}
     return {
         "market_data": markets,
         "market_staging": [row | {"row_id": row_id} for row_id, row in enumerate(arrivals)],
@@ -161,9 +172,35 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         "landing_files": [
             {"file_path": path, "modified_at": pick(stamps), "content": content} for path, content in landed.items()
         ],
+        "lookup_files": [
+            {"file_id": number * 7 % 23, "lookup": lookup, "published_at": pick(stamps), "content": content}
+            for number, (lookup, content) in enumerate(_awkward_lookup_files(draw))
+        ],
+        "csv_deliveries": [
+            {"file_id": number, "load_no": load_no, "content": content}
+            for number, (load_no, content) in enumerate([*zip(cycle([9, 2, 5]), texts), *_EVOLVING_FILES])
+        ],
     }
 
 
+def _awkward_lookup_files(draw: random.Random) -> list[tuple[str, bytes]]:
+    def listing(**choices: list[str]) -> bytes:
+        header = draw.sample(list(choices), len(choices))
+        records = ([draw.choice(choices[name]) for name in header] + [""] * (draw.random() < 0.1) for _ in range(30))
+        return "\r\n".join(map(",".join, [header, *records])).encode()
+
+    numbers, names = ["", "NA", *map(str, range(12))], ["", "NA", "07", "7", '"a,""b""\nc"', "é ", "É"]
+    days = ["", "2019-02-28"] * 6 + ["2019-02-29", "2019-2-1", "2019-02-01T00", "0000-01-01", "1582-10-10"]
+    keys = {"AIRPORT_SEQ_ID": numbers, "Airport_Id": numbers}
+    airports = [listing(**keys, AIRPORT=names, LATITUDE=numbers, AIRPORT_THRU_DATE=days, X=names) for _ in range(4)]
+    carriers = [listing(Code=names + numbers, Description=names) for _ in range(4)]
+    return [
+        *zip(cycle(["airports"]), [*airports, listing(AIRPORT_SEQ_ID=numbers), listing(AIRPORT_ID=numbers), b""]),
+        *zip(cycle(["carriers"]), [*carriers, b"Code\nZZ\n07\n", b"Code,Description\n", b"<html>busy</html>"]),
+        ("Carriers", b"Code\nYY\n"),
+    ]
+
+
 def _awkward_csv_files(draw: random.Random, markets: list[dict]) -> list[bytes]:
     def regular(line_end: str) -> bytes:
         header = draw.sample([*HEADER, "Remarks", "BulkFare", ""], 17)[: draw.choice([17, 17, 15])]

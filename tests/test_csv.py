@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from airlattice import storage
 from airlattice.functions.text import plain_number, two_decimals
-from airlattice.operators.records import refused, type_records
+from airlattice.operators.records import accepted, refused, type_records
 from airlattice.schemas import MARKET_COLUMNS
 from airlattice.sinks.bulk_csv import write_bulk_csv
+from airlattice.sources import csv_records
 from airlattice.sources.csv_batches import Binding
 from airlattice.sources.csv_records import read_contents, read_stored_files, read_zipped_contents
 from airlattice.sources.csv_text import read_header, record_blocks, to_columns
@@ -62,7 +63,7 @@ def test_files_shared_among_tasks_give_the_records_of_whole_files(spark, tmp_pat
         source = frame(spark, "file_path string, content binary", packed.items())
         read = read_zipped_contents if "zip" in form else read_contents
 
-    records = read(source, ["file_path"], Binding(["x", "y"]), share_above)
+    records = read(source, ["file_path"], Binding(["x", "y"]), *([share_above] if "stored" in form else []))
     expected = [
         (path, number, *(row if len(row) == 2 else ["", ""]), len(row) == 2)
         for path, content in files.items()
@@ -93,12 +94,24 @@ def test_refused_records_keep_their_raw_text_and_name_the_leftmost_fault(spark):
 
 def test_further_texts_can_stand_for_null(spark):
     records = typed(spark, b"ItinID,Passengers,OpCarrier\n1,NA,NA\n", null_texts=["", "NA"])
-    assert tuples(records.select("itinid", "passengers", "opcarrier", "reason")) == [(1, None, None, None)]
+    assert tuples(accepted(records).select("itinid", "passengers", "opcarrier")) == [(1, None, None)]
 
 
 def test_repeated_names_bad_bytes_and_huge_fields_stop_nothing(spark):
     records = typed(spark, b"ItinID,ITINID,Note,note,OpCarrier\n1,2," + b"x" * 3_000_000 + b",y,U\xff\n")
-    assert tuples(records.select("itinid", F.length("other_columns.note"), "opcarrier")) == [(1, 3_000_000, "U�")]
+    ((itinid, carrier, others),) = tuples(records.select("fields.itinid", "fields.opcarrier", "other_columns"))
+    assert (itinid, carrier, dict(others)) == (1, "U�", {"itinid.1": "2", "note": "x" * 3_000_000, "note.1": "y"})
+
+
+def test_a_repeated_name_takes_the_first_free_suffix():
+    assert Binding().names(["A", "", "a", "A.1", "", "a", "meta_x"]) == ["a", "", "a.2", "a.1", "", "a.3", "meta_x.1"]
+
+
+def test_a_member_too_large_to_hold_is_unpacked_again(spark, monkeypatch):
+    monkeypatch.setattr(csv_records, "SPLIT_BYTES", 10)
+    zips = frame(spark, "content binary", [(zipped({"small.csv": b"x\n1\n", "large.csv": b"x\n" + b"2" * 20}),)])
+    records = read_zipped_contents(zips, [], Binding(["x"])).where("record_no > 0")
+    assert_rows(records.select("member_name", "texts.x"), [("small.csv", "1"), ("large.csv", "2" * 20)])
 
 
 @pytest.mark.parametrize("texts", [[None, "", " a ", 'b"c', "d,e", "f\\", "é😀", "g\rh"], ["i\nj", "\r\n", '"\n"']])

@@ -3,18 +3,24 @@
 import io
 import urllib.error
 import urllib.request
+from unittest.mock import Mock
 
 import pytest
+from pyspark import TaskContext
 
 from airlattice import schemas, storage
-from airlattice.plans.ingest.loading import add_inferred_columns, ingest_archives, load_tree
+from airlattice.plans.ingest.dimension_tables import DimensionTables
+from airlattice.plans.ingest.evolving_table import EvolvingMarketTable
+from airlattice.plans.ingest.loading import add_inferred_columns, archives_to_links, ingest_archives, load_tree
 from airlattice.plans.ingest.market_table import MarketTable
 from airlattice.plans.ingest.mirror import mirror_archives
+from airlattice.plans.ingest.repair import repair_tree
 from airlattice.sources import archives
+from airlattice.sources import files as file_source
 from airlattice.sources.download import Site
 from airlattice.sources.files import list_files
 from tests.comparing import assert_rows, tuples
-from tests.samples import failing_checksum, frame, read_tree, write_tree, zipped
+from tests.samples import NOON, failing_checksum, frame, read_tree, write_tree, zipped
 
 
 def markets_csv(*itinids, year=2019):
@@ -106,6 +112,40 @@ def test_a_wide_and_deep_tree_is_listed_whole(spark, tmp_path):
         list_files(spark, str(tmp_path / "misspelt"))
 
 
+@pytest.mark.parametrize("layout", ["data/{year}/{part}.csv", "{part}/deep/down/{year}/m.csv"])
+def test_a_few_folders_are_listed_by_several_tasks_however_many_cores_there_are(spark, tmp_path, monkeypatch, layout):
+    def signing_walk(*arguments):
+        task = f"{TaskContext.get().stageId()}/{TaskContext.get().partitionId()}"
+        return (entry | {"location": task} for entry in walk(*arguments))
+
+    walk = file_source._walk
+    monkeypatch.setattr(file_source, "_walk", signing_walk)
+    monkeypatch.setattr(file_source, "cores", lambda _spark: 64)
+    tree = {layout.format(year=year, part=part): b"" for year in range(2010, 2020) for part in ("_a", "b")}
+    listers = dict(tuples(list_files(spark, write_tree(tmp_path, tree)).select("file_path", "location")))
+    assert listers.keys() == tree.keys() and len(set(listers.values())) >= 8
+
+
+@pytest.mark.parametrize("inferred", [False, True])
+def test_every_named_column_is_kept_whatever_its_name_and_however_many(spark, tmp_path, inferred):
+    odd = ["Bulk Fare", "a.b", "x`y", "Fare-Class (é)", "*", "Reason", "Batch", "Fields", "value_0", "Note", "NOTE"]
+    headers = {"odd.csv": [*odd, "meta_part"], "wide.csv": [f"C{number}" for number in range(600)]}
+    texts = {
+        path: f"ItinID,{','.join(names)}\n1,{','.join(map(str, range(len(names))))}" for path, names in headers.items()
+    }
+    source = write_tree(tmp_path / "source", {path: text.encode() for path, text in texts.items()})
+    table = MarketTable(spark, f"{tmp_path}/table")
+    if inferred:
+        add_inferred_columns(source, table)
+    load_tree(source, table)
+
+    kind, further = int if inferred else str, table.columns().names[len(schemas.MARKET) :]
+    stored = {row["meta_file_path"]: row for row in table.markets().toArrow().to_pylist()}
+    for path, names in (headers | {"odd.csv": [*odd[:-1], "note.1", "meta_part.1"]}).items():
+        values = {name: stored[path][name] for name in further if stored[path][name] is not None}
+        assert values == {name.lower(): kind(number) for number, name in enumerate(names)}
+
+
 def test_loading_appends_keeps_unknown_columns_and_retires_only_stored_files(spark, tmp_path):
     files = {"a.csv": b"Year,BulkFare,ItinID,Part,\n2019,01,7,x,\nNA,0,8,,\n", "in/_b.csv": b"Year\n2019\n"}
     source, retired = write_tree(tmp_path / "source", files | {"c.CSV": b"other"}), str(tmp_path / "retired")
@@ -119,8 +159,8 @@ def test_loading_appends_keeps_unknown_columns_and_retires_only_stored_files(spa
 
     load_tree(source, table)
     load_tree(source, table, retired)
-    stored = table.markets().select("itinid", "year", "bulkfare", "other_columns")
-    assert_rows(stored, [(7, 2019, "01", [("part", "x")])] * 2)
+    stored = table.markets().select("itinid", "year", "bulkfare", "part")
+    assert_rows(stored, [(7, 2019, "01", "x")] * 2)
     assert_rows(
         table.rejects().select("file_path", "record_no", "reason", "raw"),
         [("a.csv", 2, "bad_number", "NA,0,8,,"), ("in/_b.csv", 0, "no_key_column", "Year")] * 2,
@@ -165,3 +205,72 @@ def test_ingest_replaces_the_periods_it_loads_and_leaves_the_others(spark, tmp_p
 
     with pytest.raises(ValueError, match="partitioned"):
         load_tree(root, table)
+
+
+def test_a_period_whose_archives_have_gone_bad_loses_its_rows_and_links(spark, tmp_path):
+    text = "ItinID,Year,OriginAirportID,DestAirportID,OpCarrier,MktMilesFlown\n1,{},1,2,UA,10\n"
+    published = {f"y{year}.zip": zipped({"m.csv": text.format(year).encode()}) for year in (2018, 2019)}
+    table, root = MarketTable(spark, f"{tmp_path}/table"), str(tmp_path / "tree")
+    places = listing(spark, y2018=2018, y2019=2019), Site(write_tree(tmp_path / "site", published)), root, table
+    dimensions = frame(spark, schemas.AIRPORT, [(1, 1, "A"), (2, 2, "B")]), frame(spark, schemas.AIRLINE, [("UA",)])
+
+    def linked_years(*years):
+        return archives_to_links(*places, *dimensions, f"{tmp_path}/links", years).select("year")
+
+    assert_rows(linked_years(2018, 2019), [(2018,), (2019,)])
+    write_tree(tmp_path / "tree", {"data/2019/y2019.zip": published["y2019.zip"][:-9]})
+    assert tuples(ingest_archives(*places, [2019]).where("archives > 0")) == [(2019, 1, 1, 1, 0, 0, None)]
+    assert tuples(table.markets().select("year")) == tuples(linked_years(2019)) == [(2018,)]
+
+
+def test_repair_keeps_the_damaged_copies_and_a_second_run_finds_nothing(spark, tmp_path):
+    published = {"old.zip": zipped({"m.csv": b"stale"}), "new.zip": zipped([("m.csv", b"first"), ("m.csv", b"right")])}
+    damaged = {"data/2019/m.csv": b"stale", "data/2019/new.zip": published["new.zip"][:20]}
+    listed = frame(spark, schemas.ARCHIVE, [("old.zip", 2019, 1, NOON), ("new.zip", 2019, 1, NOON.replace(hour=13))])
+    root = write_tree(tmp_path / "tree", damaged | {"own.csv": b"mine"})
+    places = listed, Site(write_tree(tmp_path / "site", published)), root, f"{tmp_path}/quarantine"
+
+    assert_rows(repair_tree(*places).select("status"), [("altered",), ("cut_off",), ("unverified",)])
+    mended = {"data/2019/m.csv": b"right", "data/2019/new.zip": published["new.zip"]}
+    assert read_tree(root) == mended | {"own.csv": b"mine"}
+    assert_rows(repair_tree(*places).select("status"), [("intact",), ("intact",), ("unverified",)])
+    assert {path.partition("/")[2]: content for path, content in read_tree(tmp_path / "quarantine").items()} == damaged
+
+
+def test_an_evolving_table_widens_without_rewriting_and_survives_a_stop(spark, tmp_path, monkeypatch):
+    def append(load_no, content):
+        table.append(frame(spark, "file_id long, content binary", [(load_no, content)]), load_no)
+        return table.read().select("itinid", "gate", "empty")
+
+    table = EvolvingMarketTable(spark, str(tmp_path))
+    assert tuples(append(1, b"Gate,ItinID,Empty\n007,1,\nx,NA,\n")) == [(1, 7, None)]
+    first_load = read_tree(tmp_path / "data")
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(storage, "move", Mock(side_effect=InterruptedError))
+        append(2, b"ItinID,Gate\n9,lost\n")
+    assert table.read().columns[0] == "itinid" and tuples(table.read().select("itinid", "gate")) == [(1, 7)]
+
+    for _ in range(2):
+        assert_rows(append(2, b"ItinID,Gate\n2,1.50\n"), [(1, 7.0, None), (2, 1.5, None)])
+    assert_rows(append(4, b"ItinID,Gate\n3,B\n"), [(1, "007", None), (2, "1.50", None), (3, "B", None)])
+    assert first_load.items() <= read_tree(tmp_path / "data").items()
+    assert tuples(table.rejects().select("file_id", "reason")) == [(1, "bad_number")]
+    with pytest.raises(ValueError, match="cannot follow"):
+        append(3, b"ItinID\n4\n")
+
+
+def test_dimension_tables_take_the_latest_good_edition_and_name_what_they_refuse(spark, tmp_path):
+    texts = [
+        ("carriers", b"Code,Description\nNA,Old\n07,Kept\n"),
+        ("carriers", b"Description,Code\nNew,NA\n,NA\nNew,NA\nNobody,\n"),
+        ("carriers", b"Code\n"),
+        ("airports", b"AIRPORT_SEQ_ID,AIRPORT_ID,AIRPORT_THRU_DATE\n1,5,\n1,6,\n1,7,2019-02-30\n"),
+    ]
+    files = frame(spark, schemas.LOOKUP_FILE, [(number, name, NOON, text) for number, (name, text) in enumerate(texts)])
+    stored = DimensionTables.below(spark, str(tmp_path))
+    stored.load(files)
+    stored.load(files)
+    assert_rows(stored.airlines.read(), [("NA", "New"), ("NA", None), ("07", "Kept")])
+    assert tuples(stored.airports.read().select("airport_id")) == [(6,)]
+    reasons = stored.rejects.read().select("file_id", "reason")
+    assert_rows(reasons, [(1, "missing_key"), (2, "no_records"), (3, "bad_date")])

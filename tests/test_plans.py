@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from airlattice import schemas, workspace
 from airlattice.catalog import all_jobs
 from airlattice.defaults import MAJOR_CARRIERS
-from airlattice.operators import changes
+from airlattice.operators import changes, fares
 from airlattice.operators.graph_formats import edge_lists
 from airlattice.operators.graphs import RouteGraphs
 from airlattice.operators.quality import with_airport_versions
 from airlattice.operators.routes import select_markets
+from airlattice.plans.ingest import jobs as ingest_jobs
+from airlattice.plans.upkeep.stored_tables import deduplicate
 from airlattice.session import unless_set
 from airlattice.sinks.tables import write_table
 from airlattice.sources.tables import Tables
@@ -67,6 +69,18 @@ def test_reports_read_the_markets_once_and_never_in_one_task(spark, data_dir, pl
     assert not any(operator in plan for operator in ("Python", "Arrow", "Cartesian", "NestedLoop", "SinglePartition"))
 
 
+@pytest.mark.parametrize("name", ["scan_zipped_csv", "csv_type_inference", "csv_rejects"])
+def test_file_bytes_are_scanned_once(spark, data_dir, plan_of, monkeypatch, name):
+    monkeypatch.setattr(ingest_jobs, "write_table", lambda rows, _folder: rows)
+    assert plan_of(all_jobs()[name](spark, data_dir)).count("FileScan") == 1
+
+
+def test_traffic_is_reduced_before_it_is_expanded_into_levels(spark, data_dir, plan_of):
+    plan = plan_of(all_jobs()["traffic_rollup"](spark, data_dir))
+    expanded = plan.partition("Expand")[2].partition("Exchange")[0]
+    assert plan.count("Expand") == 1 and "HashAggregate" in expanded and "itinid" not in expanded
+
+
 def test_airport_versions_are_added_without_shuffling_the_markets(spark, data_dir, plan_of):
     plan = plan_of(with_airport_versions(*Tables(spark, data_dir).star))
     assert "Exchange" not in plan.partition("market_data")[0]
@@ -96,14 +110,18 @@ def test_a_cluster_never_falls_back_on_a_local_folder(master):
         workspace.shared_folder(session)
 
 
-def test_a_hot_market_id_is_split_where_the_staged_rows_are_too_many_to_broadcast(spark, plan_of, monkeypatch):
-    def markets(count, mktid):
-        values = {field.name: F.col("id").cast(field.dataType) for field in schemas.MARKET}
-        return spark.range(count, numPartitions=4).withColumns(values | {"mktid": mktid})
+def numbered_markets(spark, count, **values):
+    numbers = {field.name: F.col("id").cast(field.dataType) for field in schemas.MARKET}
+    return spark.range(count, numPartitions=4).withColumns(numbers | values)
 
-    stored = markets(30_000, F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")))
-    staged = markets(10, F.col("id")).withColumnRenamed("id", "row_id").withColumn("loaded_at", F.lit(0))
-    monkeypatch.setattr(changes, "pin_for_join", lambda frame: workspace.pin_for_join(frame, max_bytes=0))
+
+def hot_key():
+    """Zero for a third of the rows."""
+    return F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
+
+
+@pytest.fixture
+def without_broadcasts(spark):
     at_this_scale = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
@@ -111,6 +129,30 @@ def test_a_hot_market_id_is_split_where_the_staged_rows_are_too_many_to_broadcas
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     }
     with unless_set(spark, at_this_scale):
-        preview = changes.staged_changes(stored, staged)
-        assert {row.mktid: row.stored_rows for row in preview.collect()}[0] == 10_000
+        yield
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+def test_a_hot_market_id_is_split_where_the_staged_rows_are_too_many_to_broadcast(spark, plan_of, monkeypatch):
+    staged = numbered_markets(spark, 10, loaded_at=F.lit(0)).withColumnRenamed("id", "row_id")
+    monkeypatch.setattr(changes, "pin_for_join", lambda frame: workspace.pin_for_join(frame, max_bytes=0))
+    preview = changes.staged_changes(numbered_markets(spark, 30_000, mktid=hot_key()), staged)
+    assert {row.mktid: row.stored_rows for row in preview.collect()}[0] == 10_000
     assert "skew=true" in plan_of(preview)
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+def test_a_market_id_with_very_many_versions_is_split(spark, plan_of, tmp_path):
+    distinct = deduplicate(numbered_markets(spark, 30_000, mktid=hot_key()), str(tmp_path))
+    assert sum(row.versions == 10_000 for row in distinct.collect()) == 10_000
+    assert "skew=true" in plan_of(distinct)
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+def test_a_hot_route_is_split_where_the_quartiles_are_too_many_to_broadcast(spark, plan_of, monkeypatch):
+    monkeypatch.setattr(fares, "broadcast_if_small", lambda frame: workspace.broadcast_if_small(frame, max_bytes=0))
+    fare = F.when(F.col("id") == 3, 1e6).otherwise(F.col("id"))
+    markets = numbered_markets(spark, 30_000, originairportid=hot_key(), destairportid=F.lit(1), mktfare=fare)
+    outliers = fares.fare_outliers(markets)
+    assert [(row.mktid, row.route_markets) for row in outliers.collect()] == [(3, 10_000)]
+    assert "skew=true" in plan_of(outliers)

@@ -4,6 +4,7 @@ import time
 from datetime import timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -62,6 +63,18 @@ def test_an_earlier_version_that_arrives_later_overwrites_nothing(deliver):
     assert_rows(stored.select("row_id", "year", "mktfare", "deliveries"), [(1, 2017, None, 2), (4, 2019, None, 2)])
 
 
+def test_upserts_write_rows_in_proportion_to_the_input_not_to_table_times_batches(spark, tmp_path):
+    batches, size = 20, 50
+    latest = LatestMarkets(frame(spark, schemas.STAGED_MARKET, []), str(tmp_path))
+    for batch in range(batches):
+        rows = [staged(row_id, row_id if row_id % size else 0) for row_id in range(batch * size, (batch + 1) * size)]
+        latest.store(frame(spark, schemas.STAGED_MARKET, rows), batch)
+    written = sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet"))
+    assert written <= 2.5 * batches * size and latest.table.read().select("run").distinct().count() == 2
+    once = [(row_id, row_id, 1) for row_id in range(batches * size) if row_id % size]
+    assert_rows(latest.read().select("mktid", "row_id", "deliveries"), [*once, (0, (batches - 1) * size, batches)])
+
+
 def test_a_link_is_withdrawn_when_its_opposite_from_the_lower_code_arrives(spark, deliver, airports):
     def links(arrivals, folder):
         return GraphLinks(arrivals, airports, frame(spark, schemas.AIRLINE, [("UA",), ("UA",)]), folder)
@@ -108,9 +121,10 @@ def test_each_landed_file_loads_once_and_is_retired_only_when_that_is_final(spar
     for arriving in (second, {"copy.csv": second["in/b.csv"]}, {}):
         write_tree(Path(source), arriving)
         watch()
-    assert_rows(table.markets().select("file_path", "itinid"), [("_a.csv", 1), ("in/b.csv", 2), ("copy.csv", 2)])
+        assert not read_tree(source)
+    assert_rows(table.markets().select("meta_file_path", "itinid"), [("_a.csv", 1), ("in/b.csv", 2), ("copy.csv", 2)])
     assert tuples(table.rejects().select("file_path", "record_no")) == [("_a.csv", 2)]
-    assert (tmp_path / "table/part=markets/year=2019/quarter=4").is_dir()
+    assert (tmp_path / "table/meta_part=markets/year=2019/quarter=4").is_dir()
     assert not read_tree(source) and len(read_tree(retired)) == 3
 
 
@@ -130,4 +144,4 @@ def test_a_running_watch_picks_up_a_file_that_lands_later(spark, tmp_path):
         wait_for_two_more_triggers()
     finally:
         watch.stop()
-    assert tuples(table.markets().select("file_path", "itinid")) == [("late.csv", 1)]
+    assert tuples(table.markets().select("meta_file_path", "itinid")) == [("late.csv", 1)]
