@@ -1,7 +1,10 @@
 """Airline origin-and-destination data on Spark: fetch and load archives, publish route graphs, run reports."""
 
 import argparse
+import json
+import sys
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,13 +16,17 @@ from airlattice.operators.graph_formats import FARES_SECTIONS, MILES_SECTIONS
 from airlattice.operators.graphs import RouteGraphs
 from airlattice.operators.periods import quarterly_archives
 from airlattice.operators.routes import select_markets
+from airlattice.plans.exchange.database_tables import DatabaseTables
 from airlattice.plans.graphs import publishing
+from airlattice.plans.ingest.dimension_tables import DimensionTables
 from airlattice.plans.ingest.loading import add_inferred_columns, ingest_archives, load_tree
 from airlattice.plans.ingest.market_table import MarketTable
 from airlattice.plans.ingest.mirror import FAILED, mirror_archives
+from airlattice.plans.ingest.repair import repair_tree
 from airlattice.schemas import GRAPH
 from airlattice.session import start_session
 from airlattice.sinks.files import write_integer_list
+from airlattice.sources.database import Database
 from airlattice.sources.download import Site
 from airlattice.sources.integers import random_integers
 from airlattice.sources.tables import Tables
@@ -36,24 +43,45 @@ Options = argparse.Namespace
 def fetch(spark: SparkSession, options: Options) -> bool:
     """Fetch and unzip the archives that a folder tree lacks. Exits with 1 if any failed."""
     report = mirror_archives(_published(spark, options), Site(options.site), options.folder, options.years)
-    return _show(report, (F.col("fetch_status") == FAILED) | (F.col("extract_status") == FAILED))
+    return _show(report, options, (F.col("fetch_status") == FAILED) | (F.col("extract_status") == FAILED))
+
+
+def repair(spark: SparkSession, options: Options) -> None:
+    """Replace the files of a folder tree that differ from what the site offers, keeping copies of the old ones."""
+    published = _published(spark, options)
+    dated = published if "published_at" in published.columns else published.withColumn("published_at", F.lit(0))
+    _show(repair_tree(dated, Site(options.site), options.folder, options.quarantine), options, F.lit(False))
 
 
 def ingest(spark: SparkSession, options: Options) -> bool:
     """Fetch, unzip and load the archives into the market table. Exits with 1 if any was bad."""
     table = MarketTable(spark, options.table)
     report = ingest_archives(_published(spark, options), Site(options.site), options.folder, table, options.years)
-    return _show(report.orderBy("year", "quarter"), F.col("bad_archives") > 0)
+    return _show(report.orderBy("year", "quarter"), options, F.col("bad_archives") > 0)
 
 
 def load(spark: SparkSession, options: Options) -> None:
-    """Append every CSV file of a folder tree to the market table."""
+    """Append every CSV file of a folder tree to the market table, in Parquet or in a database."""
+    if options.database:
+        if not options.rejects or options.infer_columns:
+            raise SystemExit("--database needs --rejects, and takes only the market columns.")
+        tables = _database_tables(spark, options)
+        tables.load_tree(options.folder, options.rejects, options.retire_to, all_or_nothing=not options.direct)
+        return
     table = MarketTable(spark, options.table)
     if options.infer_columns:
         add_inferred_columns(options.folder, table)
     load_tree(options.folder, table, options.retire_to)
 
 
+def lookups(spark: SparkSession, options: Options) -> None:
+    """Fill the airport and carrier tables from the publisher's lookup files."""
+    stored = DimensionTables.below(spark, options.dimensions)
+    stored.load(Tables(spark, options.data).lookup_files)
+    if options.database:
+        _database_tables(spark, options).add_dimensions(stored.airports.read(), stored.airlines.read())
+
+
 def watch(spark: SparkSession, options: Options) -> None:
     """Append each new CSV file of a folder tree to the market table exactly once."""
     table = MarketTable(spark, options.table)
@@ -62,11 +90,10 @@ def watch(spark: SparkSession, options: Options) -> None:
 
 def graphs(spark: SparkSession, options: Options) -> None:
     """Publish route graphs as files."""
-    tables, measures = Tables(spark, options.data), [MEASURES[name] for name in options.weights]
-    markets = MarketTable(spark, options.table).markets() if options.table else tables.markets
+    (markets, airports, airlines), measures = _star(spark, options), [MEASURES[name] for name in options.weights]
     chosen = select_markets(markets, options.years, options.carriers, options.quarters)
     keys = publishing.QUARTERLY_GRAPH if options.by_quarter else GRAPH
-    built = RouteGraphs.build(chosen, tables.airports, tables.airlines, measures, keys)
+    built = RouteGraphs.build(chosen, airports, airlines, measures, keys)
     if options.format == "edges":
         publishing.publish_edge_lists(built, options.output, measures)
     elif options.format == "json":
@@ -97,9 +124,37 @@ def _published(spark: SparkSession, options: Options) -> DataFrame:
     return quarterly_archives(spark, options.prefix, options.years)
 
 
-def _show(report: DataFrame, is_failure: Column) -> bool:
+def _show(report: DataFrame, options: Options, is_failure: Column) -> bool:
+    """Show the start of a report and every failure in it, and store all of it if that is asked for."""
+    if options.report:
+        report.write.parquet(options.report)
     report.show(_SHOWN_ROWS, truncate=False)
-    return not report.where(is_failure).isEmpty()
+    failed = False
+    for failure in report.where(is_failure).toLocalIterator():
+        print("Failed:", failure.asDict(), file=sys.stderr)
+        failed = True
+    return failed
+
+
+def _database_tables(spark: SparkSession, options: Options) -> DatabaseTables:
+    properties = json.loads(Path(options.properties).read_text(encoding="utf-8")) if options.properties else {}
+    names = options.table or DatabaseTables.market_table, options.airport_table, options.airline_table, options.schema
+    column_names = dict(pair.split("=", 1) for pair in options.columns)
+    return DatabaseTables(spark, Database(options.database, properties), *names, column_names)
+
+
+def _star(spark: SparkSession, options: Options) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Markets, airports and airlines: from the database, else as loaded, else from the folder of input tables."""
+    if options.database:
+        return _database_tables(spark, options).star
+    if not options.data and not (options.table and options.dimensions):
+        raise SystemExit("Give --database, --data, or both --table and --dimensions.")
+    tables = Tables(spark, options.data)
+    markets = MarketTable(spark, options.table).markets() if options.table else tables.markets
+    if not options.dimensions:
+        return markets, tables.airports, tables.airlines
+    loaded = DimensionTables.below(spark, options.dimensions)
+    return markets, loaded.airports.read(), loaded.airlines.read()
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -116,7 +171,9 @@ def _parser() -> argparse.ArgumentParser:
     site, folder = "web address or folder that has the archives", "top of the folder tree"
     table, data = "folder of the market table", "folder of the input tables"
 
-    for fetching in (command(fetch, site=site, folder=folder), command(ingest, site=site, folder=folder, table=table)):
+    for action, own in ((fetch, {}), (ingest, {"table": table}), (repair, {"quarantine": "folder for damaged files"})):
+        fetching = command(action, site=site, folder=folder, **own)
+        fetching.add_argument("--report", help="a new folder for the whole report, as Parquet")
         fetching.add_argument("--years", type=int, nargs="+", default=list(YEARS))
         fetching.add_argument("--prefix", default=PUBLIC_ARCHIVE_PREFIX, help="of <prefix>_<year>_<quarter>.zip")
         fetching.add_argument("--listing", help="Parquet table of archive_name, year and quarter, for other names")
@@ -128,8 +185,10 @@ def _parser() -> argparse.ArgumentParser:
     for retiring in (loading, watching):
         retiring.add_argument("--retire-to", help="move files here once their rows are stored")
 
-    graphing = command(graphs, data=data, output="target folder or bucket")
+    graphing = command(graphs, output="target folder or bucket")
+    graphing.add_argument("--data", help=data)
     graphing.add_argument("--table", help="take the markets from this loaded table instead of market_data")
+    graphing.add_argument("--dimensions", help="take airports and airlines from this folder, which lookups has filled")
     graphing.add_argument("--years", type=int, nargs="+", default=[LATEST_YEAR])
     graphing.add_argument("--quarters", type=int, nargs="+", choices=QUARTERS, help="default: all")
     graphing.add_argument("--by-quarter", action="store_true", help="a graph per quarter instead of per year")
@@ -137,6 +196,19 @@ def _parser() -> argparse.ArgumentParser:
     graphing.add_argument("--weights", nargs="+", choices=list(MEASURES), default=[MILES.name])
     graphing.add_argument("--format", choices=("edges", "json", "sections"), default="edges")
 
+    looking_up = command(lookups, data=data, dimensions="folder for the two tables")
+    looking_up.set_defaults(table=None)
+    for connecting in (loading, graphing, looking_up):
+        database = connecting.add_argument_group("database", "With --database, --table is the name of a table in it.")
+        database.add_argument("--database", help="JDBC address")
+        database.add_argument("--properties", help="JSON file of connection properties, such as user and password")
+        database.add_argument("--schema")
+        database.add_argument("--airport-table", default=DatabaseTables.airport_table)
+        database.add_argument("--airline-table", default=DatabaseTables.airline_table)
+        database.add_argument("--columns", nargs="+", default=[], metavar="NAME=THEIRS", help="such as year=Year")
+    loading.add_argument("--rejects", help="with --database: folder for the refused records")
+    loading.add_argument("--direct", action="store_true", help="with --database: faster, but not all or nothing")
+
     drawing = command(integers, output="target folder")
     drawing.add_argument("count", type=int)
     drawing.add_argument("maximum", type=int)

@@ -1,11 +1,15 @@
 """The command line, from a made-up site to published graphs."""
 
+import json
+
 import pytest
 
 from airlattice import cli
 from airlattice.plans.ingest.market_table import MarketTable
+from airlattice.schemas import LOOKUP_FILE
+from airlattice.sources.database import embedded_database
 from tests.comparing import tuples
-from tests.samples import read_tree, write_tables, write_tree, zipped
+from tests.samples import NOON, read_tree, write_tables, write_tree, zipped
 
 
 @pytest.fixture
@@ -55,3 +59,36 @@ def test_a_job_can_be_run_by_name(spark, airlattice, awkward_dir, tmp_path):
 def test_integers(airlattice, tmp_path):
     assert airlattice("integers", 3, 0, "--output", tmp_path) == 0
     assert list(read_tree(tmp_path).values()) == [b"0, 0, 0"]
+
+
+def test_from_csv_and_lookup_files_through_a_database_to_edge_lists(spark, airlattice, tmp_path):
+    lists = {
+        "airports": b"AIRPORT_SEQ_ID,AIRPORT_ID,AIRPORT\n1,1,A\n2,2,B\n",
+        "carriers": b"Code,Description\nUA,Union\n",
+    }
+    files = [dict(zip(LOOKUP_FILE.names, (len(text), name, NOON, text))) for name, text in lists.items()]
+    data = write_tables(tmp_path, {"lookup_files": files})
+    text = b"ItinID,Year,OriginAirportID,DestAirportID,OpCarrier,MktMilesFlown\n1,2019,2,1,UA,25\n"
+    tree, dimensions = write_tree(tmp_path / "tree", {"a.csv": text}), ("--dimensions", tmp_path / "dimensions")
+    with embedded_database(spark) as database:
+        connection = ("--database", database.url, "--columns", "year=Year", "opcarrier=OpCarrier", "code=Code")
+        (tmp_path / "properties.json").write_text(json.dumps(database.properties))
+        connection += ("--properties", tmp_path / "properties.json")
+        assert airlattice("lookups", "--data", data, *dimensions, *connection) == 0
+        rejects = ("--rejects", tmp_path / "rejects")
+        assert airlattice("load", "--folder", tree, "--table", "Markets", *rejects, *connection) == 0
+        assert airlattice("graphs", "--table", "Markets", "--output", tmp_path / "out", *connection) == 0
+    assert airlattice("load", "--folder", tree, "--table", tmp_path / "table") == 0
+    assert airlattice("graphs", "--table", tmp_path / "table", *dimensions, "--output", tmp_path / "plain") == 0
+    expected = {"2019_Union_2_1_miles.text": b"\nedges.push_back(edge{1,0,25});\n"}
+    assert read_tree(tmp_path / "out") == read_tree(tmp_path / "plain") == expected
+
+
+def test_every_failed_archive_is_named_and_a_damaged_one_can_be_repaired(spark, airlattice, tmp_path, capsys):
+    whole = zipped({"m.csv": b"ItinID\n1\n"})
+    site = write_tree(tmp_path / "site", {"m_2019_1.zip": whole})
+    tree = write_tree(tmp_path / "tree", {"data/2019/m_2019_1.zip": b""})
+    places = ("--site", site, "--folder", tree, "--prefix", "m")
+    assert airlattice("repair", *places, "--quarantine", tmp_path / "damaged") == 0
+    assert airlattice("fetch", *places, "--years", *range(2000, 2020), "--report", tmp_path / "report") == 1
+    assert capsys.readouterr().err.count("Failed:") == spark.read.parquet(f"{tmp_path}/report").count() - 1 == 79

@@ -1,10 +1,16 @@
 """Files, versioned tables and databases: a write lands whole or not at all, and only once."""
 
+from unittest.mock import Mock
+
 import pytest
 from pyspark.sql import functions as F
 
 from airlattice import schemas, storage
-from airlattice.plans.exchange.database_reports import load_summary
+from airlattice.plans.exchange.database_reports import carrier_activity, load_summary
+from airlattice.plans.exchange.database_tables import DatabaseTables, csv_to_graphs
+from airlattice.plans.graphs.publishing import publish_route_graphs
+from airlattice.plans.ingest.loading import load_tree
+from airlattice.plans.ingest.market_table import MarketTable
 from airlattice.plans.quality.quarantine import split_markets
 from airlattice.plans.upkeep.stored_tables import MergedMarkets, StoredRouteTotals, deduplicate
 from airlattice.sinks import database as database_sink
@@ -15,7 +21,7 @@ from airlattice.sources.database import embedded_database, read_query, read_tabl
 from airlattice.sources.integers import random_integers
 from airlattice.sources.tables import Tables
 from tests.comparing import assert_rows, tuples
-from tests.samples import frame, market, read_tree, staged
+from tests.samples import HEADER, frame, market, read_tree, staged, write_tree
 
 ROW = "id int, year int, value string"
 
@@ -127,7 +133,7 @@ def test_a_failed_database_append_adds_nothing(spark, database):
     append_rows(frame(spark, "itinid int", [(1,)]), database, "markets")
     with pytest.raises(Exception, match="range"):
         append_rows(frame(spark, "itinid bigint", [(2,), (2**40,), (3,)]), database, "markets")
-    with pytest.raises(Exception, match="surplus"):
+    with pytest.raises(ValueError, match="has no column surplus, only itinid"):
         append_rows(frame(spark, "itinid int, surplus int", [(2, 2)]), database, "markets")
     with pytest.raises(ValueError, match="itinid"):
         append_rows(frame(spark, "other int", [(2,)]), database, "markets")
@@ -138,8 +144,8 @@ def test_a_failed_database_append_adds_nothing(spark, database):
 def test_rows_that_a_retried_task_inserts_twice_land_once(spark, database, monkeypatch):
     insert, doubled = database_sink._insert, []
 
-    def insert_twice_once(rows, *target):
-        insert(rows, *target)
+    def insert_twice_once(rows, *target, **mode):
+        insert(rows, *target, **mode)
         if not doubled and not rows.isEmpty():
             doubled.append(insert(rows, *target))
 
@@ -147,3 +153,28 @@ def test_rows_that_a_retried_task_inserts_twice_land_once(spark, database, monke
     append_rows(frame(spark, "itinid int", [(1,), (2,)]), database, "markets")
     assert doubled and table_names(spark, database) == [("markets",)]
     assert_rows(read_table(spark, database, "markets", "itinid"), [(1,), (2,)])
+
+
+def test_a_direct_append_needs_no_holding_table(spark, database, monkeypatch):
+    monkeypatch.setattr(database_sink, "_execute", Mock(side_effect=AssertionError))
+    for schema in ("ItinID int, Note string", "itinid int"):
+        assert append_rows(frame(spark, schema, [(1, "a"), (2,)]), database, "markets", all_or_nothing=False) == 2
+    assert_rows(read_table(spark, database, "markets", "itinid"), [(1, "a"), (1, None), (2, None), (2, None)])
+
+
+def test_graphs_by_way_of_a_database_equal_those_by_way_of_parquet(spark, database, awkward_dir, tmp_path):
+    given, source = Tables(spark, awkward_dir), str(tmp_path / "tree")
+    write_tree(tmp_path / "tree", dict(tuples(given.landed_files.select("file_path", "content"))))
+    names = {name.lower(): name for name in (*HEADER, "Code")} | {"description": "Carrier Name"}
+    tables = DatabaseTables(spark, database, "Market Data", schema="Survey", column_names=names)
+    csv_to_graphs(source, tables, given.airports, given.airlines, f"{tmp_path}/by_database", f"{tmp_path}/rejects")
+
+    table = MarketTable(spark, f"{tmp_path}/table")
+    load_tree(source, table)
+    publish_route_graphs(table.markets(), given.airports, given.airlines, f"{tmp_path}/by_parquet")
+    assert read_tree(tmp_path / "by_database") == read_tree(tmp_path / "by_parquet") != {}
+    assert spark.read.parquet(f"{tmp_path}/rejects").count() == table.rejects().count() > 0
+    assert read_table(spark, database, "Market Data", None, "Survey").columns == HEADER
+    assert not carrier_activity(spark, database, "Market Data", "airlines", schema="Survey").isEmpty()
+    tables.add_dimensions(given.airports, given.airlines)
+    assert_rows(tables.star[2], tuples(given.airlines))
