@@ -4,29 +4,47 @@ The number of steps grows with the logarithm of the longest chain. A node's neig
 minimum is aggregated and joined back, which Spark can split however many they are.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from airlattice.workspace import pin_as_table
 
 
+def per_key(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """Aggregates by a key, fit to be joined back to rows in which that key is hot.
+
+    Spark splits a hot join key only if both sides are shuffled for the join. Grouping by a wrapped key keeps it
+    from reusing the aggregation's partitions instead.
+    """
+    if isinstance(rows.schema[key].dataType, IntegralType):
+        return rows.groupBy(F.bitwise_not(key).alias(key)).agg(*aggregates).withColumn(key, F.bitwise_not(key))
+    return rows.groupBy(F.array(key).alias(key)).agg(*aggregates).withColumn(key, F.col(key)[0])
+
+
 def components(links: DataFrame) -> DataFrame:
-    """For links in two columns: each `node` but the least of its `component`, with that least node."""
+    """For stored links in two columns: each `node` but the least of its `component`, with that least node."""
     ends = F.col(links.columns[0]), F.col(links.columns[1])
-    downward = links.where(ends[0] != ends[1]).select(F.greatest(*ends).alias("node"), F.least(*ends).alias("other"))
-    edges = pin_as_table(downward.distinct())
+    edges = links.where(ends[0] != ends[1]).select(F.greatest(*ends).alias("node"), F.least(*ends).alias("other"))
     while True:
-        both_ways = edges.unionByName(edges.toDF("other", "node"))
-        around = both_ways.groupBy("node").agg(F.min("other").alias("least"), F.count("*").alias("degree"))
-        around = pin_as_table(around)
-        if around.where("least < node AND degree > 1").isEmpty():
+        edges = pin_as_table(_small_stars(_large_stars(edges)))
+        if _surroundings(edges).where("least < node AND degree > 1").isEmpty():
             return edges.toDF("node", "component")
-        larger = edges.toDF("larger", "node").join(around, "node")
-        edges = _small_stars(pin_as_table(larger.select("larger", F.least("least", "node")).toDF("node", "other")))
+
+
+def _surroundings(edges: DataFrame) -> DataFrame:
+    both_ways = edges.unionByName(edges.toDF("other", "node"))
+    return per_key(both_ways, "node", F.min("other").alias("least"), F.count("*").alias("degree"))
+
+
+def _large_stars(edges: DataFrame) -> DataFrame:
+    """Link each node's larger neighbours to the least of the node and all its neighbours."""
+    joined = edges.toDF("larger", "node").join(_surroundings(edges), "node")
+    return joined.select("larger", F.least("least", "node")).toDF("node", "other")
 
 
 def _small_stars(edges: DataFrame) -> DataFrame:
     """Link each node, and its smaller neighbours, to the least of these."""
-    joined = edges.join(pin_as_table(edges.groupBy("node").agg(F.min("other").alias("least"))), "node")
+    joined = edges.join(per_key(edges, "node", F.min("other").alias("least")), "node")
     moved = F.when(F.col("other") == F.col("least"), F.col("node")).otherwise(F.col("other"))
-    return pin_as_table(joined.select(moved, "least").toDF("node", "other").distinct())
+    return joined.select(moved, "least").toDF("node", "other").distinct()

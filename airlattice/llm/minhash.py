@@ -19,7 +19,7 @@ from airlattice.llm.learning import as_lists
 from airlattice.llm.ragged import Ragged, bounded_spans
 from airlattice.llm.texts import BLOCK_BYTES, BLOCK_ROWS, per_block
 
-_SIGNATURE = "n_shingles long, set_low long, set_high long, buckets array<long>, sketch array<long>"
+_SIGNATURE = "n_shingles long, set_digest binary, buckets array<long>, sketch array<long>"
 
 
 @dataclass(frozen=True)
@@ -84,9 +84,9 @@ class MinHasher:
         estimate = 1 + bits / (4 * self.samples) * F.log(1 - 2 * self.distance(sketch, other) / bits)
         return F.greatest(estimate, F.lit(0.0))
 
-    def suffices[T](self, overlap: T, size: T, other_size: T) -> T:
-        """Whether sets of these sizes are alike if they have `overlap` shingles in common."""
-        return 100 * overlap >= self.percent * (size + other_size - overlap)
+    def largest_partner(self, size: Column, overlap: Column) -> Column:
+        """The size of the largest set that is like one of `size` shingles if they have `overlap` in common."""
+        return F.floor((100 + self.percent) * overlap / self.percent) - size
 
     def confirmed(self, pairs: DataFrame) -> DataFrame:
         """The `node` and `other` of the pairs whose `text` and `other_text` are alike, going by their full sets."""
@@ -97,7 +97,7 @@ class MinHasher:
                 for start, stop in bounded_spans(sides[0].offsets + sides[1].offsets, 2 * BLOCK_BYTES, BLOCK_ROWS):
                     sets, others = (shingle_sets(side.span(start, stop), self.shingle_words) for side in sides)
                     overlaps = np.array([len(np.intersect1d(*pair, assume_unique=True)) for pair in zip(sets, others)])
-                    alike = self.suffices(overlaps, sets.lengths, others.lengths)
+                    alike = 100 * overlaps >= self.percent * (sets.lengths + others.lengths - overlaps)
                     yield batch.select(["node", "other"]).slice(start, stop - start).filter(alike)
 
         return pairs.mapInArrow(compare, "node long, other long")
@@ -106,8 +106,8 @@ class MinHasher:
         sets = shingle_sets(texts, self.shingle_words)
         filled = sets.lengths > 0
         starts = sets.offsets[:-1][filled]
-        digests, minima = np.zeros((2, len(sets)), np.uint64), np.zeros((self.samples, len(sets)), np.uint64)
-        digests[:, filled] = [np.add.reduceat(values, starts) for values in (sets.values, mix(sets.values))]
+        digests, minima = np.zeros((len(sets), 2), np.uint64), np.zeros((self.samples, len(sets)), np.uint64)
+        digests.T[:, filled] = [np.add.reduceat(values, starts) for values in (sets.values, mix(sets.values))]
 
         # The shingles are random numbers already, so multiplying by an odd one permutes them well enough.
         numbers = np.arange(self.samples, dtype=np.uint64)
@@ -124,5 +124,5 @@ class MinHasher:
         parities = np.bincount(flipped.ravel(), minlength=bits * len(sets)) & 1
         sketches = np.packbits(parities.astype(bool)).view(np.int64).reshape(len(sets), self.sketch_words)
         buckets = banded.sum(axis=2).astype(np.int64)
-        columns = [sets.lengths, *digests.view(np.int64), as_lists(buckets), as_lists(sketches)]
-        return pa.StructArray.from_arrays(columns, ["n_shingles", "set_low", "set_high", "buckets", "sketch"])
+        columns = [sets.lengths, pa.array(map(bytes, digests)), as_lists(buckets), as_lists(sketches)]
+        return pa.StructArray.from_arrays(columns, ["n_shingles", "set_digest", "buckets", "sketch"])

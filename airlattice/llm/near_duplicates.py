@@ -3,48 +3,46 @@
 Documents with equal sets become one node. Nodes that share a band's bucket are candidates, but a bucket may hold
 millions, so its pairs are never listed:
 
-1. Each node is tried against one anchor of its buckets, the one nearest by odd sketch. This alone connects a
-   group of near copies, with one comparison per member.
+1. A bucket's anchor is its most central member, the one whose buckets are fullest, as an original is among its
+   copies. Each node is tried against two of its anchors. This alone connects a group of near copies.
 2. A bucket is settled once it lies within one component. In the others, the *outsiders* are the members beyond
-   the largest component. A bucket with many is crowded, usually by a shared passage. Its members leave it if
-   they provably share too few shingles with other components, and the rest try new anchors.
+   the largest component. A bucket with more than a few is crowded, by a shared passage or by distant copies. Its
+   members are dealt anew into buckets of their rarest shingles, which provably keeps every alike pair together.
 3. The outsiders that remain are compared with the other components of their buckets, by sketch and in tiles.
 
 No step caps anything, and no link is accepted on a sketch's word.
 """
 
-from itertools import count
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airlattice.llm.components import components
+from airlattice.llm.components import components, per_key
 from airlattice.llm.minhash import MinHasher
 from airlattice.llm.texts import ids_and_texts
 from airlattice.session import SPLIT_HOT_KEYS, unless_set
 from airlattice.workspace import broadcast_if_small, pin_as_table
 
+FEW_OUTSIDERS = 8
 TILE = 1024
 
-_SET = ["set_low", "set_high"]
-# New anchors are tried for as long as a round leaves less than this share of the crowd.
-_PROGRESS = 0.8
-
 
-def near_duplicate_groups(docs: DataFrame, hasher: MinHasher = MinHasher(), tile: int = TILE) -> DataFrame:
+def near_duplicate_groups(
+    docs: DataFrame, hasher: MinHasher = MinHasher(), few_outsiders: int = FEW_OUTSIDERS, tile: int = TILE
+) -> DataFrame:
     """For each row: `doc_id`, `n_shingles`, the least id that links lead to as `component_id`, and `kept` if its own.
 
     Words are separated by ASCII white space, with A to Z in lower case. A text with fewer words than a shingle is
     one shingle; a null text, or one without words, has none and is linked with nothing. Rows that share an id are
-    one document, linked by one of its texts. A row without an id has no component and is kept. `tile` bounds the
-    members that a task compares at once, and changes no result.
+    one document, linked by one of its texts. A row without an id has no component and is kept. The last two
+    parameters only divide the work.
     """
     texts = ids_and_texts(docs).withColumn("text_hash", F.xxhash64("text"))
     with unless_set(docs.sparkSession, SPLIT_HOT_KEYS):
         signed = texts.withColumn("signature", hasher.signature(F.col("text")))
         signed = pin_as_table(signed.select("doc_id", "text_hash", "signature.*"))
-        nodes, copies = _distinct_sets(signed)
-        labels = _Search(nodes, texts, hasher, tile).labels()
+        copies = _equal_sets(signed)
+        nodes = signed.join(copies.where("doc_id = node"), ["doc_id", "text_hash"]).drop("doc_id").distinct()
+        labels = _label_nodes(pin_as_table(nodes), texts, hasher, few_outsiders, tile)
         groups = copies.join(labels, "node", "left").select("doc_id", F.coalesce("component", "node").alias("least"))
         grouped = pin_as_table(signed.select("doc_id", "n_shingles").join(groups, "doc_id", "left"))
     component = F.coalesce("least", "doc_id")
@@ -58,18 +56,55 @@ def drop_near_duplicates(docs: DataFrame, hasher: MinHasher = MinHasher()) -> Da
     return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
 
 
-def _distinct_sets(signed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """A signature for each distinct set, under its least id as `node`; and every `doc_id` with its node."""
+def _equal_sets(signed: DataFrame) -> DataFrame:
+    """Each `doc_id` that has shingles, the `text_hash` that stands for it, and as `node` the least id with its set."""
     chosen = (
         signed.where(F.isnotnull("doc_id") & (F.col("n_shingles") > 0))
         .groupBy("doc_id")
-        .agg(F.min("text_hash").alias("text_hash"), *(F.min_by(half, "text_hash").alias(half) for half in _SET))
-    )
-    firsts = pin_as_table(
-        chosen.groupBy(*_SET).agg(F.min("doc_id").alias("node"), F.min_by("text_hash", "doc_id").alias("text_hash"))
+        .agg(F.min("text_hash").alias("text_hash"), F.min_by("set_digest", "text_hash").alias("set_digest"))
     )
-    nodes = signed.withColumnRenamed("doc_id", "node").join(firsts, ["node", "text_hash"], "left_semi").drop(*_SET)
-    return pin_as_table(nodes.distinct()), chosen.join(firsts, _SET).select("doc_id", "node")
+    firsts = per_key(chosen, "set_digest", F.min("doc_id").alias("node"))
+    return pin_as_table(chosen.join(firsts, "set_digest").drop("set_digest"))
+
+
+def _label_nodes(nodes: DataFrame, texts: DataFrame, hasher: MinHasher, few_outsiders: int, tile: int) -> DataFrame:
+    """Each linked `node` but the least of its `component`.
+
+    A member of a bucket has its `n_shingles`, and as `limit` the size of the largest set it can be like there.
+    """
+    banded = nodes.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
+    shared = per_key(banded, "bucket", F.count("*").alias("members")).where("members > 1")
+    centrality = F.sum("members").over(Window.partitionBy("node"))
+    members = pin_as_table(banded.join(shared, "bucket").select(*banded.columns, centrality.alias("centrality")))
+    members = members.withColumn("limit", hasher.largest_partner(F.col("n_shingles"), F.col("n_shingles")))
+    candidates = _Candidates(nodes.join(members, "node", "left_semi"), texts, hasher)
+
+    labels = components(candidates.confirmed(_anchor_pairs(members, candidates)))
+    labelled = members.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    members, is_crowded = _unsettled(labelled.drop("centrality")), F.col("outsiders") > few_outsiders
+    crowd = members.where(is_crowded)
+    members = members.withColumn("redealt", F.max(is_crowded).over(Window.partitionBy("node"))).where(~is_crowded)
+    if not crowd.isEmpty():
+        by_shingle = _unsettled(pin_as_table(_by_rare_shingles(crowd, candidates)))
+        members = members.unionByName(by_shingle.withColumn("redealt", F.lit(False)))
+    links = candidates.confirmed(_outsider_pairs(members, candidates, tile))
+    return labels if links.isEmpty() else components(links.union(labels))
+
+
+class _Candidates:
+    """The stored odd sketches and texts of the nodes that share a bucket: what a pair is judged by."""
+
+    def __init__(self, nodes: DataFrame, texts: DataFrame, hasher: MinHasher):
+        nodes = pin_as_table(nodes.select("node", "text_hash", "sketch"))
+        wanted = broadcast_if_small(nodes.select(F.col("node").alias("doc_id"), "text_hash"))
+        found = texts.join(wanted, ["doc_id", "text_hash"], "left_semi").select(F.col("doc_id").alias("node"), "text")
+        self.hasher, self.sketches, self.texts = hasher, nodes.drop("text_hash"), pin_as_table(found.distinct())
+        self.distance = hasher.distance(F.col("sketch"), F.col("other_sketch"))
+        self.are_near = self.distance <= hasher.greatest_distance
+
+    def confirmed(self, pairs: DataFrame) -> DataFrame:
+        with_texts = pairs.join(_as_other(self.texts), "other").join(self.texts, "node")
+        return pin_as_table(self.hasher.confirmed(with_texts))
 
 
 def _as_other(frame: DataFrame, *shared: str) -> DataFrame:
@@ -78,117 +113,86 @@ def _as_other(frame: DataFrame, *shared: str) -> DataFrame:
     return frame.toDF(*names)
 
 
-class _Search:
-    """The unsettled buckets' members, and the components that the links so far confirmed make."""
+def _sizes_fit() -> Column:
+    return (F.col("n_shingles") <= F.col("other_limit")) & (F.col("other_n_shingles") <= F.col("limit"))
+
+
+def _anchor_pairs(members: DataFrame, candidates: _Candidates) -> DataFrame:
+    """Of the anchors that its sketch is near, each node with the most central and with the nearest."""
+    most_central = F.max(F.struct("centrality", "node", "n_shingles", "limit")).alias("anchor")
+    anchors = per_key(members, "bucket", most_central).select("bucket", "anchor.*")
+    choices = F.max(F.struct("other_centrality", "other")), F.min(F.struct(candidates.distance, "other"))
+    return (
+        members.join(_as_other(anchors, "bucket"), "bucket")
+        .where((F.col("node") != F.col("other")) & _sizes_fit())
+        .select("node", "other", "other_centrality")
+        .distinct()
+        .join(_as_other(candidates.sketches), "other")
+        .join(candidates.sketches, "node")
+        .where(candidates.are_near)
+        .groupBy("node")
+        .agg(F.array_distinct(F.array(*(choice["other"] for choice in choices))).alias("others"))
+        .select("node", F.explode("others").alias("other"))
+    )
 
-    def __init__(self, nodes: DataFrame, texts: DataFrame, hasher: MinHasher, tile: int):
-        self._hasher, self._tile = hasher, tile
-        banded = nodes.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
-        shared = pin_as_table(banded.groupBy("bucket").count().where("count > 1").select("bucket"))
-        self._members = pin_as_table(banded.join(shared, "bucket", "left_semi")).withColumn("component", F.col("node"))
-        self._labels = self._members.select("node", "component").limit(0)
 
-        candidates = pin_as_table(nodes.join(self._members.select("node").distinct(), "node").drop("buckets"))
-        wanted = broadcast_if_small(candidates.select(F.col("node").alias("doc_id"), "text_hash"))
-        found = texts.join(wanted, ["doc_id", "text_hash"], "left_semi").select(F.col("doc_id").alias("node"), "text")
-        self._sketches, self._texts = candidates.select("node", "sketch"), pin_as_table(found.distinct())
-
-    def labels(self) -> DataFrame:
-        """Each linked `node` but the least of its `component`."""
-        crowd = float("inf")
-        for attempt in count():
-            self._link(self._anchor_pairs(attempt))
-            self._settle()
-            before, crowd = crowd, self._members.where(self._is_crowded).count()
-            if not crowd or crowd > _PROGRESS * before:
-                break
-            self._thin_crowds()
-        self._link(self._outsider_pairs())
-        return self._labels
-
-    @property
-    def _is_crowded(self) -> Column:
-        return F.col("outsiders") > self._tile
-
-    @property
-    def _may_be_alike(self) -> Column:
-        sizes = F.col("n_shingles"), F.col("other_n_shingles")
-        return (F.col("component") != F.col("other_component")) & self._hasher.suffices(F.least(*sizes), *sizes)
-
-    @property
-    def _distance(self) -> Column:
-        return self._hasher.distance(F.col("sketch"), F.col("other_sketch"))
-
-    def _link(self, pairs: DataFrame) -> None:
-        """Merge the components of the pairs that their texts confirm."""
-        with_texts = pairs.join(_as_other(self._texts), "other").join(self._texts, "node")
-        links = pin_as_table(self._hasher.confirmed(with_texts))
-        if not links.isEmpty():
-            self._labels = components(links.union(self._labels))
-
-    def _anchor_pairs(self, attempt: int) -> DataFrame:
-        """The first anchors are the smallest sets, which a shared passage is most of. Later ones are random."""
-        rank = F.xxhash64("node", F.lit(attempt)) if attempt else F.col("n_shingles")
-        first = F.min(F.struct(rank.alias("rank"), "node", "component", "n_shingles"))
-        anchors = self._members.groupBy("bucket").agg(first.alias("anchor")).select("bucket", "anchor.*")
-        return (
-            self._members.join(pin_as_table(_as_other(anchors, "bucket")), "bucket")
-            .where(self._may_be_alike)
-            .select("node", "other")
-            .distinct()
-            .join(_as_other(self._sketches), "other")
-            .join(self._sketches, "node")
-            .where(self._distance <= self._hasher.greatest_distance)
-            .groupBy("node")
-            .agg(F.min(F.struct(self._distance, "other"))["other"].alias("other"))
-        )
+def _unsettled(members: DataFrame) -> DataFrame:
+    """The members of the buckets that span several components, with how their bucket is made up."""
+    parts = members.groupBy("bucket", "component").agg(F.count("*").alias("size"), F.min("n_shingles").alias("least"))
+    buckets = per_key(
+        parts,
+        "bucket",
+        F.sum("size").alias("members"),
+        (F.sum("size") - F.max("size")).alias("outsiders"),
+        F.max(F.struct("size", "component"))["component"].alias("largest"),
+        F.min("least").alias("smallest_set"),
+    )
+    return pin_as_table(members.join(buckets.where("outsiders > 0"), "bucket"))
 
-    def _settle(self) -> None:
-        """Drop the settled buckets, and note on the others' members how each bucket is made up."""
-        labelled = self._members.select("bucket", "node", "n_shingles").join(self._labels, "node", "left")
-        labelled = pin_as_table(labelled.withColumn("component", F.coalesce("component", "node")))
-        buckets = (
-            labelled.groupBy("bucket", "component")
-            .agg(F.count("*").alias("size"), F.min("n_shingles").alias("smallest"))
-            .groupBy("bucket")
-            .agg(
-                F.sum("size").alias("members"),
-                (F.sum("size") - F.max("size")).alias("outsiders"),
-                F.max_by("component", "size").alias("largest"),
-                F.min("smallest").alias("smallest"),
-            )
-        )
-        self._members = pin_as_table(labelled.join(pin_as_table(buckets.where("outsiders > 0")), "bucket"))
-
-    def _thin_crowds(self) -> None:
-        """A member's overlap with any other component is at most its shingles that occur in another at all."""
-        crowd = self._members.where(self._is_crowded).select("node", "component").distinct().join(self._texts, "node")
-        shingles = crowd.select("node", "component", F.explode(self._hasher.shingles(F.col("text"))).alias("shingle"))
-        spread = shingles.groupBy("shingle").agg((F.min("component") != F.max("component")).alias("crosses"))
-        crossing = pin_as_table(spread.where("crosses").select("shingle"))
-        reach = shingles.join(crossing, "shingle", "left_semi").groupBy("node").agg(F.count("*").alias("reach"))
-        within_reach = self._hasher.suffices(F.col("reach"), F.col("n_shingles"), F.greatest("smallest", "reach"))
-        self._members = pin_as_table(self._members.join(reach, "node", "left").where(~self._is_crowded | within_reach))
-
-    def _outsider_pairs(self) -> DataFrame:
-        """The pairs of an outsider and a member of another component that the odd sketches cannot rule out."""
-        members, cell = self._members.join(self._sketches, "node"), ["bucket", "outsiders_block", "members_block"]
-
-        def in_tiles(side: DataFrame, own: str, other: str) -> DataFrame:
-            own_blocks, other_blocks = (F.ceil(F.col(name) / self._tile) for name in (own, other))
-            return side.select(
-                "bucket",
-                F.pmod(F.xxhash64("node"), own_blocks).alias(f"{own}_block"),
-                F.explode(F.sequence(F.lit(0), other_blocks - 1)).alias(f"{other}_block"),
-                (F.col("component") == F.col("largest")).alias("inside"),
-                *("node", "component", "n_shingles", "sketch"),
-            )
-
-        outsiders = in_tiles(members, "outsiders", "members").where("NOT inside")
-        once = F.col("other_inside") | (F.col("node") < F.col("other"))
-        return (
-            outsiders.join(_as_other(in_tiles(members, "members", "outsiders"), *cell), cell)
-            .where(once & self._may_be_alike & (self._distance <= self._hasher.greatest_distance))
-            .select("node", "other")
-            .distinct()
+
+def _by_rare_shingles(crowd: DataFrame, candidates: _Candidates) -> DataFrame:
+    """New buckets by prefix and positional filtering (Xiao et al., 2008).
+
+    Only shingles that several components have can link them, and these are ordered rarest first. Two sets overlap
+    by at most what is left of either at their first common shingle, so a set needs no bucket for a shingle at
+    which too little of it is left.
+    """
+    texts = crowd.select("node", "component", "n_shingles").distinct().join(candidates.texts, "node")
+    shingles = texts.withColumn("bucket", F.explode(candidates.hasher.shingles(F.col("text")))).drop("text")
+    crosses = (F.min("component") != F.max("component")).alias("crosses")
+    crossing = per_key(shingles, "bucket", F.count("*").alias("frequency"), crosses).where("crosses")
+    left = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("frequency"), "bucket")).cast("long")
+    return (
+        shingles.join(crossing, "bucket")
+        .withColumn("left", left)
+        .withColumn("limit", candidates.hasher.largest_partner(F.col("n_shingles"), F.col("left")))
+        .where(F.col("limit") >= F.col("left"))
+        .select(*shingles.columns, "limit")
+    )
+
+
+def _outsider_pairs(members: DataFrame, candidates: _Candidates, tile: int) -> DataFrame:
+    """The pairs of an outsider and a member of another component that neither sizes nor odd sketches rule out."""
+    cell, is_inside = ["bucket", "outsiders_block", "members_block"], F.col("component") == F.col("largest")
+    asks, answers = ~is_inside & (F.col("limit") >= F.col("smallest_set")), F.col("n_shingles") <= F.col("widest")
+    widest = per_key(members.where(asks), "bucket", F.max("limit").alias("widest"))
+    active = pin_as_table(members.join(widest, "bucket").where(asks | answers).join(candidates.sketches, "node"))
+
+    def in_tiles(takes_part: Column, own: str, other: str) -> DataFrame:
+        own_blocks, other_blocks = (F.ceil(F.col(name) / tile) for name in (own, other))
+        return active.where(takes_part).select(
+            *("bucket", "node", "component", "n_shingles", "limit", "sketch", "redealt"),
+            is_inside.alias("inside"),
+            F.pmod(F.xxhash64("node"), own_blocks).alias(f"{own}_block"),
+            F.explode(F.sequence(F.lit(0), other_blocks - 1)).alias(f"{other}_block"),
         )
+
+    once = F.col("other_inside") | (F.col("component") < F.col("other_component"))
+    meet_elsewhere = F.col("redealt") & F.col("other_redealt")
+    return (
+        in_tiles(asks, "outsiders", "members")
+        .join(_as_other(in_tiles(answers, "members", "outsiders"), *cell), cell)
+        .where(once & ~meet_elsewhere & _sizes_fit() & candidates.are_near)
+        .select("node", "other")
+        .distinct()
+    )

@@ -34,6 +34,13 @@ def run_of(topic: object, start: int, stop: int) -> str:
     return " ".join(f"{topic}-{number}" for number in range(start, stop))
 
 
+def edited(text: str, edits: int, seed: int) -> str:
+    draw, words = random.Random(seed), text.split()
+    for place in draw.sample(range(len(words)), edits):
+        words[place] = draw.choice(["", "and", f"new{seed}", f"{words[place]} too"])
+    return " ".join(words)
+
+
 def shuffled(texts: list[str]) -> list[tuple]:
     return list(zip(random.Random(0).sample(range(100, 100_000), len(texts)), texts))
 
@@ -56,11 +63,20 @@ def test_crowded_buckets_lose_no_link_and_are_not_paired_up(spark, monkeypatch):
     monkeypatch.setattr(MinHasher, "confirmed", counting)
     sharing_a_passage = [f"{passage} {run_of(number, 0, 5 + number % 40)}" for number in range(200)]
     two_editions = [f"{run_of('text', start, start + 100)} {number}" for number in range(100) for start in (0, 17)]
-    rows = shuffled([*sharing_a_passage, *two_editions, *[prose(1, 50)] * 200])
+    near_and_distant = [edited(prose(2, 150), number % 10, seed=number) for number in range(300)]
+    rows = shuffled([*sharing_a_passage, *two_editions, *near_and_distant, *[prose(1, 50)] * 200])
     assert_rows(near_duplicate_groups(documents(spark, rows), tile=8), exact_groups(rows))
     assert sum(compared) < 2 * len(rows)
 
 
+@pytest.mark.parametrize("few_outsiders", [0, 1000])
+def test_copies_without_their_original_are_linked_by_either_kind_of_bucket(spark, few_outsiders):
+    rows = shuffled([edited(prose(2, 70), 2 + number % 2, seed=number) for number in range(250)])
+    expected = exact_groups(rows)
+    assert 20 < sum(kept for *_, kept in expected) < 200
+    assert_rows(near_duplicate_groups(documents(spark, rows), few_outsiders=few_outsiders, tile=16), expected)
+
+
 def test_one_document_of_each_group_stays_with_all_its_columns(spark):
     text = prose(1, 200)
     staying = [(1, text), (1, text), (4, prose(2, 200)), (5, None), (6, None), (None, text)]
