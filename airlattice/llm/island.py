@@ -30,6 +30,10 @@ class Island:
         fills = self._fills(packing)
         return len(fills), -int(fills @ fills)
 
+    def emptiest_first(self, packing: np.ndarray) -> np.ndarray:
+        """The same packing with its bins numbered by rising content."""
+        return np.argsort(np.argsort(self._fills(packing), kind="stable"))[packing]
+
     def populate(self, count: int) -> None:
         """Found the island by best fit: once in order of decreasing size, and then in disturbed orders."""
         for founder in range(count):

@@ -1,8 +1,9 @@
 """Packing documents into training sequences with a grouping genetic algorithm on islands.
 
-Pieces are hashed into pools of bounded size, each a fair sample of all lengths, so that little is lost by
-packing pools apart. A pool has several islands, each evolved by a task of its own. Between epochs a shuffle
-carries every island's elite to the next island of the ring. Only lengths and bin numbers travel in it.
+Pieces are hashed into pools of bounded size, each a fair sample of all lengths. A pool has several islands,
+each evolved by a task of its own. Between epochs a shuffle carries every island's elite to the next island of the
+ring; only lengths and bin numbers travel in it. Evolution gathers a pool's free room in a few bins, and these
+remnants of all pools are packed again together, so that next to nothing is lost by packing pools apart.
 """
 
 import math
@@ -24,6 +25,7 @@ from airlattice.workspace import cores, pin_as_table
 
 _POPULATION = "pool long, island long, sizes array<long>, packings array<binary>, bins long, spread long"
 _BIN = "<i4"
+_REMNANT_BINS = 8
 
 
 @dataclass(frozen=True)
@@ -75,13 +77,9 @@ def pack(pieces: DataFrame, capacity: int, evolution: Evolution = Evolution()) -
     numbered = columns.select(number.alias("item"), size.alias("size"), F.struct("*").alias("row"))
     items = pin_as_table(numbered)
     sizes = items.where(F.isnotnull("size")).select("item", "size")
-    pools = max(1, math.ceil(sizes.count() / evolution.pool_size))
-    pooled = pin_as_table(
-        sizes.groupBy(F.pmod(F.xxhash64("item"), F.lit(pools)).alias("pool"))
-        .agg(F.sort_array(F.collect_list(F.struct("size", "item")), asc=False).alias("members"))
-        .select("pool", F.col("members.size").alias("sizes"), F.col("members.item").alias("items"))
-    )
-    placed = _placements(pooled, _best_packings(pooled, pools, capacity, evolution), pools)
+    longest_first = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "item")
+    offset = F.sum("size").over(longest_first) - F.col("size")
+    placed = _assign(sizes, sizes.count(), capacity, evolution).select("item", "sequence_id", offset.alias("offset"))
     return items.join(placed, "item", "left").select("row.*", "sequence_id", "offset")
 
 
@@ -96,6 +94,36 @@ def sequences(packed: DataFrame) -> DataFrame:
     )
 
 
+def _assign(sizes: DataFrame, count: int, capacity: int, evolution: Evolution) -> DataFrame:
+    """Each of the `count` items with its `size` and `sequence_id`."""
+
+    @F.arrow_udf("array<int>")
+    def bin_numbers(packings: pa.Array) -> pa.Array:
+        return Ragged.from_arrow(packings, _BIN).to_lists()
+
+    pools = max(1, math.ceil(count / evolution.pool_size))
+    pooled = pin_as_table(
+        sizes.groupBy(F.pmod(F.xxhash64("item"), F.lit(pools)).alias("pool"))
+        .agg(F.sort_array(F.collect_list(F.struct("size", "item")), asc=False).alias("members"))
+        .select("pool", F.col("members.size").alias("sizes"), F.col("members.item").alias("items"))
+    )
+    assigned = pin_as_table(
+        pooled.join(_best_packings(pooled, pools, capacity, evolution), "pool")
+        .select("pool", F.inline(F.arrays_zip("items", "sizes", bin_numbers("packing"))).alias("item", "size", "bin"))
+        .select("item", "size", (F.col("bin").cast("long") * pools + F.col("pool")).alias("sequence_id"))
+    )
+    sequence = F.col("sequence_id")
+    is_remnant = sequence < _REMNANT_BINS * pools
+    remnants, bins = assigned.where(is_remnant).agg(F.count("*"), F.count_distinct(sequence)).first()
+    if pools == 1 or remnants > count // 2:
+        return assigned
+    repacked = _assign(assigned.where(is_remnant), remnants, capacity, evolution)
+    if repacked.select(sequence).distinct().count() >= bins:
+        return assigned
+    settled = assigned.where(~is_remnant).withColumn("sequence_id", 2 * sequence)
+    return settled.unionByName(repacked.withColumn("sequence_id", 2 * sequence + 1))
+
+
 def _best_packings(pooled: DataFrame, pools: int, capacity: int, evolution: Evolution) -> DataFrame:
     """Each `pool` with the best `packing` of any of its islands."""
     # Left to itself Spark would merge these partitions, which are small in bytes but not in work.
@@ -126,7 +154,7 @@ def _live_epoch(arrivals: pa.Table, capacity: int, evolution: Evolution, epoch:
         island.populate(evolution.population)
     island.evolve(evolution.children, evolution.population)
 
-    survivors = [packing.astype(_BIN).tobytes() for packing in island.packings]
+    survivors = [island.emptiest_first(packing).astype(_BIN).tobytes() for packing in island.packings]
     bins, spread = island.cost(island.packings[0])
     return pa.table({
         "pool": [pool, pool],
@@ -136,20 +164,3 @@ def _live_epoch(arrivals: pa.Table, capacity: int, evolution: Evolution, epoch:
         "bins": [bins, bins],
         "spread": [spread, spread],
     })
-
-
-def _placements(pooled: DataFrame, best: DataFrame, pools: int) -> DataFrame:
-    """Each `item` with its `sequence_id` and `offset`; a sequence's longest piece comes first."""
-
-    @F.arrow_udf("array<int>")
-    def bin_numbers(packings: pa.Array) -> pa.Array:
-        return Ragged.from_arrow(packings, _BIN).to_lists()
-
-    in_order = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "item")
-    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        pooled.join(best, "pool")
-        .select("pool", F.inline(F.arrays_zip("items", "sizes", bin_numbers("packing"))).alias("item", "size", "bin"))
-        .withColumn("sequence_id", F.col("bin").cast("long") * pools + F.col("pool"))
-        .select("item", "sequence_id", F.zeroifnull(F.sum("size").over(before)).alias("offset"))
-    )

@@ -64,11 +64,11 @@ def test_evolution_beats_best_fit_where_that_is_weak(spark):
 
 def test_equal_rows_spread_over_pools_and_rows_that_cannot_fit_stay_unplaced(spark):
     rows = with_clashes(frame(spark, "length int, offset string", [(5,)] * 400 + [(None,), (0,), (11,)]))
-    placed = pack(rows, 10, Evolution(pool_size=100, children=2)).toArrow()
+    placed = pack(rows, 10, Evolution(pool_size=50, children=2)).toArrow()
     assert placed.column_names == ["length", *CLASHING_COLUMNS, "sequence_id", "offset"]
     places = tuples(placed.select(["sequence_id", "offset", "length"]))
     assert {place for place in places if place[0] is None} == {(None, None, None), (None, None, 0), (None, None, 11)}
-    assert len(places) == 403 and 200 <= count_sequences([place for place in places if place[2] == 5], 10) <= 202
+    assert len(places) == 403 and count_sequences([place for place in places if place[2] == 5], 10) == 200
 
 
 def test_odd_documents_are_cut_placed_and_joined_into_sequences(spark):
