@@ -1,5 +1,5 @@
 """Preparing a text corpus for language-model training: filtering, deduplication, search, tokens and packing.
 
-Operators on documents read the columns `doc_id` and `text` and ignore all others, so no further column can
+Operators on documents read the whole-number `doc_id` and the `text`, and ignore all other columns, so none can
 clash with their own. A null text counts as empty. Nothing else in the library depends on this package.
 """

@@ -21,7 +21,8 @@ DOCUMENT = ("doc_id", "digest")
 
 def whole_text(text: Column | str = "text") -> Column:
     """A text as the operators see it: null is empty, and bytes that are no UTF-8 become U+FFFD."""
-    return F.make_valid_utf8(F.coalesce(text, F.lit("")))
+    text = F.col(text) if isinstance(text, str) else text
+    return F.make_valid_utf8(F.coalesce(text.cast("string"), F.lit("")))
 
 
 def ids_and_texts(docs: DataFrame) -> DataFrame:
