@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from airlattice.llm.hashing import GOLDEN, eight_bytes_at, mix
 from airlattice.llm.ragged import Ragged, ranges
-from airlattice.llm.texts import per_block, whole_text
+from airlattice.llm.texts import per_block, stretches, whole_text
 
 # Shingles are runs of bytes, which need no notion of a word and so suit every script.
 SHINGLE_BYTES = 16
@@ -49,10 +49,13 @@ class Sketcher:
         """
         threshold = _GREATEST_HASH // self.scale
 
-        def sketch_block(texts: Ragged) -> pa.Array:
-            hashes = shingle_hashes(texts)
+        def retained(hashes: Ragged) -> Ragged:
             limits = np.maximum(np.minimum.reduceat(hashes.values, hashes.offsets[:-1]), threshold)
-            return hashes.where(hashes.values <= np.repeat(limits, hashes.lengths)).distinct().to_lists()
+            return hashes.where(hashes.values <= np.repeat(limits, hashes.lengths))
+
+        def sketch_block(texts: Ragged) -> pa.Array:
+            parts = [retained(shingle_hashes(part)) for part in stretches(texts, overlap=SHINGLE_BYTES - 1)]
+            return retained(Ragged.from_stretches(parts)).distinct().to_lists()
 
         return per_block(whole_text(text), sketch_block, "array<long>", max_bytes=_BLOCK_BYTES)
 

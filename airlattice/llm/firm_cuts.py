@@ -49,9 +49,9 @@ class FirmCuts:
         """Whether there is one before each byte; a last entry stands for the end."""
         pairs = (data[:-1].astype(np.uint16) << 8) | data[1:]
         firm = np.zeros(len(data) + 1, bool)
-        firm[1:-1] = self._pairs.ravel().take(pairs)
+        firm[1:-1] = self._pairs.ravel()[pairs]
         doubtful = np.flatnonzero(firm[2:-1] & (data[1:-1] >= 0x80))
-        firm[doubtful + 2] = ~self._ends_wide_space.ravel().take(pairs[doubtful])
+        firm[doubtful + 2] = ~self._ends_wide_space.ravel()[pairs[doubtful]]
         return firm
 
 

@@ -3,6 +3,7 @@
 import numpy as np
 
 from airlattice.llm.ragged import Ragged, ranges, running_total
+from airlattice.llm.texts import WHITE_SPACE, stretches
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -63,8 +64,12 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np
 
 def word_hashes(texts: Ragged) -> Ragged:
     """The words between ASCII white space, with A to Z in lower case."""
-    starts, lengths = word_spans(texts, is_visible(texts.values))
-    return Ragged(span_hashes(lower_ascii(texts.values), starts.values, lengths), starts.offsets)
+
+    def hashed(part: Ragged) -> Ragged:
+        starts, lengths = word_spans(part, is_visible(part.values))
+        return Ragged(span_hashes(lower_ascii(part.values), starts.values, lengths), starts.offsets)
+
+    return Ragged.from_stretches([hashed(part) for part in stretches(texts, WHITE_SPACE)])
 
 
 def shingle_sets(texts: Ragged, size: int) -> Ragged:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from airlattice.llm.hashing import mix
 from airlattice.llm.learning import as_lists, unit_rows
 from airlattice.llm.ragged import Ragged, run_starts
-from airlattice.llm.texts import lower_case, per_block, small_batches, whole_text
+from airlattice.llm.texts import lower_case, per_block, small_batches, stretches, whole_text
 from airlattice.workspace import few_rows
 
 UNDETERMINED = "und"
@@ -79,8 +79,11 @@ def bound_bits(letters: np.ndarray, dimensions: int) -> np.ndarray:
 
 def bundle(texts: Ragged, groups: np.ndarray, dimensions: int) -> np.ndarray:
     """For each group of texts, the weighted sum of its trigrams' vectors."""
-    grams, count = _Trigrams.of(texts), groups.max() + 1
-    bits, group = bound_bits(grams.letters, dimensions), groups[grams.text]
+    return sum(_bundle_trigrams(_Trigrams.of(part), groups, dimensions) for part in stretches(texts))
+
+
+def _bundle_trigrams(grams: _Trigrams, groups: np.ndarray, dimensions: int) -> np.ndarray:
+    bits, group, count = bound_bits(grams.letters, dimensions), groups[grams.text], groups.max() + 1
     cell = group * _TRIGRAMS_AT_ONCE + grams.trigram % _TRIGRAMS_AT_ONCE
     firsts = np.arange(0, len(bits) + _TRIGRAMS_AT_ONCE, _TRIGRAMS_AT_ONCE)
     negative = np.zeros((count, dimensions), np.float32)

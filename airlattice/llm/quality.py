@@ -5,6 +5,7 @@ A truncated singular value decomposition of the labelled examples' weighted term
 et al., 1990). The examples' vectors are broadcast, and every document is compared with all of them.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import Self
 
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from airlattice.llm.hashing import between, mix, word_hashes
 from airlattice.llm.learning import as_lists, as_matrix, labelled_examples, unit_rows
 from airlattice.llm.ragged import Ragged, run_starts
-from airlattice.llm.texts import PerWorker, per_block, whole_text
+from airlattice.llm.texts import PerWorker, per_block, stretches, whole_text
 
 _WORD_TERMS, _SHAPE_TERMS, _RECURRENCE_TERMS = 1024, 992, 32
 _TERMS = _WORD_TERMS + _SHAPE_TERMS + _RECURRENCE_TERMS
@@ -57,15 +58,15 @@ def _recurrences(words: Ragged) -> Ragged:
 def _term_frequencies(texts: Ragged, tables: tuple[np.ndarray, int, np.ndarray]) -> np.ndarray:
     """A row per text with the square root of each term's share in its family, so that the three weigh alike."""
 
-    def root_shares(terms: Ragged, width: int) -> np.ndarray:
-        counts = np.array([np.bincount(row, minlength=width) for row in terms])
-        return np.sqrt(counts / np.maximum(terms.lengths, 1)[:, None], dtype=np.float32)
+    def root_shares(parts: Iterable[Ragged], width: int) -> np.ndarray:
+        counts = sum(np.array([np.bincount(row, minlength=width) for row in terms]) for terms in parts)
+        return np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1), dtype=np.float32)
 
     words = word_hashes(texts)
     families = (
-        root_shares(Ragged((words.values % _WORD_TERMS).view(np.int64), words.offsets), _WORD_TERMS),
-        root_shares(_shapes(texts, tables), _SHAPE_TERMS),
-        root_shares(_recurrences(words), _RECURRENCE_TERMS),
+        root_shares([Ragged((words.values % _WORD_TERMS).view(np.int64), words.offsets)], _WORD_TERMS),
+        root_shares((_shapes(part, tables) for part in stretches(texts)), _SHAPE_TERMS),
+        root_shares([_recurrences(words)], _RECURRENCE_TERMS),
     )
     return np.hstack(families) * (words.lengths > 0)[:, None]
 

@@ -1,6 +1,6 @@
 """Rows of varying length in two flat arrays: the form in which a task works on many texts at once."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import Self
@@ -59,6 +59,11 @@ class Ragged:
         values = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]].view(dtype)
         return cls(values, (offsets - offsets[0]) // values.itemsize)
 
+    @classmethod
+    def from_stretches(cls, parts: Sequence[Self]) -> Self:
+        """A single part as it is, or one row from several parts that each have one."""
+        return cls(np.concatenate([part.values for part in parts]), sum(part.offsets for part in parts))
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 

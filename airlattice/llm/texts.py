@@ -1,5 +1,6 @@
 """Handing texts to Python tasks in blocks of bounded size, and sharing the longest among several tasks."""
 
+import re
 from collections.abc import Callable, Iterable
 from typing import Any, Iterator
 
@@ -14,6 +15,8 @@ from airlattice.tasks import Values, expand_rows
 # NumPy's temporaries for a block of this size stay near the processor's cache.
 BLOCK_BYTES = 1 << 19
 BLOCK_ROWS = 512
+STRETCH_BYTES = 1 << 20
+ANY_CHARACTER, WHITE_SPACE = re.compile(rb"[^\x80-\xbf]"), re.compile(rb"[ \t-\r]")
 
 # Tells long documents apart even where ids repeat or are null.
 DOCUMENT = ("doc_id", "digest")
@@ -34,6 +37,15 @@ def blocks(texts: pa.Array, max_bytes: int = BLOCK_BYTES, max_rows: int = BLOCK_
     return (rows.span(start, stop) for start, stop in bounded_spans(rows.offsets, max_bytes, max_rows))
 
 
+def stretches(texts: Ragged, cut_before: re.Pattern[bytes] = ANY_CHARACTER, overlap: int = 0) -> Iterator[Ragged]:
+    """A block as it is; but one that is a single huge text in parts, which keeps NumPy's temporaries small."""
+    start, data = 0, texts.values
+    while len(texts) == 1 and (cut := cut_before.search(data, start + STRETCH_BYTES, len(data) - overlap)):
+        yield Ragged.from_lengths(data[start : cut.start() + overlap], [cut.start() + overlap - start])
+        start = cut.start()
+    yield Ragged.from_lengths(data[start:], [len(data) - start]) if start else texts
+
+
 def lower_case(texts: Ragged) -> pa.Array:
     """The texts as strings, with the letters of all scripts in lower case."""
     return pc.utf8_lower(texts.to_binary().view(pa.large_string()))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from airlattice.llm.hashing import LOW_BYTES, between, eight_bytes_at, mix, span_hashes, word_spans
 from airlattice.llm.learning import as_lists, as_matrix, labelled_examples, minimise
 from airlattice.llm.ragged import Ragged
-from airlattice.llm.texts import lower_case, per_block, small_batches, whole_text
+from airlattice.llm.texts import WHITE_SPACE, lower_case, per_block, small_batches, stretches, whole_text
 
 # Words that sort toxic examples into categories where the labels do not. They never flag a text by themselves.
 SEED_WORDS = {
@@ -62,10 +62,13 @@ class _Rates:
 
     @classmethod
     def of(cls, texts: Ragged, candidates: np.ndarray) -> Self:
-        owners, hashes, words = _terms(texts)
-        columns = pc.index_in(hashes, pa.array(candidates)).fill_null(-1).to_numpy()
-        found, width = np.flatnonzero(columns >= 0), len(candidates) + 1
-        cells, counts = np.unique(owners[found] * width + columns[found], return_counts=True)
+        uses, words, width = [], 0, len(candidates) + 1
+        for owners, hashes, more_words in map(_terms, stretches(texts, WHITE_SPACE)):
+            columns = pc.index_in(hashes, pa.array(candidates)).fill_null(-1).to_numpy()
+            found = np.flatnonzero(columns >= 0)
+            uses.append(owners[found] * width + columns[found])
+            words += more_words
+        cells, counts = np.unique(np.concatenate(uses), return_counts=True)
         rows, columns = np.divmod(cells, width)
         return cls(rows, columns, counts * _PRIOR_WORDS / (words[rows] + _PRIOR_WORDS), len(texts))
 

@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from airlattice.llm.firm_cuts import cuts_of
-from airlattice.llm.ragged import Ragged
+from airlattice.llm.ragged import Ragged, running_total
 from airlattice.llm.texts import PerWorker
 
 # Columns of token ids are binaries of little-endian unsigned 32-bit integers.
@@ -25,6 +25,7 @@ ENCODING_BLOCK = {"max_bytes": 2 << 20, "max_rows": 8192}
 _MEMO_BYTES = 96 << 20
 _MEMO_ENTRY_BYTES = 140
 _WORDS_PER_CALL = 1024
+_WORDS_AT_ONCE = 1 << 19
 
 
 def vocabulary_file(name: str) -> Path:
@@ -66,11 +67,14 @@ class BlockEncoder:
         is_cut = self._cuts.within(texts.values)
         is_cut[texts.offsets] = True
         cuts = np.flatnonzero(is_cut)
-        words = Ragged(texts.values, cuts).to_binary().dictionary_encode()
-        distinct = words.dictionary.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-        by_word = self._look_up(distinct).take(words.indices.to_numpy())
-        ids = Ragged(by_word.values, by_word.offsets[np.searchsorted(cuts, texts.offsets)])
-        return Encoded(ids, cuts, by_word.offsets)
+        words, parts = Ragged(texts.values, cuts).to_binary(), []
+        for first in range(0, len(words) + 1, _WORDS_AT_ONCE):
+            numbered = words[first : first + _WORDS_AT_ONCE].dictionary_encode()
+            distinct = numbered.dictionary.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
+            parts.append(self._look_up(distinct).take(numbered.indices.to_numpy()))
+        ids_before = running_total(np.concatenate([part.lengths for part in parts]))
+        ids = Ragged(np.concatenate([part.values for part in parts]), ids_before[np.searchsorted(cuts, texts.offsets)])
+        return Encoded(ids, cuts, ids_before)
 
     def _look_up(self, words: list[str]) -> Ragged:
         if self._memo_bytes > _MEMO_BYTES:
