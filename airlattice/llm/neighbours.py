@@ -5,7 +5,8 @@ most probable partitions, and all their vectors are scored exactly.
 
 Frames of vectors have the columns `vec_id` and `embedding`; others are ignored. A row takes no part if its id is
 null, or if its vector is null, zero, or holds a null or non-finite number. Of several vectors under one id the
-greatest counts. Vectors of unequal length are compared as if padded with zeros.
+greatest counts, so repeated rows count once. Vectors of unequal length are compared as if padded with zeros. An
+empty table, on either side, gives no neighbours.
 """
 
 from collections.abc import Sequence
@@ -22,8 +23,9 @@ from airlattice.llm.ragged import Ragged
 from airlattice.llm.router import Router
 from airlattice.workspace import cores, pin_as_table
 
-# A task holds one block of stored vectors and one of queries, and scores them a tile at a time.
-BLOCK_VECTORS = 8192
+# A task holds one block of stored vectors and one of queries, 32 MiB each, and scores them a tile at a time.
+_BLOCK_NUMBERS = 1 << 22
+_GRAPH_BLOCKS = 4
 _TILE_SCORES = 1 << 20
 _SAMPLE_PER_PARTITION = 16
 _ROUNDING = 1e-12
@@ -45,15 +47,19 @@ class PartitionIndex:
         partitions: int = 64,
         sample_size: int = 16_384,
         degree: int = 10,
-        block: int = BLOCK_VECTORS,
+        block: int | None = None,
     ) -> Self:
-        """Learn the partitions from the graph of `degree` neighbours among `sample_size` vectors; index every row."""
+        """Learn the partitions from the graph of `degree` neighbours among `sample_size` vectors; index every row.
+
+        However large a partition grows, it is searched in blocks of about `block` vectors.
+        """
         vectors = pin_as_table(_usable(embeddings))
         width = vectors.agg(F.max(F.size("vector"))).first()[0] or 1
-        vectors = _resized(vectors, width)
+        vectors, block = _resized(vectors, width), block or max(1, _BLOCK_NUMBERS // width)
         sample = pin_as_table(_in_one_part(bounded_sample(vectors, "vec_id", sample_size)))
         nodes = sample.toArrow().sort_by("vec_id")
-        graph = _nearest(sample, [len(nodes)], sample, [len(nodes)], degree, width, block).toArrow()
+        graph_block = min(block, sample_size // _GRAPH_BLOCKS + 1)
+        graph = _nearest(sample, [len(nodes)], sample, [len(nodes)], degree, width, graph_block).toArrow()
         edges = np.searchsorted(nodes["vec_id"], np.column_stack([graph["query_id"], graph["vec_id"]]))
         parts = max(1, min(partitions, len(nodes) // _SAMPLE_PER_PARTITION))
         router = Router.fit(as_matrix(nodes["vector"], width), edges, parts)
@@ -140,11 +146,12 @@ def _nearest(
     row_blocks, query_blocks = (np.maximum(-(-np.array(counts) // block), 1) for counts in (row_counts, query_counts))
     cell = ["part", "row_block", "query_block"]
     # Left to itself Spark would merge these partitions, which are small in bytes but not in work.
-    tasks = max(cores(rows.sparkSession), int(row_blocks @ query_blocks) // 8)
+    tasks = max(cores(rows.sparkSession), int(np.dot(row_counts, np.divide(query_counts, block**2))))
 
     def in_cells(side: DataFrame, own: str, own_blocks: np.ndarray, other: str, other_blocks: np.ndarray) -> DataFrame:
         mine, theirs = (F.lit(blocks.tolist())[F.col("part")] for blocks in (own_blocks, other_blocks))
         placed = side.select(
+            # Aliases keep the two sides apart where they come from one frame.
             *(F.col(name).alias(name) for name in ("vec_id", "vector", "part")),
             F.pmod(F.hash("vec_id"), mine).alias(own),
             F.explode(F.sequence(F.lit(0), theirs - 1)).alias(other),
