@@ -10,6 +10,7 @@ All are little-endian and have no header. The Parquet table `manifest`, written
 `base` is the number of tokens in all earlier shards, which makes the offsets corpus-wide.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from itertools import chain
 from pathlib import Path
@@ -39,7 +40,7 @@ def _file_name(shard: int, kind: str) -> str:
 
 
 def write_token_files(
-    docs: DataFrame, folder: str, tokenizer_file: str | Path, end_id: int, shard_bytes: int = 32 << 20
+    docs: DataFrame, folder: str, tokenizer_file: str | Path, end_id: int, shard_bytes: int = 128 << 20
 ) -> None:
     """Encode each row of `docs`, append `end_id`, and write the ids to a folder that has no manifest yet.
 
@@ -65,7 +66,7 @@ def write_token_files(
     text_bytes = texts.agg(F.zeroifnull(F.sum(F.octet_length("text") + 16))).first()[0]
     order = F.col("doc_id"), F.xxhash64("text")
     shards = (
-        texts.repartitionByRange(max(cores(spark), text_bytes // shard_bytes), *order)
+        texts.repartitionByRange(max(cores(spark), math.ceil(text_bytes / shard_bytes)), *order)
         .sortWithinPartitions(*order)
         .mapInArrow(write_shard, _SHARD)
     )
