@@ -114,7 +114,8 @@ class BytePairCodec:
     def encode(self, docs: DataFrame, subtree_size: int = 1 << 16) -> DataFrame:
         """One row of `doc_id` and `ids` for each row of `docs`, also for repeated rows and null ids.
 
-        A null or empty text has no ids. Only documents of more than `subtree_size` bytes are shuffled.
+        A null or empty text has no ids. A text of any length is encoded whole, and only one of more than
+        `subtree_size` bytes is shuffled. Further columns are ignored, and an empty table gives no rows.
         """
         tree = self._tree
 

@@ -45,7 +45,9 @@ class Sketcher:
     def sketch(self, text: Column | str = "text") -> Column:
         """The retained hashes of a whole text, ascending; null counts as empty.
 
-        A text so short that none is retained keeps its least hash, which still tells it from other texts.
+        A text so short that none is retained keeps its least hash, which still tells it from other texts. The
+        sketch of a very long one is long in proportion. Equal texts have equal sketches whatever else their rows
+        hold, and a repeated shingle counts once.
         """
         threshold = _GREATEST_HASH // self.scale
 
@@ -66,7 +68,8 @@ class Sketcher:
     def contained_in(self, docs: DataFrame, corpus: DataFrame) -> DataFrame:
         """Each distinct `doc_id` of `docs` with the estimated `containment` of its shingles in those of `corpus`.
 
-        Rows that share an id, or have none, are merged into one document.
+        Rows that share an id, or have none, are merged into one document. Further columns are ignored. Empty
+        `docs` give no rows, and nothing is contained in an empty `corpus`.
         """
         hashes = docs.select("doc_id", F.explode(self.sketch()).alias("hash")).distinct()
         found = hashes.join(self.merged(corpus).withColumn("found", F.lit(True)), "hash", "left")

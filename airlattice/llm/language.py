@@ -134,7 +134,9 @@ class LanguageProfiles:
     def identify(self, text: Column | str = "text") -> Column:
         """A struct of the nearest `language`, of tied ones the first, and its cosine as a `score` of at least 0.
 
-        It is `und` and 0 if the text is null or has no letter, or if no language was learned.
+        It is `und` and 0 if the text is null or has no letter, or if no language was learned, as from an empty
+        table. A text counts whole however long it is, and nothing else in its row counts, so repeated rows get the
+        same answer and no other column can interfere.
         """
 
         def identify_block(texts: Ragged) -> pa.Array:

@@ -33,8 +33,9 @@ def near_duplicate_groups(
 
     Words are separated by ASCII white space, with A to Z in lower case. A text with fewer words than a shingle is
     one shingle; a null text, or one without words, has none and is linked with nothing. Rows that share an id are
-    one document, linked by one of its texts. A row without an id has no component and is kept. The last two
-    parameters only divide the work.
+    one document, linked by one of its texts. A row without an id has no component and is kept. Texts of any length
+    are compared whole, and a pair right at the bound is linked. Further columns are ignored, and an empty table
+    gives no rows. The last two parameters only divide the work.
     """
     texts = ids_and_texts(docs).withColumn("text_hash", F.xxhash64("text"))
     with unless_set(docs.sparkSession, SPLIT_HOT_KEYS):

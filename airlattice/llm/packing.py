@@ -45,6 +45,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str | Path, end_id: int, capac
 
     A piece has its `doc_id`, its number `piece`, the `start` and `length` of its `ids`, and these as little-endian
     32-bit integers. A null or empty text is one piece, the end id. Repeated rows and null ids give pieces too.
+    Further columns are ignored, and an empty table gives no pieces.
     """
     encoder = shared_encoder(docs.sparkSession, tokenizer_file)
 
@@ -69,7 +70,8 @@ def pack(pieces: DataFrame, capacity: int, evolution: Evolution = Evolution()) -
     """Give each row, by its `length`, a `sequence_id` and its `offset` in that sequence, gapless from 0.
 
     All other columns are kept, and earlier ones of those two names are replaced. Repeated rows are placed one by
-    one. A row whose length is null, or not from 1 to `capacity`, gets nulls.
+    one. A row whose length is null, or not from 1 to `capacity`, gets nulls. Ties between equal lengths go by the
+    order of the rows, so the same input, divided in the same way, gives the same plan. An empty table stays empty.
     """
     columns = pieces.drop("sequence_id", "offset")
     size = F.when(F.col("length").between(1, capacity), F.col("length").cast("long"))

@@ -139,7 +139,8 @@ class QualityModel:
         """The weighted share of the neighbours that have label 1.
 
         A text that is null or has no word scores 0. One that resembles no example gets their mean label, or 0.5
-        if there are no examples.
+        if there are no examples, as after training on an empty table. A text counts whole however long it is, and
+        nothing else in its row counts, so repeated rows score alike and no other column can interfere.
         """
         voters, tables = self.voters, _shape_tables()
 

@@ -38,7 +38,8 @@ def count_tokens(
     """One row of `doc_id`, `n_bytes` and `n_tokens` for each row of `docs`, also for repeated rows and null ids.
 
     The count is that of the `tokenizers` library without added special tokens; null and empty texts count 0.
-    A text of up to `chunk_size` bytes is one chunk, and is not shuffled. Neither size changes a count.
+    A text of up to `chunk_size` bytes is one chunk, and is not shuffled; a longer one is counted whole by several
+    tasks. Neither size changes a count. Further columns are ignored, and an empty table gives no rows.
     """
     if overlap < 1:
         raise ValueError("Chunks must overlap by at least one character.")

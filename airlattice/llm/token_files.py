@@ -45,7 +45,8 @@ def write_token_files(
     """Encode each row of `docs`, append `end_id`, and write the ids to a folder that has no manifest yet.
 
     A null or empty text is just the end id. Repeated rows are all written. Rows that share an id follow each
-    other in an order that their texts fix, and null ids come first. A shard takes about `shard_bytes` of text.
+    other in an order that their texts fix, and null ids come first. A shard takes about `shard_bytes` of text,
+    but no text is ever cut. Further columns are ignored, and an empty table gives a manifest without shards.
     """
     spark, texts = docs.sparkSession, ids_and_texts(docs)
     folder = locate(spark, folder)

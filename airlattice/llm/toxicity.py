@@ -159,7 +159,11 @@ class ToxicityChain:
         return per_block(whole_text(text), run_chain, "array<double>")
 
     def classify(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
-        """For each row: `doc_id`, the last link's `score`, `is_toxic` from `threshold` up, and each `p_<category>`."""
+        """For each row: `doc_id`, the last link's `score`, `is_toxic` from `threshold` up, and each `p_<category>`.
+
+        A null or empty text scores 0, and a very long one by the rates over all of it. Repeated rows and null ids
+        are scored like any others, further columns are ignored, and an empty table gives no rows.
+        """
         each, score = F.col("probabilities"), F.element_at("probabilities", -1)
         return docs.select("doc_id", self.probabilities().alias("probabilities")).select(
             "doc_id",

@@ -47,3 +47,4 @@ def test_merged_sketches_find_a_text_that_is_spread_over_a_corpus(spark):
     docs = documents(spark, [(7, first), (7, second), (8, prose(3, 500, "south")), (None, None)])
     assert_rows(sketcher.contained_in(docs, corpus), [(7, 1.0), (8, 0.0), (None, 0.0)])
     assert not tuples(sketcher.contained_in(documents(spark, []), corpus))
+    assert_rows(sketcher.contained_in(corpus, documents(spark, [])), [(1, 0.0), (2, 0.0)])

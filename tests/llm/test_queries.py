@@ -105,6 +105,12 @@ def test_a_filtering_stage_returns_rows_of_its_input(spark, data_dir, corpus, st
     assert kept.columns == docs.columns and set(rows) <= set(tuples(docs)) and 99 in {row[0] for row in rows}
 
 
+def test_the_last_stage_places_every_odd_row(spark, data_dir):
+    plan = corpus_pipeline.pack_sequences(spark, documents(spark, ODD_ROWS), data_dir)
+    assert_rows(plan.where("piece = 0").select("doc_id"), [(doc_id,) for doc_id, _ in ODD_ROWS])
+    assert count_sequences(tuples(plan.select("sequence_id", "offset", "length")), 4096) > 1
+
+
 def test_an_empty_table_passes_every_stage(spark, data_dir):
     for _, stage in corpus_pipeline.STAGES:
         assert not tuples(stage(spark, documents(spark, []), data_dir))
