@@ -1,7 +1,10 @@
 """From raw documents to packed training sequences: quality, toxicity, near duplicates, packing.
 
 A stage takes a session, the documents that the stage before it kept, and the folder of input tables. The two
-classifiers learn from that folder's labelled documents. All stages but the last return rows of their input.
+classifiers learn from that folder's labelled documents. All stages but the last return rows of their input,
+unchanged and with all their columns, whatever these are called. Only `doc_id` and `text` decide, so nulls
+elsewhere do no harm. Texts count whole however long they are, repeated rows stay or go together, and an empty
+table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
