@@ -10,7 +10,6 @@ All are little-endian and have no header. The Parquet table `manifest`, written
 `base` is the number of tokens in all earlier shards, which makes the offsets corpus-wide.
 """
 
-import math
 from collections.abc import Iterable, Iterator
 from itertools import chain
 from pathlib import Path
@@ -65,9 +64,10 @@ def write_token_files(
             yield pa.RecordBatch.from_pylist([shard])
 
     text_bytes = texts.agg(F.zeroifnull(F.sum(F.octet_length("text") + 16))).first()[0]
+    waves = max(1, round(text_bytes / shard_bytes / cores(spark)))
     order = F.col("doc_id"), F.xxhash64("text")
     shards = (
-        texts.repartitionByRange(max(cores(spark), math.ceil(text_bytes / shard_bytes)), *order)
+        texts.repartitionByRange(waves * cores(spark), *order)
         .sortWithinPartitions(*order)
         .mapInArrow(write_shard, _SHARD)
     )

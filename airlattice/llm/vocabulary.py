@@ -3,11 +3,11 @@
 import json
 import os
 from dataclasses import dataclass
-from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -22,11 +22,15 @@ TOKEN_ID_BYTES = 4
 # Larger blocks repeat more of their words.
 ENCODING_BLOCK = {"max_bytes": 2 << 20, "max_rows": 8192}
 
-_MEMO_BYTES = 96 << 20
-_MEMO_ENTRY_BYTES = 140
+_MEMO_BYTES = 64 << 20
 _WORDS_PER_CALL = 1024
 _WORDS_AT_ONCE = 1 << 19
 
+# White space, then ASCII or common Latin, Greek, Cyrillic or Han letters: no normaliser changes their length.
+_PLAIN_WORD = r"\A[ \t\n\r]+[!-~À-įΑ-Ρα-ωЀ-џ一-龥]+\z"
+# How a byte-level vocabulary writes a space, a tab, a line feed and a carriage return.
+_SPACES_IN_TOKENS = "ĠĉĊč"
+
 
 def vocabulary_file(name: str) -> Path:
     """The file of that name in the folder that the environment variable `TOKENIZER_DIR` names."""
@@ -51,17 +55,23 @@ class Encoded:
 class BlockEncoder:
     """Gives the library's ids, without added special tokens, truncation or padding.
 
-    Texts are taken apart at their firm cuts, and the library sees each distinct word once. The memo of words
-    starts afresh when it is full.
+    Texts are taken apart at their firm cuts, and the library sees each distinct word once. When the memo of words
+    is full, it keeps only the earliest, among which the frequent ones are.
     """
 
     def __init__(self, definition: str):
+        # A task has one core, and the library would start a thread for each of the machine's.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._cuts = cuts_of(json.loads(definition))
-        self._memo: dict[str, bytes] = {}
-        self._memo_bytes = 0
+        self._known_words = self._known_ids = pa.array([], pa.large_binary())
+
+        tokens = self._tokenizer.get_vocab()
+        word_end = getattr(self._tokenizer.model, "end_of_word_suffix", None) or ""
+        visible = [len(token.removesuffix(word_end).lstrip(_SPACES_IN_TOKENS)) for token in tokens]
+        self._visible_bytes = np.bincount(list(tokens.values()), visible).astype(np.int64)
 
     def encode(self, texts: Ragged) -> Encoded:
         is_cut = self._cuts.within(texts.values)
@@ -70,29 +80,49 @@ class BlockEncoder:
         words, parts = Ragged(texts.values, cuts).to_binary(), []
         for first in range(0, len(words) + 1, _WORDS_AT_ONCE):
             numbered = words[first : first + _WORDS_AT_ONCE].dictionary_encode()
-            distinct = numbered.dictionary.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-            parts.append(self._look_up(distinct).take(numbered.indices.to_numpy()))
+            parts.append(self._look_up(numbered.dictionary).take(numbered.indices.to_numpy()))
         ids_before = running_total(np.concatenate([part.lengths for part in parts]))
         ids = Ragged(np.concatenate([part.values for part in parts]), ids_before[np.searchsorted(cuts, texts.offsets)])
         return Encoded(ids, cuts, ids_before)
 
-    def _look_up(self, words: list[str]) -> Ragged:
-        if self._memo_bytes > _MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
-        packed = list(map(self._memo.get, words))
-        for places in batched([place for place, ids in enumerate(packed) if ids is None], _WORDS_PER_CALL):
-            for place, ids in zip(places, self._learn([words[place] for place in places])):
-                packed[place] = ids
-        return Ragged.from_arrow(pa.array(packed, pa.large_binary()), TOKEN_ID)
-
-    def _learn(self, words: list[str]) -> list[bytes]:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, TOKEN_ID).tobytes()
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * TOKEN_ID_BYTES
-        packed = [ids[start:stop] for start, stop in pairwise(bounds.tolist())]
-        self._memo.update(zip(words, packed))
-        self._memo_bytes += len(ids) + sum(map(len, words)) + _MEMO_ENTRY_BYTES * len(words)
-        return packed
+    def _look_up(self, words: pa.Array) -> Ragged:
+        """The ids of each of some distinct words."""
+        if self._known_words.nbytes + self._known_ids.nbytes > _MEMO_BYTES:
+            kept = len(self._known_words) // 4
+            self._known_words, self._known_ids = self._known_words[:kept], self._known_ids[:kept]
+        wanted, entries = pc.index_in(self._known_words, words), np.full(len(words), -1)
+        entries[wanted.drop_null().to_numpy()] = pc.indices_nonzero(wanted.is_valid()).to_numpy()
+
+        new = np.flatnonzero(entries < 0)
+        is_plain = np.array(pc.match_substring_regex(words.take(new).view(pa.large_string()), _PLAIN_WORD))
+        plain, others = new[is_plain], new[~is_plain]
+        learned = [
+            encode(words.take(places[first : first + _WORDS_PER_CALL])).to_binary()
+            for encode, places in ((self._encode_as_one_text, plain), (self._encode_one_by_one, others))
+            for first in range(0, len(places), _WORDS_PER_CALL)
+        ]
+        entries[np.r_[plain, others]] = len(self._known_words) + np.arange(len(new))
+        self._known_words = pa.concat_arrays([self._known_words, words.take(np.r_[plain, others])])
+        self._known_ids = pa.concat_arrays([self._known_ids, *learned])
+        return Ragged.from_arrow(self._known_ids.take(entries), TOKEN_ID)
+
+    def _encode_as_one_text(self, words: pa.Array) -> Ragged:
+        """Twice as fast, as the library tracks no offsets. A plain word's tokens have its visible bytes, no more."""
+        joined, text = Ragged.from_arrow(words), words.view(pa.large_string())
+        if self._cuts.within(joined.values)[joined.offsets[1:-1]].all():
+            together = [joined.values.tobytes().decode()]
+            ids = np.array(self._tokenizer.encode_batch_fast(together, add_special_tokens=False)[0].ids, TOKEN_ID)
+            by_token = running_total(self._visible_bytes[ids])
+            by_word = running_total(pc.binary_length(pc.ascii_ltrim_whitespace(text)).to_numpy())
+            bounds = np.searchsorted(by_token, by_word)
+            if bounds[-1] == len(ids) and (by_token[bounds] == by_word).all():
+                return Ragged(ids, bounds)
+        return self._encode_one_by_one(words)
+
+    def _encode_one_by_one(self, words: pa.Array) -> Ragged:
+        texts = words.view(pa.large_string()).to_pylist()
+        encoding = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
+        return Ragged(np.array(encoding.ids, TOKEN_ID), np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)))
 
 
 def shared_encoder(spark: SparkSession, tokenizer_file: str | Path) -> PerWorker[BlockEncoder]:

@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from airlattice.llm import byte_bpe, token_counts
+from airlattice.llm import byte_bpe, token_counts, vocabulary
 from airlattice.llm.byte_bpe import BytePairCodec
 from airlattice.llm.firm_cuts import BYTE_LEVEL_PATTERN
 from airlattice.llm.ragged import Ragged
@@ -96,6 +96,15 @@ def test_encoding_word_by_word_gives_the_ids_of_whole_texts(name, texts):
     assert [ids.tolist() for ids in encoded.ids] == [library_ids(name, text) for text in texts]
 
 
+@pytest.mark.parametrize("name", TOKENIZERS)
+def test_every_letter_encodes_as_in_the_library_also_while_the_memo_overflows(name, monkeypatch):
+    monkeypatch.setattr(vocabulary, "_MEMO_BYTES", 50_000)
+    monkeypatch.setattr(vocabulary, "_WORDS_AT_ONCE", 1000)
+    text = "".join(f" {chr(code)}x \n{chr(code)} the" for code in [*range(0x2200), *range(0x4E00, 0xA000, 7)])
+    encoded = block_encoder(name).encode(Ragged.from_arrow(pa.array([text])))
+    assert encoded.ids.values.tolist() == library_ids(name, text)
+
+
 def test_a_tokenizer_of_unfamiliar_design_is_given_whole_texts():
     definition = json.loads(vocabulary_file(BYTE_LEVEL).read_text(encoding="utf-8"))
     definition["pre_tokenizer"]["add_prefix_space"] = True
