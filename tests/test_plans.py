@@ -95,7 +95,8 @@ def test_a_side_is_broadcast_only_below_its_measured_limit(spark, plan_of):
 
 def test_scratch_space_follows_the_session_setting(spark, tmp_path):
     earlier = workspace.shared_folder(spark).rpartition("/")[0]
-    session = SimpleNamespace(conf={workspace.CHECKPOINT_SETTING: str(tmp_path)}, sparkContext=spark.sparkContext)
+    real = {name: getattr(spark, name) for name in ("sparkContext", "_jvm", "_jsparkSession")}
+    session = SimpleNamespace(conf={workspace.CHECKPOINT_SETTING: str(tmp_path)}, **real)
     try:
         assert workspace.scratch_folder(session, "label").startswith(f"file:{tmp_path}/")
         assert workspace.shared_folder(session) == workspace.shared_folder(session)
