@@ -5,6 +5,7 @@ A truncated singular value decomposition of the labelled examples' weighted term
 et al., 1990). The examples' vectors are broadcast, and every document is compared with all of them.
 """
 
+import zlib
 from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import Self
@@ -15,9 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airlattice.llm.hashing import between, mix, word_hashes
-from airlattice.llm.learning import as_lists, as_matrix, labelled_examples, unit_rows
+from airlattice.llm.learning import labelled_examples, unit_rows
 from airlattice.llm.ragged import Ragged, run_starts
 from airlattice.llm.texts import PerWorker, per_block, stretches, whole_text
+from airlattice.workspace import few_rows
 
 _WORD_TERMS, _SHAPE_TERMS, _RECURRENCE_TERMS = 1024, 992, 32
 _TERMS = _WORD_TERMS + _SHAPE_TERMS + _RECURRENCE_TERMS
@@ -74,7 +76,8 @@ def _term_frequencies(texts: Ragged, tables: tuple[np.ndarray, int, np.ndarray])
 def _latent_basis(frequencies: np.ndarray, dimensions: int) -> np.ndarray:
     """Maps term frequencies to the leading right singular vectors of their TF-IDF matrix (Halko et al., 2011)."""
     rarity = 1 + np.log((1 + len(frequencies)) / (1 + np.count_nonzero(frequencies, axis=0)), dtype=np.float32)
-    weighted = unit_rows(frequencies * rarity)
+    weighted = frequencies * rarity
+    weighted /= np.maximum(np.sqrt(np.einsum("ij,ij->i", weighted, weighted)), _TIE)[:, None]
     span = np.random.default_rng(0).standard_normal((_TERMS, dimensions + 16), np.float32)
     for _ in range(4):
         span = np.linalg.qr(weighted.T @ (weighted @ span))[0]
@@ -127,12 +130,19 @@ class QualityModel:
         `sharpness`, which lets a rare kind of text be outvoted only by texts that are really like it.
         """
         tables = _shape_tables()
-        terms = per_block(F.col("text"), lambda texts: as_lists(_term_frequencies(texts, tables)), "array<float>")
+
+        # The rows are mostly zeros. Packed, they take a fraction of the memory on their way to one matrix.
+        def packed_terms(texts: Ragged) -> pa.Array:
+            return pa.array(zlib.compress(row) for row in _term_frequencies(texts, tables))
+
         examples = labelled_examples(docs, labels, [target], max_examples)
-        table = examples.select("doc_id", "targets", terms.alias("terms")).toArrow().sort_by("doc_id")
-        frequencies, marks = as_matrix(table["terms"], _TERMS), as_matrix(table["targets"], 1)[:, 0]
+        examples = examples.select("doc_id", F.col("targets")[0], per_block(F.col("text"), packed_terms, "binary"))
+        rows = sorted(few_rows(examples, "examples", max_examples))
+        frequencies, marks = np.empty((len(rows), _TERMS), np.float32), np.empty(len(rows))
+        for place, (_doc_id, mark, terms) in enumerate(rows):
+            frequencies[place], marks[place] = np.frombuffer(zlib.decompress(terms), np.float32), mark
         basis = _latent_basis(frequencies, dimensions)
-        vectors = unit_rows(frequencies @ basis)
+        vectors = np.vstack([unit_rows(part @ basis) for part in np.array_split(frequencies, 16)])
         return cls(PerWorker(docs.sparkSession, Voters, basis, vectors, marks, neighbours, sharpness))
 
     def score(self, text: Column | str = "text") -> Column:
