@@ -102,8 +102,10 @@ class BlockEncoder:
             for first in range(0, len(places), _WORDS_PER_CALL)
         ]
         entries[np.r_[plain, others]] = len(self._known_words) + np.arange(len(new))
-        self._known_words = pa.concat_arrays([self._known_words, words.take(np.r_[plain, others])])
-        self._known_ids = pa.concat_arrays([self._known_ids, *learned])
+        # Arrow's own pool would hold on to the outgrown copies.
+        pool = pa.system_memory_pool()
+        self._known_words = pa.concat_arrays([self._known_words, words.take(np.r_[plain, others])], pool)
+        self._known_ids = pa.concat_arrays([self._known_ids, *learned], pool)
         return Ragged.from_arrow(self._known_ids.take(entries), TOKEN_ID)
 
     def _encode_as_one_text(self, words: pa.Array) -> Ragged:
