@@ -18,13 +18,16 @@ from pyspark.sql import functions as F
 
 from airlattice.llm.components import components, per_key
 from airlattice.llm.minhash import MinHasher
-from airlattice.llm.texts import ids_and_texts
+from airlattice.llm.texts import ids_and_texts, whole_text
 from airlattice.session import SPLIT_HOT_KEYS, unless_set
-from airlattice.workspace import broadcast_if_small, pin_as_table
+from airlattice.workspace import broadcast_if_small, pin_as_table, pin_for_join
 
 FEW_OUTSIDERS = 8
 TILE = 1024
 
+# Tells documents apart even where ids repeat.
+_DOCUMENT = ("doc_id", "text_hash")
+
 
 def near_duplicate_groups(
     docs: DataFrame, hasher: MinHasher = MinHasher(), few_outsiders: int = FEW_OUTSIDERS, tile: int = TILE
@@ -33,39 +36,56 @@ def near_duplicate_groups(
 
     Words are separated by ASCII white space, with A to Z in lower case. A text with fewer words than a shingle is
     one shingle; a null text, or one without words, has none and is linked with nothing. Rows that share an id are
-    one document, linked by one of its texts. A row without an id has no component and is kept. Texts of any length
-    are compared whole, and a pair right at the bound is linked. Further columns are ignored, and an empty table
-    gives no rows. The last two parameters only divide the work.
+    each linked by their own text, so repeated rows get the same answer. A row without an id has no component and
+    is kept. Texts of any length are compared whole, and a pair right at the bound is linked. Further columns are
+    ignored, and an empty table gives no rows. The last two parameters only divide the work.
     """
-    texts = ids_and_texts(docs).withColumn("text_hash", F.xxhash64("text"))
-    with unless_set(docs.sparkSession, SPLIT_HOT_KEYS):
-        signed = texts.withColumn("signature", hasher.signature(F.col("text")))
-        signed = pin_as_table(signed.select("doc_id", "text_hash", "signature.*"))
-        copies = _equal_sets(signed)
-        nodes = signed.join(copies.where("doc_id = node"), ["doc_id", "text_hash"]).drop("doc_id").distinct()
-        labels = _label_nodes(pin_as_table(nodes), texts, hasher, few_outsiders, tile)
-        groups = copies.join(labels, "node", "left").select("doc_id", F.coalesce("component", "node").alias("least"))
-        grouped = pin_as_table(signed.select("doc_id", "n_shingles").join(groups, "doc_id", "left"))
-    component = F.coalesce("least", "doc_id")
+    rows, component = _with_leaders(docs, hasher, few_outsiders, tile), F.coalesce("leader.doc_id", "doc_id")
     kept = component.eqNullSafe(F.col("doc_id"))
-    return grouped.select("doc_id", "n_shingles", component.alias("component_id"), kept.alias("kept"))
+    return rows.select("doc_id", "n_shingles", component.alias("component_id"), kept.alias("kept"))
 
 
 def drop_near_duplicates(docs: DataFrame, hasher: MinHasher = MinHasher()) -> DataFrame:
-    """The rows, unchanged, of the documents that `near_duplicate_groups` keeps."""
-    dropped = broadcast_if_small(near_duplicate_groups(docs, hasher).where("NOT kept").select("doc_id"))
-    return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
+    """Of each group of `near_duplicate_groups` exactly one row, unchanged, and all rows without words or id.
 
-
-def _equal_sets(signed: DataFrame) -> DataFrame:
-    """Each `doc_id` that has shingles, the `text_hash` that stands for it, and as `node` the least id with its set."""
-    chosen = (
-        signed.where(F.isnotnull("doc_id") & (F.col("n_shingles") > 0))
-        .groupBy("doc_id")
-        .agg(F.min("text_hash").alias("text_hash"), F.min_by("set_digest", "text_hash").alias("set_digest"))
+    The row has its group's least id. If several do, as repeated rows do, a hash of their content chooses.
+    """
+    surplus = (
+        _with_leaders(docs, hasher, FEW_OUTSIDERS, TILE)
+        .where(F.isnotnull("leader"))
+        .groupBy(*_DOCUMENT, (F.struct(*_DOCUMENT) == F.col("leader")).alias("leads"))
+        .count()
+        .where("count > 1 OR NOT leads")
     )
-    firsts = per_key(chosen, "set_digest", F.min("doc_id").alias("node"))
-    return pin_as_table(chosen.join(firsts, "set_digest").drop("set_digest"))
+    stored, surplus = pin_for_join(surplus.drop("count"))
+    is_listed = [docs["doc_id"] == surplus["doc_id"], F.xxhash64(whole_text(docs["text"])) == surplus["text_hash"]]
+    single = docs.join(surplus, is_listed, "left_anti")
+    if stored.where("leads").isEmpty():
+        return single
+    repeated, row = docs.join(surplus.where("leads"), is_listed, "left_semi"), F.struct("*")
+    chosen = repeated.groupBy("doc_id", whole_text()).agg(F.min_by(row, F.xxhash64(F.to_json(row))).alias("row"))
+    return single.union(chosen.select("row.*"))
+
+
+def _with_leaders(docs: DataFrame, hasher: MinHasher, few_outsiders: int, tile: int) -> DataFrame:
+    """Each row's `doc_id`, `text_hash` and `n_shingles`, and as `leader` the least document of its group, if any.
+
+    A set of shingles is a `node`, numbered after a stored row of the least document that has it.
+    """
+    texts = ids_and_texts(docs).withColumn("text_hash", F.xxhash64("text"))
+    with unless_set(docs.sparkSession, SPLIT_HOT_KEYS):
+        signed = texts.withColumn("signature", hasher.signature(F.col("text"))).select(*_DOCUMENT, "signature.*")
+        signed = pin_as_table(signed.withColumn("node", F.monotonically_increasing_id()))
+        takes_part = F.isnotnull("doc_id") & (F.col("n_shingles") > 0)
+        sets = signed.where(takes_part).groupBy("set_digest").agg(F.min(F.struct(*_DOCUMENT, "node")).alias("least"))
+        sets = pin_as_table(sets.select("set_digest", "least.*"))
+        nodes = pin_as_table(signed.drop("set_digest").join(sets, "node", "left_semi"))
+
+        labels = _label_nodes(nodes, texts, hasher, few_outsiders, tile)
+        sets = sets.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        led = sets.join(per_key(sets, "component", F.min(F.struct(*_DOCUMENT)).alias("leader")), "component")
+        rows = signed.join(led.select("set_digest", "leader"), "set_digest", "left")
+        return pin_as_table(rows.select(*_DOCUMENT, "n_shingles", F.when(takes_part, F.col("leader")).alias("leader")))
 
 
 def _label_nodes(nodes: DataFrame, texts: DataFrame, hasher: MinHasher, few_outsiders: int, tile: int) -> DataFrame:
@@ -96,10 +116,9 @@ class _Candidates:
     """The stored odd sketches and texts of the nodes that share a bucket: what a pair is judged by."""
 
     def __init__(self, nodes: DataFrame, texts: DataFrame, hasher: MinHasher):
-        nodes = pin_as_table(nodes.select("node", "text_hash", "sketch"))
-        wanted = broadcast_if_small(nodes.select(F.col("node").alias("doc_id"), "text_hash"))
-        found = texts.join(wanted, ["doc_id", "text_hash"], "left_semi").select(F.col("doc_id").alias("node"), "text")
-        self.hasher, self.sketches, self.texts = hasher, nodes.drop("text_hash"), pin_as_table(found.distinct())
+        nodes = pin_as_table(nodes.select("node", *_DOCUMENT, "sketch"))
+        found = texts.join(broadcast_if_small(nodes.drop("sketch")), list(_DOCUMENT)).select("node", "text")
+        self.hasher, self.sketches, self.texts = hasher, nodes.drop(*_DOCUMENT), pin_as_table(found.distinct())
         self.distance = hasher.distance(F.col("sketch"), F.col("other_sketch"))
         self.are_near = self.distance <= hasher.greatest_distance
 

@@ -21,13 +21,14 @@ def shingles(text: str | None) -> set[tuple]:
 
 
 def exact_groups(rows: list[tuple]) -> list[tuple]:
-    sets = {doc_id: shingles(text) for doc_id, text in rows if doc_id is not None}
-    group = {doc_id: {doc_id} for doc_id in sets} | {None: {None}}
+    sets = {(doc_id, text): shingles(text) for doc_id, text in rows if doc_id is not None}
+    group = {row: {row} for row in rows}
     for one, other in combinations(filter(sets.get, sets), 2):
         if other not in group[one] and 100 * len(sets[one] & sets[other]) >= 75 * len(sets[one] | sets[other]):
             merged = group[one] | group[other]
             group |= dict.fromkeys(merged, merged)
-    return [(doc_id, len(shingles(text)), min(group[doc_id]), min(group[doc_id]) == doc_id) for doc_id, text in rows]
+    least = [min(doc_id for doc_id, _ in group[row]) for row in rows]
+    return [(doc_id, len(shingles(text)), first, first == doc_id) for (doc_id, text), first in zip(rows, least)]
 
 
 def run_of(topic: object, start: int, stop: int) -> str:
@@ -79,9 +80,19 @@ def test_copies_without_their_original_are_linked_by_either_kind_of_bucket(spark
 
 def test_one_document_of_each_group_stays_with_all_its_columns(spark):
     text = prose(1, 200)
-    staying = [(1, text), (1, text), (4, prose(2, 200)), (5, None), (6, None), (None, text)]
-    kept = drop_near_duplicates(documents(spark, [*staying, (2, text.upper().replace("Å", "å")), (3, f"{text} more")]))
-    assert_rows(kept, tuples(documents(spark, staying)))
+    staying = [(1, text), (4, prose(2, 200)), (5, None), (5, None), (6, None), (None, text)]
+    going = [(1, text), (1, text), (2, text.upper().replace("Å", "å")), (3, f"{text} more"), (3, f"{text} more")]
+    assert_rows(drop_near_duplicates(documents(spark, [*going, *staying])), tuples(documents(spark, staying)))
+
+
+def test_texts_that_share_an_id_are_each_judged_by_themselves(spark):
+    first, second, unique, twice = (prose(seed, 200) for seed in range(4))
+    staying = [(1, first), (2, second), (7, unique), (8, twice)]
+    rows = [(7, f"{first} more"), (7, f"{second} more"), (9, f"{unique} more"), *staying]
+    assert_rows(near_duplicate_groups(documents(spark, rows)), exact_groups(rows))
+
+    kept = drop_near_duplicates(documents(spark, [*rows, (8, f"{twice} more")]))
+    assert_rows(kept.select("doc_id", F.replace("text", F.lit(" more"))), staying)
 
 
 def test_an_empty_table_has_no_groups(spark):
