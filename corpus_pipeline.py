@@ -3,8 +3,8 @@
 A stage takes a session, the documents that the stage before it kept, and the folder of input tables. The two
 classifiers learn from that folder's labelled documents. All stages but the last return rows of their input,
 unchanged and with all their columns, whatever these are called. Only `doc_id` and `text` decide, so nulls
-elsewhere do no harm. Texts count whole however long they are, repeated rows stay or go together, and an empty
-table stays empty.
+elsewhere do no harm. Texts count whole however long they are, and an empty table stays empty. The classifiers
+keep or drop repeated rows together; as near duplicates they are then reduced to one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +25,7 @@ def keep_non_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, keep the rows of the least id; rows without words or id stay."""
+    """Of each group of near duplicates, keep one row of the least id; rows without words or id stay."""
     return drop_near_duplicates(docs)
 
 
