@@ -33,8 +33,11 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
 
 
 def blocks(texts: pa.Array, max_bytes: int = BLOCK_BYTES, max_rows: int = BLOCK_ROWS) -> Iterator[Ragged]:
+    """A batch in blocks. What the work on them has freed then goes back to the system, as workers outlive tasks."""
     rows = Ragged.from_arrow(texts)
-    return (rows.span(start, stop) for start, stop in bounded_spans(rows.offsets, max_bytes, max_rows))
+    for start, stop in bounded_spans(rows.offsets, max_bytes, max_rows):
+        yield rows.span(start, stop)
+    pa.system_memory_pool().release_unused()
 
 
 def stretches(texts: Ragged, cut_before: re.Pattern[bytes] = ANY_CHARACTER, overlap: int = 0) -> Iterator[Ragged]:
