@@ -43,6 +43,25 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, targets: Sequence[str]
     return pin_as_table(examples.groupBy("doc_id", "targets").agg(F.max("text").alias("text")))
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, targets: Sequence[str], at_most: int) -> DataFrame:
+    """Up to `at_most` distinct labelled texts, stored: their `digest`, the whole `text`, and the `targets` as doubles.
+
+    Labels are averaged for each id, and then over the ids of a text. Copies are merged before the sample is drawn,
+    so that they do not use it up. A text without any of the labels is no example.
+    """
+    texts = ids_and_texts(docs).withColumn("digest", F.unhex(F.sha2("text", 256)))
+    by_id = (
+        labels.groupBy(F.col("doc_id").cast("long").alias("doc_id"))
+        .agg(F.array(*(F.avg(labels[name].cast("double")) for name in targets)).alias("targets"))
+        .where(F.exists("targets", F.isnotnull))
+    )
+    means = F.array(*(F.avg(F.col("targets")[place]) for place in range(len(targets))))
+    copies = texts.select("doc_id", "digest").distinct().join(by_id, "doc_id")
+    known = pin_as_table(copies.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), means.alias("targets")))
+    examples = texts.join(F.broadcast(bounded_sample(known, "digest", at_most)), ["doc_id", "digest"])
+    return pin_as_table(examples.groupBy("digest", "targets").agg(F.max("text").alias("text")))
+
+
 def as_matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """Lists of numbers, all of that length, as rows; a null number is NaN."""
     return pc.list_flatten(lists).to_numpy(zero_copy_only=False).reshape(-1, width)

@@ -7,6 +7,7 @@ thus learns to trust its predecessors as far as they deserve on new text.
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import product
 from typing import Self
 
 import numpy as np
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airlattice.llm.hashing import LOW_BYTES, between, eight_bytes_at, mix, span_hashes, word_spans
-from airlattice.llm.learning import as_lists, as_matrix, labelled_examples, minimise
+from airlattice.llm.learning import as_lists, as_matrix, labelled_texts, minimise
 from airlattice.llm.ragged import Ragged
 from airlattice.llm.texts import WHITE_SPACE, lower_case, per_block, small_batches, stretches, whole_text
 
@@ -28,7 +29,6 @@ SEED_WORDS = {
 MAX_EXAMPLES = 16_384
 
 _BEGINNING_BYTES = range(4, 9)
-_CANDIDATE_TERMS = 4096
 _FOLDS = 4
 # Rates are per this many words, which also pad every text, so that one word does not decide a short one.
 _PRIOR_WORDS = 100
@@ -72,6 +72,11 @@ class _Rates:
         rows, columns = np.divmod(cells, width)
         return cls(rows, columns, counts * _PRIOR_WORDS / (words[rows] + _PRIOR_WORDS), len(texts))
 
+    def of_terms(self, marked: np.ndarray) -> Self:
+        """The matrix of only the marked columns."""
+        cells = np.flatnonzero(marked[self.columns])
+        return _Rates(self.rows[cells], (np.cumsum(marked) - 1)[self.columns[cells]], self.values[cells], self.size)
+
     def times(self, weights: np.ndarray) -> np.ndarray:
         return np.bincount(self.rows, self.values * weights[self.columns], self.size)
 
@@ -93,7 +98,7 @@ class Link:
 
 @dataclass(frozen=True)
 class ToxicityChain:
-    """A trained chain. Its size, some tens of kilobytes per category, does not depend on the corpus."""
+    """A trained chain. Per category, it has a weight for each term that its examples show to be telling."""
 
     categories: tuple[str, ...]
     terms: np.ndarray
@@ -103,12 +108,12 @@ class ToxicityChain:
     def fit(
         cls, docs: DataFrame, labels: DataFrame, categories: Sequence[str], max_examples: int = MAX_EXAMPLES
     ) -> Self:
-        """Learn the 0/1 columns `categories` of `labels`, in that order, from at most `max_examples` documents.
+        """Learn the 0/1 columns `categories` of `labels`, in that order, from at most `max_examples` texts.
 
-        A null label leaves the example out of that category alone. A category without positive examples gets
-        the probability 0 for every text.
+        Copies of a text are one example, with the mean of their labels. A null label leaves the example out of that
+        category alone. A category without positive examples gets the probability 0 for every text.
         """
-        return cls._train(labelled_examples(docs, labels, categories, max_examples), categories)
+        return cls._train(labelled_texts(docs, labels, categories, max_examples), categories)
 
     @classmethod
     def fit_from_flag(
@@ -124,18 +129,19 @@ class ToxicityChain:
         A toxic example falls under each category whose seed words it uses, or else under `other_abuse`. The
         flag itself is the last link.
         """
-        examples = labelled_examples(docs, labels, [flag], max_examples)
+        examples = labelled_texts(docs, labels, [flag], max_examples)
         toxic = F.col("targets")[0]
         words = F.split(F.lower(F.when(toxic > 0, F.col("text")).otherwise("")), r"\P{L}+")
         seeded = [F.arrays_overlap("words", F.lit(list(seeds))).cast("int") for seeds in seed_words.values()]
         unseeded = (sum(seeded, F.lit(0)) == 0).cast("int")
         targets = F.array(*(toxic * share for share in (*seeded, unseeded)), toxic)
-        refined = examples.withColumn("words", words).select("doc_id", "text", targets.alias("targets"))
+        refined = examples.withColumn("words", words).select("digest", "text", targets.alias("targets"))
         return cls._train(refined, [*seed_words, "other_abuse", flag])
 
     @classmethod
     def _train(cls, examples: DataFrame, categories: Sequence[str]) -> Self:
-        terms = _candidate_terms(examples)
+        examples = examples.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(_FOLDS)))
+        terms = _candidate_terms(examples, len(categories))
         rates, targets, folds = _training_matrix(examples, terms, len(categories))
         links, earlier = [], np.empty((rates.size, 0))
         for target in targets.T:
@@ -181,8 +187,15 @@ def _logistic(margins: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -margins))
 
 
-def _candidate_terms(examples: DataFrame) -> np.ndarray:
-    """The hashes of the terms that are most clearly commoner in examples of some category than in the others."""
+def _candidate_terms(examples: DataFrame, categories: int) -> np.ndarray:
+    """The hashes of all terms that have a log ratio in some category, on all its examples or with a fold left out.
+
+    Examples with the same fold and targets are alike to that test, so terms are counted per such kind.
+    """
+    examples = examples.withColumn("kind", F.to_json(F.struct("fold", "targets")))
+    kinds = examples.groupBy("kind", "fold", "targets").count().toArrow().sort_by("kind")
+    names, targets = kinds["kind"].combine_chunks(), as_matrix(kinds["targets"], categories)
+    folds, sizes = kinds["fold"].to_numpy(), kinds["count"].to_numpy()
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in small_batches(batches, max_bytes=2 << 20):
@@ -190,19 +203,36 @@ def _candidate_terms(examples: DataFrame) -> np.ndarray:
             terms = pa.array(hashes).dictionary_encode()
             cells = pc.unique(terms.indices.to_numpy().astype(np.int64) * len(texts) + owners).to_numpy()
             term, owner = np.divmod(cells, len(texts))
-            hits = np.bincount(term, batch["toxic"].to_numpy()[owner]).astype(float)
-            yield pa.record_batch({"term": terms.dictionary, "texts": np.bincount(term), "hits": hits})
-
-    flagged = examples.select("text", F.array_max("targets").alias("toxic"))
-    share = flagged.agg(F.avg("toxic")).first()[0] or 0.0
-    excess = (F.col("hits") - share * F.col("texts")) / F.sqrt("texts")
-    totals = flagged.mapInArrow(count, "term long, texts long, hits double").groupBy("term").sum("texts", "hits")
-    best = totals.toDF("term", "texts", "hits").where(excess > 0).orderBy(excess.desc(), "term")
-    return best.limit(_CANDIDATE_TERMS).toArrow()["term"].to_numpy()
+            kind_of = pc.index_in(batch["kind"], names).to_numpy()
+            cells, counts = np.unique(term * len(names) + kind_of[owner], return_counts=True)
+            term, kind = np.divmod(cells, len(names))
+            yield pa.record_batch({"term": terms.dictionary.take(term), "kind": kind, "texts": counts})
+
+    def passing(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            term, passes = batch["counts"].value_parent_indices().to_numpy(), np.zeros(len(batch), bool)
+            kind, counts = (part.to_numpy() for part in batch["counts"].flatten().flatten())
+            for target, left_out in product(targets.T, range(-1, _FOLDS)):
+                used = ~np.isnan(target) & (folds != left_out)
+                positive = np.where(used, target, 0)
+                if 0 < sizes @ positive < sizes @ used:
+                    hits, texts = (np.bincount(term, counts * each[kind], len(batch)) for each in (positive, used))
+                    passes |= _log_ratios(hits, texts, sizes @ positive / (sizes @ used)) > 0
+            yield batch.select(["term"]).filter(passes)
+
+    totals = (
+        examples.select("text", "kind")
+        .mapInArrow(count, "term long, kind long, texts long")
+        .groupBy("term", "kind")
+        .agg(F.sum("texts").alias("texts"))
+        .groupBy("term")
+        .agg(F.collect_list(F.struct("kind", "texts")).alias("counts"))
+    )
+    return np.sort(totals.mapInArrow(passing, "term long").toArrow()["term"].to_numpy())
 
 
 def _training_matrix(examples: DataFrame, terms: np.ndarray, categories: int) -> tuple[_Rates, np.ndarray, np.ndarray]:
-    """The examples' rates, targets and folds. Copies of a text share a fold, so that none vouches for another."""
+    """The examples' rates, targets and folds."""
 
     def sparse_rows(texts: Ragged) -> pa.Array:
         rates = _Rates.of(texts, terms)
@@ -210,21 +240,19 @@ def _training_matrix(examples: DataFrame, terms: np.ndarray, categories: int) ->
         return pa.ListArray.from_arrays(np.searchsorted(rates.rows, np.arange(len(texts) + 1)), cells)
 
     table = examples.select(
-        "doc_id",
+        "digest",
         "targets",
-        F.pmod(F.xxhash64("text"), F.lit(_FOLDS)).alias("fold"),
+        "fold",
         per_block(F.col("text"), sparse_rows, "array<struct<term: long, rate: double>>").alias("cells"),
-    ).toArrow().sort_by("doc_id")
+    ).toArrow().sort_by("digest")
     cells = table["cells"].combine_chunks()
     columns, values = (part.to_numpy() for part in cells.flatten().flatten())
     rates = _Rates(cells.value_parent_indices().to_numpy(), columns, values, len(table))
     return rates, as_matrix(table["targets"], categories), table["fold"].to_numpy()
 
 
-def _log_ratios(rates: _Rates, width: int, target: np.ndarray, used: np.ndarray) -> np.ndarray:
-    """How much commoner each term is among the positive examples; 0 where that may be chance."""
-    share = target.sum() / used.sum()
-    hits, texts = (np.bincount(rates.columns, weights[rates.rows], width) for weights in (target, used))
+def _log_ratios(hits: np.ndarray, texts: np.ndarray, share: float) -> np.ndarray:
+    """How much commoner each term is among the positive examples, a `share` of all; 0 where that may be chance."""
     evidence = sum(
         found * np.log(np.maximum(found, 1e-9) / np.maximum(expected, 1e-9))
         for found, expected in ((hits, texts * share), (texts - hits, texts * (1 - share)))
@@ -241,8 +269,12 @@ def _fit_link(rates: _Rates, width: int, earlier: np.ndarray, target: np.ndarray
     target, inputs = np.where(used, target, 0), earlier.shape[1]
     if target.sum() in (0, used.sum()):
         return Link(np.zeros(width), np.zeros(inputs), np.inf if target.any() else -np.inf)
-    ratios = _log_ratios(rates, width, target, used)
-    penalties = np.r_[0, np.full(1 + inputs, _SHARED_PENALTY), np.full(width, _TERM_PENALTY)]
+    hits, texts = (np.bincount(rates.columns, weights[rates.rows], width) for weights in (target, used))
+    ratios = _log_ratios(hits, texts, target.sum() / used.sum())
+    # A term without a log ratio has the weight 0 at every point, so the optimiser need not carry it.
+    telling = ratios > 0
+    rates, ratios = rates.of_terms(telling), ratios[telling]
+    penalties = np.r_[0, np.full(1 + inputs, _SHARED_PENALTY), np.full(len(ratios), _TERM_PENALTY)]
 
     def link_at(point: np.ndarray) -> Link:
         (bias, common), earlier_weights, deviations = np.split(point, [2, 2 + inputs])
@@ -251,8 +283,10 @@ def _fit_link(rates: _Rates, width: int, earlier: np.ndarray, target: np.ndarray
     def loss(point: np.ndarray) -> tuple[float, np.ndarray]:
         margins = link_at(point).margins(rates, earlier)
         errors = used * (_logistic(margins) - target)
-        by_term = ratios * np.bincount(rates.columns, rates.values * errors[rates.rows], width)
+        by_term = ratios * np.bincount(rates.columns, rates.values * errors[rates.rows], len(ratios))
         value = used @ (np.logaddexp(0, margins) - target * margins) + penalties @ point**2 / 2
         return value, np.r_[errors.sum(), by_term.sum(), errors @ earlier, by_term] + penalties * point
 
-    return link_at(minimise(loss, len(penalties), steps=100))
+    link, term_weights = link_at(minimise(loss, len(penalties), steps=100)), np.zeros(width)
+    term_weights[telling] = link.term_weights
+    return Link(term_weights, link.earlier_weights, link.bias)

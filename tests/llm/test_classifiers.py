@@ -96,6 +96,44 @@ def test_a_plain_flag_is_sorted_into_categories_by_seed_words(spark, abuse_corpu
     assert not harmless.is_toxic
 
 
+def chain_with_more_toxic(spark, abuse_corpus, texts: list[str], **options) -> ToxicityChain:
+    more = documents(spark, enumerate(texts, 1000))
+    labels = abuse_corpus[1].select("doc_id", "toxic").union(more.select("doc_id", F.lit(1)))
+    return ToxicityChain.fit_from_flag(abuse_corpus[0].union(more), labels, **options)
+
+
+def assert_finds_unseen_abuse(chain: ToxicityChain, abuse_corpus) -> None:
+    verdicts = chain.classify(abuse_corpus[0].where("doc_id >= 240")).select("doc_id", "is_toxic")
+    assert_rows(verdicts, [(number, bool(kinds_of(number))) for number in range(240, 360)])
+
+
+def test_copies_of_a_long_toxic_text_count_once_and_do_not_use_up_the_sample(spark, abuse_corpus):
+    one, many = (
+        chain_with_more_toxic(spark, abuse_corpus, [prose(7, 8000, "south")] * copies, max_examples=241)
+        for copies in (1, 300)
+    )
+    assert_finds_unseen_abuse(many, abuse_corpus)
+    assert np.array_equal(one.terms, many.terms)
+    assert np.array_equal(one.links[-1].term_weights, many.links[-1].term_weights)
+
+
+def test_every_telling_term_is_kept_however_many_there_are(spark, abuse_corpus):
+    text = prose(7, 8000, "south")
+    chain = chain_with_more_toxic(spark, abuse_corpus, [f"{text} {number}" for number in range(100)])
+    shared = set(toxicity._terms(Ragged.from_arrow(pa.array([f"{text} grobnak fool zappify"])))[1])
+    assert len(shared) > 5000 and not shared - set(chain.terms)
+    assert_finds_unseen_abuse(chain, abuse_corpus)
+
+
+def test_choosing_terms_beforehand_does_not_change_the_chain(abuse_corpus, chain, monkeypatch):
+    docs = abuse_corpus[0].orderBy("doc_id")
+    every_term = np.unique(toxicity._terms(Ragged.from_arrow(docs.toArrow()["text"].combine_chunks()))[1])
+    monkeypatch.setattr(toxicity, "_candidate_terms", lambda *_: every_term)
+    unfiltered = ToxicityChain.fit(*abuse_corpus, chain.categories)
+    found = np.array(docs.select(chain.probabilities(), unfiltered.probabilities()).collect())
+    assert len(chain.terms) < len(every_term) and found[:, 0] == pytest.approx(found[:, 1], abs=1e-6)
+
+
 def test_toxicity_of_odd_rows(spark, chain):
     docs = documents(spark, [*ODD_ROWS, (99, f"{VERY_LONG_TEXT} {'grobnak zappify ' * 1500}")])
     scores = chain.classify(docs).collect()
