@@ -1,5 +1,6 @@
 """Packing: every piece placed once, sequences gapless, and evolution better than best fit alone."""
 
+import zlib
 from collections import defaultdict
 
 import numpy as np
@@ -7,7 +8,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from airlattice.llm import packing
+from airlattice.llm import packing, queries
 from airlattice.llm.island import Island
 from airlattice.llm.packing import Evolution, pack, sequences, token_pieces
 from airlattice.llm.vocabulary import vocabulary_file
@@ -88,5 +89,20 @@ def test_odd_documents_are_cut_placed_and_joined_into_sequences(spark):
         assert joined[sequence][4 * offset :].startswith(ids)
 
 
+def test_the_plan_takes_its_checksums_from_the_packed_ids(spark, monkeypatch):
+    def noting_output(pieces, capacity):
+        outputs.append(pack(pieces, capacity))
+        return outputs[-1]
+
+    outputs = []
+    monkeypatch.setattr(queries, "pack", noting_output)
+    plan = queries.packing_plan(documents(spark, ODD_ROWS))
+    assert plan.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
+    joined, pieces = dict(tuples(sequences(*outputs).select("sequence_id", "ids"))), plan.collect()
+    assert len(pieces) > len(ODD_ROWS)
+    for piece in pieces:
+        assert piece.ids_crc32 == zlib.crc32(joined[piece.sequence_id][4 * piece.offset :][: 4 * piece.length])
+
+
 def test_an_empty_table_gives_no_pieces(spark):
     assert not tuples(pack(token_pieces(documents(spark, []), vocabulary_file(WORD_ENDS), 1, 8), 8))
