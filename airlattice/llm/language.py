@@ -5,10 +5,11 @@ those of its letters, each rotated by its place, and a text's vector bundles its
 language's prototype is the bundle of its texts, and a text belongs to the prototype at the smallest angle.
 """
 
+import sys
 import unicodedata
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import chain, pairwise
 from typing import Self
 
 import numpy as np
@@ -28,6 +29,8 @@ UNDETERMINED = "und"
 _MOST_LANGUAGES = 8192
 _BLOCK = {"max_bytes": 1 << 19, "max_rows": 192}
 _TRIGRAMS_AT_ONCE = 256
+_TRIGRAMS_PER_PORTION = 1 << 16
+_ALL_TRIGRAMS = (sys.maxunicode + 1,) * 3
 
 
 @dataclass(frozen=True)
@@ -37,13 +40,13 @@ class _Trigrams:
     letters: np.ndarray
     trigram: np.ndarray
     text: np.ndarray
-    weight: np.ndarray
+    counts: np.ndarray
 
     @classmethod
-    def of(cls, texts: Ragged) -> Self:
+    def of(cls, texts: Ragged, middles: slice = slice(None)) -> Self:
         """Each letter with its two neighbours, of which all but letters and accents count as the same blank.
 
-        A trigram weighs the number of binary digits of its count, so that no repeated word rules a text.
+        The block's characters outside `middles` serve only as neighbours.
         """
         lowered = lower_case(texts)
         codes = np.frombuffer(Ragged.from_arrow(lowered).values.tobytes().decode().encode("utf-32-le"), "<i4")
@@ -59,11 +62,27 @@ class _Trigrams:
         before, after, filled = np.roll(middle, 1), np.roll(middle, -1), chars.lengths > 0
         before[chars.offsets[:-1][filled]] = after[chars.offsets[1:][filled] - 1] = 0
         uses = ((before * size + middle) * size + after) * len(texts) + chars.owners.astype(middle.dtype)
-        uses, counts = np.unique(uses[middle > len(accents)], return_counts=True)
+        uses, counts = np.unique(uses[middles][middle[middles] > len(accents)], return_counts=True)
         trigrams, text = np.divmod(uses, len(texts))
         is_new = run_starts(trigrams)
         places = np.column_stack(np.unravel_index(trigrams[is_new], (size, size, size)))
-        return cls(alphabet[places], np.cumsum(is_new) - 1, text, np.frexp(counts)[1])
+        return cls(alphabet[places], np.cumsum(is_new) - 1, text, counts)
+
+    @classmethod
+    def of_stretches(cls, parts: Iterable[Ragged]) -> Iterator[Self]:
+        """The trigrams of one huge text, each with its count over all `parts`, in portions of bounded size."""
+        keys, counts, window = [], [], " "
+        for stretch in chain((part.values.tobytes().decode() for part in parts), " "):
+            window = window[-2:] + stretch
+            grams = cls.of(Ragged.from_arrow(pa.array([window])), middles=slice(1, -1))
+            keys.append(np.ravel_multi_index(grams.letters.T, _ALL_TRIGRAMS))
+            counts.append(grams.counts)
+        distinct, numbers = np.unique(np.concatenate(keys), return_inverse=True)
+        totals = np.bincount(numbers, np.concatenate(counts))
+        cuts = range(_TRIGRAMS_PER_PORTION, len(distinct), _TRIGRAMS_PER_PORTION)
+        for portion, total in zip(np.split(distinct, cuts), np.split(totals, cuts)):
+            letters = np.column_stack(np.unravel_index(portion, _ALL_TRIGRAMS))
+            yield cls(letters, np.arange(len(portion)), np.zeros(len(portion), np.int64), total)
 
 
 def bound_bits(letters: np.ndarray, dimensions: int) -> np.ndarray:
@@ -78,20 +97,25 @@ def bound_bits(letters: np.ndarray, dimensions: int) -> np.ndarray:
 
 
 def bundle(texts: Ragged, groups: np.ndarray, dimensions: int) -> np.ndarray:
-    """For each group of texts, the weighted sum of its trigrams' vectors."""
-    return sum(_bundle_trigrams(_Trigrams.of(part), groups, dimensions) for part in stretches(texts))
+    """For each group of texts, the weighted sum of its trigrams' vectors.
+
+    A trigram weighs the number of binary digits of its count in the whole text, so that no repeated word rules it.
+    """
+    parts = list(stretches(texts))
+    portions = _Trigrams.of_stretches(parts) if len(parts) > 1 else [_Trigrams.of(texts)]
+    return sum(_bundle_trigrams(grams, groups, dimensions) for grams in portions)
 
 
 def _bundle_trigrams(grams: _Trigrams, groups: np.ndarray, dimensions: int) -> np.ndarray:
     bits, group, count = bound_bits(grams.letters, dimensions), groups[grams.text], groups.max() + 1
     cell = group * _TRIGRAMS_AT_ONCE + grams.trigram % _TRIGRAMS_AT_ONCE
     firsts = np.arange(0, len(bits) + _TRIGRAMS_AT_ONCE, _TRIGRAMS_AT_ONCE)
-    negative = np.zeros((count, dimensions), np.float32)
+    weight, negative = np.frexp(grams.counts)[1], np.zeros((count, dimensions), np.float32)
     for first, (start, stop) in zip(firsts, pairwise(np.searchsorted(grams.trigram, firsts))):
         signs = np.unpackbits(bits[first : first + _TRIGRAMS_AT_ONCE], axis=1).astype(np.float32)
-        weights = np.bincount(cell[start:stop], grams.weight[start:stop], count * _TRIGRAMS_AT_ONCE)
+        weights = np.bincount(cell[start:stop], weight[start:stop], count * _TRIGRAMS_AT_ONCE)
         negative += weights.reshape(count, -1)[:, : len(signs)].astype(np.float32) @ signs
-    return np.bincount(group, grams.weight, count)[:, None] - 2 * negative.astype(np.float64)
+    return np.bincount(group, weight, count)[:, None] - 2 * negative.astype(np.float64)
 
 
 @dataclass(frozen=True)

@@ -42,6 +42,22 @@ def test_shingles_rates_and_ids_are_the_same(whole_and_in_stretches, compute):
     assert np.array_equal(*whole_and_in_stretches(compute, 101))
 
 
+@pytest.mark.parametrize(
+    ("text", "size"),
+    [
+        (TEXT, 101),
+        (TEXT, 50_000),
+        ("".join(ODD_TEXTS[3:9]) + "z", 1),
+        ("12 345, 6!" * 5, 7),
+        ("".join(map(chr, np.random.default_rng(0).integers(0x4E00, 0x5000, 70_000))), 50_000),
+    ],
+    ids=["short stretches", "long stretches", "single characters", "no letters", "many trigrams"],
+)
+def test_a_language_vector_is_the_same(whole_and_in_stretches, text, size):
+    block = Ragged.from_arrow(pa.array([text]))
+    assert np.array_equal(*whole_and_in_stretches(lambda: bundle(block, np.arange(1), 1024), size))
+
+
 def test_a_sketch_is_the_same(spark, whole_and_in_stretches):
     docs = documents(spark, [(1, TEXT), (2, "x" * 110), (3, "0123456789" * 11 + "abcdefg")])
     whole, in_stretches = whole_and_in_stretches(lambda: tuples(docs.select(Sketcher(2).sketch())), 101)
