@@ -3,6 +3,7 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from airlattice import schemas, workspace
@@ -157,3 +158,14 @@ def test_a_hot_route_is_split_where_the_quartiles_are_too_many_to_broadcast(spar
     outliers = fares.fare_outliers(markets)
     assert [(row.mktid, row.route_markets) for row in outliers.collect()] == [(3, 10_000)]
     assert "skew=true" in plan_of(outliers)
+
+
+def test_a_deduplicating_task_gets_no_more_rows_from_a_larger_table(spark, tmp_path):
+    def most_rows_in_a_task(count):
+        table, seen = f"{tmp_path}/{count}", Observation()
+        numbered_markets(spark, count).write.option("maxRecordsPerFile", 10).parquet(table)
+        markets = spark.read.parquet(table).withColumn("place", F.monotonically_increasing_id() % 2**33 + 1)
+        assert deduplicate(markets.observe(seen, F.max("place").alias("rows")), f"{table}-distinct").count() == count
+        return seen.get["rows"]
+
+    assert most_rows_in_a_task(480) == most_rows_in_a_task(160)
