@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from airlattice.llm.components import components, per_key
 from airlattice.llm.minhash import MinHasher
 from airlattice.llm.texts import ids_and_texts, whole_text
-from airlattice.session import SPLIT_HOT_KEYS, unless_set
+from airlattice.session import SMALL_BUFFERS, SPLIT_HOT_KEYS, unless_set
 from airlattice.workspace import broadcast_if_small, pin_as_table, pin_for_join
 
 FEW_OUTSIDERS = 8
@@ -73,7 +73,7 @@ def _with_leaders(docs: DataFrame, hasher: MinHasher, few_outsiders: int, tile:
     A set of shingles is a `node`, numbered after a stored row of the least document that has it.
     """
     texts = ids_and_texts(docs).withColumn("text_hash", F.xxhash64("text"))
-    with unless_set(docs.sparkSession, SPLIT_HOT_KEYS):
+    with unless_set(docs.sparkSession, SPLIT_HOT_KEYS | SMALL_BUFFERS):
         signed = texts.withColumn("signature", hasher.signature(F.col("text"))).select(*_DOCUMENT, "signature.*")
         signed = pin_as_table(signed.withColumn("node", F.monotonically_increasing_id()))
         takes_part = F.isnotnull("doc_id") & (F.col("n_shingles") > 0)

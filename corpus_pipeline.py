@@ -5,32 +5,41 @@ classifiers learn from that folder's labelled documents. All stages but the last
 unchanged and with all their columns, whatever these are called. Only `doc_id` and `text` decide, so nulls
 elsewhere do no harm. Texts count whole however long they are, and an empty table stays empty. The classifiers
 keep or drop repeated rows together; as near duplicates they are then reduced to one.
+
+The stages share their executors, so memory that one leaves behind burdens the next, and all work with
+`SMALL_BUFFERS`. A stage's result is computed after it returns, so a stage that is called by itself leaves those
+settings on the session; `run` takes them back. Values that the session's owner has set always stay.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from airlattice.llm.near_duplicates import drop_near_duplicates
 from airlattice.llm.queries import LEAST_QUALITY, packing_plan, quality_model, read_table, toxicity_chain
+from airlattice.session import SMALL_BUFFERS, set_defaults, unless_set
 from airlattice.workspace import pin_as_table
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the nearest labelled documents vote down, and texts that are null or have no word."""
+    set_defaults(spark, SMALL_BUFFERS)
     return docs.where(quality_model(spark, sf_dir).score() >= LEAST_QUALITY)
 
 
 def keep_non_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the classifier chain finds more likely toxic than not; null and empty texts stay."""
+    set_defaults(spark, SMALL_BUFFERS)
     return toxicity_chain(spark, sf_dir).drop_toxic(docs)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near duplicates, keep one row of the least id; rows without words or id stay."""
+    set_defaults(spark, SMALL_BUFFERS)
     return drop_near_duplicates(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every piece of every row in a training sequence; a null or empty text is just its end token."""
+    set_defaults(spark, SMALL_BUFFERS)
     return packing_plan(docs)
 
 
@@ -45,6 +54,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's `documents`. Each result is written as Parquet to shared storage and reread."""
     docs = read_table(spark, sf_dir, "documents")
-    for _name, stage in STAGES:
-        docs = pin_as_table(stage(spark, docs, sf_dir))
+    with unless_set(spark, SMALL_BUFFERS):
+        for _name, stage in STAGES:
+            docs = pin_as_table(stage(spark, docs, sf_dir))
     return docs

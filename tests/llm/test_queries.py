@@ -7,11 +7,12 @@ from itertools import accumulate
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from airlattice.llm import queries
+from airlattice.llm import queries, texts
 from tests.comparing import assert_matches_sql, assert_rows, tuples
-from tests.llm.corpora import ODD_ROWS, documents, packed
+from tests.llm.corpora import ODD_ROWS, documents, packed, prose
 from tests.llm.test_neighbours import exact_neighbours, recall
 from tests.llm.test_packing import count_sequences
 from tests.llm.test_tokens import BYTE_LEVEL, WORD_ENDS, library_ids, whole_text_ranks
@@ -114,3 +115,30 @@ def test_the_last_stage_places_every_odd_row(spark, data_dir):
 def test_an_empty_table_passes_every_stage(spark, data_dir):
     for _, stage in corpus_pipeline.STAGES:
         assert not tuples(stage(spark, documents(spark, []), data_dir))
+
+
+@pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])
+def test_a_stage_hands_texts_to_python_a_few_megabytes_at_a_time(spark, tmp_path, monkeypatch, stage):
+    def checked_blocks(batch, *limits, blocks=texts.blocks):
+        if batch.nbytes > 4 << 20:
+            raise MemoryError(f"A batch of {batch.nbytes} bytes.")
+        return blocks(batch, *limits)
+
+    monkeypatch.setattr(texts, "blocks", checked_blocks)
+    session = spark.newSession()
+    ids = session.range(300, numPartitions=1).toDF("doc_id")
+    docs = ids.withColumn("text", F.concat_ws(" ", F.lit(prose(0, 3000)), "doc_id"))
+    docs.limit(2).write.parquet(f"{tmp_path}/documents.parquet")
+    ids.withColumns({"quality": F.lit(1), "toxic": F.lit(0)}).write.parquet(f"{tmp_path}/labels.parquet")
+    kept = set(stage(session, docs, str(tmp_path)).toArrow()["doc_id"].to_pylist())
+    assert kept == set(range(1 if stage is corpus_pipeline.keep_one_per_group else 300))
+
+
+def test_the_pipeline_leaves_the_settings_as_it_found_them(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-1:])
+    session = spark.newSession()
+    session.conf.set("spark.sql.parquet.columnarReaderBatchSize", "7")
+    documents(session, [(1, "a", None)]).write.parquet(f"{tmp_path}/documents.parquet")
+    before = session.conf.getAll
+    assert corpus_pipeline.run(session, str(tmp_path)).count() == 1
+    assert session.conf.getAll == before
