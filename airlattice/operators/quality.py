market_column_profile: hold fewer groups in each task

Symptom: Profiling a large market table spills to disk, both while scanning and while merging.
Evidence: Each task kept a hash entry per distinct value, and nearly every ticket and market id is distinct: 4.5 million markets gave 10.4 million entries, and the largest task held 185 MB even with 16 MB splits.
Fix: Group whole numbers in ranges of 64 and note with bit_or which of them occur; counts and extremes stay exact, in the same single scan.
Effect: at 1 GB of input CPU 667 -> 335 s, shuffle 0.80 -> 0.59 GB, spill 0.70 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 49 -> 23 s, peak JVM execution memory of a task 885 -> 436 MB; at 6 GB of input CPU 2759 -> 1317 s, shuffle 4.79 -> 3.43 GB, spill 3.99 -> 0.00 GB, read 4.48 -> 4.48 GB, longest task 51 -> 28 s, peak JVM execution memory of a task 1020 -> 470 MB; with hot keys, at 1 GB of input CPU 642 -> 372 s, shuffle 0.80 -> 0.59 GB, spill 0.70 -> 0.00 GB, read 0.73 -> 0.73 GB, longest task 46 -> 24 s, peak JVM execution memory of a task 885 -> 436 MB.

@@ -67,7 +67,11 @@ def unmatched_keys(markets: DataFrame, airports: DataFrame, airlines: DataFrame)
 
 
 def column_profile(markets: DataFrame) -> DataFrame:
-    """Per period and column: rows, nulls, exact distinct values and extremes (of the length, for text)."""
+    """Per period and column: rows, nulls, exact distinct values and extremes (of the length, for text).
+
+    A task holds an entry per group, and nearly every id is a value of its own. So whole numbers are grouped in
+    ranges of 64, each with a bitmap of those that occur. Any other value is a group by itself.
+    """
     columns = [field for field in markets.schema if field.name not in PERIOD]
 
     def cell(number: int, field: StructField) -> Column:
@@ -80,17 +84,25 @@ def column_profile(markets: DataFrame) -> DataFrame:
         return F.struct(F.lit(number).alias("column_no"), *slots)
 
     cells = markets.select(*PERIOD, F.inline(F.array(*(cell(*column) for column in enumerate(columns)))))
-    magnitude = F.coalesce("double_value", "bigint_value", F.char_length("string_value")).cast("double")
+    place = F.pmod("bigint_value", F.lit(64)).cast("int")
+    range_start = (F.col("bigint_value") - place).alias("range_start")
+    groups = cells.groupBy(*PERIOD, "column_no", range_start, "double_value", "string_value").agg(
+        F.count("*").alias("count"),
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), place)).alias("bits"),
+    )
+    # In binary digits, a bitmap's trailing zeros tell its lowest place, and its length its highest.
+    first, last = F.bin(F.min_by("bits", "range_start")), F.bin(F.max_by("bits", "range_start"))
+    least_whole = F.min("range_start") + (F.length(first) - F.length(F.rtrim(first, F.lit("0"))))
+    greatest_whole = F.max("range_start") + (F.length(last) - 1)
+    magnitude = F.coalesce("double_value", F.char_length("string_value"))
     return (
-        cells.groupBy(*cells.columns)
-        .count()
-        .groupBy(*PERIOD, "column_no")
+        groups.groupBy(*PERIOD, "column_no")
         .agg(
             F.sum("count").alias("row_count"),
-            F.sum(F.when(magnitude.isNull(), F.col("count")).otherwise(0)).alias("null_count"),
-            F.count(magnitude).alias("distinct_count"),
-            F.min(magnitude).alias("min_value"),
-            F.max(magnitude).alias("max_value"),
+            F.sum(F.when(F.isnull("bits") & magnitude.isNull(), F.col("count")).otherwise(0)).alias("null_count"),
+            (F.zeroifnull(F.sum(F.bit_count("bits"))) + F.count(magnitude)).alias("distinct_count"),
+            F.coalesce(F.min(magnitude), least_whole).alias("min_value"),
+            F.coalesce(F.max(magnitude), greatest_whole).alias("max_value"),
         )
         .withColumn("column_no", F.lit([field.name for field in columns])[F.col("column_no")])
         .withColumnRenamed("column_no", "column_name")

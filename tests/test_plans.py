@@ -1,5 +1,7 @@
 """The shape of the physical plans, and the use of the shared folder."""
 
+import math
+import re
 from types import SimpleNamespace
 
 import pytest
@@ -12,7 +14,7 @@ from airlattice.defaults import MAJOR_CARRIERS
 from airlattice.operators import changes, fares
 from airlattice.operators.graph_formats import edge_lists
 from airlattice.operators.graphs import RouteGraphs
-from airlattice.operators.quality import with_airport_versions
+from airlattice.operators.quality import column_profile, with_airport_versions
 from airlattice.operators.routes import select_markets
 from airlattice.plans.ingest import jobs as ingest_jobs
 from airlattice.plans.quality.quarantine import split_markets
@@ -20,6 +22,8 @@ from airlattice.plans.upkeep.stored_tables import deduplicate
 from airlattice.session import unless_set
 from airlattice.sinks.tables import write_table
 from airlattice.sources.tables import Tables
+from tests import samples
+from tests.comparing import tuples
 
 
 @pytest.fixture
@@ -182,3 +186,33 @@ def test_judged_markets_are_written_as_they_come_and_not_sorted_by_verdict(spark
 
     assert clean.count() == quarantined.count() == 100
     assert min(written_at("quarantine")) < max(written_at("clean"))
+
+
+def test_a_profiling_task_holds_far_fewer_groups_than_it_reads_ids(spark, capsys):
+    markets = numbered_markets(spark, 20_000, year=F.lit(2019), quarter=F.lit(1))
+    profile = column_profile(markets.select(*schemas.PERIOD, "itinid", "mktid"))
+    assert [row.distinct_count for row in profile.collect()] == [20_000, 20_000]
+    profile.explain("formatted")
+    shuffled_rows = re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", capsys.readouterr().out)
+    assert max(map(float, shuffled_rows)) < 1000
+
+
+def test_the_profile_is_exact_for_scattered_extreme_repeated_and_null_values(spark):
+    ids = [-(2**63), -(2**63) + 1, -65, -64, -1, 0, 63, 64, 2**53, 2**53 + 1, 2**63 - 2, 2**63 - 1]
+    bags = [*([number] for number in ids), ids * 2, [None], [None, 5, 5, 62, None], [-3, -60], list(range(64))]
+    rows = [(year, None, number) for year, bag in enumerate(bags) for number in bag]
+    profile = column_profile(samples.frame(spark, "year int, quarter int, mktid long", rows))
+    assert sorted(tuples(profile.drop("quarter", "column_name"))) == [
+        (year, len(bag), bag.count(None), len(known), min(sizes, default=None), max(sizes, default=None))
+        for year, bag in enumerate(bags)
+        for known in [set(bag) - {None}]
+        for sizes in [list(map(float, known))]
+    ]
+
+    odd = [(0.0, ""), (-0.0, "é😀"), (math.inf, "a"), (-1.5, "A"), (-1.5, "a"), (None, None)]
+    rows = [(None, None, *values) for values in odd]
+    profile = column_profile(samples.frame(spark, "year int, quarter int, mktfare double, opcarrier string", rows))
+    assert set(tuples(profile)) == {
+        (None, None, "mktfare", 6, 1, 3, -1.5, math.inf),
+        (None, None, "opcarrier", 6, 1, 4, 0.0, 2.0),
+    }
