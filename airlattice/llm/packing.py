op10_packing, pipeline: keep token ids out of the packing join

Symptom: Making the packing plan shuffles 1.63 times as many bytes as the documents take.
Evidence: On 0.51 GB, 797 of 833 MB were whole pieces with their token ids, moved to meet their places and then reduced to a checksum.
Fix: Take the checksum before pack(), so Spark prunes the ids from that join; pack() still stores and returns them for callers that build sequences, and nothing new is broadcast.
Effect: at 0.6 GB of input CPU 387 -> 370 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 1.35 -> 0.63 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 2304 -> 1865 s, shuffle 10.01 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 13.47 -> 6.29 GB, longest task 49 -> 46 s, peak JVM execution memory of a task 136 -> 101 MB; with hot keys, at 0.6 GB of input CPU 250 -> 259 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.19 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -72,6 +72,9 @@ def pack(pieces: DataFrame, capacity: int, evolution: Evolution = Evolution()) -
     All other columns are kept, and earlier ones of those two names are replaced. Repeated rows are placed one by
     one. A row whose length is null, or not from 1 to `capacity`, gets nulls. Ties between equal lengths go by the
     order of the rows, so the same input, divided in the same way, gives the same plan. An empty table stays empty.
+
+    All columns are stored, but only those that are used afterwards are shuffled to meet their places. So derive
+    small values from large columns beforehand.
     """
     columns = pieces.drop("sequence_id", "offset")
     size = F.when(F.col("length").between(1, capacity), F.col("length").cast("long"))

@@ -135,11 +135,11 @@ def token_file_index(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def packing_plan(docs: DataFrame) -> DataFrame:
-    """The place of every piece of the documents in sequences of 4,096 tokens, with a checksum of its ids as packed."""
+    """The place of every piece of the documents in sequences of 4,096 tokens, with a checksum of its ids."""
     pieces = token_pieces(docs, vocabulary_file(TRAINING_TOKENIZER), END_OF_DOCUMENT, SEQUENCE_TOKENS)
-    return pack(pieces, SEQUENCE_TOKENS).select(
-        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset"
-    )
+    # Taken after `pack`, the checksum would make its join shuffle the ids, which outweigh the texts.
+    packed = pack(pieces.withColumn("ids_crc32", F.crc32("ids")), SEQUENCE_TOKENS)
+    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -7,11 +7,13 @@ import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from airlattice.llm import packing, queries
 from airlattice.llm.island import Island
 from airlattice.llm.packing import Evolution, pack, sequences, token_pieces
 from airlattice.llm.vocabulary import vocabulary_file
+from airlattice.session import unless_set
 from tests.comparing import assert_rows, tuples
 from tests.llm.corpora import CLASHING_COLUMNS, ODD_ROWS, documents, packed, with_clashes
 from tests.llm.test_tokens import WORD_ENDS, library_ids
@@ -104,5 +106,18 @@ def test_the_plan_takes_its_checksums_from_the_packed_ids(spark, monkeypatch):
         assert piece.ids_crc32 == zlib.crc32(joined[piece.sequence_id][4 * piece.offset :][: 4 * piece.length])
 
 
+def test_the_plan_shuffles_no_token_ids(spark, capsys):
+    with unless_set(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        queries.packing_plan(documents(spark, [(1, "a b"), (2, "c")])).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "ids_crc32:bigint" in plan and "binary" not in plan
+
+
+def test_the_plan_of_odd_documents_is_that_of_their_whole_pieces(spark):
+    docs, capacity = documents(spark, ODD_ROWS), queries.SEQUENCE_TOKENS
+    pieces = token_pieces(docs, vocabulary_file(queries.TRAINING_TOKENIZER), queries.END_OF_DOCUMENT, capacity)
+    assert_rows(queries.packing_plan(docs), tuples(pack(pieces, capacity).withColumn("ids", F.crc32("ids"))))
+
+
 def test_an_empty_table_gives_no_pieces(spark):
     assert not tuples(pack(token_pieces(documents(spark, []), vocabulary_file(WORD_ENDS), 1, 8), 8))
